@@ -184,6 +184,11 @@ class Graph:
         """Each pair of neighbours as two ``(src, dst)`` rows, one each way."""
         return both_ways(self.pairs())
 
+    def with_loops(self, links: DataFrame) -> DataFrame:
+        """``links`` and a loop at every vertex, so that each also receives its own value."""
+        loops = self.vertices.selectExpr("id AS src", "id AS dst")
+        return links.unionByName(loops, allowMissingColumns=True)
+
 
 def unordered_pairs(edges: DataFrame) -> DataFrame:
     """The distinct linked pairs of different vertices, as ``src < dst``."""
@@ -194,8 +199,14 @@ def unordered_pairs(edges: DataFrame) -> DataFrame:
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its mirror image, in one pass; other columns are copied."""
     others = [quoted(name) for name in edges.columns if name not in ("src", "dst")]
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
+
+
+def with_reverse(edges: DataFrame) -> DataFrame:
+    """Like ``both_ways``, with a column ``forward`` that is false for the mirror images."""
+    others = [quoted(name) for name in edges.columns if name not in ("src", "dst")]
     return edges.selectExpr(
-        "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", *others
+        "stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)", *others
     )
 
 

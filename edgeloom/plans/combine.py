@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgeloom.functions.names import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -19,6 +21,12 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def aggregate(rows: DataFrame, keys: str | Sequence[str], /, **measures: str) -> DataFrame:
+    """Group by ``keys``, with one result column per named SQL aggregate."""
+    grouped = rows.groupBy(keys if isinstance(keys, str) else list(keys))
+    return grouped.agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()))
+
+
 def splittable(summary: DataFrame) -> DataFrame:
     """The same rows, prepared to be joined with a side in which one key may be very frequent.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,15 @@ class Router:
     executor's part is rebuilt. Use it as a context manager, and materialize results inside.
     """
 
-    def __init__(self, edges: DataFrame, min_hub_degree: int = _MIN_HUB_DEGREE):
+    def __init__(self, edges: DataFrame, match: Sequence[str] = ()):
+        """``match`` names further columns in which a value must equal an edge to travel on it."""
+        self.match = list(match)
         self.edges, measured = measure(edges, size="count(*)")
         self.edge_count: int = measured["size"]
         self._partitions = task_count(edges.sparkSession, self.edge_count)
-        limit = max(min_hub_degree, self.edge_count // (2 * self._partitions))
+        limit = max(_MIN_HUB_DEGREE, self.edge_count // (2 * self._partitions))
         self._hubs = self._sources_above(limit) if self._partitions > 1 else []
-        self._keys = ["src", "lane"] if self._hubs else ["src"]
+        self._keys = ["src", *match, "lane"] if self._hubs else ["src", *match]
         self._layout = (
             self._in_lanes()
             .repartition(self._partitions, *self._keys)
