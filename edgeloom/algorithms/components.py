@@ -18,6 +18,13 @@ def weak_components(graph: Graph) -> DataFrame:
     return _name_components(graph.ids(), merge_linked(graph.edges))
 
 
+def smallest_linked(edges: DataFrame) -> DataFrame:
+    """For each ``id`` that has a neighbour, the smallest vertex of its ``component``."""
+    labels = merge_linked(edges)
+    names = splittable(aggregate(labels, "label", component="min(id)"))
+    return labels.join(names, "label").select("id", "component")
+
+
 def merge_linked(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``id`` that has a neighbour, equal exactly within a component.
 

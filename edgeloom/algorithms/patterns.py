@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from edgeloom.functions.values import interval
 from edgeloom.plans.combine import aggregate, splittable
 from edgeloom.plans.numbering import number_rows, running_totals
 
@@ -39,7 +40,7 @@ def count_relays(edges: DataFrame, within: timedelta) -> DataFrame:
     outgoing edge reads how many are open. Every vertex closes all that it opens, so one running
     total over all vertices serves them all, and a hub's timeline spans many tasks.
     """
-    span = f"INTERVAL {within // timedelta(microseconds=1)} MICROSECONDS"
+    span = interval(within)
     events = (
         edges.where("src <> dst AND time IS NOT NULL")
         .selectExpr(

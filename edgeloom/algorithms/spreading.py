@@ -28,7 +28,8 @@ def spread(
     if it has no label yet.
     """
     keys = ["id", *router.match]
-    better = "label IS NULL" if first_wins else f"label IS NULL OR {rank('offer')} < {rank('label')}"
+    beats = "false" if first_wins else f"offer IS NOT NULL AND {rank('offer')} < {rank('label')}"
+    better = f"label IS NULL OR {beats}"
     state = LoopState(seeds.selectExpr(*keys, "label", "0 AS step"))
     for step in count(1):
         offers = (

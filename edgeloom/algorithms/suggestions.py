@@ -20,27 +20,31 @@ from edgeloom.plans.scratch import materialize, measure
 
 
 def two_hop_candidates(
-    arcs: DataFrame, k: int, vote: str = "1L", hub_paths: int | None = None
+    arcs: DataFrame, k: int, votes: DataFrame | None = None, hub_paths: int | None = None
 ) -> DataFrame:
     """``id``, ``position``, ``candidate`` and ``score`` of each vertex's ``k`` best candidates.
 
-    ``arcs`` are distinct ``(src, dst)`` without loops. Each path adds the ``vote`` of its middle
-    vertex to the score: SQL for a positive integer, which may use that vertex's ``leaving`` and
-    ``entering`` degrees. Equal scores go by ascending candidate.
+    ``arcs`` are distinct ``(src, dst)`` without loops. Each path adds 1 to the score or, given
+    ``votes``, the positive integer ``vote`` that is listed for the ``id`` of its middle vertex.
+    Equal scores go by ascending candidate.
     """
     arcs, measured = measure(arcs, size="count(*)")
     limit = measured["size"] if hub_paths is None else hub_paths
     degrees = aggregate(
         with_reverse(arcs), "src", leaving="count_if(forward)", entering="count_if(NOT forward)"
-    ).selectExpr("src AS via", "leaving", f"{vote} AS vote", "double(leaving) * entering AS paths")
+    ).withColumnRenamed("src", "via")
+    if votes is None:
+        degrees = degrees.selectExpr("*", "1L AS vote")
+    else:
+        degrees = degrees.join(votes.selectExpr("id AS via", "vote"), "via", "left")
     middles, found = measure(
-        degrees,
+        degrees.selectExpr("*", "IF(vote > 0, double(leaving) * entering, NULL) AS paths"),
         hubs=f"count_if(paths > {limit})",
         paths=f"coalesce(sum(IF(paths <= {limit}, paths, 0)), 0)",
     )
     contacts, onward = arcs.toDF("id", "via"), arcs.toDF("via", "candidate")
     ordinary = middles.where(f"paths <= {limit}").select("via", "vote")
-    votes = [
+    ballots = [
         contacts.repartition(task_count(arcs.sparkSession, int(found["paths"])), "id")
         .join(onward.join(ordinary, "via").transform(splittable), "via")
         .drop("via"),
@@ -48,16 +52,16 @@ def two_hop_candidates(
     ]
     if found["hubs"]:
         hubs = middles.where(f"paths > {limit}").select("via", "vote")
-        scores = _score_with_hubs(votes, contacts.join(hubs, "via"), onward, middles, k)
+        scores = _score_with_hubs(ballots, contacts.join(hubs, "via"), onward, middles, k)
     else:
-        scores = _score(votes)
+        scores = _score(ballots)
     best = top_per_group(scores, "id", [F.desc("score"), "candidate"], k)
     return best.select("id", "position", "candidate", "score")
 
 
-def _score(votes: list[DataFrame]) -> DataFrame:
+def _score(ballots: list[DataFrame]) -> DataFrame:
     summed = aggregate(
-        union_all(votes).where("id <> candidate"),
+        union_all(ballots).where("id <> candidate"),
         ["id", "candidate"],
         score="coalesce(sum(vote), 0)",
         linked="count(linked) > 0",
@@ -66,7 +70,7 @@ def _score(votes: list[DataFrame]) -> DataFrame:
 
 
 def _score_with_hubs(
-    votes: list[DataFrame], hub_contacts: DataFrame, onward: DataFrame, middles: DataFrame, k: int
+    ballots: list[DataFrame], hub_contacts: DataFrame, onward: DataFrame, middles: DataFrame, k: int
 ) -> DataFrame:
     followed = aggregate(hub_contacts, "id", hubs="sort_array(collect_list(struct(via, vote)))")
     audiences = splittable(aggregate(followed, "hubs", audience="min(id)"))
@@ -85,7 +89,7 @@ def _score_with_hubs(
         ranking, ["audience", "rank"]
     )
     return (
-        _score([*votes, leaders.select("id", "candidate")])
+        _score([*ballots, leaders.select("id", "candidate")])
         .join(members.select("id", "audience"), "id", "left")
         .join(ranking, ["audience", "candidate"], "left")
         .selectExpr("id", "candidate", "score + coalesce(hub_score, 0) AS score")

@@ -24,6 +24,7 @@ _SAMPLE_GROWTH = 4
 class Triangles:
     """A graph prepared for triangle counting."""
 
+    pairs: DataFrame
     pair_count: int
     degrees: DataFrame
     ahead: DataFrame
@@ -43,7 +44,7 @@ class Triangles:
             )
         )
         ahead = materialize(aggregate(upward, "low", ahead="collect_list(high)"))
-        return cls(measured["size"], degrees, ahead)
+        return cls(pairs, measured["size"], degrees, ahead)
 
     def per_vertex(self) -> DataFrame:
         """``id``, ``degree``, ``triangles`` and the local ``clustering`` of every vertex."""

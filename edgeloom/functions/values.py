@@ -1,30 +1,47 @@
-"""Expressions over numbers and times."""
+"""SQL expressions over numbers and times. Each takes SQL text and returns SQL text."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def finite(value: Column | str) -> Column:
+def finite(value: str) -> str:
     """The value as a double, or null if it is null, NaN or infinite."""
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return f"IF(abs(double({value})) < double('inf'), double({value}), NULL)"
+
+
+def signed_log(value: str) -> str:
+    """Squash a heavy-tailed number, keeping its sign."""
+    return f"signum(double({value})) * log1p(abs(double({value})))"
+
+
+def weighted_sum(weights: Iterable[float], values: Iterable[str]) -> str:
+    """The sum of each value times its constant weight."""
+    terms = (f"{float(weight)!r}D * {value}" for weight, value in zip(weights, values, strict=True))
+    return f"({' + '.join(terms)})"
+
+
+def hashed_fraction(*values: str | int) -> str:
+    """A number in ``[0, 1)`` that looks random but depends only on the values."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(map(str, values))}), 11) / {2**53}D)"
+
+
+def micros_between(earlier: str, later: str) -> str:
+    """The exact microseconds between two times, untouched by the session's time zone."""
+    return f"CAST(CAST({later} - {earlier} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)"
 
 
-def signed_log(value: Column | str) -> Column:
-    """Squash a heavy-tailed number, keeping its sign; null unless it is finite."""
-    number = finite(value)
-    return F.signum(number) * F.log1p(F.abs(number))
+def epoch_micros(time: str) -> str:
+    """A zoneless time as the microseconds since the start of 1970."""
+    return micros_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", time)
 
 
-def micros_between(earlier: str, later: str) -> Column:
-    """The exact microseconds between two time columns, untouched by the session's time zone."""
-    return F.expr(f"CAST(CAST({later} - {earlier} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)")
+def interval(span: timedelta) -> str:
+    """A constant span of time."""
+    return f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS"
 
 
 def long_array(values: Iterable[int]) -> str:
-    """SQL for a constant ``array<bigint>``, which reaches the JVM in one call however long."""
+    """A constant ``array<bigint>``, which reaches the JVM in one call however long."""
     return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)"

@@ -31,12 +31,18 @@ def csr_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Build and store who knows whom, and read back the offsets ``v`` and destinations ``e``."""
     network = Network(spark, data_dir, out_dir)
     store = AdjacencyStore(spark, network.out_dir)
-    knows, persons = network.tables("knows", "persons")
-    store.save(
-        build_csr(
-            spark, knows, "from_id", "to_id", persons, "person_id", order=["edge_id"], edge_ids=True
-        )
+    adjacency = build_csr(
+        spark,
+        edges="knows",
+        src_key="from_id",
+        dst_key="to_id",
+        src_table="persons",
+        src_column="person_id",
+        order=["edge_id"],
+        edge_ids=True,
+        tables=network.inputs,
     )
+    store.save(adjacency)
     stored = store.load()
     return union_labelled(
         "component",

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.algorithms import centrality, components
+from edgeloom.algorithms.communities import find_communities, partition_evenly
 from edgeloom.algorithms.hierarchies import find_roots, roll_up
 from edgeloom.jobs.network import SOCIAL_SQL, Network
 
 PAGERANK_ITERATIONS = 20
 TRUST_ITERATIONS = 10
+SHARD_COUNT = 8
 
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,18 @@ def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cores.toDF("person_id", "core_number")
 
 
+def communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the persons into densely linked communities."""
+    members = find_communities(Network(spark, data_dir).keyed())
+    return members.toDF("person_id", "neighbour_count", "community_id")
+
+
+def balanced_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the persons into eight even shards with few ties between them, for parallel training."""
+    placed = partition_evenly(Network(spark, data_dir).keyed(), SHARD_COUNT)
+    return placed.toDF("person_id", "neighbour_count", "shard", "remote_neighbours")
+
+
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each post its thread's root and size and its own depth, and flag reply cycles."""
     posts = Network(spark, data_dir).table("posts")

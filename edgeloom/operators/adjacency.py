@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,11 @@ from edgeloom.errors import GraphError, GraphKindError
 from edgeloom.functions.names import columns_except, quoted, renamed, safe_names
 from edgeloom.graph import EdgeTable, PropertyGraph, Relation, VertexTable
 from edgeloom.operators.ids import VertexIndex, full_order, index_graph
-from edgeloom.plans.combine import splittable
+from edgeloom.plans.combine import aggregate, splittable
 from edgeloom.plans.numbering import Numbered, number_rows, running_totals
 from edgeloom.plans.parallel import for_each, together
 from edgeloom.sources.frames import TableLike, as_frame
+from edgeloom.sources.tables import Tables
 
 # An edge property with one of these names moves to the first free <name>_<i>.
 EDGE_COLUMNS = (
@@ -55,6 +56,14 @@ class IndexedEdges:
         """``vid`` and ``out_degree`` of every source vertex."""
         return self._sources_with_degree().select("vid", "out_degree")
 
+    def incoming(self) -> DataFrame:
+        """Every destination vertex with its ``in_degree`` and its smallest source, ``first_src``."""
+        counts = aggregate(self.edges, "dst", in_degree="count(*)", first_src="min(src)")
+        targets = self.targets.rows.select("vid", "vkey")
+        return targets.join(counts.withColumnRenamed("dst", "vid"), "vid", "left").fillna(
+            0, "in_degree"
+        )
+
     @cached_property
     def offsets(self) -> DataFrame:
         """Every source vertex with ``out_degree`` and its half-open ``[row_start, row_end)``."""
@@ -108,22 +117,25 @@ def build_csr(
     weight: str | None = None,
     properties: Sequence[str] = (),
     edge_ids: bool = False,
+    tables: Tables | None = None,
 ) -> Adjacency:
     """Build the adjacency of one edge table. Each table is a name, a DataFrame or a container.
 
     ``src_key`` refers to ``src_column`` of ``src_table``, and ``dst_key`` likewise; the destination
     table and column each default to the source's. See ``EdgeTable`` for ``order``, ``weight`` and
-    ``properties``, and ``resolve_graph`` for ``edge_ids``.
+    ``properties``, and ``resolve_graph`` for ``edge_ids``. Names are looked up in ``tables``, or by
+    default in the session's catalog.
     """
-    source = VertexTable(_label(src_table, "sources"), as_frame(spark, src_table), src_column)
+    read = partial(as_frame, spark, tables=tables)
+    source = VertexTable(_label(src_table, "sources"), read(src_table), src_column)
     vertex_tables = [source]
     if dst_table is not None or dst_column not in (None, src_column):
         name = _label(dst_table, "destinations")
-        rows = source.rows if dst_table is None else as_frame(spark, dst_table)
+        rows = source.rows if dst_table is None else read(dst_table)
         name = f"{name} (as destination)" if name == source.name else name
         vertex_tables.append(VertexTable(name, rows, dst_column or src_column))
     relation = Relation(source.name, _label(edges, "edges"), vertex_tables[-1].name)
-    table = EdgeTable(relation, as_frame(spark, edges), src_key, dst_key, properties, order, weight)
+    table = EdgeTable(relation, read(edges), src_key, dst_key, properties, order, weight)
     return build_adjacency(PropertyGraph(table.name, vertex_tables, [table]), edge_ids)
 
 

@@ -55,8 +55,8 @@ def event_chains(events: DataFrame) -> DataFrame:
     timeline = number_rows(vertices.rows, ["owner", "time", "id"], "place").rows
     following = timeline.selectExpr("place - 1 AS place", "owner", "vid AS dst", "time AS later")
     linked = materialize(
-        timeline.join(following, ["place", "owner"], "left").select(
-            "vid", "id", "dst", micros_between("time", "later").alias("gap_micros")
+        timeline.join(following, ["place", "owner"], "left").selectExpr(
+            "vid", "id", "dst", f"{micros_between('time', 'later')} AS gap_micros"
         )
     )
     degree = "CAST(dst IS NOT NULL AS BIGINT)"
@@ -125,7 +125,7 @@ def strongest_edges(edges: DataFrame, weight: str, edge_id: str, k: int) -> Data
     then the one with the smallest id; equally strong destinations go by ascending key.
     """
     best = (
-        edges.select("src", "dst", quoted(edge_id), (-finite(quoted(weight))).alias("weakness"))
+        edges.selectExpr("src", "dst", quoted(edge_id), f"-{finite(quoted(weight))} AS weakness")
         .where("src <> dst AND weakness IS NOT NULL")
         .groupBy("src", "dst")
         .agg(F.expr(f"min(struct(weakness, {quoted(edge_id)})) AS best"))

@@ -85,7 +85,7 @@ def feature_profile(
 
     A quantile is a value that occurs, and its rank is off by at most ``1 / accuracy`` of the rows.
     """
-    values = rows.select(*(finite(quoted(name)).alias(f"v{i}") for i, name in enumerate(features)))
+    values = rows.selectExpr(*(f"{finite(quoted(name))} AS v{i}" for i, name in enumerate(features)))
     shares = ", ".join(map(str, _QUANTILES.values()))
     summaries = [
         F.struct(

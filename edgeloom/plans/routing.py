@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.plans.combine import aggregate
 from edgeloom.plans.parallel import task_count
 from edgeloom.plans.scratch import measure
 
-_MIN_HUB_DEGREE = 10_000
+# Fewer edges than this are cheaper to read again at every step than to lay out.
+LAYOUT_MIN_EDGES = 4_000_000
 
 
 class Router:
@@ -28,22 +30,22 @@ class Router:
         self.edges, measured = measure(edges, size="count(*)")
         self.edge_count: int = measured["size"]
         self._partitions = task_count(edges.sparkSession, self.edge_count)
-        limit = max(_MIN_HUB_DEGREE, self.edge_count // (2 * self._partitions))
-        self._hubs = self._sources_above(limit) if self._partitions > 1 else []
-        self._keys = ["src", *match, "lane"] if self._hubs else ["src", *match]
-        self._layout = (
-            self._in_lanes()
-            .repartition(self._partitions, *self._keys)
-            .sortWithinPartitions(*self._keys)
-        )
+        self._layout = self.edges
+        self._hubs: list = []
 
     def __enter__(self) -> Router:
-        # Spark relies on a cache's partitioning only once the cache is filled.
-        self._layout.persist().write.format("noop").mode("append").save()
+        if self.edge_count >= LAYOUT_MIN_EDGES:
+            self._hubs = self._find_hubs()
+            keys = self._keys()
+            spread_out = self._in_lanes().repartition(self._partitions, *keys)
+            self._layout = spread_out.sortWithinPartitions(*keys).persist()
+            # Spark relies on a cache's partitioning only once the cache is filled.
+            self._layout.write.format("noop").mode("append").save()
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self._layout.unpersist()
+        if self._layout.is_cached:
+            self._layout.unpersist()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Pair each row of ``values`` with every edge that leaves its ``id``.
@@ -54,10 +56,19 @@ class Router:
         if self._hubs:
             last_lane = F.when(F.col("src").isin(self._hubs), self._partitions - 1).otherwise(0)
             senders = senders.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-        return self._layout.join(senders.hint("merge"), self._keys).drop("lane")
+        sent = self._layout.join(senders, self._keys())
+        return sent.drop("lane") if self._hubs else sent
+
+    def gather(self, values: DataFrame, /, **measures: str) -> DataFrame:
+        """Send ``values``, and give each receiving ``id`` SQL aggregates over what arrives."""
+        return aggregate(self.send(values), "dst", **measures).withColumnRenamed("dst", "id")
 
-    def _sources_above(self, degree: int) -> list:
-        hubs = self.edges.groupBy("src").count().where(f"count > {degree}")
+    def _keys(self) -> list[str]:
+        return ["src", *self.match, "lane"] if self._hubs else ["src", *self.match]
+
+    def _find_hubs(self) -> list:
+        limit = self.edge_count // (2 * self._partitions)
+        hubs = self.edges.groupBy("src").count().where(f"count > {limit}")
         return [row.src for row in hubs.collect()]
 
     def _in_lanes(self) -> DataFrame:
@@ -67,3 +78,13 @@ class Router:
         return self.edges.withColumn(
             "lane", F.when(F.col("src").isin(self._hubs), lane).otherwise(0)
         )
+
+
+def own(value: str) -> str:
+    """The aggregate that picks what a vertex sent to itself, along its loop."""
+    return f"max(IF(src = dst, {value}, NULL))"
+
+
+def others(function: str, value: str) -> str:
+    """The aggregate ``function`` over what a vertex received from other vertices."""
+    return f"{function}(IF(src = dst, NULL, {value}))"

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -19,8 +22,7 @@ from edgeloom import files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The scratch tables that this process wrote. Nothing else is ever deleted.
-_written: set[str] = set()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +40,23 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/edgeloom-{application}/{label}-{uuid4().hex}"
+    parent = _scope_folder.get() or f"{shared_folder(spark)}/edgeloom-{application}"
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block in one new folder, and delete that at the block's end.
+
+    Save what is needed inside the block, since its DataFrames may read those tables.
+    """
+    folder = new_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        _delete_own(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -64,27 +82,20 @@ class LoopState:
         self._path = new_folder(spark, "step")
         self.rows, measured = _write(rows, self._path, metrics)
         if outdated:
-            _delete(spark, outdated)
+            _delete_own(spark, outdated)
         return measured
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Delete the scratch tables of this process. Call it once all results have been saved."""
-    for path in list(_written):
-        _delete(spark, path)
-
-
 def _write(rows: DataFrame, path: str, metrics: dict[str, str]) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(F.expr(f"{sql} AS {n}") for n, sql in metrics.items()))
-    _written.add(path)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored, observation.get if metrics else {}
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    _written.remove(path)
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this module has just named with ``new_folder`` and filled."""
     system, location = files.locate(spark, path)
     system.delete(location, True)

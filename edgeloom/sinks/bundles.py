@@ -7,7 +7,7 @@ without a manifest is a stopped write, and readers pass over it.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -67,6 +67,15 @@ class Bundle:
         return self.spark.read.schema(self.schema(name)).parquet(f"{self.path}/{name}")
 
 
+def scan_together(bundles: Iterable[Bundle], name: str) -> DataFrame:
+    """One scan over a table to which several bundles add rows."""
+    holders = [bundle for bundle in bundles if name in bundle.schemas]
+    if not holders:
+        raise NotStoredError(f"no table {name} is stored")
+    reader = holders[0].spark.read.schema(holders[0].schema(name))
+    return reader.parquet(*(f"{bundle.path}/{name}" for bundle in holders))
+
+
 class Versions:
     """A folder of numbered bundles, for one writer at a time.
 
@@ -97,29 +106,21 @@ class Versions:
 
     def is_empty(self) -> bool:
         """Whether no version is complete yet."""
-        return self._newest() is None
+        return next(self.newest_first(), None) is None
 
     def latest(self) -> Bundle:
         """The newest complete version."""
-        number = self._newest()
-        if number is None:
-            raise NotStoredError(f"nothing complete is stored at {self.root}")
-        return self.version(number)
+        for bundle in self.newest_first():
+            return bundle
+        raise NotStoredError(f"nothing complete is stored at {self.root}")
+
+    def newest_first(self) -> Iterator[Bundle]:
+        """The complete versions, each opened only when it is reached."""
+        return map(self.version, filter(self._is_complete, reversed(self._numbers())))
 
     def history(self) -> list[Bundle]:
         """All complete versions, oldest first."""
-        return [self.version(number) for number in self._numbers() if self._is_complete(number)]
-
-    def appended(self, name: str) -> DataFrame:
-        """One scan over a table to which every version adds rows."""
-        bundles = [bundle for bundle in self.history() if name in bundle.schemas]
-        if not bundles:
-            raise NotStoredError(f"no table {name} is stored at {self.root}")
-        reader = self.spark.read.schema(bundles[-1].schema(name))
-        return reader.parquet(*(f"{bundle.path}/{name}" for bundle in bundles))
-
-    def _newest(self) -> int | None:
-        return next(filter(self._is_complete, reversed(self._numbers())), None)
+        return list(self.newest_first())[::-1]
 
     def _numbers(self) -> list[int]:
         names = files.list_names(self.spark, self.root)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from edgeloom.sources.tables import Tables
+
 TableLike = Union[str, DataFrame, pd.DataFrame, pa.Table, Mapping[str, Any]]
 
 # Spark has no unsigned or half-precision types; these hold every value of each.
@@ -24,8 +26,8 @@ _WIDER_TYPES = {
 }
 
 
-def as_frame(spark: SparkSession, table: TableLike) -> DataFrame:
-    """Read a table or view by name, or distribute a local container.
+def as_frame(spark: SparkSession, table: TableLike, tables: Tables | None = None) -> DataFrame:
+    """Read a table by name, from ``tables`` or the session's catalog, or distribute a container.
 
     Containers are pandas frames, mappings from column names to arrays, and anything that exports
     an Arrow stream, such as Arrow tables and Polars frames. A pandas index is ignored, and the
@@ -34,7 +36,7 @@ def as_frame(spark: SparkSession, table: TableLike) -> DataFrame:
     if isinstance(table, DataFrame):
         return table
     if isinstance(table, str):
-        return spark.table(table)
+        return spark.table(table) if tables is None else tables.read(table)
     if isinstance(table, pd.DataFrame):
         columns = pa.Table.from_pandas(table, preserve_index=False)
     elif isinstance(table, Mapping):
