@@ -1,14 +1,21 @@
-"""How important each vertex is: PageRank, core depth and betweenness."""
+"""How important each vertex is: PageRank and betweenness."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgeloom.functions.names import quoted
+from edgeloom.functions.values import weighted_sum
 from edgeloom.graph import Graph
-from edgeloom.plans.combine import aggregate, union_all
-from edgeloom.plans.routing import Router
-from edgeloom.plans.scratch import LoopState, materialize, measure
+from edgeloom.plans.combine import aggregate, splittable, union_all
+from edgeloom.plans.routing import Router, own
+from edgeloom.plans.scratch import materialize, measure
+
+_STEPS_PER_WRITE = 5
+_PIVOTS_PER_PASS = 32
 
 
 def pagerank(
@@ -24,129 +31,113 @@ def pagerank(
     named. The walk starts, and restarts, evenly on the vertices that meet the SQL condition
     ``restart``, and they also receive the score of vertices without edges. If there are none, all
     scores are 0.
+
+    The score is a weighted sum of the walks of each length from those vertices. The weights depend
+    only on each walk's total, so iterations follow each other without a global sum in between.
     """
-    size = "count(*)" if weight is None else f"sum({quoted(weight)})"
-    with Router(aggregate(graph.edges, ["src", "dst"], weight=f"double({size})")) as router:
-        homes = graph.vertices.selectExpr("id", f"double(({restart}) IS TRUE) AS home")
-        leaving = router.edges.selectExpr("src AS id", "weight")
-        vertices = aggregate(union_all([homes, leaving]), "id", home="max(home)", out="sum(weight)")
-        state = LoopState(vertices.selectExpr("*", "0D AS inflow"))
-        home_count = state.advance(state.rows, homes="sum(home)")["homes"]
-        if not home_count:
-            return state.rows.selectExpr("id", "0D AS score")
-        score = f"home / {home_count!r}D"
-        for _ in range(iterations):
-            shares = state.rows.where("out > 0").selectExpr("id", f"({score}) / out AS share")
-            received = router.send(shares).selectExpr("dst AS id", "share * weight AS amount")
-            merged = aggregate(
-                union_all([state.rows.drop("inflow"), received]),
-                "id",
-                home="max(home)",
-                out="max(out)",
-                inflow=f"{damping!r}D * coalesce(sum(amount), 0)",
-            )
-            # Whatever didn't flow along an edge restarts, so no second pass has to find it.
-            flowed = state.advance(merged, flowed="sum(inflow)")["flowed"]
-            score = f"inflow + home * {(1 - flowed) / home_count!r}D"
-    return state.rows.selectExpr("id", f"{score} AS score")
-
-
-def core_numbers(graph: Graph) -> DataFrame:
-    """For every ``id``, the largest ``core`` k of a set in which all have k neighbours inside it.
-
-    A vertex's estimate is the largest k for which k of its neighbours have an estimate of at least
-    k. Starting from the degrees, that falls to the core number (Montresor et al., "Distributed
-    k-core decomposition", 2013). Each vertex keeps a tally of its neighbours' estimates, and only
-    estimates that fell are sent again.
-    """
-    with Router(graph.neighbours()) as router:
-        degrees = aggregate(router.edges, "src", level="count(*)").toDF("id", "level")
-        votes = router.send(degrees).selectExpr("dst AS id", "level", "1L AS votes")
-        state = LoopState(degrees.selectExpr("id", "level", "0L AS votes", "level AS core"))
-        while state.advance(_tally(state.rows, votes), fell="count_if(core < before)")["fell"]:
-            fallen = state.rows.where("level = core AND core < before").drop("level", "votes")
-            votes = router.send(fallen).selectExpr(
-                "dst AS id", "stack(2, before, -1L, core, 1L) AS (level, votes)"
-            )
-    cores = state.rows.where("level = core").select("id", "core")
-    return graph.ids().join(cores, "id", "left").selectExpr("id", "int(coalesce(core, 0)) AS core")
-
-
-def _tally(tallies: DataFrame, votes: DataFrame) -> DataFrame:
-    """Add votes, derive the new estimate, and fold all levels above it into it.
-
-    The windows see a few rows per distinct level, of which there are at most ``2 * sqrt(m)``.
-    """
-    news = aggregate(votes, ["id", "level"], votes="sum(votes)")
-    merged = aggregate(
-        union_all([tallies.drop("before"), news]).repartition("id"),
-        ["id", "level"],
-        votes="sum(votes)",
-        core="max(core)",
+    homes, counted = measure(
+        graph.vertices.selectExpr("id", f"double(({restart}) IS TRUE) AS walk0"),
+        size="count(*)",
+        walk0="sum(walk0)",
     )
-    downward = "PARTITION BY id ORDER BY level DESC"
-    return (
-        merged.selectExpr("*", f"sum(votes) OVER ({downward} ROWS UNBOUNDED PRECEDING) AS at_least")
-        .selectExpr(
-            "id",
-            "level",
-            "votes",
-            "at_least",
-            "max(core) OVER (PARTITION BY id) AS before",
-            "max(least(level, at_least)) OVER (PARTITION BY id) AS core",
-        )
-        .selectExpr("id", "least(level, core) AS level", "votes", "before", "core")
-        .transform(
-            aggregate, ["id", "level"], votes="sum(votes)", before="max(before)", core="max(core)"
-        )
-        .where("votes > 0")
+    if not counted["walk0"]:
+        return homes.selectExpr("id", "0D AS score")
+    tables, totals = [homes], {"walk0": counted["walk0"]}
+    with Router(_transitions(graph, weight, damping)) as router:
+        for done in range(0, iterations, _STEPS_PER_WRITE):
+            rows, walks = tables[-1].select("id", f"walk{done}"), []
+            for length in range(done, min(done + _STEPS_PER_WRITE, iterations)):
+                measures = {walk: own(walk) for walk in walks}
+                measures[f"walk{length + 1}"] = f"sum(walk{length} * share)"
+                rows, walks = router.gather(rows, counted["size"], **measures), list(measures)
+            table, sums = measure(rows, **{walk: f"sum({walk})" for walk in walks})
+            tables.append(table)
+            totals.update((walk, sums[walk]) for walk in walks)
+    weights = dict(zip(totals, _walk_weights(list(totals.values()))))
+    parts = []
+    for table in tables:
+        walks = table.columns[1:]
+        parts.append(table.selectExpr("id", f"{weighted_sum(map(weights.get, walks), walks)} AS part"))
+    return aggregate(union_all(parts), "id", score="sum(part)")
+
+
+def _transitions(graph: Graph, weight: str | None, damping: float) -> DataFrame:
+    """The ``share`` of its source's score that each edge passes on. Every vertex has a loop."""
+    value = "1" if weight is None else quoted(weight)
+    weighted = graph.with_loops(graph.edges.selectExpr("src", "dst", f"double({value}) AS weight"))
+    links = materialize(aggregate(weighted, ["src", "dst"], weight="sum(weight)"))
+    return links.join(splittable(aggregate(links, "src", total="sum(weight)")), "src").selectExpr(
+        "src", "dst", f"coalesce({damping!r}D * try_divide(weight, total), 0) AS share"
     )
 
 
-def estimate_betweenness(graph: Graph, pivots: int = 32) -> DataFrame:
-    """For every ``id``, an estimate of the ``betweenness``: its share of directed shortest paths.
+def _walk_weights(totals: Sequence[float]) -> list[float]:
+    """Each iteration restarts whatever the walks of earlier iterations no longer hold."""
+    restarts: list[float] = []
+    for _ in totals:
+        held = sum(amount * total for amount, total in zip(reversed(restarts), totals[1:]))
+        restarts.append((1 - held) / totals[0])
+    return restarts[::-1]
+
+
+def estimate_betweenness(graph: Graph, pivots: int = _PIVOTS_PER_PASS) -> DataFrame:
+    """For every ``id``, the estimated ``betweenness``: the shortest paths that run through it.
 
-    Shortest paths are counted exactly from a hashed sample of ``pivots`` among the vertices that
-    have an edge, and scaled up (Brandes and Pich, "Centrality estimation in large networks", 2007).
-    With at least as many pivots as such vertices, the result is exact.
+    Direction is ignored, and a pair with several shortest paths gives each an equal share. Paths
+    are counted exactly from a hashed sample of ``pivots`` and scaled up, with less weight close to
+    the pivot (Geisberger et al., "Better Approximation of Betweenness Centrality", 2008). With as
+    many pivots as vertices, the result is exact. Each pivot is a column, so they share every join.
     """
-    with Router(graph.arcs()) as outward:
-        senders, counted = measure(outward.edges.select("src").distinct(), size="count(*)")
-        sample = senders.selectExpr("src", "xxhash64(src) AS luck").orderBy("luck").limit(pivots)
-        layers = _count_paths(outward, sample.selectExpr("src AS pivot", "src AS id", "1D AS paths"))
-    with Router(outward.edges.selectExpr("dst AS src", "src AS dst")) as inward:
-        shares = _credit_paths(inward, layers[1:])
+    shares = [graph.ids().selectExpr("id", "0D AS share")]
+    with Router(graph.neighbours()) as router:
+        linked, counted = measure(router.edges.selectExpr("src AS id").distinct(), size="count(*)")
+        chosen = [row.id for row in linked.orderBy(F.xxhash64("id")).take(pivots)]
+        for first in range(0, len(chosen), _PIVOTS_PER_PASS):
+            some = chosen[first : first + _PIVOTS_PER_PASS]
+            names = [f"pivot{i}" for i in range(len(some))]
+            ones = (F.when(F.col("id") == pivot, 1.0).alias(name) for pivot, name in zip(some, names))
+            starts = linked.where(F.col("id").isin(some)).select("id", *ones)
+            shares += _credit_paths(router, _count_paths(router, starts, names), names)
     scale = max(1.0, counted["size"] / pivots)
-    everyone = graph.ids().selectExpr("id", "0D AS share")
-    return aggregate(union_all([everyone, *shares]), "id", betweenness=f"sum(share) * {scale!r}D")
+    return aggregate(union_all(shares), "id", betweenness=f"sum(share) * {scale!r}D")
 
 
-def _count_paths(outward: Router, starts: DataFrame) -> list[DataFrame]:
-    """Per distance: the vertices that far from each ``pivot``, with their shortest ``paths``."""
-    layers = [materialize(starts)]
+def _count_paths(router: Router, starts: DataFrame, pivots: list[str]) -> list[tuple[DataFrame, int]]:
+    """Per ``depth``: the vertices that far from some pivot, with their numbers of shortest paths."""
+    layers, reached = [], starts.selectExpr("*", "0L AS seen", "0 AS depth")
+    counts = [f"IF(bit_get(seen, {i}) = 1, NULL, {name}) AS {name}" for i, name in enumerate(pivots)]
+    bits = " | ".join(f"IF({name} IS NULL, 0, {1 << i}L)" for i, name in enumerate(pivots))
     while True:
-        arrivals = outward.send(layers[-1]).selectExpr("pivot", "dst AS id", "paths")
-        earlier = union_all(layers).selectExpr("pivot", "id", "true AS seen")
-        merged = aggregate(
-            union_all([arrivals, earlier]), ["pivot", "id"], paths="sum(paths)", seen="count(seen)"
+        visits, found = measure(
+            reached.selectExpr("id", "depth", "seen", f"({bits}) & ~seen AS fresh", *counts),
+            size="count_if(fresh <> 0)",
         )
-        layer, counted = measure(merged.where("seen = 0").drop("seen"), size="count(*)")
-        if not counted["size"]:
+        if not found["size"]:
             return layers
-        layers.append(layer)
+        layers.append((visits.where("fresh <> 0").drop("seen", "fresh"), found["size"]))
+        sent = router.send(*layers[-1]).selectExpr("dst AS id", "depth + 1 AS depth", *pivots)
+        reached = aggregate(
+            union_all([sent, visits.selectExpr("id", "seen | fresh AS seen")]),
+            "id",
+            seen="coalesce(max(seen), 0)",
+            depth="max(depth)",
+            **{name: f"sum({name})" for name in pivots},
+        )
 
 
-def _credit_paths(inward: Router, layers: list[DataFrame]) -> list[DataFrame]:
+def _credit_paths(
+    router: Router, layers: list[tuple[DataFrame, int]], pivots: list[str]
+) -> list[DataFrame]:
     """Walk the layers backwards, giving each vertex its ``share`` of the paths beyond it."""
-    credited = [layer.selectExpr("*", "0D AS share") for layer in layers[-1:]]
-    for layer in reversed(layers[:-1]):
-        rates = credited[-1].selectExpr("pivot", "id", "(1 + share) / paths AS rate")
-        owed = inward.send(rates).selectExpr("pivot", "dst AS id", "rate")
-        merged = aggregate(
-            union_all([layer, owed]),
-            ["pivot", "id"],
-            paths="max(paths)",
-            share="max(paths) * coalesce(sum(rate), 0)",
+    share = " + ".join(f"coalesce({name} * owed_{name}, 0)" for name in pivots)
+    rates = [f"1 / (depth * {name}) + coalesce(owed_{name}, 0) AS {name}" for name in pivots]
+    shares, (outer, outer_size) = [], layers[-1]
+    outer = outer.selectExpr("id", *(f"1 / (depth * {name}) AS {name}" for name in pivots))
+    for layer, size in reversed(layers[1:-1]):
+        owed = router.gather(outer, outer_size, **{f"owed_{name}": f"sum({name})" for name in pivots})
+        credited = materialize(
+            layer.join(owed, "id", "left").selectExpr("id", f"depth * ({share}) AS share", *rates)
         )
-        credited.append(materialize(merged.where("paths IS NOT NULL")))
-    return [layer.select("id", "share") for layer in credited]
+        shares.append(credited.select("id", "share"))
+        outer, outer_size = credited.drop("share"), size
+    return shares

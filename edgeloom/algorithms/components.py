@@ -12,6 +12,8 @@ from edgeloom.plans.combine import aggregate, splittable, union_all
 from edgeloom.plans.routing import Router
 from edgeloom.plans.scratch import LoopState, materialize
 
+_HOPS_PER_PASS = 3
+
 
 def weak_components(graph: Graph) -> DataFrame:
     """``id``, ``component`` and ``size`` of every vertex, ignoring direction."""
@@ -33,10 +35,10 @@ def merge_linked(edges: DataFrame) -> DataFrame:
     even a long chain takes a logarithmic number (Bögeholz et al., "In-database connected component
     analysis", 2020).
     """
-    state, merges = LoopState(unordered_pairs(edges)), []
-    remaining = state.rows
+    remaining = edges.where("src <> dst").select("src", "dst")
+    state, merges = LoopState(remaining), []
     while state.advance(remaining, size="count(*)")["size"]:
-        merges.append(_choose_labels(state.rows, salt=len(merges)))
+        merges.append(_lowest_nearby(state.rows, salt=len(merges)))
         remaining = unordered_pairs(relabel(state.rows, merges[-1]))
     if not merges:
         return state.rows.toDF("id", "label")
@@ -44,7 +46,7 @@ def merge_linked(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         labels = earlier.join(splittable(labels.toDF("label", "final")), "label", "left")
         labels = labels.selectExpr("id", "coalesce(final, label) AS label")
-    return materialize(labels)
+    return materialize(labels) if merges else labels
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -54,13 +56,15 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges
 
 
-def _choose_labels(pairs: DataFrame, salt: int) -> DataFrame:
-    """Each vertex picks the lowest of itself and its neighbours, and then that vertex's pick."""
+def _lowest_nearby(pairs: DataFrame, salt: int) -> DataFrame:
+    """Label each vertex with the lowest-hashed vertex within a few hops, which may be itself."""
+    links, lowest = both_ways(pairs), f"min_by(label, xxhash64({salt}, label))"
     lower = f"IF(xxhash64({salt}, dst) < xxhash64({salt}, src), dst, src)"
-    options = both_ways(pairs).selectExpr("src AS id", f"{lower} AS pick")
-    picks = aggregate(options, "id", pick=f"min_by(pick, xxhash64({salt}, pick))")
-    onward = splittable(picks.toDF("pick", "label"))
-    return materialize(picks.join(onward, "pick").select("id", "label"))
+    labels = aggregate(links.selectExpr("dst", f"{lower} AS label"), "dst", label=lowest)
+    for _ in range(_HOPS_PER_PASS - 1):
+        heard = links.join(splittable(labels.toDF("src", "label")), "src")
+        labels = aggregate(heard, "dst", label=lowest)
+    return materialize(labels.toDF("id", "label"))
 
 
 def strong_components(graph: Graph) -> DataFrame:

@@ -1,4 +1,13 @@
-"""Path queries. All requests advance together, one edge per step, until each is settled."""
+"""Best paths between requested pairs. All requests advance together, one edge per step.
+
+Each search runs from both ends. A vertex's label on the side ``ahead`` is its cost from the source,
+and on the side ``behind`` its cost to the target. A label travels on only while it is less than
+half of the best total so far, so most of the graph is never visited.
+
+A request is a row of ``request``, ``src`` and ``dst``. Best means the least total ``weight``, and
+then the fewest edges. Without a weight every edge costs 1; edges with a null or negative weight
+can't be used. The results are null where there is no path.
+"""
 
 from __future__ import annotations
 
@@ -8,158 +17,125 @@ from edgeloom.functions.names import quoted
 from edgeloom.graph import Graph, with_reverse
 from edgeloom.operators.adjacency import weight_from
 from edgeloom.plans.combine import aggregate, splittable, union_all
-from edgeloom.plans.numbering import number_rows
 from edgeloom.plans.routing import Router
-from edgeloom.plans.scratch import LoopState
+from edgeloom.plans.scratch import LoopState, materialize, measure
+
+# Each side, with the condition for the rows that travel on its behalf.
+_SIDES = {"ahead": "forward", "behind": "NOT forward"}
+_STEPS_PER_WRITE = 5
+
 
-_WORD = 64
-_MET = "ahead IS NOT NULL AND behind IS NOT NULL"
-_TOTAL = "struct(ahead.cost + behind.cost AS cost, ahead.hops + behind.hops AS hops)"
+def best_costs(graph: Graph, requests: DataFrame, weight: str | None = None) -> DataFrame:
+    """The ``cost`` and ``hops`` of a best path per ``request``."""
+    meetings = _best_meetings(_search(graph, requests, weight))
+    return requests.select("request").join(meetings.select("request", "cost", "hops"), "request", "left")
 
 
 def best_paths(graph: Graph, requests: DataFrame, weight: str | None = None) -> DataFrame:
-    """The ``cost``, ``hops`` and vertices of a best ``path`` per ``request``, ``src`` and ``dst``.
+    """The ``cost``, ``hops`` and vertices of a best ``path`` per ``request``."""
+    labels = _search(graph, requests, weight)
+    meetings, found = measure(_best_meetings(labels), steps="coalesce(max(longer_half), 0)")
+    pointers = labels.select("request", "id", "ahead_via", "behind_via")
+    halves = meetings.selectExpr(
+        "request", "id", "array_repeat(id, 0) AS trail", "explode(array(true, false)) AS forward"
+    )
+    for step in range(1, found["steps"] + 1):
+        via = "IF(forward, ahead_via, behind_via)"
+        trail = f"IF({via} = id, trail, array_append(trail, {via})) AS trail"
+        halves = halves.join(pointers, ["request", "id"])
+        halves = halves.selectExpr("request", "forward", trail, f"{via} AS id")
+        if step % _STEPS_PER_WRITE == 0:
+            halves = materialize(halves)
+    trails = {side: f"max(IF({travels}, trail, NULL))" for side, travels in _SIDES.items()}
+    paths = meetings.join(aggregate(halves, "request", **trails), "request").selectExpr(
+        "request", "cost", "hops", "concat(reverse(ahead), array(id), behind) AS path"
+    )
+    return requests.select("request").join(paths, "request", "left")
 
-    Best means the least total ``weight``, and then the fewest edges. Without a weight every edge
-    costs 1; edges with a null or negative weight can't be used. All three results are null if there
-    is no path.
 
-    The search runs from both ends, and a label travels on only while it is less than half of the
-    best total so far, so most of the graph is never visited.
-    """
+def _search(graph: Graph, requests: DataFrame, weight: str | None) -> DataFrame:
+    """The final labels. Each side has its cost, its ``hops`` and the vertex it came ``via``."""
     if weight is None:
         costs = graph.arcs().selectExpr("*", "1L AS cost")
     else:
         usable = graph.edges.where(f"src <> dst AND nanvl({quoted(weight)}, -1) >= 0")
         costs = aggregate(usable, ["src", "dst"], cost=f"min({weight_from(usable, weight)})")
-    state = LoopState(_starting_labels(graph, requests, costs.schema["cost"].dataType.simpleString()))
+    cost_type = costs.schema["cost"].dataType.simpleString()
+    labels = _starting_labels(graph, requests, cost_type)
+    state, fresh_labels = LoopState(labels), "count_if(ahead_fresh) + count_if(behind_fresh)"
     with Router(with_reverse(costs), match=["forward"]) as router:
-        labels = state.rows
-        while state.advance(labels, fresh="count_if(ahead_fresh OR behind_fresh)")["fresh"]:
-            labels = _relax(router, state.rows)
-    meetings = state.rows.where(_MET).selectExpr(
-        "request",
-        f"{_TOTAL} AS total",
-        "concat(ahead.trail, array(id), reverse(behind.trail)) AS path",
-    )
-    found = aggregate(meetings, "request", best="min(struct(total, path))")
-    return requests.join(found, "request", "left").select("request", "best.total.*", "best.path")
+        (cheapest,) = router.edges.selectExpr("coalesce(min(cost), 0)").first() if weight else (1,)
+        while fresh := state.advance(labels, fresh=fresh_labels)["fresh"]:
+            labels = _relax(router, state.rows, fresh, f"{cost_type}('{cheapest}')")
+    return state.rows
 
 
 def _starting_labels(graph: Graph, requests: DataFrame, cost_type: str) -> DataFrame:
-    """A label holds the best way from the source (``ahead``) or to the target (``behind``)."""
-    zero = f"struct(CAST(0 AS {cost_type}) AS cost, 0 AS hops, array_repeat(id, 0) AS trail)"
     ends = requests.selectExpr("request", "stack(2, src, true, dst, false) AS (id, forward)")
-    sides = aggregate(
-        ends.join(graph.ids(), "id", "semi"),
-        ["request", "id"],
-        ahead_fresh="bool_or(forward)",
-        behind_fresh="bool_or(NOT forward)",
-    )
-    return sides.selectExpr(
-        "*", f"IF(ahead_fresh, {zero}, NULL) AS ahead", f"IF(behind_fresh, {zero}, NULL) AS behind"
-    )
-
-
-def _relax(router: Router, labels: DataFrame) -> DataFrame:
+    labels = {}
+    for side, travels in _SIDES.items():
+        labels |= {
+            side: f"min(IF({travels}, {cost_type}(0), NULL))",
+            f"{side}_hops": "0",
+            f"{side}_via": "min(id)",
+            f"{side}_fresh": f"bool_or({travels})",
+        }
+    return aggregate(ends.join(graph.ids(), "id", "semi"), ["request", "id"], **labels)
+
+
+def _relax(router: Router, labels: DataFrame, fresh: int, cheapest_edge: str) -> DataFrame:
+    """Send the fresh labels one edge further, and forget those that can't matter any more."""
     progress = aggregate(
         labels,
         "request",
-        best=f"min(IF({_MET}, {_TOTAL}, NULL))",
+        best="min(ahead + behind)",
         sides="int(bool_or(ahead_fresh)) + int(bool_or(behind_fresh))",
     )
     # A side that runs dry before the two have met proves that there is no path.
-    searching = "(sides = 2 OR sides = 1 AND best IS NOT NULL)"
-    kept = labels.join(splittable(progress), "request").where(f"{searching} OR {_MET}")
+    kept = labels.join(splittable(progress), "request").where(
+        f"IF(best IS NULL, sides = 2, 2 * least(ahead, behind) - {cheapest_edge} <= best)"
+    )
     frontier = kept.selectExpr(
         "request",
         "id",
         "best",
-        "stack(2, true, ahead, ahead_fresh, false, behind, behind_fresh)"
-        " AS (forward, label, fresh)",
-    ).where("fresh AND (best IS NULL OR (2 * label.cost AS cost, 2 * label.hops AS hops) < best)")
-    offers = router.send(frontier.drop("best", "fresh")).selectExpr(
-        "request",
-        "dst AS id",
-        "forward",
-        "struct(label.cost + cost AS cost, label.hops + 1 AS hops,"
-        " array_append(label.trail, src) AS trail) AS offer",
-    )
-    merged = aggregate(
-        union_all([kept.select("request", "id", "ahead", "behind"), offers]),
-        ["request", "id"],
-        ahead="min(ahead)",
-        behind="min(behind)",
-        ahead_offer="min(IF(forward, offer, NULL))",
-        behind_offer="min(IF(forward, NULL, offer))",
+        "stack(2, true, ahead, ahead_hops, ahead_fresh, false, behind, behind_hops, behind_fresh)"
+        " AS (forward, so_far, hops, fresh)",
+    ).where(f"fresh AND (best IS NULL OR 2 * so_far + {cheapest_edge} <= best)")
+    offers = (
+        router.send(frontier, fresh)
+        .where("best IS NULL OR so_far + cost <= best")
+        .selectExpr("request", "dst AS id", "forward", "so_far + cost AS offer", "hops", "src")
     )
-    sides = ("ahead", "behind")
-    return merged.selectExpr("*", *(f"{_improves(s)} AS {s}_fresh" for s in sides)).selectExpr(
+    return _take_better(union_all([kept, offers]))
+
+
+def _take_better(labels_and_offers: DataFrame) -> DataFrame:
+    """All offers of a step have the same hops, so keeping a label on a tie keeps the fewest."""
+    measures, columns = {"hops": "max(hops) + 1"}, []
+    for side, travels in _SIDES.items():
+        offer = f"IF({travels}, offer, NULL)"
+        measures |= {name: f"min({name})" for name in (side, f"{side}_hops", f"{side}_via")}
+        measures |= {f"{side}_offer": f"min({offer})", f"{side}_from": f"min_by(src, {offer})"}
+        better = f"coalesce({side}_offer < {side}, {side}_offer IS NOT NULL)"
+        columns += [
+            f"least({side}_offer, {side}) AS {side}",
+            f"IF({better}, hops, {side}_hops) AS {side}_hops",
+            f"IF({better}, {side}_from, {side}_via) AS {side}_via",
+            f"{better} AS {side}_fresh",
+        ]
+    merged = aggregate(labels_and_offers, ["request", "id"], **measures)
+    return merged.selectExpr("request", "id", *columns)
+
+
+def _best_meetings(labels: DataFrame) -> DataFrame:
+    """Per request that has a path, the vertex ``id`` where the two halves of a best one meet."""
+    meetings = labels.where("ahead + behind IS NOT NULL").selectExpr(
         "request",
         "id",
-        *(f"{side}_fresh" for side in sides),
-        *(f"IF({side}_fresh, {side}_offer, {side}) AS {side}" for side in sides),
-    )
-
-
-def _improves(side: str) -> str:
-    offer = f"{side}_offer"
-    cheaper = f"({offer}.cost, {offer}.hops) < ({side}.cost, {side}.hops)"
-    return f"{offer} IS NOT NULL AND ({side} IS NULL OR {cheaper})"
-
-
-def reach_within(graph: Graph, requests: DataFrame) -> DataFrame:
-    """Per ``request``: the ``reached_count`` within ``max_hops`` of ``src``, and if ``dst`` is one.
-
-    The start counts as reached, and a null or negative limit counts as 0. Each request is one bit,
-    so 64 searches share every row and message. A search with a lower limit joins later, so that
-    all of them end together.
-    """
-    valid = requests.join(graph.ids().toDF("src"), "src", "semi")
-    searches = number_rows(valid, ["max_hops", "request"], "slot").rows.selectExpr(
-        "request",
-        "src",
-        "dst",
-        "greatest(max_hops, 0) AS hops",
-        f"slot DIV {_WORD} AS word",
-        f"CAST(slot % {_WORD} AS INT) AS bit",
-    )
-    starts = searches.selectExpr("hops", "word", "src AS id", "shiftleft(1L, bit) AS offered")
-    state = LoopState(starts.selectExpr("word", "id", "0L AS seen", "0L AS fresh"))
-    with Router(graph.arcs()) as router:
-        (hops_left,) = starts.selectExpr("max(hops)").first()
-        while hops_left is not None:
-            sent = router.send(state.rows.where("fresh <> 0").drop("seen"))
-            arrivals = [
-                state.rows.drop("fresh"),
-                sent.selectExpr("word", "dst AS id", "fresh AS offered"),
-                starts.where(f"hops = {hops_left}").drop("hops"),
-            ]
-            merged = aggregate(
-                union_all(arrivals).fillna(0, ["seen", "offered"]),
-                ["word", "id"],
-                seen="bit_or(seen) | bit_or(offered)",
-                fresh="bit_or(offered) & ~bit_or(seen)",
-            )
-            if state.advance(merged, fresh="count_if(fresh <> 0)")["fresh"] and hops_left:
-                hops_left -= 1
-            else:
-                (hops_left,) = starts.where(f"hops < {hops_left}").selectExpr("max(hops)").first()
-    return _report_reach(requests, searches, state.rows)
-
-
-def _report_reach(requests: DataFrame, searches: DataFrame, visits: DataFrame) -> DataFrame:
-    bits = (
-        visits.groupBy("word", "seen")
-        .count()
-        .selectExpr("*", f"explode(sequence(0, {_WORD - 1})) AS bit")
-        .where("bit_get(seen, bit) = 1")
-    )
-    answers = (
-        searches.join(aggregate(bits, ["word", "bit"], reached="sum(count)"), ["word", "bit"])
-        .join(visits.selectExpr("word", "id AS dst", "seen"), ["word", "dst"], "left")
-        .selectExpr("request", "reached", "bit_get(seen, bit) = 1 AS hit")
-    )
-    return requests.join(answers, "request", "left").selectExpr(
-        "request", "coalesce(reached, 0) AS reached_count", "hit IS TRUE AS target_reached"
+        "ahead + behind AS cost",
+        "ahead_hops + behind_hops AS hops",
+        "greatest(ahead_hops, behind_hops) AS longer_half",
     )
+    best = aggregate(meetings, "request", best="min(struct(cost, hops, longer_half, id))")
+    return best.select("request", "best.*")

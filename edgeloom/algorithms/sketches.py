@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from edgeloom.graph import Graph
-from edgeloom.plans.combine import aggregate
+from edgeloom.plans.combine import aggregate, union_all
 from edgeloom.plans.routing import Router
 from edgeloom.plans.scratch import LoopState, materialize
 from edgeloom.sources.frames import small_frame
@@ -35,14 +35,19 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
 
 def estimate_hop_plot(graph: Graph, max_hops: int, precision: int = 9) -> DataFrame:
     """For each ``hops``, the estimated ``pair_count`` of ``(a, b)`` with a path at most that long."""
-    totals = []
-    backward = graph.arcs().selectExpr("dst AS src", "src AS dst")
-    with Router(graph.with_loops(backward)) as router:
-        grown = aggregate(router.edges, "dst", sketch=f"hll_sketch_agg(xxhash64(src), {precision})")
-        state = LoopState(grown)
+    with Router(graph.arcs().selectExpr("dst AS src", "src AS dst")) as router:
+        near = graph.with_loops(router.edges).withColumnRenamed("dst", "id")
+        grown = aggregate(near, "id", sketch=f"hll_sketch_agg(xxhash64(src), {precision})", before="1L")
+        state, totals = LoopState(grown), []
         for _ in range(max_hops):
-            pairs = "coalesce(sum(hll_sketch_estimate(sketch)), 0)"
-            totals.append(state.advance(grown.toDF("id", "sketch"), pairs=pairs)["pairs"])
-            grown = aggregate(router.send(state.rows), "dst", sketch="hll_union_agg(sketch)")
+            found = state.advance(
+                grown.selectExpr("*", "hll_sketch_estimate(sketch) AS reach"),
+                pairs="coalesce(sum(reach), 0)",
+            )
+            totals.append(found["pairs"])
+            sent = router.send(state.rows.where("reach <> before")).selectExpr("dst AS id", "sketch")
+            grown = aggregate(
+                union_all([state.rows, sent]), "id", sketch="hll_union_agg(sketch)", before="max(reach)"
+            )
     rising = enumerate(accumulate(totals, max), start=1)
     return small_frame(graph.spark, rising, "hops int, pair_count bigint")

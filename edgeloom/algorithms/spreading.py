@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +20,7 @@ def spread(
     rank: Callable[[str], str] = str,
     first_wins: bool = False,
 ) -> DataFrame:
-    """Spread each seed's ``label``, and return the final labels with the ``step`` that set them.
+    """Spread each seed's ``label``, and return the final labels with the ``hops`` that they took.
 
     An edge offers its destination the SQL expression ``offer``, or nothing if that is null. A
     vertex takes the offer of lowest ``rank`` if that beats its label or, with ``first_wins``, only
@@ -30,24 +29,28 @@ def spread(
     keys = ["id", *router.match]
     beats = "false" if first_wins else f"offer IS NOT NULL AND {rank('offer')} < {rank('label')}"
     better = f"label IS NULL OR {beats}"
-    state = LoopState(seeds.selectExpr(*keys, "label", "0 AS step"))
-    for step in count(1):
+    state, fresh = LoopState(seeds.selectExpr(*keys, "label", "0 AS hops", "true AS fresh")), None
+    while fresh != 0:
         offers = (
-            router.send(state.rows.where(f"step = {step - 1}"))
-            .selectExpr("dst AS id", *router.match, f"{offer} AS offer")
+            router.send(state.rows.where("fresh"), fresh)
+            .selectExpr("dst AS id", *router.match, f"{offer} AS offer", "hops + 1 AS offer_hops")
             .where("offer IS NOT NULL")
         )
         merged = aggregate(
             union_all([state.rows, offers]),
             keys,
             label="min(label)",
-            step="min(step)",
+            hops="min(hops)",
             offer=f"min_by(offer, IF(offer IS NULL, NULL, {rank('offer')}))",
+            offer_hops="min(offer_hops)",
         ).selectExpr(
-            *keys, f"IF({better}, offer, label) AS label", f"IF({better}, {step}, step) AS step"
+            *keys,
+            f"IF({better}, offer, label) AS label",
+            f"IF({better}, offer_hops, hops) AS hops",
+            f"{better} AS fresh",
         )
-        if not state.advance(merged, changed=f"count_if(step = {step})")["changed"]:
-            return state.rows
+        fresh = state.advance(merged, fresh="count_if(fresh)")["fresh"]
+    return state.rows.drop("fresh")
 
 
 def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
     """
     with Router(graph.arcs()) as router:
         reached = spread(router, sources.selectExpr("id", "id AS label"), first_wins=True)
-    nearest = reached.selectExpr("id", "step AS hops", "label AS source")
+    nearest = reached.selectExpr("id", "hops", "label AS source")
     return graph.ids().join(nearest, "id", "left")
 
 

@@ -39,6 +39,11 @@ def is_orderable(data_type: T.DataType) -> bool:
     return not isinstance(data_type, (T.MapType, T.VariantType, T.CalendarIntervalType))
 
 
+def is_fixed_width(data_type: T.DataType) -> bool:
+    """Whether every value of this type takes eight bytes at most."""
+    return isinstance(data_type, (*FEATURE_TYPES, T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
 def keys_match(left: T.DataType, right: T.DataType) -> bool:
     """Whether keys of two types compare exactly; a cast would make ``'007'`` equal ``7``."""
     return left == right or (isinstance(left, T.IntegralType) and isinstance(right, T.IntegralType))

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.algorithms import spreading
-from edgeloom.algorithms.paths import best_paths, reach_within
+from edgeloom.algorithms.paths import best_costs, best_paths
+from edgeloom.algorithms.reach import reach_within
 from edgeloom.jobs.network import SOCIAL_SQL, Network
 
 SPREAD_START = datetime(2024, 1, 1)
@@ -24,7 +25,7 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the least total reply latency between each requested pair of persons."""
     network = Network(spark, data_dir)
-    paths = best_paths(network.keyed(ties=["latency"]), _requests(network), weight="latency")
+    paths = best_costs(network.keyed(ties=["latency"]), _requests(network), weight="latency")
     return paths.selectExpr("request AS request_id", "cost AS total_latency", "hops")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.algorithms import centrality, components
+from edgeloom.algorithms import centrality, components, cores
 from edgeloom.algorithms.communities import find_communities, partition_evenly
 from edgeloom.algorithms.hierarchies import find_roots, roll_up
 from edgeloom.jobs.network import SOCIAL_SQL, Network
@@ -43,8 +43,7 @@ def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each person the depth of the densest core that they belong to."""
-    cores = centrality.core_numbers(Network(spark, data_dir).keyed())
-    return cores.toDF("person_id", "core_number")
+    return cores.core_numbers(Network(spark, data_dir).keyed()).toDF("person_id", "core_number")
 
 
 def communities(spark: SparkSession, data_dir: str) -> DataFrame:

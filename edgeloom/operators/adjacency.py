@@ -188,7 +188,12 @@ def resolve_edges(table: EdgeTable, sources: VertexIndex, targets: VertexIndex)
 
 def compress(indexed: IndexedEdges, order: Sequence[str] = ()) -> Adjacency:
     """Put edges in CSR order: by source, destination, ``order`` and then their other columns."""
-    slots = number_rows(indexed.edges, full_order(indexed.edges, ["src", "dst", *order]), "pos")
+    keys: list = full_order(indexed.edges, ["src", "dst", *order])
+    height, width = indexed.shape
+    if height * width < 2**63:
+        # Spark sorts by one number much faster than by two.
+        keys[:2] = [F.expr(f"src * {width} + dst")]
+    slots = number_rows(indexed.edges, keys, "pos")
     return Adjacency(indexed.sources, indexed.targets, slots.rows, slots.size)
 
 

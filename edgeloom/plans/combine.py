@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.names import quoted
+from edgeloom.functions.types import is_fixed_width
+
+# At eight bytes each, this many values are 32 MB.
+_MAX_BROADCAST_VALUES = 4_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,6 +41,15 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.selectExpr("inline(array(struct(*)))")
 
 
+def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
+    """Whether this many rows are certain to be small, in a session that allows broadcasts."""
+    return (
+        row_count * len(rows.schema) <= _MAX_BROADCAST_VALUES
+        and all(is_fixed_width(field.dataType) for field in rows.schema)
+        and not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    )
+
+
 def top_per_group(rows: DataFrame, group: str, order: Sequence[str | Column], k: int) -> DataFrame:
     """Each group's first ``k`` rows, with a ``position`` that counts from 1.
 

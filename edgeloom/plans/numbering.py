@@ -39,14 +39,15 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Nu
 
     Plain names sort ascending with nulls last. Tied rows take consecutive numbers. The rows are
     range-sorted once and stored, so their numbers can't change when a task is run again. The input
-    partition is the last sort key, which spreads even a huge run of equal rows over many tasks.
+    partition breaks ties between ranges, which spreads even a huge run of equal rows over many tasks.
     """
     keys = [F.asc_nulls_last(quoted(key)) if isinstance(key, str) else key for key in order]
     kept = [quoted(column) for column in rows.columns]
     origin, number = free_name("origin", rows.columns), quoted(name)
     placed = materialize(
         rows.selectExpr("*", f"spark_partition_id() AS {origin}")
-        .orderBy(*keys, origin)
+        .repartitionByRange(*keys, origin)
+        .sortWithinPartitions(*keys)
         .selectExpr(f"monotonically_increasing_id() AS {number}", *kept)
     )
     part = f"CAST(shiftright({number}, {_ROW_BITS}) AS INT)"

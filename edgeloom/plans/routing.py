@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.plans.combine import aggregate
+from edgeloom.plans.combine import aggregate, fits_broadcast
 from edgeloom.plans.parallel import task_count
 from edgeloom.plans.scratch import measure
 
@@ -47,21 +47,26 @@ class Router:
         if self._layout.is_cached:
             self._layout.unpersist()
 
-    def send(self, values: DataFrame) -> DataFrame:
+    def send(self, values: DataFrame, size: int | None = None) -> DataFrame:
         """Pair each row of ``values`` with every edge that leaves its ``id``.
 
-        The result has the edge's columns and the other columns of ``values``.
+        The result has the edge's columns and the other columns of ``values``. Give their measured
+        number of rows as ``size``, so that a few values go to the edges without a shuffle.
         """
         senders = values.withColumnRenamed("id", "src")
-        if self._hubs:
+        if size is not None and fits_broadcast(values, size):
+            sent = self._layout.join(F.broadcast(senders), ["src", *self.match])
+        elif self._hubs:
             last_lane = F.when(F.col("src").isin(self._hubs), self._partitions - 1).otherwise(0)
-            senders = senders.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-        sent = self._layout.join(senders, self._keys())
+            copies = senders.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+            sent = self._layout.join(copies, self._keys())
+        else:
+            sent = self._layout.join(senders, self._keys())
         return sent.drop("lane") if self._hubs else sent
 
-    def gather(self, values: DataFrame, /, **measures: str) -> DataFrame:
+    def gather(self, values: DataFrame, size: int | None = None, /, **measures: str) -> DataFrame:
         """Send ``values``, and give each receiving ``id`` SQL aggregates over what arrives."""
-        return aggregate(self.send(values), "dst", **measures).withColumnRenamed("dst", "id")
+        return aggregate(self.send(values, size), "dst", **measures).withColumnRenamed("dst", "id")
 
     def _keys(self) -> list[str]:
         return ["src", *self.match, "lane"] if self._hubs else ["src", *self.match]

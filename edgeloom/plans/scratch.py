@@ -1,8 +1,7 @@
 """Intermediate results, written to the cluster's shared folder.
 
 Writing a result as Parquet cuts its lineage, survives the loss of any executor and tells Spark the
-result's true size, so Spark broadcasts it only when it really is small. The library therefore
-needs no broadcast hints.
+result's true size, so Spark broadcasts it only when it really is small.
 """
 
 from __future__ import annotations
@@ -22,6 +21,12 @@ from edgeloom import files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables are mostly ids, for which a dictionary costs time and hides the size in memory.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -90,7 +95,7 @@ def _write(rows: DataFrame, path: str, metrics: dict[str, str]) -> tuple[DataFra
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(F.expr(f"{sql} AS {n}") for n, sql in metrics.items()))
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored, observation.get if metrics else {}
 

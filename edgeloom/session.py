@@ -6,9 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Without this, adaptive execution leaves a hub's join partition whole whenever the next step
-# groups by the same key, which is the usual shape of a graph query.
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_QUERY_SETTINGS = {
+    # Without this, adaptive execution leaves a hub's join partition whole whenever the next step
+    # groups by the same key, which is the usual shape of a graph query.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Edges needn't be sorted to look up their ends if every vertex partition measures this or less.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,9 +25,10 @@ _STARTUP_SETTINGS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Let Spark split the joins of hub vertices, unless the session's owner has decided already."""
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+    """Tune the session's joins for graphs, except where its owner has decided already."""
+    for name, value in _QUERY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -22,6 +22,9 @@ from edgeloom.operators.features import DEFAULT_POLICY, FeaturePolicy, edge_matr
 from edgeloom.plans.parallel import for_each, task_count
 from edgeloom.sinks.bundles import Bundle
 
+# Even a small table is cut into this many files, so that loaders can read it side by side.
+MIN_SHARDS = 4
+
 
 def export_coo(graph: PropertyGraph, path: str, policy: FeaturePolicy = DEFAULT_POLICY) -> Bundle:
     """Write a homogeneous graph as the tables ``x``, ``edge_index`` and ``edge_attr``."""
@@ -113,7 +116,7 @@ def export_hetero(
 
 def in_shards(rows: DataFrame, index: str, size: int) -> DataFrame:
     """Arrange densely numbered rows as equal, consecutive, sorted partitions, without sampling."""
-    shards = task_count(rows.sparkSession, size)
+    shards = max(MIN_SHARDS, task_count(rows.sparkSession, size))
     shard = F.expr(f"CAST({index} DIV {max(1, ceil(size / shards))} AS INT)")
     return rows.repartitionById(shards, shard).sortWithinPartitions(index)
 
