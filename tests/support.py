@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from edgeloom.graph import Graph
+from edgeloom.jobs import Job
 from edgeloom.sources.frames import small_frame
 
 _SQL_TYPES = {
@@ -84,6 +89,44 @@ def graph_of(spark, vertices, edges, edge_columns: str = "") -> Graph:
     return Graph(ids, small_frame(spark, edges, schema))
 
 
+@contextmanager
+def running(spark, jobs: dict[str, Job], folder: str) -> Iterator[dict[str, Future]]:
+    """Start jobs side by side, since one alone leaves most cores idle on small tables."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(job, spark, folder) for name, job in jobs.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def failing(frame: DataFrame) -> DataFrame:
+    """The same frame, but any job that reads a row of it fails."""
+    return frame.where(f"raise_error('stopped on purpose at ' || {frame.columns[0]}) IS NULL")
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text. After an action on the frame, that is the final adaptive plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _sort_key(value):
     if isinstance(value, (tuple, list)):
         return 0, [_sort_key(item) for item in value]
