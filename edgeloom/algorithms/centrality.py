@@ -1,11 +1,10 @@
-"""How important each vertex is: PageRank and betweenness."""
+"""PageRank, plain and personalised."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgeloom.functions.names import quoted
 from edgeloom.functions.values import weighted_sum
@@ -15,7 +14,6 @@ from edgeloom.plans.routing import Router, own
 from edgeloom.plans.scratch import materialize, measure
 
 _STEPS_PER_WRITE = 5
-_PIVOTS_PER_PASS = 32
 
 
 def pagerank(
@@ -57,7 +55,8 @@ def pagerank(
     parts = []
     for table in tables:
         walks = table.columns[1:]
-        parts.append(table.selectExpr("id", f"{weighted_sum(map(weights.get, walks), walks)} AS part"))
+        part = weighted_sum(map(weights.get, walks), walks)
+        parts.append(table.selectExpr("id", f"{part} AS part"))
     return aggregate(union_all(parts), "id", score="sum(part)")
 
 
@@ -78,66 +77,3 @@ def _walk_weights(totals: Sequence[float]) -> list[float]:
         held = sum(amount * total for amount, total in zip(reversed(restarts), totals[1:]))
         restarts.append((1 - held) / totals[0])
     return restarts[::-1]
-
-
-def estimate_betweenness(graph: Graph, pivots: int = _PIVOTS_PER_PASS) -> DataFrame:
-    """For every ``id``, the estimated ``betweenness``: the shortest paths that run through it.
-
-    Direction is ignored, and a pair with several shortest paths gives each an equal share. Paths
-    are counted exactly from a hashed sample of ``pivots`` and scaled up, with less weight close to
-    the pivot (Geisberger et al., "Better Approximation of Betweenness Centrality", 2008). With as
-    many pivots as vertices, the result is exact. Each pivot is a column, so they share every join.
-    """
-    shares = [graph.ids().selectExpr("id", "0D AS share")]
-    with Router(graph.neighbours()) as router:
-        linked, counted = measure(router.edges.selectExpr("src AS id").distinct(), size="count(*)")
-        chosen = [row.id for row in linked.orderBy(F.xxhash64("id")).take(pivots)]
-        for first in range(0, len(chosen), _PIVOTS_PER_PASS):
-            some = chosen[first : first + _PIVOTS_PER_PASS]
-            names = [f"pivot{i}" for i in range(len(some))]
-            ones = (F.when(F.col("id") == pivot, 1.0).alias(name) for pivot, name in zip(some, names))
-            starts = linked.where(F.col("id").isin(some)).select("id", *ones)
-            shares += _credit_paths(router, _count_paths(router, starts, names), names)
-    scale = max(1.0, counted["size"] / pivots)
-    return aggregate(union_all(shares), "id", betweenness=f"sum(share) * {scale!r}D")
-
-
-def _count_paths(router: Router, starts: DataFrame, pivots: list[str]) -> list[tuple[DataFrame, int]]:
-    """Per ``depth``: the vertices that far from some pivot, with their numbers of shortest paths."""
-    layers, reached = [], starts.selectExpr("*", "0L AS seen", "0 AS depth")
-    counts = [f"IF(bit_get(seen, {i}) = 1, NULL, {name}) AS {name}" for i, name in enumerate(pivots)]
-    bits = " | ".join(f"IF({name} IS NULL, 0, {1 << i}L)" for i, name in enumerate(pivots))
-    while True:
-        visits, found = measure(
-            reached.selectExpr("id", "depth", "seen", f"({bits}) & ~seen AS fresh", *counts),
-            size="count_if(fresh <> 0)",
-        )
-        if not found["size"]:
-            return layers
-        layers.append((visits.where("fresh <> 0").drop("seen", "fresh"), found["size"]))
-        sent = router.send(*layers[-1]).selectExpr("dst AS id", "depth + 1 AS depth", *pivots)
-        reached = aggregate(
-            union_all([sent, visits.selectExpr("id", "seen | fresh AS seen")]),
-            "id",
-            seen="coalesce(max(seen), 0)",
-            depth="max(depth)",
-            **{name: f"sum({name})" for name in pivots},
-        )
-
-
-def _credit_paths(
-    router: Router, layers: list[tuple[DataFrame, int]], pivots: list[str]
-) -> list[DataFrame]:
-    """Walk the layers backwards, giving each vertex its ``share`` of the paths beyond it."""
-    share = " + ".join(f"coalesce({name} * owed_{name}, 0)" for name in pivots)
-    rates = [f"1 / (depth * {name}) + coalesce(owed_{name}, 0) AS {name}" for name in pivots]
-    shares, (outer, outer_size) = [], layers[-1]
-    outer = outer.selectExpr("id", *(f"1 / (depth * {name}) AS {name}" for name in pivots))
-    for layer, size in reversed(layers[1:-1]):
-        owed = router.gather(outer, outer_size, **{f"owed_{name}": f"sum({name})" for name in pivots})
-        credited = materialize(
-            layer.join(owed, "id", "left").selectExpr("id", f"depth * ({share}) AS share", *rates)
-        )
-        shares.append(credited.select("id", "share"))
-        outer, outer_size = credited.drop("share"), size
-    return shares

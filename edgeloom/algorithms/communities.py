@@ -49,7 +49,7 @@ def partition_evenly(
         line = number_rows(_cluster(router, sweeps), ["label", "first_label", "id"], "place")
         shard = f"int({shards} * place DIV {max(1, line.size)}) AS shard"
         per_shard = aggregate(
-            router.send(line.rows.selectExpr("id", shard)),
+            router.send(line.rows.selectExpr("id", shard), line.size),
             ["dst", "shard"],
             links="sum(weight)",
             home="bool_or(src = dst)",
@@ -83,18 +83,18 @@ def _sweep(router: Router, sweeps: int) -> DataFrame:
     """``id``, ``label`` and ``volume``, the total weight of its links, after some sweeps."""
     alone = aggregate(router.edges, "src", volume="sum(weight)")
     state = LoopState(alone.selectExpr("src AS id", "src AS label", "volume"))
-    whole = state.advance(state.rows, whole="sum(volume)")["whole"] or 1
+    graph = state.advance(state.rows, size="count(*)", volume="greatest(sum(volume), 1)")
     for _ in range(sweeps):
         totals = splittable(aggregate(state.rows, "label", total="sum(volume)"))
         # A vertex's loop adds one vote for staying, which damps moves that gain almost nothing.
         options = aggregate(
-            router.send(state.rows.join(totals, "label")),
+            router.send(state.rows.join(totals, "label"), graph["size"]),
             ["dst", "label"],
             votes=f"coalesce({others('sum', 'weight')}, 0) + count_if(src = dst)",
             rest=f"max(total) - coalesce({own('volume')}, 0)",
         )
         volumes = state.rows.select("id", "volume")
-        best = f"max_by(label, votes - volume / {whole} * rest + {_TIE_BREAK})"
+        best = f"max_by(label, votes - volume / {graph['volume']} * rest + {_TIE_BREAK})"
         choices = options.withColumnRenamed("dst", "id").join(volumes, "id")
         state.advance(aggregate(choices, "id", label=best, volume="max(volume)"))
     return state.rows

@@ -16,21 +16,24 @@ from edgeloom.plans.combine import aggregate
 from edgeloom.plans.routing import Router
 from edgeloom.plans.scratch import LoopState, measure
 
+# The neighbours that are now below k no longer support it, and a k without enough support goes.
 _RECOUNTED = """
     filter(
-        transform(support, (held, below) ->
-            aggregate(news, held, (total, entry) -> total + IF(entry.level > below, entry.votes, 0))),
-        (held, below) -> held > below)"""
+        transform(support, (held, i) ->
+            aggregate(news, held, (rest, entry) -> rest - IF(entry.level <= i, entry.votes, 0))),
+        (held, i) -> held > i)"""
 
 
 def core_numbers(graph: Graph) -> DataFrame:
-    """For every ``id``, the largest ``core`` k of a set in which all have k neighbours inside it."""
+    """For every ``id``, the largest ``core`` k of a set in which all have k neighbours inside."""
     with Router(graph.neighbours()) as router:
-        degrees, counted = measure(aggregate(router.edges, "src", degree="count(*)"), size="count(*)")
-        estimates = degrees.selectExpr("src AS id", f"int(least(degree, {_ceiling(degrees)})) AS core")
+        degrees, counted = measure(
+            aggregate(router.edges, "src", degree="count(*)").toDF("id", "degree"), size="count(*)"
+        )
+        estimates = degrees.selectExpr("*", f"int(least(degree, {_ceiling(degrees)})) AS core")
         sent = router.send(estimates, counted["size"])
         votes = sent.selectExpr("dst AS id", "core AS level", "1L AS votes")
-        state = LoopState(estimates.selectExpr("*", "array_repeat(0L, core) AS support"))
+        state = LoopState(estimates.selectExpr("*", "array_repeat(degree, core) AS support"))
         while fell := state.advance(_recount(state.rows, votes), n="count_if(core < before)")["n"]:
             votes = router.send(state.rows.where("core < before").drop("support"), fell).selectExpr(
                 "dst AS id", "stack(2, before, -1L, core, 1L) AS (level, votes)"
@@ -54,6 +57,7 @@ def _recount(state: DataFrame, votes: DataFrame) -> DataFrame:
     news = aggregate(per_level, "id", news="collect_list(struct(level, votes))")
     return (
         state.join(news, "id", "left")
+        .selectExpr("id", "core", "support", "filter(news, entry -> entry.level < core) AS news")
         .selectExpr("id", "core AS before", f"IF(news IS NULL, support, {_RECOUNTED}) AS support")
         .selectExpr("*", "size(support) AS core")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from edgeloom.graph import Graph, with_reverse
 from edgeloom.plans.combine import aggregate, splittable
 from edgeloom.plans.numbering import rank_within
-from edgeloom.plans.scratch import materialize
+from edgeloom.plans.scratch import materialize, measure
+from edgeloom.plans.tiles import join_in_tiles
 
 _CHUNK = 512
 
@@ -101,10 +102,15 @@ def _candidates(ranked: DataFrame, threshold: _Threshold) -> DataFrame:
     """Pairs, smaller set first, that meet in a member with enough members left after it."""
     early = ranked.selectExpr("dst", "src", "size", "size - rank AS rest")
     early = materialize(early.where(f"rest >= {threshold.least_overlap('size')}"))
-    smaller = early.where(f"rest >= {threshold.overlap('size', 'size')}")
+    as_smaller = f"rest >= {threshold.overlap('size', 'size')}"
+    meetings, found = measure(
+        aggregate(early, "dst", matches=f"double(count_if({as_smaller})) * (count(*) - 1)"),
+        matches="coalesce(sum(matches), 0)",
+    )
+    smaller = early.where(as_smaller).toDF("dst", "a", "size_a", "rest_a")
+    larger = early.toDF("dst", "b", "size_b", "rest_b")
     return (
-        smaller.toDF("dst", "a", "size_a", "rest_a")
-        .join(early.toDF("dst", "b", "size_b", "rest_b"), "dst")
+        join_in_tiles(smaller, larger, "dst", meetings, found["matches"])
         .where("size_a < size_b OR size_a = size_b AND a < b")
         .where(f"least(rest_a, rest_b) >= {threshold.overlap('size_a', 'size_b')}")
         .select("a", "b", "size_a", "size_b")

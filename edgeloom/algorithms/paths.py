@@ -28,7 +28,7 @@ _STEPS_PER_WRITE = 5
 def best_costs(graph: Graph, requests: DataFrame, weight: str | None = None) -> DataFrame:
     """The ``cost`` and ``hops`` of a best path per ``request``."""
     meetings = _best_meetings(_search(graph, requests, weight))
-    return requests.select("request").join(meetings.select("request", "cost", "hops"), "request", "left")
+    return requests.select("request").join(meetings.drop("id", "longer_half"), "request", "left")
 
 
 def best_paths(graph: Graph, requests: DataFrame, weight: str | None = None) -> DataFrame:

@@ -19,35 +19,36 @@ from edgeloom.sources.frames import small_frame
 
 
 def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
-    """``id``, its exact ``degree`` and the estimated ``reach``: others within two undirected hops."""
+    """``id``, its exact ``degree`` and its estimated ``reach`` within two undirected hops."""
     with Router(graph.with_loops(graph.neighbours())) as router:
-        near = aggregate(router.edges, "src", sketch=f"hll_sketch_agg(xxhash64(dst), {precision})")
-        merged = aggregate(
-            router.send(near.toDF("id", "sketch")),
-            "dst",
+        merged = router.gather(
+            _sketch_senders(router.edges, precision),
             degree="count(*) - 1",
-            reach="hll_sketch_estimate(hll_union_agg(sketch)) - 1",
-        )
-        return materialize(
-            merged.selectExpr("dst AS id", "degree", "greatest(reach, degree) AS reach")
+            reach="greatest(hll_sketch_estimate(hll_union_agg(sketch)), count(*)) - 1",
         )
+        return materialize(merged)
+
 
+def estimate_hop_plot(graph: Graph, max_hops: int, precision: int = 10) -> DataFrame:
+    """Per ``hops``, the estimated ``pair_count`` of ``(a, b)`` with a path at most that long.
 
-def estimate_hop_plot(graph: Graph, max_hops: int, precision: int = 9) -> DataFrame:
-    """For each ``hops``, the estimated ``pair_count`` of ``(a, b)`` with a path at most that long."""
+    Only the sketches that grew are sent again.
+    """
     with Router(graph.arcs().selectExpr("dst AS src", "src AS dst")) as router:
-        near = graph.with_loops(router.edges).withColumnRenamed("dst", "id")
-        grown = aggregate(near, "id", sketch=f"hll_sketch_agg(xxhash64(src), {precision})", before="1L")
+        near = _sketch_senders(graph.with_loops(router.edges), precision)
+        grown = near.selectExpr("*", "1L AS before")
         state, totals = LoopState(grown), []
         for _ in range(max_hops):
-            found = state.advance(
-                grown.selectExpr("*", "hll_sketch_estimate(sketch) AS reach"),
-                pairs="coalesce(sum(reach), 0)",
-            )
-            totals.append(found["pairs"])
-            sent = router.send(state.rows.where("reach <> before")).selectExpr("dst AS id", "sketch")
-            grown = aggregate(
-                union_all([state.rows, sent]), "id", sketch="hll_union_agg(sketch)", before="max(reach)"
-            )
+            sized = grown.selectExpr("*", "hll_sketch_estimate(sketch) AS reach")
+            totals.append(state.advance(sized, pairs="coalesce(sum(reach), 0)")["pairs"])
+            sent = router.send(state.rows.where("reach <> before"))
+            both = union_all([state.rows, sent.selectExpr("dst AS id", "sketch")])
+            grown = aggregate(both, "id", sketch="hll_union_agg(sketch)", before="max(reach)")
     rising = enumerate(accumulate(totals, max), start=1)
     return small_frame(graph.spark, rising, "hops int, pair_count bigint")
+
+
+def _sketch_senders(edges: DataFrame, precision: int) -> DataFrame:
+    """For each ``id``, the ``sketch`` of the vertices with an edge to it."""
+    sketch = f"hll_sketch_agg(xxhash64(src), {precision})"
+    return aggregate(edges, "dst", sketch=sketch).toDF("id", "sketch")

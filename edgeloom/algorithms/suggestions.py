@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from edgeloom.graph import with_reverse
 from edgeloom.plans.combine import aggregate, splittable, top_per_group, union_all
 from edgeloom.plans.numbering import expand_ranges, rank_within
-from edgeloom.plans.parallel import task_count
 from edgeloom.plans.scratch import materialize, measure
+from edgeloom.plans.tiles import join_in_tiles
 
 
 def two_hop_candidates(
@@ -43,11 +43,9 @@ def two_hop_candidates(
         paths=f"coalesce(sum(IF(paths <= {limit}, paths, 0)), 0)",
     )
     contacts, onward = arcs.toDF("id", "via"), arcs.toDF("via", "candidate")
-    ordinary = middles.where(f"paths <= {limit}").select("via", "vote")
+    ordinary = middles.where(f"paths <= {limit}").selectExpr("via", "vote", "paths AS matches")
     ballots = [
-        contacts.repartition(task_count(arcs.sparkSession, int(found["paths"])), "id")
-        .join(onward.join(ordinary, "via").transform(splittable), "via")
-        .drop("via"),
+        join_in_tiles(contacts, onward, "via", ordinary, found["paths"]).drop("via"),
         arcs.selectExpr("src AS id", "dst AS candidate", "true AS linked"),
     ]
     if found["hubs"]:

@@ -43,5 +43,5 @@ def interval(span: timedelta) -> str:
 
 
 def long_array(values: Iterable[int]) -> str:
-    """A constant ``array<bigint>``, which reaches the JVM in one call however long."""
-    return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)"
+    """A constant ``array<bigint>`` that is one node of the plan, however long it is."""
+    return f"CAST(split('{' '.join(map(str, values))}', ' ') AS ARRAY<BIGINT>)"

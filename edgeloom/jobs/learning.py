@@ -81,7 +81,7 @@ def edge_strength_regression(
         "IF(messages BETWEEN 0 AND 1000000, log1p(messages), NULL)",
         "IF(latency > 0, ln(latency), NULL)",
         "muted",
-        "lower(trim(channel)) = 'broadcast'",
+        "trim(channel) RLIKE '(?i)^broadcast$'",
     ]
     label = _visible("IF(strength BETWEEN 0 AND 1, strength, NULL)", "edge_id")
     predicted = predict_weights(graph, "edge_id", label, features, default=0.5)

@@ -146,4 +146,6 @@ def stream_hub_watch(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _added_ties(network: Network) -> DataFrame:
     added = network.table("knows_changes").where("op = 'add'")
-    return added.selectExpr("change_id AS id", "from_id AS src", "to_id AS dst", "changed_at AS time")
+    return added.select("change_id", "from_id", "to_id", "changed_at").toDF(
+        "id", "src", "dst", "time"
+    )

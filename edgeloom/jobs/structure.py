@@ -53,7 +53,7 @@ def communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the persons into eight even shards with few ties between them, for parallel training."""
+    """Split the persons into eight even shards with few ties between them, to train in parallel."""
     placed = partition_evenly(Network(spark, data_dir).keyed(), SHARD_COUNT)
     return placed.toDF("person_id", "neighbour_count", "shard", "remote_neighbours")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import PropertyGraph
 from edgeloom.jobs.network import PERSON_UPDATES, SOCIAL_SQL, TIE_CHANGES, Network
-from edgeloom.operators.adjacency import build_adjacency
+from edgeloom.operators.adjacency import Adjacency, build_adjacency
 from edgeloom.operators.statistics import out_degrees
 from edgeloom.operators.upkeep import append_rows
 from edgeloom.plans.combine import union_all
@@ -150,10 +150,16 @@ def csr_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
     social, store = network.social(), AdjacencyStore(spark, network.out_dir)
     keys = persons.select("person_id").union(updates.select("person_id")).dropna().distinct()
-    current = _with_tables(social, materialize(keys), TIE_CHANGES.apply(knows, changes))
-    _, rebuilt = together(
-        spark, lambda: store.save(build_adjacency(social)), lambda: build_adjacency(current)
-    )
+
+    def store_first_version() -> None:
+        if not store.holds():
+            store.save(build_adjacency(social))
+
+    def rebuild() -> Adjacency:
+        ties = TIE_CHANGES.apply(knows, changes)
+        return build_adjacency(_with_tables(social, materialize(keys), ties))
+
+    _, rebuilt = together(spark, store_first_version, rebuild)
     stored = store.refresh(rebuilt)
     return (
         stored.offsets()

@@ -44,7 +44,7 @@ def copy_signals(graph: Graph, min_jaccard: float = 0.5, min_shared: int = 5) ->
 
 
 def activity_signals(events: DataFrame) -> DataFrame:
-    """Per ``id`` in a log with a ``time``: its ``event_count``, and that of its ``busiest_hour``."""
+    """Per ``id`` in a log with a ``time``: its ``event_count`` and that of its ``busiest_hour``."""
     hours = events.selectExpr("id", "date(time) AS day", "hour(time) AS hour")
     return aggregate(
         aggregate(hours, hours.columns, events="count(*)"),

@@ -7,10 +7,9 @@ embedding of the graph. Only a ``width`` by ``width`` covariance matrix is ever
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from edgeloom.functions.values import hashed_fraction, weighted_sum
@@ -30,12 +29,12 @@ def embed_vertices(
     names = [f"x{i}" for i in range(width)]
     noise = (f"{hashed_fraction(seed, i, 'id')} - 0.5 AS {x}" for i, x in enumerate(names))
     vectors = graph.vertices.selectExpr("id", *noise)
-    state = LoopState(vectors)
+    means = {"degree": "count(*) - 1", **{x: f"sum({x}) / count(*)" for x in names}}
+    state, size = LoopState(vectors), None
     with Router(graph.with_loops(graph.neighbours())) as router:
         for _ in range(passes):
             for _ in range(hops):
-                means = {x: f"sum({x}) / count(*)" for x in names}
-                state.advance(router.gather(vectors, degree="count(*) - 1", **means))
+                size = state.advance(router.gather(vectors, size, **means), size="count(*)")["size"]
                 vectors = state.rows
             vectors = _decorrelate(vectors, names)
     return _to_unit_length(vectors, names)
@@ -43,28 +42,21 @@ def embed_vertices(
 
 def _decorrelate(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give all directions the same variance over the ends of the edges, so that none dominates."""
-    weighted = vectors.selectExpr(*(f"{x} * sqrt(degree)" for x in names))
-    variances, directions = np.linalg.eigh(_gram_matrix(weighted))
+    variances, directions = np.linalg.eigh(_second_moments(vectors, names))
     usable = variances > _NOISE * variances.max()
     scaled = directions * usable / np.sqrt(np.where(usable, variances, 1))
     mixed = (f"{weighted_sum(column, names)} AS {x}" for column, x in zip(scaled.T, names))
     return vectors.selectExpr("id", "degree", *mixed)
 
 
-def _gram_matrix(rows: DataFrame) -> np.ndarray:
-    """The sums of products of all pairs of columns."""
-    width = len(rows.columns)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            block = np.column_stack([column.to_numpy() for column in batch.columns])
-            total += block.T @ block
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    cells = rows.mapInArrow(partial_sums, "cell bigint, value double")
-    sums = dict(aggregate(cells, "cell", value="sum(value)").collect())
-    return np.array([sums.get(cell, 0.0) for cell in range(width * width)]).reshape(width, width)
+def _second_moments(vectors: DataFrame, names: Sequence[str]) -> np.ndarray:
+    """The summed products of every two coordinates, with each vertex weighted by its degree."""
+    entries = vectors.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (axis, value)")
+    sums = aggregate(entries, "axis", **{x: f"sum(degree * value * {x})" for x in names})
+    moments = np.zeros((len(names), len(names)))
+    for axis, *row in sums.collect():
+        moments[axis] = row
+    return moments
 
 
 def _to_unit_length(vectors: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -33,11 +33,14 @@ def predict_links(graph: Graph, k: int) -> DataFrame:
     votes = triangles.per_vertex().selectExpr("id", f"{_PERCENT_LINKED} AS vote").where("vote > 0")
     suggested = materialize(two_hop_candidates(neighbours, k, votes))
     served = suggested.where(f"position = {k}").select("id")
-    wanting = triangles.degrees.where("degree > 0").join(served, "id", "anti")
-    taken = union_all([neighbours.toDF("id", "candidate"), suggested.select("id", "candidate")])
-    extras = _best_connected(triangles.degrees, wanting, k).join(taken, ["id", "candidate"], "anti")
-    scored = union_all([suggested.drop("position"), extras])
-    return top_per_group(scored, "id", [F.desc("score"), "candidate"], k).selectExpr(
+    wanting = materialize(triangles.degrees.where("degree > 0").join(served, "id", "anti"))
+    begun = suggested.join(wanting, "id", "semi").drop("position")
+    known = neighbours.toDF("id", "candidate").join(wanting, "id", "semi")
+    extras = _best_connected(triangles.degrees, wanting, k).join(
+        union_all([known, begun]), ["id", "candidate"], "anti"
+    )
+    filled = top_per_group(union_all([begun, extras]), "id", [F.desc("score"), "candidate"], k)
+    return union_all([suggested.join(wanting, "id", "anti"), filled]).selectExpr(
         "id", "position", "candidate", "score / 100 AS score"
     )
 

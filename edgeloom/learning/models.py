@@ -54,7 +54,8 @@ def predict_probability(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     if examples.lowest == examples.highest:
         return examples.predict_constant(0.5)
     model = _logistic("binomial").fit(examples.labelled())
-    return examples.predict(f"1 / (1 + exp(-{examples.margin(model.coefficients, model.intercept)}))")
+    margin = examples.margin(model.coefficients, model.intercept)
+    return examples.predict(f"1 / (1 + exp(-{margin}))")
 
 
 def predict_value(rows: DataFrame, features: Sequence[str], default: float = 0.0) -> DataFrame:
@@ -64,7 +65,8 @@ def predict_value(rows: DataFrame, features: Sequence[str], default: float = 0.0
         return examples.predict_constant(default)
     model = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples.labelled())
     value = examples.margin(model.coefficients, model.intercept)
-    return examples.predict(f"least(greatest({value}, {examples.lowest!r}D), {examples.highest!r}D)")
+    lowest, highest = f"{examples.lowest!r}D", f"{examples.highest!r}D"
+    return examples.predict(f"least(greatest({value}, {lowest}), {highest})")
 
 
 @dataclass(frozen=True)

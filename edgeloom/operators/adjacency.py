@@ -57,7 +57,7 @@ class IndexedEdges:
         return self._sources_with_degree().select("vid", "out_degree")
 
     def incoming(self) -> DataFrame:
-        """Every destination vertex with its ``in_degree`` and its smallest source, ``first_src``."""
+        """Every destination vertex with its ``in_degree`` and its lowest source, ``first_src``."""
         counts = aggregate(self.edges, "dst", in_degree="count(*)", first_src="min(src)")
         targets = self.targets.rows.select("vid", "vkey")
         return targets.join(counts.withColumnRenamed("dst", "vid"), "vid", "left").fillna(

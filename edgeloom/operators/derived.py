@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.names import quoted
 from edgeloom.functions.values import finite, micros_between
-from edgeloom.plans.combine import splittable, top_per_group
+from edgeloom.plans.combine import aggregate, splittable, top_per_group
 from edgeloom.plans.numbering import Numbered, number_rows, running_totals
-from edgeloom.plans.parallel import shuffle_partitions
-from edgeloom.plans.scratch import materialize
-
-_PROJECTION_TILE = 256
+from edgeloom.plans.scratch import materialize, measure
+from edgeloom.plans.tiles import join_in_tiles
 
 
 def succession_degrees(steps: DataFrame, ids: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def collapse_path(first: DataFrame, second: DataFrame, measures: Mapping[str, st
     """
     onward = second.selectExpr("src AS via", "dst")
     paths = first.withColumnRenamed("dst", "via").join(onward, "via")
-    return _summarise(paths, ["src", "dst"], measures)
+    return aggregate(paths, ["src", "dst"], **measures)
 
 
 def coarsen(edges: DataFrame, groups: DataFrame, measures: Mapping[str, str]) -> DataFrame:
@@ -87,29 +85,25 @@ def coarsen(edges: DataFrame, groups: DataFrame, measures: Mapping[str, str]) ->
     grouped = edges.join(members.toDF("src", "src_group"), "src").join(
         members.toDF("dst", "dst_group"), "dst"
     )
-    return _summarise(grouped, ["src_group", "dst_group"], measures)
+    return aggregate(grouped, ["src_group", "dst_group"], **measures)
 
 
-def project_onto_targets(edges: DataFrame, tile: int = _PROJECTION_TILE) -> DataFrame:
+def project_onto_targets(edges: DataFrame) -> DataFrame:
     """Link destinations that share sources: ``a < b``, ``shared`` and their ``jaccard`` index.
 
     This is the sparse product of the incidence matrix with itself. Every pair that one source
-    yields is a different row of the result, so no source costs more than the result's size. A
-    source with many destinations is cut into tiles of about ``tile`` that run as separate tasks.
+    yields is a different row of the result, so no source costs more than the result's size, and a
+    source with many destinations is spread over many tasks.
     """
     members = materialize(edges.select("src", "dst").distinct())
-    widths = members.groupBy("src").agg(F.expr(f"ceil(count(*) / {tile}) AS tiles"))
-    tiled = members.join(splittable(widths), "src")
-    partitions = shuffle_partitions(edges.sparkSession)
-    left = tiled.selectExpr("src", "pmod(xxhash64(dst), tiles) AS tile", "dst AS a")
-    right = tiled.selectExpr("src", "explode(sequence(0, tiles - 1)) AS tile", "dst AS b")
-    shared = (
-        left.repartition(partitions, "src", "tile")
-        .join(right, ["src", "tile"])
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg(F.expr("count(*) AS shared"))
+    widths, found = measure(
+        aggregate(members, "src", matches="pow(count(*), 2)").where("matches > 1"),
+        matches="coalesce(sum(matches), 0)",
+    )
+    pairs = join_in_tiles(
+        members.toDF("src", "a"), members.toDF("src", "b"), "src", widths, found["matches"]
     )
+    shared = aggregate(pairs.where("a < b"), ["a", "b"], shared="count(*)")
     sizes = splittable(members.groupBy("dst").count())
     return (
         shared.join(sizes.toDF("a", "size_a"), "a")
@@ -134,7 +128,3 @@ def strongest_edges(edges: DataFrame, weight: str, edge_id: str, k: int) -> Data
     return top_per_group(best, "src", ["weakness", "dst"], k).selectExpr(
         "src", "position", "dst", quoted(edge_id), f"-weakness AS {quoted(weight)}"
     )
-
-
-def _summarise(rows: DataFrame, keys: list[str], measures: Mapping[str, str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions.names import quoted
 from edgeloom.graph import Graph
 from edgeloom.operators.adjacency import IndexedEdges
+from edgeloom.sources.frames import TableLike, as_frame
 
 DEFAULT_ALIAS = "query_relation"
 
@@ -55,6 +56,20 @@ def run_sql(
     return spark.sql(statement, args=parameters).alias(alias)
 
 
+def run_sql_for_each(
+    spark: SparkSession, query: str, parameter_sets: TableLike, alias: str = DEFAULT_ALIAS
+) -> DataFrame:
+    """Answer a query for every row of ``parameter_sets``, which it refers to as ``parameters``.
+
+    Each answer row starts with its parameter set. Spark rewrites the query into joins, so its
+    tables are read once however many sets there are; compare parameters by equality to keep those
+    joins cheap. To insert many rows, use ``upkeep.append_rows``.
+    """
+    escaped = query.replace("{", "{{").replace("}", "}}")
+    statement = f"SELECT * FROM {{sets}} AS parameters, LATERAL ({escaped}\n)"
+    return spark.sql(statement, sets=as_frame(spark, parameter_sets)).alias(alias)
+
+
 def _bindable(value: Any) -> Any:
     if isinstance(value, datetime) and value.tzinfo is None:
         return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")

@@ -85,7 +85,8 @@ def feature_profile(
 
     A quantile is a value that occurs, and its rank is off by at most ``1 / accuracy`` of the rows.
     """
-    values = rows.selectExpr(*(f"{finite(quoted(name))} AS v{i}" for i, name in enumerate(features)))
+    numbers = (finite(quoted(name)) for name in features)
+    values = rows.selectExpr(*(f"{number} AS v{i}" for i, number in enumerate(numbers)))
     shares = ", ".join(map(str, _QUANTILES.values()))
     summaries = [
         F.struct(

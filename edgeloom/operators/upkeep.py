@@ -72,7 +72,9 @@ class UpdateFeed:
             .agg(F.expr("count(*) AS update_count"), *map(F.expr, latest))
         )
         merged = [
-            f"coalesce(new.{name}, old.{name}) AS {name}" if name in (key, *values) else f"old.{name}"
+            f"coalesce(new.{name}, old.{name}) AS {name}"
+            if name in (key, *values)
+            else f"old.{name}"
             for name in map(quoted, table.columns)
         ]
         return (

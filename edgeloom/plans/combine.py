@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from edgeloom.functions.names import quoted
 from edgeloom.functions.types import is_fixed_width
 
-# At eight bytes each, this many values are 32 MB.
-_MAX_BROADCAST_VALUES = 4_000_000
+_MAX_BROADCAST_BYTES = 48 * 2**20
+_BYTES_PER_VALUE = 8
+_BYTES_PER_HASHED_ROW = 48
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,8 +44,9 @@ def splittable(summary: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
     """Whether this many rows are certain to be small, in a session that allows broadcasts."""
+    row_bytes = _BYTES_PER_HASHED_ROW + _BYTES_PER_VALUE * len(rows.schema)
     return (
-        row_count * len(rows.schema) <= _MAX_BROADCAST_VALUES
+        row_count * row_bytes <= _MAX_BROADCAST_BYTES
         and all(is_fixed_width(field.dataType) for field in rows.schema)
         and not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     )

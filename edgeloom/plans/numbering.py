@@ -1,13 +1,13 @@
 """Dense row numbers and running totals without a global or per-key window.
 
 Both work in two levels. Tasks handle their own slice of the order, and one total per slice is
-collected to tell each slice where it starts. What is collected grows with the number of shuffle
-partitions, never with the data.
+collected to tell each slice where it starts. That is one number per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.names import free_name, quoted
 from edgeloom.functions.values import long_array
-from edgeloom.plans.combine import splittable
-from edgeloom.plans.parallel import shuffle_partitions
+from edgeloom.plans.combine import aggregate, splittable
+from edgeloom.plans.parallel import shuffle_partitions, task_count
 from edgeloom.plans.scratch import materialize
 
 # monotonically_increasing_id() keeps the row's number within its partition in the low 33 bits.
 _ROW_BITS = 33
-_BLOCKS_PER_PARTITION = 8
+_MIN_BLOCKS = 4
 _RANGE_PIECE = 65_536
 
 
@@ -34,12 +34,30 @@ class Numbered(NamedTuple):
     size: int
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Dense indexes cut into ``count`` consecutive blocks of ``length``, one for each task."""
+
+    count: int
+    length: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, size: int) -> Blocks:
+        """The blocks for rows that are numbered from 0 to ``size - 1``."""
+        count = max(_MIN_BLOCKS, task_count(rows.sparkSession, size))
+        return cls(count, max(1, ceil(size / count)))
+
+    def containing(self, index: str) -> str:
+        """SQL for the number of the block that an index lies in."""
+        return f"CAST({index} DIV {self.length} AS INT)"
+
+
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Numbered:
     """Put a column ``name`` first that numbers the rows from 0 in ``order``.
 
     Plain names sort ascending with nulls last. Tied rows take consecutive numbers. The rows are
     range-sorted once and stored, so their numbers can't change when a task is run again. The input
-    partition breaks ties between ranges, which spreads even a huge run of equal rows over many tasks.
+    partition breaks ties between ranges, so even a huge run of equal rows spans many tasks.
     """
     keys = [F.asc_nulls_last(quoted(key)) if isinstance(key, str) else key for key in order]
     kept = [quoted(column) for column in rows.columns]
@@ -73,21 +91,26 @@ def running_totals(
     twice, first for the total of each block of indexes. ``addends`` can stand in for that first
     pass: any cheaper frame in which the same expressions have the same sum per index.
     """
-    rows = numbered.rows
-    block_count = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    block = f"CAST({index} DIV {max(1, ceil(numbered.size / block_count))} AS INT)"
-    block_sums = (
-        (rows if addends is None else addends)
-        .groupBy(F.expr(block))
-        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in totals.items()))
-        .collect()
-    )
+    rows, blocks = numbered.rows, Blocks.of(numbered.rows, numbered.size)
+    sums = {name: f"sum({value})" for name, value in totals.items()}
+    block = free_name("block", rows.columns)
+    numbering = f"{blocks.containing(index)} AS {block}"
+    first_pass = (rows if addends is None else addends).selectExpr("*", numbering)
+    block_sums = aggregate(first_pass, block, **sums).collect()
     frame = f"PARTITION BY {block} ORDER BY {index} ROWS UNBOUNDED PRECEDING"
     columns = []
-    for name, value in totals.items():
-        starts = _starts({row[0]: row[name] for row in block_sums}, block_count)
-        columns.append(f"{starts}[{block}] + sum({value}) OVER ({frame}) AS {name}")
-    return rows.selectExpr("*", *columns)
+    for name, total in sums.items():
+        starts = _starts({row[block]: row[name] for row in block_sums}, blocks.count)
+        columns.append(f"{starts}[{block}] + {total} OVER ({frame}) AS {name}")
+    in_blocks = rows.selectExpr("*", numbering).repartitionById(blocks.count, block)
+    return in_blocks.selectExpr(*map(quoted, rows.columns), *columns)
+
+
+def in_index_order(rows: DataFrame, index: str, size: int) -> DataFrame:
+    """Arrange densely numbered rows as equal, consecutive, sorted partitions, without sampling."""
+    blocks = Blocks.of(rows, size)
+    in_blocks = rows.repartitionById(blocks.count, F.expr(blocks.containing(index)))
+    return in_blocks.sortWithinPartitions(index)
 
 
 def expand_ranges(rows: DataFrame, length: str, name: str) -> DataFrame:

@@ -10,8 +10,16 @@ _QUERY_SETTINGS = {
     # Without this, adaptive execution leaves a hub's join partition whole whenever the next step
     # groups by the same key, which is the usual shape of a graph query.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hub's rows compress well, so by the default limits its partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Edges needn't be sorted to look up their ends if every vertex partition measures this or less.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The default store keeps all of a stream's state on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 _STARTUP_SETTINGS = {
@@ -25,7 +33,7 @@ _STARTUP_SETTINGS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Tune the session's joins for graphs, except where its owner has decided already."""
+    """Tune the session for graphs, except where its owner has decided already."""
     for name, value in _QUERY_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

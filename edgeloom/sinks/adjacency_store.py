@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.functions.names import columns_except, quoted
 from edgeloom.operators.adjacency import Adjacency
+from edgeloom.operators.ids import VertexIndex
 from edgeloom.plans.combine import union_all
 from edgeloom.sinks.bundles import Bundle, Versions
 
@@ -91,6 +92,14 @@ class StoredAdjacency:
             "pos", "src", "dst", "src_vkey", "dst_vkey", *carried
         )
 
+    def restore(self) -> Adjacency:
+        """The adjacency as it was built, to query or transform it without building it again."""
+        sources = targets = VertexIndex(self.offsets().select("vid", "vkey"), self.shape[0])
+        if "target_keys" in self.bundle.schemas:
+            targets = VertexIndex(self.target_keys(), self.shape[1])
+        edges = self.expand().drop("src_vkey", "dst_vkey")
+        return Adjacency(sources, targets, edges, self.edge_count)
+
 
 @dataclass(frozen=True)
 class AdjacencyStore:
@@ -117,6 +126,10 @@ class AdjacencyStore:
         id_map = old.join(adjacency.sources.lookup("vkey", "vid"), "vkey", "full")
         return self._publish(adjacency, adjacency_id, {"id_map": id_map})
 
+    def holds(self, adjacency_id: int = DEFAULT_ADJACENCY_ID) -> bool:
+        """Whether a complete version is stored under the id."""
+        return not self._versions(adjacency_id).is_empty()
+
     def load(
         self, adjacency_id: int = DEFAULT_ADJACENCY_ID, version: int | None = None
     ) -> StoredAdjacency:

@@ -9,22 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
-from math import ceil
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgeloom.errors import GraphKindError
 from edgeloom.functions.names import renamed
 from edgeloom.graph import PropertyGraph
 from edgeloom.operators.datasets import build_dataset, edge_features
 from edgeloom.operators.features import DEFAULT_POLICY, FeaturePolicy, edge_matrix, node_matrix
-from edgeloom.plans.parallel import for_each, task_count
+from edgeloom.plans.numbering import in_index_order
+from edgeloom.plans.parallel import for_each
 from edgeloom.sinks.bundles import Bundle
 
-# Even a small table is cut into this many files, so that loaders can read it side by side.
-MIN_SHARDS = 4
-
 
 def export_coo(graph: PropertyGraph, path: str, policy: FeaturePolicy = DEFAULT_POLICY) -> Bundle:
     """Write a homogeneous graph as the tables ``x``, ``edge_index`` and ``edge_attr``."""
@@ -34,9 +28,9 @@ def export_coo(graph: PropertyGraph, path: str, policy: FeaturePolicy = DEFAULT_
     x = node_matrix(graph.vertex_tables[0], nodes, policy)
     edge_attr = edge_matrix(graph.edge_tables[0], adjacency, policy)
     tables = {
-        "x": in_shards(x.rows, "vid", nodes.size),
-        "edge_index": in_shards(adjacency.coo(), "pos", adjacency.edge_count),
-        "edge_attr": in_shards(edge_attr.rows.drop("src", "dst"), "pos", adjacency.edge_count),
+        "x": in_index_order(x.rows, "vid", nodes.size),
+        "edge_index": in_index_order(adjacency.coo(), "pos", adjacency.edge_count),
+        "edge_attr": in_index_order(edge_attr.rows.drop("src", "dst"), "pos", adjacency.edge_count),
     }
     return Bundle.write(
         graph.spark,
@@ -58,8 +52,8 @@ def export_csr(graph: PropertyGraph, path: str, policy: FeaturePolicy = DEFAULT_
     _require_homogeneous(graph)
     nodes, adjacency = build_dataset(graph, policy).single()
     tables = {
-        "nodes": in_shards(adjacency.offsets.drop("out_degree"), "vid", nodes.size),
-        "edges": in_shards(adjacency.edges.drop("src"), "pos", adjacency.edge_count),
+        "nodes": in_index_order(adjacency.offsets.drop("out_degree"), "vid", nodes.size),
+        "edges": in_index_order(adjacency.edges.drop("src"), "pos", adjacency.edge_count),
     }
     return Bundle.write(
         graph.spark,
@@ -92,15 +86,15 @@ def export_hetero(
     tables = {}
     for name, nodes in dataset.nodes.items():
         rows = nodes.rows.selectExpr("vid", "vkey", *_qualified(name, nodes.properties))
-        tables[f"nodes_{name}"] = in_shards(rows, "vid", nodes.size)
+        tables[f"nodes_{name}"] = in_index_order(rows, "vid", nodes.size)
     offsets = for_each(graph.spark, lambda adjacency: adjacency.offsets, dataset.relations.values())
     for (relation, adjacency), ranges in zip(dataset.relations.items(), offsets):
         name = relation.edge_type
         ranges = ranges.select("vid", "row_start", "row_end")
         features = _qualified(name, edge_features(adjacency))
         rows = adjacency.edges.selectExpr("pos", "src", "dst", *features)
-        tables[f"offsets_{name}"] = in_shards(ranges, "vid", adjacency.sources.size)
-        tables[f"edges_{name}"] = in_shards(rows, "pos", adjacency.edge_count)
+        tables[f"offsets_{name}"] = in_index_order(ranges, "vid", adjacency.sources.size)
+        tables[f"edges_{name}"] = in_index_order(rows, "pos", adjacency.edge_count)
     return Bundle.write(
         graph.spark,
         path,
@@ -114,13 +108,6 @@ def export_hetero(
     )
 
 
-def in_shards(rows: DataFrame, index: str, size: int) -> DataFrame:
-    """Arrange densely numbered rows as equal, consecutive, sorted partitions, without sampling."""
-    shards = max(MIN_SHARDS, task_count(rows.sparkSession, size))
-    shard = F.expr(f"CAST({index} DIV {max(1, ceil(size / shards))} AS INT)")
-    return rows.repartitionById(shards, shard).sortWithinPartitions(index)
-
-
 def _require_homogeneous(graph: PropertyGraph) -> None:
     if not graph.is_homogeneous:
         raise GraphKindError(

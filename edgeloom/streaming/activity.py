@@ -1,9 +1,4 @@
-"""Watch what happens in a stream of edges: its pace, answered edges and emerging hubs.
-
-The first two keep their memory in Spark's state store. By default they forget nothing, so a row
-counts however late it is. Given a ``max_delay``, a watermark bounds the state, and rows that are
-later than that may be missed.
-"""
+"""Watch what happens in a stream of edges: its pace, answered edges and emerging hubs."""
 
 from __future__ import annotations
 
@@ -11,12 +6,11 @@ from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgeloom.functions.names import quoted
-from edgeloom.functions.values import epoch_micros, interval
+from edgeloom.functions.values import epoch_micros
 from edgeloom.plans.combine import aggregate, union_all
-from edgeloom.plans.scratch import measure
+from edgeloom.plans.scratch import materialize, measure
 from edgeloom.streaming.consumer import Additions, Consumer
 
 _HOUR = timedelta(hours=1)
@@ -26,9 +20,12 @@ _SIDES = ("src", "dst")
 class HourlyCounts(Consumer):
     """Keeps ``hours``: exact distinct counts per ``hour_start`` of ``time`` and ``group``.
 
-    ``distinct`` maps each count to the column whose non-null values it counts. Only the first
-    sighting of a value in its hour leaves the state store, so a late row corrects its own hour and
-    a repeat changes nothing.
+    ``distinct`` maps each count to the column whose non-null values it counts. Spark's state store
+    remembers in which batch a value was first seen in its hour, and only first sightings are
+    counted, so a late row corrects its own hour and a repeat changes nothing.
+
+    By default a row counts however late it is. Given a ``max_delay``, a watermark lets the store
+    forget older hours, and rows that are later than that may be missed.
     """
 
     def __init__(
@@ -44,18 +41,21 @@ class HourlyCounts(Consumer):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         values = ", ".join(f"string({quoted(column)})" for column in self.distinct.values())
+        hour = "CAST(date(time) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(time))"
         sightings = stream.selectExpr(
-            "CAST(date(time) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(time)) AS time",
-            "group",
-            f"posexplode(array({values})) AS (counter, value)",
-        ).where("value IS NOT NULL AND time IS NOT NULL")
-        delay = None if self.max_delay is None else self.max_delay + _HOUR
-        return _with_clock(sightings, delay).dropDuplicates()
+            f"{hour} AS hour_start", "group", f"posexplode(array({values})) AS (counter, value)"
+        ).where("value IS NOT NULL AND hour_start IS NOT NULL")
+        if self.max_delay is not None:
+            instant = f"timestamp_micros({epoch_micros('hour_start')}) AS instant"
+            delay = f"{(self.max_delay + _HOUR).total_seconds()} seconds"
+            sightings = sightings.selectExpr("*", instant).withWatermark("instant", delay)
+        # Within a stream, now() is the time of the batch, and it stays the same if that is retried.
+        seen = aggregate(sightings, sightings.columns, first="min(now())", last="max(now())")
+        return seen.where("first = last")
 
     def process(self, batch: DataFrame) -> Additions:
         counts = {name: f"count_if(counter = {i})" for i, name in enumerate(self.distinct)}
-        sightings = batch.withColumnRenamed("time", "hour_start")
-        return Additions({"hours": aggregate(sightings, ["hour_start", "group"], **counts)})
+        return Additions({"hours": aggregate(batch, ["hour_start", "group"], **counts)})
 
     def fold(self, name: str, rows: DataFrame) -> DataFrame:
         sums = {count: f"sum({quoted(count)})" for count in self.distinct}
@@ -65,43 +65,45 @@ class HourlyCounts(Consumer):
 class MutualEdges(Consumer):
     """Appends to ``pairs`` every two edges that link two vertices both ways ``within`` a span.
 
-    Edges have ``id``, ``src``, ``dst`` and ``time``, and may be delivered more than once. A pair has
-    ``first_id``, ``reply_id``, the first edge's ``src`` and ``dst``, and ``delay_micros``. The
-    stream is joined with itself on the two ends and on the period of that length, so an edge only
-    meets those that are close to it in time.
+    Edges have ``id``, ``src``, ``dst`` and ``time``, and may come late or more than once. A pair
+    has ``first_id``, ``reply_id``, the first edge's ``src`` and ``dst``, and ``delay_micros``. It
+    is found by the batch that completes it.
+
+    Earlier edges are kept in a table, of which a batch reads only the times near its own. They are
+    matched by their ends and by a period of that span, so an edge only meets those close in time.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, within: timedelta, max_delay: timedelta | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, within: timedelta):
         super().__init__(spark, root)
-        self.within = within
-        self.max_delay = max_delay
+        self.span = within // timedelta(microseconds=1)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        span = self.within // timedelta(microseconds=1)
-        usable = stream.where("src <> dst AND time IS NOT NULL").select("id", "src", "dst", "time")
-        edges = (
-            _with_clock(usable, self.max_delay)
-            .dropDuplicates(["id", "clock"])
-            .selectExpr("id", "src", "dst", "clock", f"unix_micros(clock) DIV {span + 1} AS period")
+    def initial(self, empty_batch: DataFrame) -> Additions:
+        return Additions({"edges": _timed_edges(empty_batch)})
+
+    def process(self, batch: DataFrame) -> Additions:
+        arrived, times = measure(
+            _timed_edges(batch), start="coalesce(min(micros), 0)", end="coalesce(max(micros), 0)"
         )
-        firsts = edges.withColumn("period", F.expr("explode(array(period, period + 1))"))
-        replies = edges.toDF("reply_id", "reply_src", "reply_dst", "reply_clock", "reply_period")
-        # The range tells Spark when to forget an edge. Its spare hour covers a change of the clocks.
-        nearby = f"""reply_src = dst AND reply_dst = src AND reply_period = period
-            AND reply_clock >= clock AND reply_clock <= clock + {interval(self.within + _HOUR)}"""
-        return firsts.join(replies, F.expr(nearby)).selectExpr(
-            "id AS first_id",
-            "reply_id",
-            "src",
-            "dst",
-            "unix_micros(reply_clock) - unix_micros(clock) AS delay_micros",
+        nearby = f"micros BETWEEN {times['start'] - self.span} AND {times['end'] + self.span}"
+        stored = self.table("edges").where(nearby).selectExpr("*", "true AS stored")
+        edges = materialize(
+            aggregate(union_all([arrived, stored]), arrived.columns, new="count(stored) = 0")
         )
+        return Additions({"edges": edges.where("new").drop("new"), "pairs": self._pairs(edges)})
 
-    def process(self, batch: DataFrame) -> Additions:
-        in_time = f"delay_micros <= {self.within // timedelta(microseconds=1)}"
-        return Additions({"pairs": batch.where(in_time).where("delay_micros > 0 OR first_id < reply_id")})
+    def _pairs(self, edges: DataFrame) -> DataFrame:
+        period = f"micros DIV {self.span + 1}"
+        firsts = edges.selectExpr("*", f"explode(array({period}, {period} + 1)) AS period")
+        replies = edges.selectExpr(
+            "dst AS src", "src AS dst", f"{period} AS period", "struct(id, micros, new) AS reply"
+        )
+        return (
+            firsts.join(replies, ["src", "dst", "period"])
+            .where("(new OR reply.new) AND (micros, id) < (reply.micros, reply.id)")
+            .selectExpr("id", "reply.id", "src", "dst", "reply.micros - micros")
+            .toDF("first_id", "reply_id", "src", "dst", "delay_micros")
+            .where(f"delay_micros <= {self.span}")
+        )
 
 
 class HubWatch(Consumer):
@@ -160,9 +162,6 @@ def _share_of(rows: Mapping[str, int], share: float) -> str:
     return f"IF(side = 'src', {int(rows['src'] * share)}L, {int(rows['dst'] * share)}L)"
 
 
-def _with_clock(stream: DataFrame, max_delay: timedelta | None) -> DataFrame:
-    """Add ``clock``, the zoneless ``time`` as an instant, which is what a watermark needs."""
-    timed = stream.selectExpr("*", f"timestamp_micros({epoch_micros('time')}) AS clock")
-    if max_delay is None:
-        return timed
-    return timed.withWatermark("clock", f"{max_delay.total_seconds()} seconds")
+def _timed_edges(edges: DataFrame) -> DataFrame:
+    usable = edges.where("src <> dst AND time IS NOT NULL")
+    return usable.selectExpr("id", "src", "dst", f"{epoch_micros('time')} AS micros")

@@ -63,6 +63,7 @@ class Consumer(ABC):
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(self.commit)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()

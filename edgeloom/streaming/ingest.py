@@ -48,7 +48,7 @@ class EdgeIngest(Consumer):
 
 
 class VertexRegistry(Consumer):
-    """Keeps ``ids``, the ``vid`` of each ``vkey``. New keys take the next ids; none ever changes."""
+    """Keeps ``ids``, the ``vid`` of each ``vkey``. New keys take the next ids, for good."""
 
     def __init__(self, root: str, vertices: VertexTable, key: str):
         super().__init__(vertices.rows.sparkSession, root)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from edgeloom.algorithms.components import relabel, smallest_linked
 from edgeloom.functions.names import quoted
-from edgeloom.graph import Graph, PropertyGraph
+from edgeloom.graph import Graph, PropertyGraph, unordered_pairs
 from edgeloom.operators.statistics import degrees
 from edgeloom.operators.upkeep import ChangeFeed
-from edgeloom.plans.combine import aggregate, union_all
+from edgeloom.plans.combine import aggregate, splittable, union_all
 from edgeloom.plans.parallel import for_each
 from edgeloom.plans.scratch import materialize
 from edgeloom.streaming.consumer import Additions, Consumer
@@ -78,8 +78,10 @@ class LiveComponents(Consumer):
         return aggregate(rows, "id", component="min(component)")
 
     def process(self, batch: DataFrame) -> Additions:
-        current = materialize(self.table("components"))
-        merges = smallest_linked(relabel(batch.select("src", "dst"), current))
-        moves = materialize(merges.where("id <> component").toDF("component", "merged"))
-        moved = current.join(moves, "component").selectExpr("id", "merged AS component")
-        return Additions({"components": moved})
+        links, labels = materialize(unordered_pairs(batch)), self.added("components")
+        ends = links.selectExpr("explode(array(src, dst)) AS id").distinct()
+        touched = splittable(self.fold("components", labels.join(ends, "id", "semi")))
+        merges = smallest_linked(relabel(links, touched)).where("id <> component")
+        # An outdated row names a component that no longer exists, so it matches no merge.
+        moved = labels.join(materialize(merges.toDF("component", "merged")), "component")
+        return Additions({"components": moved.selectExpr("id", "merged AS component")})

@@ -125,7 +125,9 @@ def _vertices(dice: random.Random) -> dict[str, list[dict]]:
     parents = {0: None, 90: UNKNOWN, 105: 105, 120: 126, 141: None, 147: 0}
     for post in posts:
         post["reply_to"] = parents.get(post["post_id"], post["post_id"] - 3)
-    places = _rows(dice, "place_id", PLACES, place_name=["a", "A"], kind=["town"], area_km2=_NUMBERS)
+    places = _rows(
+        dice, "place_id", PLACES, place_name=["a", "A"], kind=["town"], area_km2=_NUMBERS
+    )
     containers = {1: None, 6: 8, 10: UNKNOWN, 12: 12}
     for place in places:
         place["parent_id"] = containers.get(place["place_id"], place["place_id"] - 1)
@@ -202,13 +204,16 @@ def _feeds(dice: random.Random) -> dict[str, list[dict]]:
 
 def _controls() -> dict[str, list[dict]]:
     ends = [HUB, PERSONS[0], PERSONS[20], PERSONS[45], PERSONS[47], PERSONS[50], UNKNOWN, None]
-    pairs = [(source, target) for source in ends for target in ends] + list(zip(PERSONS, PERSONS[3:]))
+    pairs = [(source, target) for source in ends for target in ends]
+    pairs += zip(PERSONS, PERSONS[3:])
     limits = [2, None, 0, 6, -1, 1, 3]
     requests = [
         {"request_id": i, "from_id": source, "to_id": target, "max_hops": limits[i % len(limits)]}
         for i, (source, target) in enumerate(pairs)
     ]
-    lines = [{"line_id": i, "file_name": "a.csv", "raw_text": text} for i, text in enumerate(_LINES)]
+    lines = [
+        {"line_id": i, "file_name": "a.csv", "raw_text": text} for i, text in enumerate(_LINES)
+    ]
     columns = (
         "entry_id graph_name kind member_table src_key dst_key src_ref_table src_ref_col "
         "dst_ref_table dst_ref_col property_names"
@@ -235,7 +240,7 @@ def _sales(dice: random.Random) -> dict[str, list[dict]]:
     return {
         "customer": _rows(dice, "c_custkey", keys),
         "supplier": _rows(dice, "s_suppkey", keys),
-        "part": [{"p_partkey": key, "p_size": size} for key, size in zip(keys, [1, 10, 11, None, 4])],
+        "part": [{"p_partkey": k, "p_size": size} for k, size in zip(keys, [1, 10, 11, None, 4])],
         "orders": _rows(dice, "o_orderkey", keys, o_custkey=loose),
         "lineitem": lines + lines[:10],
         "events": events,

@@ -61,7 +61,7 @@ def strong_components(ids, edges) -> dict[int, int]:
     """The smallest vertex that each both reaches and is reached by."""
     leaving = outgoing(edges)
     reach = {vertex: distances(leaving, vertex) for vertex in ids}
-    return {vertex: min(other for other in reach[vertex] if vertex in reach[other]) for vertex in ids}
+    return {v: min(other for other in reach[v] if v in reach[other]) for v in ids}
 
 
 def with_sizes(labels: dict[int, int]) -> list[tuple]:

@@ -14,15 +14,16 @@ from tests.support import assert_matches_sql, plan_of, running
 
 JOBS = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 
-# Joins of everything with everything, row-wise Python, and a sort of all rows in one task.
-UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
+# Joins of everything with everything, Python in a task, and a sort of all rows in one task.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|Python|Arrow|Sort .*\n.*Exchange SinglePartition"
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def runs(request, spark):
     """All jobs over one folder, with a record of the tables that they write."""
     folder = request.getfixturevalue(request.param)
-    spy = patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet)
+    write = DataFrameWriter.parquet
+    spy = patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write)
     with spy as writes, running(spark, JOBS, folder) as results:
         yield SimpleNamespace(folder=folder, results=results, writes=writes)
 

@@ -58,7 +58,8 @@ def test_feature_profile(spark, folder):
         assert (row.min_value, row.max_value) == (values.min(), values.max())
         for share, quantile in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert quantile in values
-            assert (values < quantile).mean() - 0.005 <= share <= (values <= quantile).mean() + 0.005
+            assert (values < quantile).mean() <= share + 0.005
+            assert (values <= quantile).mean() >= share - 0.005
 
 
 def test_two_hop_reach(spark, folder):

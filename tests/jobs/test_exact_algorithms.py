@@ -69,7 +69,8 @@ def test_shortest_paths_are_real_and_as_short_as_any(spark, folder):
 def test_cheapest_paths(spark, folder):
     ids, ties = brute.social_graph(folder, "latency")
     usable = [tie for tie in ties if tie[2] is not None and tie[2] >= 0]
-    expected = [(request, *best[2:]) for request, best in best_by_request(folder, ids, usable).items()]
+    best = best_by_request(folder, ids, usable)
+    expected = [(request, cost, hops) for request, (_, _, cost, hops) in best.items()]
     assert_same_rows(rows_of(paths.cheapest_paths(spark, folder)), expected)
 
 
@@ -98,4 +99,5 @@ def test_stream_vertex_ids(spark, folder):
     rows = sorted(streams.stream_vertex_ids(spark, folder).collect(), key=lambda row: row.vid)
     assert [row.vid for row in rows] == list(range(len(updated | set(known))))
     assert rows[: len(known)] == [(person, False, i, i) for i, person in enumerate(known)]
-    assert {row[:3] for row in rows[len(known) :]} == {(p, True, None) for p in updated - set(known)}
+    newcomers = {(person, True, None) for person in updated - set(known)}
+    assert {row[:3] for row in rows[len(known) :]} == newcomers

@@ -67,7 +67,14 @@ def test_strengths_are_predicted_well(spark, larger_sample):
     ("job", "table", "key", "label", "false_value", "valid"),
     [
         (learning.node_classification, "persons", "person_id", "segment", "9", "IN (-3, 1, 4)"),
-        (learning.hetero_node_classification, "posts", "post_id", "spam", "true", "BETWEEN 0 AND 1"),
+        (
+            learning.hetero_node_classification,
+            "posts",
+            "post_id",
+            "spam",
+            "true",
+            "BETWEEN 0 AND 1",
+        ),
         (learning.edge_strength_regression, "knows", "edge_id", "strength", "1", "BETWEEN 0 AND 1"),
     ],
 )
@@ -113,7 +120,7 @@ def test_neighbours_have_closer_embeddings_than_strangers(spark, larger_sample):
     vectors = {row.person_id: np.array(row.embedding) for row in rows}
     dice, active = random.Random(1), sorted(person for person in linked if linked[person])
     close = dice.sample(sorted((a, b) for a in active for b in linked[a]), 2000)
-    far = [pair for pair in (dice.sample(active, 2) for _ in close) if pair[1] not in linked[pair[0]]]
+    far = [(a, b) for a, b in (dice.sample(active, 2) for _ in close) if b not in linked[a]]
     similarities = ([vectors[a] @ vectors[b] for a, b in pairs] for pairs in (close, far))
     assert chance_of_outscoring(*similarities) >= 0.8
 

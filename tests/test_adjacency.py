@@ -71,7 +71,7 @@ def test_the_destination_may_be_another_column_of_the_source_table(spark):
 
 def test_columns_with_reserved_or_odd_names_keep_their_values(spark):
     odd = ["SRC", "src_0", "a.b", "select", "origin", "b`c"]
-    edges = tiny.knows(spark).selectExpr("s", "d", "1", "2", "3", "4", "5", "6").toDF("s", "d", *odd)
+    edges = tiny.knows(spark).selectExpr("s", "d", *"123456").toDF("s", "d", *odd)
     carried = build(spark, edges, properties=odd).edges
     assert carried.columns[3:] == ["SRC_1", *odd[1:]]
     assert {row[3:] for row in carried.collect()} == {(1, 2, 3, 4, 5, 6)}

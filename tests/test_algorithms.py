@@ -9,12 +9,14 @@ from itertools import combinations, pairwise
 import pytest
 
 from edgeloom.algorithms import centrality, components, cores, paths
+from edgeloom.algorithms.betweenness import estimate_betweenness
 from edgeloom.algorithms.hierarchies import find_roots
 from edgeloom.algorithms.neighbourhoods import similar_pairs
 from edgeloom.algorithms.propagation import Layer, run_network
 from edgeloom.algorithms.suggestions import two_hop_candidates
 from edgeloom.learning.links import predict_links
 from edgeloom.operators.derived import project_onto_targets
+from edgeloom.plans import tiles
 from edgeloom.sources.frames import small_frame
 from tests import brute
 from tests.support import assert_same_rows, graph_of, rows_of
@@ -23,6 +25,11 @@ IDS = range(40)
 REQUESTS = "request int, src bigint, dst bigint"
 
 
+@pytest.fixture(autouse=True)
+def small_tiles(monkeypatch):
+    monkeypatch.setattr(tiles, "MATCHES_PER_TILE", 5)
+
+
 def skewed_arcs(seed: int, count: int = 170) -> list[tuple[int, int]]:
     """Distinct random edges without loops, most of them at a few low vertices."""
     dice, weights = random.Random(seed), [1 / (vertex + 1) for vertex in IDS]
@@ -54,13 +61,13 @@ def test_similar_pairs_are_exact_when_sets_are_cut_into_pieces(spark, min_jaccar
 def test_a_projection_is_exact_when_sources_are_cut_into_tiles(spark):
     arcs = skewed_arcs(3)
     shared = Counter((a, b) for (s, a), (t, b) in combinations(arcs, 2) if s == t)
-    found = project_onto_targets(graph_of(spark, IDS, arcs).edges, tile=2)
+    found = project_onto_targets(graph_of(spark, IDS, arcs).edges)
     assert rows_of(found, "a", "b", "shared") == sorted((*pair, n) for pair, n in shared.items())
 
 
 def test_betweenness_is_exact_with_every_vertex_as_a_pivot(spark):
     arcs = skewed_arcs(4, count=90)
-    found = centrality.estimate_betweenness(graph_of(spark, IDS, arcs), pivots=len(IDS))
+    found = estimate_betweenness(graph_of(spark, IDS, arcs), pivots=len(IDS))
     assert_same_rows(rows_of(found), list(brute.betweenness(IDS, arcs).items()))
 
 

@@ -16,6 +16,7 @@ from edgeloom.plans.numbering import expand_ranges, number_rows, rank_within, ru
 from edgeloom.plans.parallel import for_each
 from edgeloom.plans.routing import Router
 from edgeloom.plans.scratch import LoopState, materialize, scratch_scope, shared_folder
+from edgeloom.plans.tiles import join_in_tiles
 from tests.support import column_by, plan_of, rows_of, settings
 
 
@@ -72,6 +73,13 @@ class TestWithAHub:
             assert len(joined.collect()) == 40_000
             assert "skew=true" in plan_of(joined)
 
+    def test_its_many_matches_are_formed_by_many_tasks(self, spark):
+        left, right = (spark.range(3000).selectExpr("7 AS key", f"id AS {name}") for name in "ab")
+        sizes = spark.range(1).selectExpr("7 AS key", "9e6 AS matches")
+        joined = join_in_tiles(left, right, "key", sizes, 9e6)
+        assert joined.selectExpr("count(*)", "count_if(a = b)").first() == (9_000_000, 3000)
+        assert largest_share(joined, F.spark_partition_id()) < 0.5
+
     def test_a_long_range_is_expanded_by_many_tasks(self, spark):
         expanded = expand_ranges(spark.range(2).selectExpr("id * 1000001 AS length"), "length", "i")
         assert expanded.selectExpr("count(DISTINCT i)", "max(i)").first() == (1_000_001, 1_000_000)
@@ -93,7 +101,8 @@ def test_bound_parameters_and_columns_reach_the_scan(spark, sample):
 
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark):
     def tables() -> set[Path]:
-        return {file.parent for file in Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*")}
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {file.parent for file in shared.rglob("part-*")}
 
     kept = materialize(spark.range(3))
     before = tables()

@@ -53,6 +53,14 @@ def test_a_stored_adjacency_is_read_back_under_id_1(spark, tmp_path):
     assert rows_of(stored.expand(), "pos", "src", "dst") == tiny.SLOTS
 
 
+def test_a_restored_adjacency_equals_the_built_one(spark, tmp_path):
+    built = build_dataset(tiny.shop(spark)).relations[tiny.BUYS]
+    restored = AdjacencyStore(spark, str(tmp_path)).save(built, 7).restore()
+    assert (restored.shape, restored.edge_count) == ((5, 3), 3)
+    assert rows_of(restored.edges) == rows_of(built.edges)
+    assert rows_of(restored.incoming()) == rows_of(built.incoming())
+
+
 def test_a_row_that_spans_many_blocks_is_expanded(spark, tmp_path):
     edges = spark.range(30_000).selectExpr("IF(id < 20000, 3, id % 50) AS s", "id % 97 AS d")
     adjacency = build_csr(spark, edges, "s", "d", spark.range(100), "id")
@@ -73,7 +81,8 @@ def test_a_refresh_maps_old_ids_and_keeps_the_old_version(spark, tmp_path):
 def test_a_stopped_write_leaves_the_last_version_readable(spark, tmp_path):
     Versions(spark, str(tmp_path)).publish({"rows": spark.range(2)})
     with pytest.raises(Exception, match="stopped on purpose"):
-        Versions(spark, str(tmp_path)).publish({"rows": spark.range(3), "more": failing(spark.range(3))})
+        tables = {"rows": spark.range(3), "more": failing(spark.range(3))}
+        Versions(spark, str(tmp_path)).publish(tables)
     versions = Versions(spark, str(tmp_path))
     assert versions.latest().table("rows").count() == 2
     assert versions.publish({"rows": spark.range(4)}) == versions.latest()

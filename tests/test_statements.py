@@ -8,11 +8,11 @@ from pyspark.errors import AnalysisException
 from edgeloom.errors import SchemaMismatchError
 from edgeloom.jobs import upkeep
 from edgeloom.operators.adjacency import build_adjacency
-from edgeloom.operators.statements import expose, run_sql
+from edgeloom.operators.statements import expose, run_sql, run_sql_for_each
 from edgeloom.operators.upkeep import append_rows
 from edgeloom.sources.tables import DatabaseTables, FolderTables
 from tests import tiny
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 BY_NAME = "SELECT id FROM tiny_vertices WHERE name = :name"
 
@@ -36,6 +36,14 @@ def test_a_missing_parameter_is_an_error(spark):
         run_sql(spark, BY_NAME, {"other": 1})
 
 
+def test_a_query_is_answered_for_many_parameter_sets_with_joins(spark):
+    expose("tiny", tiny.social(spark).keyed())
+    query = "SELECT count(*) FROM tiny_edges WHERE src = parameters.a AND dst = parameters.b"
+    answers = run_sql_for_each(spark, query, {"a": [10, 10, 40, None], "b": [20, 20, 10, 20]})
+    assert rows_of(answers) == [(10, 20, 2), (10, 20, 2), (40, 10, 0), (None, 20, 0)]
+    assert "NestedLoop" not in plan_of(answers)
+
+
 def test_appending_leaves_existing_files_alone(spark, tmp_path):
     tables = FolderTables(spark, str(tmp_path))
     tables.create({"knows": tiny.knows(spark)})

@@ -16,6 +16,7 @@ from tests import tiny
 from tests.support import column_by, rows_of
 
 EDGES = "id bigint, src bigint, dst bigint, time timestamp_ntz"
+SIGHTINGS = "time timestamp_ntz, group string, id int"
 
 
 def at(hours: float) -> datetime:
@@ -44,11 +45,11 @@ def test_a_batch_that_crashes_counts_exactly_once(spark, tmp_path, deliver, publ
                 super().commit(batch, batch_id)
             raise RuntimeError("stopped on purpose")
 
-    schema = "time timestamp_ntz, group string, id int"
-    crashing, restarted = (kind(spark, str(tmp_path), {"ids": "id"}) for kind in (Crashing, HourlyCounts))
+    crashing = Crashing(spark, str(tmp_path), {"ids": "id"})
+    restarted = HourlyCounts(spark, str(tmp_path), {"ids": "id"})
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        deliver(crashing, schema, [(at(0.1), "a", 1), (at(0.2), "a", 2)])
-    deliver(restarted, schema, [(at(0.2), "a", 2), (at(0.3), "a", 3)])
+        deliver(crashing, SIGHTINGS, [(at(0.1), "a", 1), (at(0.2), "a", 2)])
+    deliver(restarted, SIGHTINGS, [(at(0.2), "a", 2), (at(0.3), "a", 3)])
     assert rows_of(restarted.table("hours")) == [(at(0), "a", 3)]
 
 
@@ -73,14 +74,21 @@ def test_a_late_change_does_not_undo_a_newer_one(spark, tmp_path, deliver):
         assert column_by(live.table("degrees"), "id", "out_degree") == out_degrees
 
 
-def test_a_delay_limit_lets_old_edges_be_forgotten(spark, tmp_path, deliver):
+def test_a_delay_limit_lets_old_hours_be_forgotten(spark, tmp_path, deliver):
+    counts = HourlyCounts(spark, str(tmp_path), {"ids": "id"}, max_delay=timedelta(hours=2))
+    deliver(counts, SIGHTINGS, [(at(0.1), "a", 1), (at(2.5), "a", 1)])
+    last = deliver(counts, SIGHTINGS, [(at(0.6), "a", 1), (at(0.7), "a", 2), (at(500), "a", 1)])
+    assert column_by(counts.table("hours"), "hour_start", "ids") == [2, 1, 1]
+    assert last.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_pair_is_appended_once_whichever_edge_comes_first(spark, tmp_path, deliver):
     day = timedelta(hours=24)
-    mutual = MutualEdges(spark, str(tmp_path), within=day, max_delay=day)
-    first = deliver(mutual, EDGES, [(i, 1, i + 2, at(0)) for i in range(20)])
-    second = deliver(mutual, EDGES, [(50, 2, 1, at(24)), (51, 3, 1, at(24.01)), (52, 8, 9, at(500))])
-    held = [sum(op.numRowsTotal for op in run.lastProgress.stateOperators) for run in (first, second)]
-    assert rows_of(mutual.table("pairs")) == [(0, 50, 1, 2, day // timedelta(microseconds=1))]
-    assert held[1] < held[0] / 10
+    mutual, reply = MutualEdges(spark, str(tmp_path), within=day), (50, 2, 1, at(24))
+    deliver(mutual, EDGES, [reply, (51, 2, 1, at(24.01)), (52, 8, 9, at(5000))])
+    deliver(mutual, EDGES, [(7, 1, 2, at(0))] * 2)
+    deliver(mutual, EDGES, [reply])
+    assert rows_of(mutual.table("pairs")) == [(7, 50, 1, 2, day // timedelta(microseconds=1))]
 
 
 def test_a_hub_that_emerges_slowly_is_found_with_a_small_summary(spark, tmp_path, deliver):
