@@ -8,7 +8,8 @@ travel along edges, so a community never spans two components.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import cycle, islice
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,11 @@ DEFAULT_SWEEPS = (5, 2)
 # Near-ties go to the same labels everywhere. Without that, neighbours would keep swapping labels.
 _TIE_BREAK = f"0.9 * {hashed_fraction('label')}"
 
+# Which moves each sweep allows, in turn. Two halves of a community both prefer the other by far, so
+# they merge only if just one of them may move.
+_ANY_MOVE = ("true",)
+_ONE_WAY_MOVES = ("label <= current", "label >= current")
+
 
 def find_communities(graph: Graph, sweeps: Sequence[int] = DEFAULT_SWEEPS) -> DataFrame:
     """``id``, ``degree`` and ``community``, which is its smallest member, of every vertex.
@@ -68,33 +74,32 @@ def _weighted_links(graph: Graph) -> DataFrame:
     return graph.with_loops(graph.neighbours()).selectExpr("*", "bigint(src <> dst) AS weight")
 
 
-def _cluster(router: Router, sweeps: Sequence[int]) -> DataFrame:
+def _cluster(router: Router, sweeps: Sequence[int], moves: Sequence[str] = _ANY_MOVE) -> DataFrame:
     """``id``, its ``volume``, its ``first_label`` from the first level and its final ``label``."""
-    members = _sweep(router, sweeps[0]).withColumnRenamed("label", "first_label")
+    members = _sweep(router, islice(cycle(moves), sweeps[0])).toDF("id", "first_label", "volume")
     if len(sweeps) == 1:
         return members.selectExpr("*", "first_label AS label")
     between = relabel(router.edges, members.select("id", "first_label"))
     with Router(aggregate(between, ["src", "dst"], weight="sum(weight)")) as coarse:
-        merged = _cluster(coarse, sweeps[1:]).selectExpr("id AS first_label", "label")
-    return materialize(members.join(merged, "first_label"))
+        merged = _cluster(coarse, sweeps[1:], _ONE_WAY_MOVES)
+    return materialize(members.join(merged.selectExpr("id AS first_label", "label"), "first_label"))
 
 
-def _sweep(router: Router, sweeps: int) -> DataFrame:
-    """``id``, ``label`` and ``volume``, the total weight of its links, after some sweeps."""
+def _sweep(router: Router, allowed_moves: Iterable[str]) -> DataFrame:
+    """``id``, ``label`` and ``volume``, the total weight of its links, after the sweeps."""
     alone = aggregate(router.edges, "src", volume="sum(weight)")
     state = LoopState(alone.selectExpr("src AS id", "src AS label", "volume"))
-    graph = state.advance(state.rows, size="count(*)", volume="greatest(sum(volume), 1)")
-    for _ in range(sweeps):
+    whole = state.advance(state.rows, size="count(*)", volume="greatest(sum(volume), 1)")
+    best = f"max_by(label, votes - volume / {whole['volume']} * rest + {_TIE_BREAK})"
+    for allowed in allowed_moves:
         totals = splittable(aggregate(state.rows, "label", total="sum(volume)"))
         # A vertex's loop adds one vote for staying, which damps moves that gain almost nothing.
         options = aggregate(
-            router.send(state.rows.join(totals, "label"), graph["size"]),
+            router.send(state.rows.join(totals, "label"), whole["size"]),
             ["dst", "label"],
             votes=f"coalesce({others('sum', 'weight')}, 0) + count_if(src = dst)",
             rest=f"max(total) - coalesce({own('volume')}, 0)",
-        )
-        volumes = state.rows.select("id", "volume")
-        best = f"max_by(label, votes - volume / {graph['volume']} * rest + {_TIE_BREAK})"
-        choices = options.withColumnRenamed("dst", "id").join(volumes, "id")
-        state.advance(aggregate(choices, "id", label=best, volume="max(volume)"))
+        ).withColumnRenamed("dst", "id")
+        choices = options.join(state.rows.withColumnRenamed("label", "current"), "id")
+        state.advance(aggregate(choices.where(allowed), "id", label=best, volume="max(volume)"))
     return state.rows

@@ -5,12 +5,13 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgeloom.algorithms.spreading import spread
 from edgeloom.graph import Graph, both_ways, unordered_pairs, with_reverse
 from edgeloom.plans.combine import aggregate, splittable, union_all
 from edgeloom.plans.routing import Router
-from edgeloom.plans.scratch import LoopState, materialize
+from edgeloom.plans.scratch import LoopState, materialize, measure
 
 _HOPS_PER_PASS = 3
 
@@ -70,40 +71,48 @@ def _lowest_nearby(pairs: DataFrame, salt: int) -> DataFrame:
 def strong_components(graph: Graph) -> DataFrame:
     """``id``, ``component`` and ``size`` of every vertex; members can all reach each other.
 
-    Each vertex learns the lowest-hashed vertex that reaches it, and the lowest that it reaches. If
+    Each vertex learns the lowest-hashed pivot that reaches it, and the lowest that it reaches. If
     they are the same, that is its component. If the two ends of an edge disagree on either, they
-    can't share a component, so the edge goes. The rest is searched again with a new hash.
+    can't share a component, so the edge goes, and the rest is searched again with a new hash.
+
+    The first pass has one well-connected pivot, which removes the giant component while sending
+    along each edge only once (Slota et al., "BFS and Coloring-Based Parallel Algorithms for
+    Strongly Connected Components", 2014). Later, every vertex is a pivot.
     """
     state, settled = LoopState(graph.arcs()), [graph.ids().selectExpr("id", "id AS label").limit(0)]
     remaining = state.rows
     for salt in count():
-        if not state.advance(_without_dead_ends(remaining), size="count(*)")["size"]:
+        state.advance(remaining)
+        inner, counted = measure(_inner_vertices(state.rows), size="count(*)")
+        if counted["size"] < 2:
             return _name_components(graph.ids(), union_all(settled))
-        colours = _lowest_both_ways(state.rows, salt)
+        pivots = inner if salt else inner.orderBy(F.desc("paths"), "id").limit(1)
+        ids = inner.select("id")
+        arcs = state.rows.join(ids.toDF("src"), "src", "semi").join(ids.toDF("dst"), "dst", "semi")
+        colours = _colour(ids, arcs, pivots, salt)
         settled.append(colours.where("above = below").selectExpr("id", "above AS label"))
-        undecided = colours.where("above <> below")
+        undecided = colours.where("(above = below) IS NOT TRUE")
+        undecided = undecided.selectExpr("id", "struct(above, below)")
         remaining = (
-            state.rows.join(undecided.toDF("src", "above", "below"), "src")
-            .join(undecided.toDF("dst", "above", "below"), ["dst", "above", "below"])
+            state.rows.join(undecided.toDF("src", "colour"), "src")
+            .join(undecided.toDF("dst", "colour"), ["dst", "colour"])
             .select("src", "dst")
         )
 
 
-def _without_dead_ends(arcs: DataFrame) -> DataFrame:
-    """Drop the edges of vertices that only send or only receive; no cycle runs through those."""
-    arcs = materialize(arcs)
-    roles = aggregate(with_reverse(arcs), "src", inner="min(forward) <> max(forward)")
-    inner = splittable(roles.where("inner").select("src"))
-    return arcs.join(inner, "src", "semi").join(inner.toDF("dst"), "dst", "semi")
+def _inner_vertices(arcs: DataFrame) -> DataFrame:
+    """Each ``id`` that two-edge ``paths`` run through. No other vertex lies on a cycle."""
+    paths = "double(count_if(forward)) * count_if(NOT forward)"
+    return aggregate(with_reverse(arcs), "src", paths=paths).toDF("id", "paths").where("paths > 0")
 
 
-def _lowest_both_ways(arcs: DataFrame, salt: int) -> DataFrame:
+def _colour(ids: DataFrame, arcs: DataFrame, pivots: DataFrame, salt: int) -> DataFrame:
+    """For each ``id``, the lowest pivot ``above`` it and the lowest ``below`` it, if any."""
+    seeds = pivots.selectExpr("id", "id AS label", "explode(array(true, false)) AS forward")
     with Router(with_reverse(arcs), match=["forward"]) as router:
-        ids = router.edges.selectExpr("src AS id").distinct()
-        seeds = ids.selectExpr("id", "id AS label", "explode(array(true, false)) AS forward")
         labels = spread(router, seeds, rank=lambda label: f"xxhash64({salt}, {label})")
     above, below = "min(IF(forward, label, NULL))", "min(IF(forward, NULL, label))"
-    return materialize(aggregate(labels, "id", above=above, below=below))
+    return materialize(aggregate(union_all([labels, ids]), "id", above=above, below=below))
 
 
 def _name_components(ids: DataFrame, labels: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def earliest_arrival(graph: Graph, sources: DataFrame, start: datetime) -> DataF
     """
     moment = f"CAST('{start.isoformat()}' AS {graph.edges.schema['time'].dataType.simpleString()})"
     usable = graph.edges.where(f"src <> dst AND time >= {moment}").select("src", "dst", "time")
-    with Router(usable) as router:
+    with Router(usable.distinct()) as router:
         seeds = sources.selectExpr("id", f"{moment} AS label")
         reached = spread(router, seeds, offer="IF(label <= time, time, NULL)")
     return graph.ids().join(reached.selectExpr("id", "label AS reached_at"), "id", "left")

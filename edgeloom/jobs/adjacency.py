@@ -85,9 +85,10 @@ def csr_bipartite(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Build and store the rectangular adjacency from persons to the posts they liked."""
     network = Network(spark, data_dir, out_dir)
     adjacency = build_adjacency(network.graph([LIKES], {"likes": ["liked_at"]}))
-    n_src, n_dst = AdjacencyStore(spark, network.out_dir).save(adjacency).shape
+    stored = AdjacencyStore(spark, network.out_dir).save(adjacency)
+    n_src, n_dst = stored.shape
     return (
-        adjacency.edges_with_ranges()
+        adjacency.edges.join(stored.offsets().withColumnRenamed("vid", "src"), "src")
         .select("pos", "src", "dst", "liked_at", "row_start", "row_end")
         .selectExpr("*", f"{n_src}L AS n_src", f"{n_dst}L AS n_dst")
     )

@@ -104,16 +104,16 @@ def node_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def anomalous_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how unusual each person's ties and likes are, to surface bots and copied accounts."""
+    """Score how unusual each person's ties, likes and profile are, to find bots and copies."""
     network = Network(spark, data_dir)
-    graph = network.keyed()
+    graph = network.keyed(["logins", "reputation"])
     likes = network.table("likes").selectExpr("person_id AS id", "liked_at AS time")
     signals = [
         anomalies.link_signals(graph),
         anomalies.copy_signals(graph),
         anomalies.activity_signals(likes),
     ]
-    return anomalies.score_anomalies(graph.ids(), signals).withColumnRenamed("id", "person_id")
+    return anomalies.score_anomalies(graph.vertices, signals).withColumnRenamed("id", "person_id")
 
 
 def _held_out(key: str) -> str:

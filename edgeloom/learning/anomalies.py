@@ -1,9 +1,8 @@
 """Find unusual vertices without labels.
 
-Each signal is a number per vertex for which higher is more suspicious. It is scored by its
-surprise: the negative logarithm of the share of vertices that reach at least that value (Li et al.,
-"ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution Functions", 2022).
-That needs no assumption about a signal's scale or shape.
+Each signal is a number per vertex for which higher is more suspicious. Signals are heavy-tailed, so
+they are compared on a logarithmic scale, in standard deviations above the mean of all vertices. A
+vertex's score is the Euclidean length of those deviations, so one extreme signal is enough.
 """
 
 from __future__ import annotations
@@ -11,17 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgeloom.algorithms.neighbourhoods import similar_pairs
+from edgeloom.functions.names import columns_except
+from edgeloom.functions.values import finite, signed_log
 from edgeloom.graph import Graph, with_reverse
-from edgeloom.plans.combine import aggregate, splittable, union_all
-from edgeloom.plans.numbering import number_rows, running_totals
-from edgeloom.plans.scratch import materialize, measure
+from edgeloom.plans.combine import aggregate, union_all
+from edgeloom.plans.scratch import measure
 
 
 def link_signals(graph: Graph) -> DataFrame:
-    """Per linked ``id``: the ``unanswered_ties`` it sent, and its ``repeated_ties``."""
+    """Per linked ``id``: how many others it links to unanswered, and how many it ignores."""
     pairs = aggregate(
         with_reverse(graph.edges.where("src <> dst").select("src", "dst")),
         ["src", "dst"],
@@ -32,7 +31,7 @@ def link_signals(graph: Graph) -> DataFrame:
         pairs.withColumnRenamed("src", "id"),
         "id",
         unanswered_ties="count_if(received = 0)",
-        repeated_ties="sum(greatest(sent - 1, 0))",
+        ignored_ties="count_if(sent = 0)",
     )
 
 
@@ -54,37 +53,30 @@ def activity_signals(events: DataFrame) -> DataFrame:
     )
 
 
-def score_anomalies(ids: DataFrame, signals: Sequence[DataFrame]) -> DataFrame:
-    """For every ``id``: its total ``score``, its most surprising signal and that one's value.
+def score_anomalies(vertices: DataFrame, signals: Sequence[DataFrame]) -> DataFrame:
+    """For every ``id``: its ``score``, the signal that is the main ``reason``, and all signals.
 
-    Each of ``signals`` has at most one row per ``id`` and one column per signal. A missing value is
-    no surprise; ``reason`` and ``reason_value`` are null for a vertex without any positive signal.
+    The other columns of ``vertices`` are signals, and so are those of ``signals``, which have at
+    most one row per ``id``. A missing value counts as 0. Without any signal above its mean, the
+    score is 0 and there is no reason.
     """
-    ids, counted = measure(ids, size="count(*)")
-    readings = materialize(
-        union_all(frame.unpivot("id", None, "signal", "value") for frame in signals)
-        .where("value > 0")
-        .selectExpr("id", "signal", "double(value) AS value")
-        .join(ids, "id", "semi")
+    readings = union_all([vertices.selectExpr("*", "true AS known"), *signals])
+    names = columns_except(readings, "id", "known")
+    values = {name: f"coalesce(max({finite(name)}), 0)" for name in names}
+    rows, moments = measure(
+        aggregate(readings, "id", known="bool_or(known)", **values).where("known"),
+        **{f"mean_{name}": f"coalesce(avg({signed_log(name)}), 0)" for name in names},
+        **{f"spread_{name}": f"coalesce(stddev_pop({signed_log(name)}), 0)" for name in names},
     )
-    surprises = readings.join(splittable(_tail_counts(readings)), ["signal", "value"]).selectExpr(
-        "id", "signal", "value", f"ln({counted['size']} / at_least) AS surprise"
+    excess = {
+        name: _excess(name, moments[f"mean_{name}"], moments[f"spread_{name}"]) for name in names
+    }
+    length = " + ".join(f"pow({deviation}, 2)" for deviation in excess.values())
+    options = ", ".join(f"({sql} AS excess, '{name}' AS name)" for name, sql in excess.items())
+    return rows.selectExpr("*", f"sqrt({length}) AS score").selectExpr(
+        "id", "score", f"IF(score > 0, array_max(array({options})).name, NULL) AS reason", *names
     )
-    scored = aggregate(
-        union_all([surprises, ids]),
-        "id",
-        score="coalesce(sum(surprise), 0)",
-        top="max(struct(surprise, signal, value))",
-    )
-    return scored.selectExpr("id", "score", "top.signal AS reason", "top.value AS reason_value")
-
-
-def _tail_counts(readings: DataFrame) -> DataFrame:
-    """For each ``signal`` and ``value``, how many readings are ``at_least`` that high."""
-    tallies = aggregate(readings, ["signal", "value"], readings="count(*)")
-    # A closing row takes each signal's count back, so one running total serves all signals.
-    closing = aggregate(tallies, "signal", readings="-sum(readings)")
-    order = ["signal", F.desc_nulls_last("value")]
-    line = number_rows(union_all([tallies, closing]), order, "place")
-    totals = running_totals(line, "place", {"at_least": "readings"})
-    return totals.select("signal", "value", "at_least")
+
+
+def _excess(signal: str, mean: float, spread: float) -> str:
+    return f"greatest(try_divide({signed_log(signal)} - {mean!r}D, {spread!r}D), 0)"

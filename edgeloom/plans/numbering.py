@@ -23,7 +23,6 @@ from edgeloom.plans.scratch import materialize
 
 # monotonically_increasing_id() keeps the row's number within its partition in the low 33 bits.
 _ROW_BITS = 33
-_MIN_BLOCKS = 4
 _RANGE_PIECE = 65_536
 
 
@@ -44,7 +43,7 @@ class Blocks:
     @classmethod
     def of(cls, rows: DataFrame, size: int) -> Blocks:
         """The blocks for rows that are numbered from 0 to ``size - 1``."""
-        count = max(_MIN_BLOCKS, task_count(rows.sparkSession, size))
+        count = task_count(rows.sparkSession, size)
         return cls(count, max(1, ceil(size / count)))
 
     def containing(self, index: str) -> str:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans.combine import aggregate, fits_broadcast
@@ -13,14 +15,15 @@ from edgeloom.plans.scratch import measure
 
 # Fewer edges than this are cheaper to read again at every step than to lay out.
 LAYOUT_MIN_EDGES = 4_000_000
+_LANES_PER_PARTITION = 16
 
 
 class Router:
     """Keeps edges partitioned by ``src``, so that each step shuffles vertex values but no edges.
 
     A hub is a source with more than half a partition's share of the edges, so there are at most two
-    per partition. Its edges are dealt into as many lanes as there are partitions, and its values
-    are copied to every lane. The layout is cached on top of a stored copy, from which a lost
+    per partition. Its edges are dealt into lanes of a fraction of that size, and its values are
+    copied to each of its lanes. The layout is cached on top of a stored copy, from which a lost
     executor's part is rebuilt. Use it as a context manager, and materialize results inside.
     """
 
@@ -31,11 +34,11 @@ class Router:
         self.edge_count: int = measured["size"]
         self._partitions = task_count(edges.sparkSession, self.edge_count)
         self._layout = self.edges
-        self._hubs: list = []
+        self._hub_lanes: dict[Any, int] = {}
 
     def __enter__(self) -> Router:
         if self.edge_count >= LAYOUT_MIN_EDGES:
-            self._hubs = self._find_hubs()
+            self._hub_lanes = self._find_hubs()
             keys = self._keys()
             spread_out = self._in_lanes().repartition(self._partitions, *keys)
             self._layout = spread_out.sortWithinPartitions(*keys).persist()
@@ -56,33 +59,35 @@ class Router:
         senders = values.withColumnRenamed("id", "src")
         if size is not None and fits_broadcast(values, size):
             sent = self._layout.join(F.broadcast(senders), ["src", *self.match])
-        elif self._hubs:
-            last_lane = F.when(F.col("src").isin(self._hubs), self._partitions - 1).otherwise(0)
-            copies = senders.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-            sent = self._layout.join(copies, self._keys())
+        elif self._hub_lanes:
+            lanes = F.explode(F.sequence(F.lit(0), self._lane_count() - 1))
+            sent = self._layout.join(senders.withColumn("lane", lanes), self._keys())
         else:
             sent = self._layout.join(senders, self._keys())
-        return sent.drop("lane") if self._hubs else sent
+        return sent.drop("lane") if self._hub_lanes else sent
 
     def gather(self, values: DataFrame, size: int | None = None, /, **measures: str) -> DataFrame:
         """Send ``values``, and give each receiving ``id`` SQL aggregates over what arrives."""
         return aggregate(self.send(values, size), "dst", **measures).withColumnRenamed("dst", "id")
 
     def _keys(self) -> list[str]:
-        return ["src", *self.match, "lane"] if self._hubs else ["src", *self.match]
+        return ["src", *self.match, "lane"] if self._hub_lanes else ["src", *self.match]
 
-    def _find_hubs(self) -> list:
-        limit = self.edge_count // (2 * self._partitions)
-        hubs = self.edges.groupBy("src").count().where(f"count > {limit}")
-        return [row.src for row in hubs.collect()]
+    def _find_hubs(self) -> dict[Any, int]:
+        """The number of lanes of each hub, largest first."""
+        share = self.edge_count / self._partitions
+        hubs = self.edges.groupBy("src").count().where(F.col("count") > share / 2).collect()
+        hubs.sort(key=lambda hub: hub["count"], reverse=True)
+        return {hub: ceil(_LANES_PER_PARTITION * degree / share) for hub, degree in hubs}
+
+    def _lane_count(self) -> Column:
+        counts = F.map_from_arrays(F.lit([*self._hub_lanes]), F.lit([*self._hub_lanes.values()]))
+        return F.when(F.col("src").isin(*self._hub_lanes), counts[F.col("src")]).otherwise(1)
 
     def _in_lanes(self) -> DataFrame:
-        if not self._hubs:
+        if not self._hub_lanes:
             return self.edges
-        lane = F.expr(f"CAST(pmod(xxhash64(*), {self._partitions}) AS INT)")
-        return self.edges.withColumn(
-            "lane", F.when(F.col("src").isin(self._hubs), lane).otherwise(0)
-        )
+        return self.edges.withColumn("lane", F.pmod(F.expr("hash(*)"), self._lane_count()))
 
 
 def own(value: str) -> str:

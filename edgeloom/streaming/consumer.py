@@ -55,7 +55,7 @@ class Consumer(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume. Without a trigger, the query handles what has arrived and stops."""
-        if self._commits.is_empty():
+        if self.is_new():
             with scratch_scope(self.spark):
                 first = self.initial(self.spark.createDataFrame([], stream.schema).limit(0))
                 if first:
@@ -71,7 +71,7 @@ class Consumer(ABC):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch, unless it has been applied already."""
-        if not self._commits.is_empty() and batch_id <= self._commits.latest().facts["batch_id"]:
+        if not self.is_new() and batch_id <= self._commits.latest().facts["batch_id"]:
             # Streaming operators store their state only when their output is read.
             batch.write.format("noop").mode("append").save()
             return
@@ -80,6 +80,10 @@ class Consumer(ABC):
         if len(self._live_commits()) > self.compact_every:
             self._compact()
 
+    def is_new(self) -> bool:
+        """Whether nothing is stored under ``root`` yet."""
+        return self._commits.is_empty()
+
     def table(self, name: str) -> DataFrame:
         """A table as of the last complete batch."""
         return self.fold(name, self.added(name))

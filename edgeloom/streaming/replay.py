@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from edgeloom import files
+from edgeloom.errors import TargetExistsError
 from edgeloom.functions.names import free_name
 from edgeloom.plans.scratch import new_folder
 from edgeloom.streaming.consumer import Consumer
@@ -25,6 +26,8 @@ def replay(
     That is how a scheduled streaming job works: every run resumes from the stored checkpoint alone.
     Rows are dealt out in turn, so repeats and late rows fall into different batches.
     """
+    if not open_consumer().is_new():
+        raise TargetExistsError(f"{open_consumer().root} holds rows that a replay would repeat")
     spark = rows.sparkSession
     folder, part = new_folder(spark, "replay"), free_name("delivery", rows.columns)
     dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {deliveries} AS {part}")

@@ -51,7 +51,7 @@ def larger_sample() -> str:
     return data_folder("sf0.01")
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def folder(request) -> str:
     """Each of the two small input folders in turn."""
     return request.getfixturevalue(request.param)

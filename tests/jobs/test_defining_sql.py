@@ -24,7 +24,7 @@ def runs(request, spark):
     folder = request.getfixturevalue(request.param)
     write = DataFrameWriter.parquet
     spy = patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write)
-    with spy as writes, running(spark, JOBS, folder) as results:
+    with spy as writes, running(spark, JOBS.values(), folder) as results:
         yield SimpleNamespace(folder=folder, results=results, writes=writes)
 
 

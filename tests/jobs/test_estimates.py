@@ -13,14 +13,30 @@ from edgeloom.algorithms.triangles import Triangles
 from edgeloom.jobs import estimates, statistics, streams
 from edgeloom.jobs.network import SOCIAL_SQL, Network
 from tests import brute
-from tests.support import query, rows_of
+from tests.support import query, rows_of, running
 
+JOBS = (
+    statistics.approx_relation_sizes,
+    statistics.feature_profile,
+    estimates.approx_two_hop_reach,
+    estimates.approx_hop_plot,
+    estimates.approx_triangle_total,
+    estimates.approx_betweenness,
+    streams.stream_hub_watch,
+)
 
-@pytest.fixture(params=["larger_sample", "awkward"])
+
+@pytest.fixture(scope="module", params=["larger_sample", "awkward"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    with running(spark, JOBS, folder) as started:
+        yield started
+
+
 def exact_triangles(folder: str) -> tuple[int, int, float]:
     linked = brute.neighbours(*brute.social_graph(folder))
     closed = {
@@ -31,13 +47,13 @@ def exact_triangles(folder: str) -> tuple[int, int, float]:
     return sum(map(len, linked.values())) // 2, sum(closed.values()) // 3, float(np.mean(shares))
 
 
-def test_relation_sizes(spark, folder):
+def test_relation_sizes(results, folder):
     keys = {
         "knows": ("from_id", "to_id"),
         "likes": ("person_id", "post_id"),
         "post_topics": ("post_id", "topic"),
     }
-    found = rows_of(statistics.approx_relation_sizes(spark, folder))
+    found = rows_of(results["approx_relation_sizes"].result())
     assert [row[0] for row in found] == list(keys)
     for table, row_count, *estimated in found:
         ends = query(folder, f"SELECT {', '.join(keys[table])} FROM {table}")
@@ -47,8 +63,8 @@ def test_relation_sizes(spark, folder):
         assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_feature_profile(spark, folder):
-    profile = statistics.feature_profile(spark, folder).collect()
+def test_feature_profile(results, folder):
+    profile = results["feature_profile"].result().collect()
     assert len(profile) == 7
     for row in profile:
         table, column = row.feature.replace("knows.", "ties.").split(".")
@@ -62,9 +78,9 @@ def test_feature_profile(spark, folder):
             assert (values <= quantile).mean() >= share - 0.005
 
 
-def test_two_hop_reach(spark, folder):
+def test_two_hop_reach(results, folder):
     linked = brute.neighbours(*brute.social_graph(folder))
-    found, close = rows_of(estimates.approx_two_hop_reach(spark, folder)), 0
+    found, close = rows_of(results["approx_two_hop_reach"].result()), 0
     assert [row[:2] for row in found] == sorted((v, len(others)) for v, others in linked.items())
     for person, degree, reach in found:
         exact = len(linked[person].union(*map(linked.get, linked[person])) - {person})
@@ -73,7 +89,7 @@ def test_two_hop_reach(spark, folder):
     assert close >= 0.95 * len(found)
 
 
-def test_hop_plot(spark, folder):
+def test_hop_plot(results, folder):
     ids, ties = brute.social_graph(folder)
     reach, exact = {person: 1 << i for i, person in enumerate(ids)}, []
     for _ in range(8):
@@ -81,15 +97,15 @@ def test_hop_plot(spark, folder):
         for source, target in ties:
             reach[source] |= before[target]
         exact.append(sum(bits.bit_count() for bits in reach.values()))
-    hops, counts = map(list, zip(*rows_of(estimates.approx_hop_plot(spark, folder))))
+    hops, counts = map(list, zip(*rows_of(results["approx_hop_plot"].result())))
     assert hops == list(range(1, 9))
     assert counts == sorted(counts)
     assert counts == pytest.approx(exact, rel=0.15)
 
 
-def test_triangle_total(spark, folder):
+def test_triangle_total(results, folder):
     pairs, triangles, clustering = exact_triangles(folder)
-    (found,) = estimates.approx_triangle_total(spark, folder).collect()
+    (found,) = results["approx_triangle_total"].result().collect()
     assert found.neighbour_pairs == pairs
     assert found.triangles == pytest.approx(triangles, rel=0.1)
     assert found.mean_clustering == pytest.approx(clustering, abs=0.02)
@@ -104,17 +120,17 @@ def test_triangle_total_from_a_sample_of_the_pairs(spark, larger_sample):
     assert found.mean_clustering == pytest.approx(clustering, abs=0.02)
 
 
-def test_betweenness_puts_the_broadcaster_first(spark, folder):
+def test_betweenness_puts_the_broadcaster_first(results, folder):
     ids, ties = brute.social_graph(folder)
-    scores = dict(estimates.approx_betweenness(spark, folder).collect())
+    scores = dict(results["approx_betweenness"].result().collect())
     linked = brute.neighbours(ids, ties)
     assert set(scores) == set(ids)
     assert max(scores, key=scores.get) == max(linked, key=lambda person: len(linked[person]))
     assert all(scores[person] == 0 for person in ids if len(linked[person]) < 2)
 
 
-def test_hub_watch(spark, folder):
-    reported = streams.stream_hub_watch(spark, folder).collect()
+def test_hub_watch(results, folder):
+    reported = results["stream_hub_watch"].result().collect()
     for side, column in (("src", "from_id"), ("dst", "to_id")):
         exact = Counter(v for (v,) in query(folder, f"SELECT {column} FROM knows") if v is not None)
         found = {row.person_id: row.estimated_edges for row in reported if row.side == side}

@@ -4,9 +4,30 @@ from __future__ import annotations
 
 from itertools import pairwise
 
+import pytest
+
 from edgeloom.jobs import paths, streams, structure
 from tests import brute
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import assert_same_rows, query, rows_of, running
+
+JOBS = (
+    structure.weak_components,
+    structure.strong_components,
+    structure.core_numbers,
+    structure.pagerank,
+    structure.personalized_pagerank,
+    paths.shortest_paths,
+    paths.cheapest_paths,
+    paths.nearest_verified,
+    streams.stream_components,
+    streams.stream_vertex_ids,
+)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    with running(spark, JOBS, folder) as started:
+        yield started
 
 
 def verified_persons(folder: str) -> set[int]:
@@ -22,39 +43,39 @@ def best_by_request(folder: str, ids, edges) -> dict[int, tuple]:
     }
 
 
-def test_weak_components(spark, folder):
+def test_weak_components(results, folder):
     expected = brute.with_sizes(brute.weak_components(*brute.social_graph(folder)))
-    assert rows_of(structure.weak_components(spark, folder)) == expected
+    assert rows_of(results["weak_components"].result()) == expected
 
 
-def test_strong_components(spark, folder):
+def test_strong_components(results, folder):
     expected = brute.with_sizes(brute.strong_components(*brute.social_graph(folder)))
-    assert rows_of(structure.strong_components(spark, folder)) == expected
+    assert rows_of(results["strong_components"].result()) == expected
 
 
-def test_core_numbers(spark, folder):
+def test_core_numbers(results, folder):
     expected = brute.core_numbers(*brute.social_graph(folder))
-    assert rows_of(structure.core_numbers(spark, folder)) == sorted(expected.items())
+    assert rows_of(results["core_numbers"].result()) == sorted(expected.items())
 
 
-def test_pagerank(spark, folder):
+def test_pagerank(results, folder):
     ids, ties = brute.social_graph(folder)
     expected = brute.pagerank(ids, ties, set(ids), iterations=20)
-    assert_same_rows(rows_of(structure.pagerank(spark, folder)), list(expected.items()))
+    assert_same_rows(rows_of(results["pagerank"].result()), list(expected.items()))
 
 
-def test_personalized_pagerank(spark, folder):
+def test_personalized_pagerank(results, folder):
     ids, ties = brute.social_graph(folder, "strength")
     trusted = [tie for tie in ties if tie[2] is not None and 0 < tie[2] <= 1]
     expected = brute.pagerank(ids, trusted, verified_persons(folder), iterations=10)
-    scores = structure.personalized_pagerank(spark, folder)
+    scores = results["personalized_pagerank"].result()
     assert_same_rows(rows_of(scores), list(expected.items()))
 
 
-def test_shortest_paths_are_real_and_as_short_as_any(spark, folder):
+def test_shortest_paths_are_real_and_as_short_as_any(results, folder):
     ids, ties = brute.social_graph(folder)
     expected = best_by_request(folder, ids, ties)
-    found = rows_of(paths.shortest_paths(spark, folder))
+    found = rows_of(results["shortest_paths"].result())
     assert [row[0] for row in found] == sorted(expected)
     for request, hops, path in found:
         source, target, _, fewest = expected[request]
@@ -66,37 +87,37 @@ def test_shortest_paths_are_real_and_as_short_as_any(spark, folder):
             assert set(pairwise(path)) <= set(ties)
 
 
-def test_cheapest_paths(spark, folder):
+def test_cheapest_paths(results, folder):
     ids, ties = brute.social_graph(folder, "latency")
     usable = [tie for tie in ties if tie[2] is not None and tie[2] >= 0]
     best = best_by_request(folder, ids, usable)
     expected = [(request, cost, hops) for request, (_, _, cost, hops) in best.items()]
-    assert_same_rows(rows_of(paths.cheapest_paths(spark, folder)), expected)
+    assert_same_rows(rows_of(results["cheapest_paths"].result()), expected)
 
 
-def test_nearest_verified(spark, folder):
+def test_nearest_verified(results, folder):
     ids, ties = brute.social_graph(folder)
     leaving, offers = brute.outgoing(ties), {person: [] for person in ids}
     for source in verified_persons(folder):
         for person, (hops, _) in brute.distances(leaving, source).items():
             offers[person].append((hops, source))
     expected = [(person, *min(found, default=(None, None))) for person, found in offers.items()]
-    assert_same_rows(rows_of(paths.nearest_verified(spark, folder)), expected)
+    assert_same_rows(rows_of(results["nearest_verified"].result()), expected)
 
 
-def test_stream_components(spark, folder):
+def test_stream_components(results, folder):
     ids, ties = brute.social_graph(folder)
     added = query(folder, "SELECT from_id, to_id FROM knows_changes WHERE op = 'add'")
     before = brute.weak_components(ids, ties)
     after = brute.weak_components(ids, ties + [link for link in added if set(link) <= set(ids)])
     expected = sorted((person, before[person], after[person]) for person in ids)
-    assert rows_of(streams.stream_components(spark, folder)) == expected
+    assert rows_of(results["stream_components"].result()) == expected
 
 
-def test_stream_vertex_ids(spark, folder):
+def test_stream_vertex_ids(results, folder):
     known = sorted(brute.social_graph(folder)[0])
     updated = {row[0] for row in query(folder, "SELECT person_id FROM person_updates")} - {None}
-    rows = sorted(streams.stream_vertex_ids(spark, folder).collect(), key=lambda row: row.vid)
+    rows = sorted(results["stream_vertex_ids"].result().collect(), key=lambda row: row.vid)
     assert [row.vid for row in rows] == list(range(len(updated | set(known))))
     assert rows[: len(known)] == [(person, False, i, i) for i, person in enumerate(known)]
     newcomers = {(person, True, None) for person in updated - set(known)}

@@ -168,9 +168,19 @@ def test_shards_are_even_and_cut_few_ties(spark, request, tables, most_cut):
 
 
 def test_the_account_that_floods_ties_and_likes_is_the_most_anomalous(spark, awkward):
-    ids, ties = brute.social_graph(awkward)
-    rows = {row.person_id: row for row in learning.anomalous_vertices(spark, awkward).collect()}
-    assert set(rows) == set(ids)
-    assert max(rows.values(), key=lambda row: row.score).person_id == HUB
-    quiet = set(ids) - {end for tie in ties for end in tie}
-    assert quiet and all(rows[person][1:] == (0, None, None) for person in quiet)
+    scores = dict(rows_of(learning.anomalous_vertices(spark, awkward), "person_id", "score"))
+    assert set(scores) == set(brute.social_graph(awkward)[0])
+    assert all(map(math.isfinite, scores.values()))
+    assert max(scores, key=scores.get) == HUB
+
+
+def test_a_copied_account_is_among_the_most_anomalous(spark, larger_sample, tmp_path):
+    linked = brute.neighbours(*brute.social_graph(larger_sample))
+    copy, original = (min(p for p in linked if len(linked[p]) == degree) for degree in (0, 12))
+    # The copied ties are made up for this test.
+    with_copy = f"""FROM knows UNION ALL BY NAME
+        SELECT -unnest(range(1, 13)) AS edge_id, {copy} AS from_id,
+               unnest({sorted(linked[original])}) AS to_id"""
+    folder = altered_copy(larger_sample, tmp_path, "knows", with_copy)
+    top = learning.anomalous_vertices(spark, folder).sort("score", ascending=False).take(40)
+    assert (copy, "copied_ties") in [(row.person_id, row.reason) for row in top]

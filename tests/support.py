@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -90,11 +90,11 @@ def graph_of(spark, vertices, edges, edge_columns: str = "") -> Graph:
 
 
 @contextmanager
-def running(spark, jobs: dict[str, Job], folder: str) -> Iterator[dict[str, Future]]:
+def running(spark, jobs: Iterable[Job], folder: str) -> Iterator[dict[str, Future]]:
     """Start jobs side by side, since one alone leaves most cores idle on small tables."""
     pool = ThreadPoolExecutor(4)
     try:
-        yield {name: pool.submit(job, spark, folder) for name, job in jobs.items()}
+        yield {job.__name__: pool.submit(job, spark, folder) for job in jobs}
     finally:
         pool.shutdown(cancel_futures=True)
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from edgeloom.errors import TargetExistsError
 from edgeloom.operators.upkeep import ChangeFeed
 from edgeloom.sources.frames import small_frame
 from edgeloom.streaming.activity import HourlyCounts, HubWatch, MutualEdges
 from edgeloom.streaming.ingest import VertexRegistry
+from edgeloom.streaming.replay import replay
 from edgeloom.streaming.structure import LiveDegrees
 from tests import tiny
 from tests.support import column_by, rows_of
@@ -62,6 +65,13 @@ def test_keys_of_earlier_batches_get_smaller_ids_for_good(spark, tmp_path, deliv
     assert registry.initial_table("ids").count() == 5
 
 
+def test_a_table_is_not_replayed_into_a_consumer_twice(spark, tmp_path):
+    edges, watch = tiny.social(spark).keyed().edges, partial(HubWatch, spark, str(tmp_path), 0.1)
+    assert replay(edges, watch, deliveries=1).total("src") == 6
+    with pytest.raises(TargetExistsError):
+        replay(edges, watch)
+
+
 def test_a_late_change_does_not_undo_a_newer_one(spark, tmp_path, deliver):
     live = LiveDegrees(str(tmp_path), tiny.social(spark), ChangeFeed("k", "time", "number"))
     live.compact_every = 1
