@@ -11,9 +11,7 @@ from edgeloom.functions.values import weighted_sum
 from edgeloom.graph import Graph
 from edgeloom.plans.combine import aggregate, splittable, union_all
 from edgeloom.plans.routing import Router, own
-from edgeloom.plans.scratch import materialize, measure
-
-_STEPS_PER_WRITE = 5
+from edgeloom.plans.scratch import STEPS_PER_WRITE, materialize, measure
 
 
 def pagerank(
@@ -35,19 +33,18 @@ def pagerank(
     """
     homes, counted = measure(
         graph.vertices.selectExpr("id", f"double(({restart}) IS TRUE) AS walk0"),
-        size="count(*)",
         walk0="sum(walk0)",
     )
     if not counted["walk0"]:
         return homes.selectExpr("id", "0D AS score")
     tables, totals = [homes], {"walk0": counted["walk0"]}
     with Router(_transitions(graph, weight, damping)) as router:
-        for done in range(0, iterations, _STEPS_PER_WRITE):
+        for done in range(0, iterations, STEPS_PER_WRITE):
             rows, walks = tables[-1].select("id", f"walk{done}"), []
-            for length in range(done, min(done + _STEPS_PER_WRITE, iterations)):
+            for length in range(done, min(done + STEPS_PER_WRITE, iterations)):
                 measures = {walk: own(walk) for walk in walks}
                 measures[f"walk{length + 1}"] = f"sum(walk{length} * share)"
-                rows, walks = router.gather(rows, counted["size"], **measures), list(measures)
+                rows, walks = router.gather(rows, **measures), list(measures)
             table, sums = measure(rows, **{walk: f"sum({walk})" for walk in walks})
             tables.append(table)
             totals.update((walk, sums[walk]) for walk in walks)

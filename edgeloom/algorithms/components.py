@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgeloom.algorithms.spreading import spread
 from edgeloom.graph import Graph, both_ways, unordered_pairs, with_reverse
 from edgeloom.plans.combine import aggregate, splittable, union_all
-from edgeloom.plans.routing import Router
 from edgeloom.plans.scratch import LoopState, materialize, measure
 
 _HOPS_PER_PASS = 3
@@ -75,21 +71,18 @@ def strong_components(graph: Graph) -> DataFrame:
     they are the same, that is its component. If the two ends of an edge disagree on either, they
     can't share a component, so the edge goes, and the rest is searched again with a new hash.
 
-    The first pass has one well-connected pivot, which removes the giant component while sending
+    The first pivot is the best-connected vertex, which removes the giant component while sending
     along each edge only once (Slota et al., "BFS and Coloring-Based Parallel Algorithms for
     Strongly Connected Components", 2014). Later, every vertex is a pivot.
     """
     state, settled = LoopState(graph.arcs()), [graph.ids().selectExpr("id", "id AS label").limit(0)]
     remaining = state.rows
-    for salt in count():
-        state.advance(remaining)
-        inner, counted = measure(_inner_vertices(state.rows), size="count(*)")
-        if counted["size"] < 2:
-            return _name_components(graph.ids(), union_all(settled))
-        pivots = inner if salt else inner.orderBy(F.desc("paths"), "id").limit(1)
-        ids = inner.select("id")
-        arcs = state.rows.join(ids.toDF("src"), "src", "semi").join(ids.toDF("dst"), "dst", "semi")
-        colours = _colour(ids, arcs, pivots, salt)
+    while state.advance(remaining, size="count(*)")["size"]:
+        inner, counted = measure(_inner_vertices(state.rows), most="coalesce(max(paths), 0)")
+        if not counted["most"]:
+            break
+        is_pivot = f"paths = {counted['most']!r}D" if len(settled) == 1 else "true"
+        colours = _colour(inner, state.rows, is_pivot, salt=len(settled))
         settled.append(colours.where("above = below").selectExpr("id", "above AS label"))
         undecided = colours.where("(above = below) IS NOT TRUE")
         undecided = undecided.selectExpr("id", "struct(above, below)")
@@ -98,6 +91,7 @@ def strong_components(graph: Graph) -> DataFrame:
             .join(undecided.toDF("dst", "colour"), ["dst", "colour"])
             .select("src", "dst")
         )
+    return _name_components(graph.ids(), union_all(settled))
 
 
 def _inner_vertices(arcs: DataFrame) -> DataFrame:
@@ -106,13 +100,21 @@ def _inner_vertices(arcs: DataFrame) -> DataFrame:
     return aggregate(with_reverse(arcs), "src", paths=paths).toDF("id", "paths").where("paths > 0")
 
 
-def _colour(ids: DataFrame, arcs: DataFrame, pivots: DataFrame, salt: int) -> DataFrame:
+def _colour(vertices: DataFrame, arcs: DataFrame, is_pivot: str, salt: int) -> DataFrame:
     """For each ``id``, the lowest pivot ``above`` it and the lowest ``below`` it, if any."""
-    seeds = pivots.selectExpr("id", "id AS label", "explode(array(true, false)) AS forward")
-    with Router(with_reverse(arcs), match=["forward"]) as router:
-        labels = spread(router, seeds, rank=lambda label: f"xxhash64({salt}, {label})")
-    above, below = "min(IF(forward, label, NULL))", "min(IF(forward, NULL, label))"
-    return materialize(aggregate(union_all([labels, ids]), "id", above=above, below=below))
+
+    def lowest(label: str, travels: str) -> str:
+        arrives = f"(src = dst OR {travels}) AND {label} IS NOT NULL"
+        return f"min_by({label}, IF({arrives}, xxhash64({salt}, {label}), NULL))"
+
+    pivot, ids = f"IF({is_pivot}, id, NULL)", vertices.select("id")
+    starts = vertices.selectExpr("id", f"{pivot} AS above", f"{pivot} AS below")
+    among = arcs.join(ids.toDF("src"), "src", "semi").join(ids.toDF("dst"), "dst", "semi")
+    return spread(
+        Graph(starts, with_reverse(among)),
+        above=lowest("above", "forward"),
+        below=lowest("below", "NOT forward"),
+    )
 
 
 def _name_components(ids: DataFrame, labels: DataFrame) -> DataFrame:

@@ -18,11 +18,10 @@ from edgeloom.graph import Graph, with_reverse
 from edgeloom.operators.adjacency import weight_from
 from edgeloom.plans.combine import aggregate, splittable, union_all
 from edgeloom.plans.routing import Router
-from edgeloom.plans.scratch import LoopState, materialize, measure
+from edgeloom.plans.scratch import STEPS_PER_WRITE, LoopState, materialize, measure
 
 # Each side, with the condition for the rows that travel on its behalf.
 _SIDES = {"ahead": "forward", "behind": "NOT forward"}
-_STEPS_PER_WRITE = 5
 
 
 def best_costs(graph: Graph, requests: DataFrame, weight: str | None = None) -> DataFrame:
@@ -44,7 +43,7 @@ def best_paths(graph: Graph, requests: DataFrame, weight: str | None = None) ->
         trail = f"IF({via} = id, trail, array_append(trail, {via})) AS trail"
         halves = halves.join(pointers, ["request", "id"])
         halves = halves.selectExpr("request", "forward", trail, f"{via} AS id")
-        if step % _STEPS_PER_WRITE == 0:
+        if step % STEPS_PER_WRITE == 0:
             halves = materialize(halves)
     trails = {side: f"max(IF({travels}, trail, NULL))" for side, travels in _SIDES.items()}
     paths = meetings.join(aggregate(halves, "request", **trails), "request").selectExpr(

@@ -36,10 +36,7 @@ def smooth(graph: Graph, value: str, hops: int) -> DataFrame:
     """
     with Router(graph.with_loops(graph.neighbours())) as router:
         values = graph.vertices.selectExpr("id", f"double({value}) AS hop0")
-        links = router.edges.selectExpr("src AS id", "dst")
-        state = materialize(
-            aggregate(union_all([values, links]), "id", size="count(dst)", hop0="max(hop0)")
-        )
+        state = router.gather(values, size="count(*)", hop0=own("hop0"))
         for hop in range(1, hops + 1):
             earlier = {f"hop{i}": own(f"hop{i}") for i in range(1, hop)}
             latest = {f"hop{hop}": f"sum(hop{hop - 1} / sqrt(size)) / sqrt(count(*))"}

@@ -1,77 +1,58 @@
-"""Labels that spread along edges until none improves. Only changed labels are sent."""
+"""Labels that spread along edges until none improves. Only changed labels are passed on."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from edgeloom.graph import Graph
-from edgeloom.plans.combine import aggregate, union_all
-from edgeloom.plans.routing import Router
-from edgeloom.plans.scratch import LoopState
+from edgeloom.plans.routing import Router, own
+from edgeloom.plans.scratch import STEPS_PER_WRITE, LoopState
 
 
-def spread(
-    router: Router,
-    seeds: DataFrame,
-    offer: str = "label",
-    rank: Callable[[str], str] = str,
-    first_wins: bool = False,
-) -> DataFrame:
-    """Spread each seed's ``label``, and return the final labels with the ``hops`` that they took.
+def spread(graph: Graph, **labels: str) -> DataFrame:
+    """Update each label of every ``id`` by its SQL aggregate until nothing changes.
 
-    An edge offers its destination the SQL expression ``offer``, or nothing if that is null. A
-    vertex takes the offer of lowest ``rank`` if that beats its label or, with ``first_wins``, only
-    if it has no label yet.
+    The vertices hold the first labels, null where there is none yet, and the edges have no loops.
+    An aggregate sees the vertex's own row and those of the sources that changed in the last step.
     """
-    keys = ["id", *router.match]
-    beats = "false" if first_wins else f"offer IS NOT NULL AND {rank('offer')} < {rank('label')}"
-    better = f"label IS NULL OR {beats}"
-    state, fresh = LoopState(seeds.selectExpr(*keys, "label", "0 AS hops", "true AS fresh")), None
-    while fresh != 0:
-        offers = (
-            router.send(state.rows.where("fresh"), fresh)
-            .selectExpr("dst AS id", *router.match, f"{offer} AS offer", "hops + 1 AS offer_hops")
-            .where("offer IS NOT NULL")
-        )
-        merged = aggregate(
-            union_all([state.rows, offers]),
-            keys,
-            label="min(label)",
-            hops="min(hops)",
-            offer=f"min_by(offer, IF(offer IS NULL, NULL, {rank('offer')}))",
-            offer_hops="min(offer_hops)",
-        ).selectExpr(
-            *keys,
-            f"IF({better}, offer, label) AS label",
-            f"IF({better}, offer_hops, hops) AS hops",
-            f"{better} AS fresh",
-        )
-        fresh = state.advance(merged, fresh="count_if(fresh)")["fresh"]
-    return state.rows.drop("fresh")
-
-
-def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
-    """For every ``id``, the fewest ``hops`` from any of the ``sources`` and the smallest such one.
-
-    Both ``hops`` and ``source`` are null where no source reaches.
+    changed = " OR ".join(f"NOT ({new} <=> {own(name)})" for name, new in labels.items())
+    labelled = " OR ".join(f"{name} IS NOT NULL" for name in labels)
+    state = LoopState(graph.vertices.selectExpr("id", *labels, f"{labelled} AS fresh"))
+    with Router(graph.with_loops(graph.edges)) as router:
+        while True:
+            rows = state.rows
+            for _ in range(STEPS_PER_WRITE):
+                rows = router.gather(rows, "fresh", **labels, fresh=changed)
+            if not state.advance(rows, fresh="count_if(fresh)")["fresh"]:
+                return state.rows.drop("fresh")
+
+
+def nearest_source(graph: Graph, is_source: str) -> DataFrame:
+    """For every ``id``, the fewest ``hops`` from a source and the smallest such ``source``.
+
+    Sources are the vertices that meet the SQL condition. Both are null where none reaches.
     """
-    with Router(graph.arcs()) as router:
-        reached = spread(router, sources.selectExpr("id", "id AS label"), first_wins=True)
-    nearest = reached.selectExpr("id", "hops", "label AS source")
-    return graph.ids().join(nearest, "id", "left")
+    starts = graph.vertices.selectExpr(
+        "id", f"IF({is_source}, 0, NULL) AS hops", f"IF({is_source}, id, NULL) AS source"
+    )
+    return spread(
+        Graph(starts, graph.arcs()),
+        hops=f"coalesce({own('hops')}, min(hops) + 1)",
+        source=f"coalesce({own('source')}, min(source))",
+    )
 
 
-def earliest_arrival(graph: Graph, sources: DataFrame, start: datetime) -> DataFrame:
-    """When each ``id`` is first ``reached_at`` from ``sources`` that set out at ``start``.
+def earliest_arrival(graph: Graph, is_source: str, start: datetime) -> DataFrame:
+    """When each ``id`` is first ``reached_at`` from the sources, which set out at ``start``.
 
     An edge can be taken at its ``time`` by whoever has reached its source by then.
     """
     moment = f"CAST('{start.isoformat()}' AS {graph.edges.schema['time'].dataType.simpleString()})"
+    starts = graph.vertices.selectExpr("id", f"IF({is_source}, {moment}, NULL) AS reached_at")
     usable = graph.edges.where(f"src <> dst AND time >= {moment}").select("src", "dst", "time")
-    with Router(usable.distinct()) as router:
-        seeds = sources.selectExpr("id", f"{moment} AS label")
-        reached = spread(router, seeds, offer="IF(label <= time, time, NULL)")
-    return graph.ids().join(reached.selectExpr("id", "label AS reached_at"), "id", "left")
+    return spread(
+        Graph(starts, usable.distinct()),
+        reached_at=f"least({own('reached_at')}, min(IF(reached_at <= time, time, NULL)))",
+    )

@@ -52,7 +52,7 @@ FROM path_requests LEFT JOIN walk USING (request_id) GROUP BY request_id
 def nearest_verified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every person their distance from the nearest verified person, and who that is."""
     graph = Network(spark, data_dir).keyed(["verified"])
-    nearest = spreading.nearest_source(graph, graph.vertices.where("verified"))
+    nearest = spreading.nearest_source(graph, "verified")
     return nearest.toDF("person_id", "hops", "source_id")
 
 
@@ -60,7 +60,7 @@ def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when news that the verified persons had at the start of 2024 can reach each person."""
     graph = Network(spark, data_dir).keyed(["verified"], ["created_at"])
     graph = replace(graph, edges=graph.edges.withColumnRenamed("created_at", "time"))
-    arrivals = spreading.earliest_arrival(graph, graph.vertices.where("verified"), SPREAD_START)
+    arrivals = spreading.earliest_arrival(graph, "verified", SPREAD_START)
     return arrivals.withColumnRenamed("id", "person_id")
 
 

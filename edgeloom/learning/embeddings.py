@@ -16,7 +16,7 @@ from edgeloom.functions.values import hashed_fraction, weighted_sum
 from edgeloom.graph import Graph
 from edgeloom.plans.combine import aggregate
 from edgeloom.plans.routing import Router
-from edgeloom.plans.scratch import LoopState
+from edgeloom.plans.scratch import materialize
 
 # Directions with less than this share of the largest variance are rounding noise.
 _NOISE = 1e-9
@@ -30,13 +30,11 @@ def embed_vertices(
     noise = (f"{hashed_fraction(seed, i, 'id')} - 0.5 AS {x}" for i, x in enumerate(names))
     vectors = graph.vertices.selectExpr("id", *noise)
     means = {"degree": "count(*) - 1", **{x: f"sum({x}) / count(*)" for x in names}}
-    state, size = LoopState(vectors), None
     with Router(graph.with_loops(graph.neighbours())) as router:
         for _ in range(passes):
             for _ in range(hops):
-                size = state.advance(router.gather(vectors, size, **means), size="count(*)")["size"]
-                vectors = state.rows
-            vectors = _decorrelate(vectors, names)
+                vectors = router.gather(vectors, **means)
+            vectors = _decorrelate(materialize(vectors), names)
     return _to_unit_length(vectors, names)
 
 

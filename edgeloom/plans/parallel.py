@@ -17,7 +17,7 @@ Result = TypeVar("Result")
 _MAX_CONCURRENT_JOBS = 8
 _MIN_TASKS = 4
 _MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 4_000_000
+MAX_ROWS_PER_TASK = 4_000_000
 
 
 def for_each(
@@ -48,4 +48,4 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to use the cluster and to bound each task's rows, without many tiny ones."""
     useful = min(spark.sparkContext.defaultParallelism, ceil(row_count / _MIN_ROWS_PER_TASK))
-    return max(_MIN_TASKS, useful, ceil(row_count / _MAX_ROWS_PER_TASK))
+    return max(_MIN_TASKS, useful, ceil(row_count / MAX_ROWS_PER_TASK))

@@ -1,4 +1,14 @@
-"""Edges laid out once for loops that send vertex values along them."""
+"""Edges laid out once for loops that send vertex values along them, so that no step moves edges.
+
+A large graph is partitioned by source, and the values are shuffled to it. A hub is a source with
+more than half a partition's share of the edges, so there are at most two per partition. Its edges
+are dealt into lanes of a fraction of that size, and its values are copied to each of its lanes.
+
+A small graph is partitioned by destination and its values are broadcast, so each task holds all the
+messages for its vertices and a step needs no shuffle at all.
+
+Either layout is cached on top of a stored copy, from which a lost executor's part is rebuilt.
+"""
 
 from __future__ import annotations
 
@@ -10,72 +20,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans.combine import aggregate, fits_broadcast
-from edgeloom.plans.parallel import task_count
+from edgeloom.plans.parallel import MAX_ROWS_PER_TASK, task_count
 from edgeloom.plans.scratch import measure
 
-# Fewer edges than this are cheaper to read again at every step than to lay out.
-LAYOUT_MIN_EDGES = 4_000_000
+# Below this, even a vertex with all the edges couldn't overload its task.
+LARGE_GRAPH_EDGES = MAX_ROWS_PER_TASK
 _LANES_PER_PARTITION = 16
 
 
 class Router:
-    """Keeps edges partitioned by ``src``, so that each step shuffles vertex values but no edges.
-
-    A hub is a source with more than half a partition's share of the edges, so there are at most two
-    per partition. Its edges are dealt into lanes of a fraction of that size, and its values are
-    copied to each of its lanes. The layout is cached on top of a stored copy, from which a lost
-    executor's part is rebuilt. Use it as a context manager, and materialize results inside.
-    """
+    """Sends values along edges. Use it as a context manager, and materialize results inside."""
 
     def __init__(self, edges: DataFrame, match: Sequence[str] = ()):
         """``match`` names further columns in which a value must equal an edge to travel on it."""
-        self.match = list(match)
-        self.edges, measured = measure(edges, size="count(*)")
-        self.edge_count: int = measured["size"]
-        self._partitions = task_count(edges.sparkSession, self.edge_count)
-        self._layout = self.edges
+        self.edges, counted = measure(edges, size="count(*)", loops="count_if(src = dst)")
+        self._edge_count, self._loop_count = counted["size"], counted["loops"]
+        self._keys = ["src", *match]
+        self._partitions = task_count(edges.sparkSession, self._edge_count)
         self._hub_lanes: dict[Any, int] = {}
+        if self._edge_count < LARGE_GRAPH_EDGES:
+            self._layout = self.edges.repartition(self._partitions, "dst")
+        else:
+            self._hub_lanes = self._find_hubs()
+            self._layout = self._by_source()
 
     def __enter__(self) -> Router:
-        if self.edge_count >= LAYOUT_MIN_EDGES:
-            self._hub_lanes = self._find_hubs()
-            keys = self._keys()
-            spread_out = self._in_lanes().repartition(self._partitions, *keys)
-            self._layout = spread_out.sortWithinPartitions(*keys).persist()
-            # Spark relies on a cache's partitioning only once the cache is filled.
-            self._layout.write.format("noop").mode("append").save()
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        self._layout.persist().write.format("noop").mode("append").save()
         return self
 
     def __exit__(self, *_error: object) -> None:
-        if self._layout.is_cached:
-            self._layout.unpersist()
+        self._layout.unpersist()
 
     def send(self, values: DataFrame, size: int | None = None) -> DataFrame:
         """Pair each row of ``values`` with every edge that leaves its ``id``.
 
         The result has the edge's columns and the other columns of ``values``. Give their measured
-        number of rows as ``size``, so that a few values go to the edges without a shuffle.
+        number of rows as ``size``, so that they can be broadcast if they are few.
         """
-        senders = values.withColumnRenamed("id", "src")
+        senders, keys = values.withColumnRenamed("id", "src"), self._keys
         if size is not None and fits_broadcast(values, size):
-            sent = self._layout.join(F.broadcast(senders), ["src", *self.match])
+            senders = F.broadcast(senders)
         elif self._hub_lanes:
             lanes = F.explode(F.sequence(F.lit(0), self._lane_count() - 1))
-            sent = self._layout.join(senders.withColumn("lane", lanes), self._keys())
-        else:
-            sent = self._layout.join(senders, self._keys())
+            senders, keys = senders.withColumn("lane", lanes), [*keys, "lane"]
+        sent = self._layout.join(senders, keys)
         return sent.drop("lane") if self._hub_lanes else sent
 
-    def gather(self, values: DataFrame, size: int | None = None, /, **measures: str) -> DataFrame:
-        """Send ``values``, and give each receiving ``id`` SQL aggregates over what arrives."""
-        return aggregate(self.send(values, size), "dst", **measures).withColumnRenamed("dst", "id")
+    def gather(self, vertices: DataFrame, sending: str = "true", /, **measures: str) -> DataFrame:
+        """One step on a graph with a loop at every vertex: SQL aggregates over what each receives.
 
-    def _keys(self) -> list[str]:
-        return ["src", *self.match, "lane"] if self._hub_lanes else ["src", *self.match]
+        ``vertices`` and the result have one row per ``id``. Each receives its own row, and those of
+        the sources that meet the SQL condition ``sending``. Steps can be chained without a write.
+        """
+        sent = self.send(vertices, self._loop_count).where(f"src = dst OR {sending}")
+        return aggregate(sent, "dst", **measures).withColumnRenamed("dst", "id")
 
     def _find_hubs(self) -> dict[Any, int]:
         """The number of lanes of each hub, largest first."""
-        share = self.edge_count / self._partitions
+        share = self._edge_count / self._partitions
         hubs = self.edges.groupBy("src").count().where(F.col("count") > share / 2).collect()
         hubs.sort(key=lambda hub: hub["count"], reverse=True)
         return {hub: ceil(_LANES_PER_PARTITION * degree / share) for hub, degree in hubs}
@@ -84,10 +87,12 @@ class Router:
         counts = F.map_from_arrays(F.lit([*self._hub_lanes]), F.lit([*self._hub_lanes.values()]))
         return F.when(F.col("src").isin(*self._hub_lanes), counts[F.col("src")]).otherwise(1)
 
-    def _in_lanes(self) -> DataFrame:
-        if not self._hub_lanes:
-            return self.edges
-        return self.edges.withColumn("lane", F.pmod(F.expr("hash(*)"), self._lane_count()))
+    def _by_source(self) -> DataFrame:
+        edges, keys = self.edges, self._keys
+        if self._hub_lanes:
+            lane = F.pmod(F.expr("hash(*)"), self._lane_count())
+            edges, keys = edges.withColumn("lane", lane), [*keys, "lane"]
+        return edges.repartition(self._partitions, *keys).sortWithinPartitions(*keys)
 
 
 def own(value: str) -> str:

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from edgeloom import files
 
+# A loop whose steps can be chained stores its state this often, which bounds plans and lineage.
+STEPS_PER_WRITE = 5
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Scratch tables are mostly ids, for which a dictionary costs time and hides the size in memory.

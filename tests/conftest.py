@@ -59,9 +59,8 @@ def folder(request) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark, monkeypatch):
-    """Plan small inputs like huge ones: no broadcast, many partitions and laid-out edges."""
-    monkeypatch.setattr(routing, "LAYOUT_MIN_EDGES", 0)
-    monkeypatch.setattr(routing, "task_count", lambda *_: 4)
+    """Plan small inputs like huge ones: no broadcast, many partitions and edges kept by source."""
+    monkeypatch.setattr(routing, "LARGE_GRAPH_EDGES", 0)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
