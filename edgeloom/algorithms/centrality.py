@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -31,32 +31,40 @@ def pagerank(
     The score is a weighted sum of the walks of each length from those vertices. The weights depend
     only on each walk's total, so iterations follow each other without a global sum in between.
     """
-    homes, counted = measure(
+    homes, totals = measure(
         graph.vertices.selectExpr("id", f"double(({restart}) IS TRUE) AS walk0"),
         walk0="sum(walk0)",
     )
-    if not counted["walk0"]:
+    if not totals["walk0"]:
         return homes.selectExpr("id", "0D AS score")
-    tables, totals = [homes], {"walk0": counted["walk0"]}
+    tables = [homes]
     with Router(_transitions(graph, weight, damping)) as router:
         for done in range(0, iterations, STEPS_PER_WRITE):
-            rows, walks = tables[-1].select("id", f"walk{done}"), []
-            for length in range(done, min(done + STEPS_PER_WRITE, iterations)):
-                measures = {walk: own(walk) for walk in walks}
-                measures[f"walk{length + 1}"] = f"sum(walk{length} * share)"
-                rows, walks = router.gather(rows, **measures), list(measures)
-            table, sums = measure(rows, **{walk: f"sum({walk})" for walk in walks})
+            lengths = range(done + 1, min(done + STEPS_PER_WRITE, iterations) + 1)
+            table, sums = _extend_walks(router, tables[-1], lengths)
             tables.append(table)
-            totals.update((walk, sums[walk]) for walk in walks)
-    weights = dict(zip(totals, _walk_weights(list(totals.values()))))
-    parts = []
-    for table in tables:
-        walks = table.columns[1:]
-        part = weighted_sum(map(weights.get, walks), walks)
-        parts.append(table.selectExpr("id", f"{part} AS part"))
+            totals |= sums
+    walks = [f"walk{length}" for length in range(iterations + 1)]
+    weights = dict(zip(walks, _walk_weights([totals[walk] for walk in walks])))
+    parts = (_weigh(table, weights) for table in tables)
     return aggregate(union_all(parts), "id", score="sum(part)")
 
 
+def _extend_walks(router: Router, shorter: DataFrame, lengths: range) -> tuple[DataFrame, dict]:
+    """A table with one column ``walk<length>`` per length, and the total of each."""
+    rows, walks = shorter.select("id", shorter.columns[-1]), []
+    for length in lengths:
+        measures = {walk: own(walk) for walk in walks}
+        measures[f"walk{length}"] = f"sum(walk{length - 1} * share)"
+        rows, walks = router.gather(rows, **measures), list(measures)
+    return measure(rows, **{walk: f"sum({walk})" for walk in walks})
+
+
+def _weigh(table: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    walks = table.columns[1:]
+    return table.selectExpr("id", f"{weighted_sum(map(weights.get, walks), walks)} AS part")
+
+
 def _transitions(graph: Graph, weight: str | None, damping: float) -> DataFrame:
     """The ``share`` of its source's score that each edge passes on. Every vertex has a loop."""
     value = "1" if weight is None else quoted(weight)

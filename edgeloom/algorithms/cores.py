@@ -42,7 +42,10 @@ def core_numbers(graph: Graph) -> DataFrame:
 
 
 def _ceiling(degrees: DataFrame) -> int:
-    """The largest k for which k vertices have a degree of at least k. No core is deeper."""
+    """The largest k for which k vertices have a degree of at least k. No core is deeper.
+
+    This collects one row per distinct degree, of which there are at most ``2 * sqrt(m)``.
+    """
     tally = aggregate(degrees, "degree", vertices="count(*)").collect()
     ceiling = at_least = 0
     for degree, vertices in sorted(tally, reverse=True):

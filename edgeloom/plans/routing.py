@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.plans.combine import aggregate, fits_broadcast
 from edgeloom.plans.parallel import MAX_ROWS_PER_TASK, task_count
-from edgeloom.plans.scratch import measure
+from edgeloom.plans.scratch import LoopState
 
 # Below this, even a vertex with all the edges couldn't overload its task.
 LARGE_GRAPH_EDGES = MAX_ROWS_PER_TASK
@@ -33,7 +33,9 @@ class Router:
 
     def __init__(self, edges: DataFrame, match: Sequence[str] = ()):
         """``match`` names further columns in which a value must equal an edge to travel on it."""
-        self.edges, counted = measure(edges, size="count(*)", loops="count_if(src = dst)")
+        self._stored = LoopState(edges)
+        counted = self._stored.advance(edges, size="count(*)", loops="count_if(src = dst)")
+        self.edges = self._stored.rows
         self._edge_count, self._loop_count = counted["size"], counted["loops"]
         self._keys = ["src", *match]
         self._partitions = task_count(edges.sparkSession, self._edge_count)
@@ -51,6 +53,7 @@ class Router:
 
     def __exit__(self, *_error: object) -> None:
         self._layout.unpersist()
+        self._stored.discard()
 
     def send(self, values: DataFrame, size: int | None = None) -> DataFrame:
         """Pair each row of ``values`` with every edge that leaves its ``id``.

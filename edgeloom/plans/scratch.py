@@ -93,6 +93,11 @@ class LoopState:
             _delete_own(spark, outdated)
         return measured
 
+    def discard(self) -> None:
+        """Delete the state, once nothing will read it again."""
+        if self._path:
+            _delete_own(self.rows.sparkSession, self._path)
+
 
 def _write(rows: DataFrame, path: str, metrics: dict[str, str]) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()

@@ -127,26 +127,22 @@ class HubWatch(Consumer):
         return heavy.select("side", "id", "edges")
 
     def initial(self, empty_batch: DataFrame) -> Additions:
-        summary = _count_ends(empty_batch).selectExpr("*", "0L AS missed", "0L AS edition")
-        return Additions({"summary": summary}, dict.fromkeys([*_SIDES, "edition"], 0))
-
-    def fold(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.where(f"edition = {self.total('edition')}")
+        summary = _count_ends(empty_batch).selectExpr("*", "0L AS missed")
+        return Additions({"summary": summary}, dict.fromkeys(_SIDES, 0))
 
     def process(self, batch: DataFrame) -> Additions:
         sums = {side: f"coalesce(sum(IF(side = '{side}', edges, 0)), 0)" for side in _SIDES}
         counts, arrived = measure(_count_ends(batch), **sums)
-        before, edition = self._seen(), self.total("edition") + 1
+        before = self._seen()
         after = {side: before[side] + arrived[side] for side in _SIDES}
         merged = aggregate(
             union_all([self.table("summary"), counts]),
             ["side", "id"],
             edges="sum(edges)",
             missed=f"coalesce(max(missed), {_share_of(before, self.error)})",
-            edition=f"{edition}L",
         )
         summary = merged.where(f"edges + missed > {_share_of(after, self.error)}")
-        return Additions({"summary": summary}, {**after, "edition": edition})
+        return Additions({"summary": summary}, after, whole=True)
 
     def _seen(self) -> dict[str, int]:
         return {side: self.total(side) for side in _SIDES}

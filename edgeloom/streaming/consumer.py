@@ -13,6 +13,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from edgeloom import files
+from edgeloom.errors import NotStoredError
 from edgeloom.plans.scratch import scratch_scope
 from edgeloom.sinks.bundles import Bundle, Versions, scan_together
 
@@ -20,10 +22,14 @@ _BEFORE_FIRST_BATCH = -1
 
 
 class Additions(NamedTuple):
-    """Rows to add to each table, and the running totals to record with them."""
+    """Rows to add to each table, and the running totals to record with them.
+
+    If they are the ``whole`` content of the tables, everything added earlier is superseded.
+    """
 
     tables: dict[str, DataFrame]
     totals: dict[str, int] | None = None
+    whole: bool = False
 
 
 class Consumer(ABC):
@@ -55,6 +61,9 @@ class Consumer(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume. Without a trigger, the query handles what has arrived and stops."""
+        checkpoint = f"{self.root}/checkpoint"
+        if self._last_batch() >= 0 and not files.exists(self.spark, checkpoint):
+            raise NotStoredError(f"{checkpoint} is gone, so new batches would look like old ones")
         if self.is_new():
             with scratch_scope(self.spark):
                 first = self.initial(self.spark.createDataFrame([], stream.schema).limit(0))
@@ -64,14 +73,14 @@ class Consumer(ABC):
             self.prepare(stream)
             .writeStream.foreachBatch(self.commit)
             .outputMode("update")
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch, unless it has been applied already."""
-        if not self.is_new() and batch_id <= self._commits.latest().facts["batch_id"]:
+        if batch_id <= self._last_batch():
             # Streaming operators store their state only when their output is read.
             batch.write.format("noop").mode("append").save()
             return
@@ -104,17 +113,20 @@ class Consumer(ABC):
         live = []
         for commit in self._commits.newest_first():
             live.append(commit)
-            if commit.facts["compacted"]:
+            if commit.facts["whole"]:
                 break
         return live
 
     def _compact(self) -> None:
         names = {name for commit in self._live_commits() for name in commit.schemas}
         facts = self._commits.latest().facts
-        whole = Additions({name: self.table(name) for name in names}, facts["totals"])
-        self._publish(whole, facts["batch_id"], compacted=True)
+        tables = {name: self.table(name) for name in names}
+        self._publish(Additions(tables, facts["totals"], whole=True), facts["batch_id"])
+
+    def _last_batch(self) -> int:
+        return _BEFORE_FIRST_BATCH if self.is_new() else self._commits.latest().facts["batch_id"]
 
-    def _publish(self, additions: Additions, batch_id: int, compacted: bool = False) -> None:
+    def _publish(self, additions: Additions, batch_id: int) -> None:
         self._commits.publish(
-            additions.tables, batch_id=batch_id, totals=additions.totals, compacted=compacted
+            additions.tables, batch_id=batch_id, totals=additions.totals, whole=additions.whole
         )

@@ -1,4 +1,4 @@
-"""Feed a stored table to a stream consumer, to backfill it or to rehearse it on history."""
+"""Feed a stored table to a stream consumer, to build its tables from history."""
 
 from __future__ import annotations
 

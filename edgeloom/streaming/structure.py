@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from edgeloom.algorithms.components import relabel, smallest_linked
 from edgeloom.functions.names import quoted
-from edgeloom.graph import Graph, PropertyGraph, unordered_pairs
+from edgeloom.graph import EdgeTable, Graph, PropertyGraph, unordered_pairs
 from edgeloom.operators.statistics import degrees
 from edgeloom.operators.upkeep import ChangeFeed
-from edgeloom.plans.combine import aggregate, splittable, union_all
+from edgeloom.plans.combine import aggregate, splittable
 from edgeloom.plans.parallel import for_each
 from edgeloom.plans.scratch import materialize
 from edgeloom.streaming.consumer import Additions, Consumer
@@ -42,7 +40,8 @@ class LiveDegrees(Consumer):
     def process(self, batch: DataFrame) -> Additions:
         edges, key = self.graph.edge_tables[0], self.feed.key
         news = materialize(self.feed.deciding(batch))
-        stored = edges.rows.select(*map(quoted, (key, edges.src_key, edges.dst_key)))
+        end_keys = edges.src_key, edges.dst_key
+        stored = edges.rows.select(*map(quoted, (key, *end_keys)))
         original, earlier = for_each(
             self.spark,
             lambda rows: materialize(rows.join(news, key, "semi")),
@@ -50,8 +49,8 @@ class LiveDegrees(Consumer):
         )
         before = self.feed.apply(original, earlier).selectExpr("*", "-1L AS change")
         after = self.feed.apply(original, earlier.unionByName(news)).selectExpr("*", "1L AS change")
-        both = replace(edges, rows=union_all([before, after]), order=(), weight=None, properties=())
-        ends = self.graph.valid_edges(replace(both, properties=["change"])).selectExpr(
+        both = EdgeTable(edges.relation, before.union(after), *end_keys, ["change"])
+        ends = self.graph.valid_edges(both).selectExpr(
             "stack(2, src, change, 0L, dst, 0L, change) AS (id, out_degree, in_degree)"
         )
         changed = self.fold("degrees", ends).where("out_degree <> 0 OR in_degree <> 0")

@@ -1,14 +1,21 @@
-"""The example in the README runs."""
+"""The README's examples run, and it lists every job."""
 
 from __future__ import annotations
 
 import re
 from pathlib import Path
 
+from edgeloom.jobs import all_jobs
 
-def test_the_example_builds_exports_and_saves(spark, sample, tmp_path):
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
-    exec(example, {"input_folder": sample, "output_folder": str(tmp_path)})
+README = (Path(__file__).parents[1] / "README.md").read_text()
+
+
+def test_the_examples_build_export_save_and_stream(spark, sample, tmp_path):
+    examples = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    exec("\n".join(examples), {"input_folder": sample, "output_folder": str(tmp_path)})
     assert (tmp_path / "dataset" / "_manifest.json").exists()
     assert "out_degree" in spark.read.parquet(f"{tmp_path}/nodes.parquet").columns
+
+
+def test_every_job_is_listed():
+    assert sorted(re.findall(r"^- `(\w+)`: ", README, re.MULTILINE)) == sorted(all_jobs())

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from functools import partial
+from shutil import copytree
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from edgeloom.errors import TargetExistsError
+from edgeloom.errors import NotStoredError, TargetExistsError
 from edgeloom.operators.upkeep import ChangeFeed
 from edgeloom.sources.frames import small_frame
 from edgeloom.streaming.activity import HourlyCounts, HubWatch, MutualEdges
@@ -72,6 +73,13 @@ def test_a_table_is_not_replayed_into_a_consumer_twice(spark, tmp_path):
         replay(edges, watch)
 
 
+def test_a_consumer_does_not_resume_without_its_checkpoint(spark, tmp_path, deliver):
+    deliver(HubWatch(spark, f"{tmp_path}/first", 0.1), EDGES, [(1, 2, 3, at(0))])
+    copytree(tmp_path / "first" / "commits", tmp_path / "second" / "commits")
+    with pytest.raises(NotStoredError, match="checkpoint"):
+        deliver(HubWatch(spark, f"{tmp_path}/second", 0.1), EDGES, [(2, 2, 3, at(0))])
+
+
 def test_a_late_change_does_not_undo_a_newer_one(spark, tmp_path, deliver):
     live = LiveDegrees(str(tmp_path), tiny.social(spark), ChangeFeed("k", "time", "number"))
     live.compact_every = 1
