@@ -66,7 +66,7 @@ class IndexedEdges:
 
     @cached_property
     def offsets(self) -> DataFrame:
-        """Every source vertex with ``out_degree`` and its half-open ``[row_start, row_end)``."""
+        """Every source, in order, with ``out_degree`` and its range ``[row_start, row_end)``."""
         ones = self.edges.selectExpr("src AS vid", "1L AS out_degree")
         return row_ranges(Numbered(self._sources_with_degree(), self.sources.size), ones)
 

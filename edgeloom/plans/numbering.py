@@ -89,6 +89,8 @@ def running_totals(
     ``totals`` maps each new column to the SQL of a non-null integer that it sums. The rows are read
     twice, first for the total of each block of indexes. ``addends`` can stand in for that first
     pass: any cheaper frame in which the same expressions have the same sum per index.
+
+    The result is partitioned and sorted as ``in_index_order`` would leave it.
     """
     rows, blocks = numbered.rows, Blocks.of(numbered.rows, numbered.size)
     sums = {name: f"sum({value})" for name, value in totals.items()}

@@ -52,7 +52,7 @@ def export_csr(graph: PropertyGraph, path: str, policy: FeaturePolicy = DEFAULT_
     _require_homogeneous(graph)
     nodes, adjacency = build_dataset(graph, policy).single()
     tables = {
-        "nodes": in_index_order(adjacency.offsets.drop("out_degree"), "vid", nodes.size),
+        "nodes": adjacency.offsets.drop("out_degree"),
         "edges": in_index_order(adjacency.edges.drop("src"), "pos", adjacency.edge_count),
     }
     return Bundle.write(
@@ -90,10 +90,9 @@ def export_hetero(
     offsets = for_each(graph.spark, lambda adjacency: adjacency.offsets, dataset.relations.values())
     for (relation, adjacency), ranges in zip(dataset.relations.items(), offsets):
         name = relation.edge_type
-        ranges = ranges.select("vid", "row_start", "row_end")
         features = _qualified(name, edge_features(adjacency))
         rows = adjacency.edges.selectExpr("pos", "src", "dst", *features)
-        tables[f"offsets_{name}"] = in_index_order(ranges, "vid", adjacency.sources.size)
+        tables[f"offsets_{name}"] = ranges.select("vid", "row_start", "row_end")
         tables[f"edges_{name}"] = in_index_order(rows, "pos", adjacency.edge_count)
     return Bundle.write(
         graph.spark,

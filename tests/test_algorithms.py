@@ -14,6 +14,7 @@ from edgeloom.algorithms.hierarchies import find_roots
 from edgeloom.algorithms.neighbourhoods import similar_pairs
 from edgeloom.algorithms.propagation import Layer, run_network
 from edgeloom.algorithms.suggestions import two_hop_candidates
+from edgeloom.graph import Graph
 from edgeloom.learning.links import predict_links
 from edgeloom.operators.derived import project_onto_targets
 from edgeloom.plans import tiles
@@ -89,6 +90,24 @@ def test_the_cheapest_path_may_be_long_and_have_fractional_weights(spark):
     assert rows_of(found) == [(1, 3.0, 12, list(range(13)))]
 
 
+def test_vertices_may_have_text_keys(spark):
+    ids, arcs = ["", "7", "007", "a", "A"], [("a", "7"), ("7", "a"), ("7", "007"), ("A", "")]
+    vertices = small_frame(spark, zip(ids), "id string")
+    graph = Graph(vertices, small_frame(spark, arcs, "src string, dst string"))
+    request = small_frame(spark, [(1, "a", "007")], "request int, src string, dst string")
+    weak, strong = brute.weak_components(ids, arcs), brute.strong_components(ids, arcs)
+    assert rows_of(components.weak_components(graph)) == brute.with_sizes(weak)
+    assert rows_of(components.strong_components(graph)) == brute.with_sizes(strong)
+    assert rows_of(paths.best_paths(graph, request)) == [(1, 2, 2, ["a", "7", "007"])]
+
+
+def test_a_row_of_linked_cycles_is_split_into_its_cycles(spark):
+    cycles = [(v, v + 1 if v % 3 < 2 else v - 2) for v in range(18)]
+    arcs = cycles + list(pairwise(range(0, 18, 3)))
+    found = components.strong_components(graph_of(spark, range(18), arcs))
+    assert rows_of(found) == [(v, v - v % 3, 3) for v in range(18)]
+
+
 def test_all_strangers_are_candidates_when_there_are_few(spark):
     found = predict_links(graph_of(spark, range(4), [(0, 1), (1, 2)]), k=10)
     expected = [(0, 1, 2), (0, 2, 3), (1, 1, 3), (2, 1, 0), (2, 2, 3)]
