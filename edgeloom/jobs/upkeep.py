@@ -43,8 +43,8 @@ def bulk_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return out_degrees(graph.keyed()).toDF("person_id", name)
 
     network.outputs.create({"knows": network.table("knows")})
-    # A scan of a folder keeps the files that it found, so this one won't see the appended rows.
-    before = stored_degrees("degree_before")
+    # Within one plan, Spark takes two scans of a folder for the same, so this is computed now.
+    before = materialize(stored_degrees("degree_before"))
     added = network.table("knows_changes").where("op = 'add'").select(*TIE_COLUMNS)
     append_rows(network.outputs, "knows", added)
     return before.join(stored_degrees("degree_after"), "person_id")
