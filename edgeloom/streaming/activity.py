@@ -11,6 +11,7 @@ from edgeloom.functions.names import quoted
 from edgeloom.functions.values import epoch_micros
 from edgeloom.plans.combine import aggregate, union_all
 from edgeloom.plans.scratch import materialize, measure
+from edgeloom.plans.tiles import join_in_tiles
 from edgeloom.streaming.consumer import Additions, Consumer
 
 _HOUR = timedelta(hours=1)
@@ -93,12 +94,18 @@ class MutualEdges(Consumer):
 
     def _pairs(self, edges: DataFrame) -> DataFrame:
         period = f"micros DIV {self.span + 1}"
-        firsts = edges.selectExpr("*", f"explode(array({period}, {period} + 1)) AS period")
+        slots = f"array((src, dst, {period} AS period), (src, dst, {period} + 1 AS period))"
+        firsts = edges.selectExpr("*", f"explode({slots}) AS slot")
         replies = edges.selectExpr(
-            "dst AS src", "src AS dst", f"{period} AS period", "struct(id, micros, new) AS reply"
+            f"(dst AS src, src AS dst, {period} AS period) AS slot", "(id, micros, new) AS reply"
+        )
+        matches = "double(count(id)) * count(reply)"
+        sizes, found = measure(
+            aggregate(union_all([firsts, replies]), "slot", matches=matches).where("matches > 0"),
+            matches="coalesce(sum(matches), 0)",
         )
         return (
-            firsts.join(replies, ["src", "dst", "period"])
+            join_in_tiles(firsts, replies, "slot", sizes, found["matches"])
             .where("(new OR reply.new) AND (micros, id) < (reply.micros, reply.id)")
             .selectExpr("id", "reply.id", "src", "dst", "reply.micros - micros")
             .toDF("first_id", "reply_id", "src", "dst", "delay_micros")
