@@ -43,20 +43,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new JSON file so that readers see all of it or none of it."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it doesn't depend on a default file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file so that readers see all of it or none of it."""
     if exists(spark, path):
         raise FileExistsError(path)
     draft = f"{path}.{uuid4().hex}.draft"
     system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON file so that readers see all of it or none of it."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     system, location = locate(spark, path)

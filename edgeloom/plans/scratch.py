@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom import files
+from edgeloom.session import defaults_within
 
 # A loop whose steps can be chained stores its state this often, which bounds plans and lineage.
 STEPS_PER_WRITE = 5
@@ -30,6 +31,9 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# Otherwise a finished step's shuffle files stay on disk until some later garbage collection.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -45,10 +49,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
+def new_folder(spark: SparkSession, label: str, outlives_scope: bool = False) -> str:
     """A path in the shared folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    parent = _scope_folder.get() or f"{shared_folder(spark)}/edgeloom-{application}"
+    scope = None if outlives_scope else _scope_folder.get()
+    parent = scope or f"{shared_folder(spark)}/edgeloom-{spark.sparkContext.applicationId}"
     return f"{parent}/{label}-{uuid4().hex}"
 
 
@@ -77,6 +81,13 @@ def measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]
     return _write(rows, new_folder(rows.sparkSession, "scratch"), metrics)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of many steps, and free their scratch tables and shuffle files."""
+    path = new_folder(spark, "result")
+    with scratch_scope(spark), defaults_within(spark, _PROMPT_SHUFFLE_CLEANUP):
+        return _write(compute(), path, {})[0]
+
+
 class LoopState:
     """The table that a loop rewrites at every step. Only its newest version stays on disk."""
 
