@@ -9,8 +9,9 @@ from edgeloom.operators.upkeep import append_rows
 from edgeloom.plans.scratch import scratch_scope
 from edgeloom.session import get_session
 from edgeloom.sinks.adjacency_store import AdjacencyStore
-from edgeloom.sinks.exports import export_coo, export_csr, export_hetero
+from edgeloom.sinks.exports import export_coo, export_csr, export_hetero, open_dataset
 from edgeloom.sinks.graph_tables import save_heterogeneous, save_homogeneous
+from edgeloom.sinks.named_graphs import export_named, store_named
 from edgeloom.sources.catalog import GraphCatalog
 from edgeloom.sources.tables import DatabaseTables, FolderTables
 
@@ -34,11 +35,14 @@ __all__ = [
     "export_coo",
     "export_csr",
     "export_hetero",
+    "export_named",
     "expose",
     "get_session",
+    "open_dataset",
     "run_sql",
     "run_sql_for_each",
     "save_heterogeneous",
     "save_homogeneous",
     "scratch_scope",
+    "store_named",
 ]

@@ -1,15 +1,16 @@
 """Densely linked communities, and even shards that keep them together.
 
 All vertices at once join the neighbouring community that raises modularity most (Barber and Clark,
-"Detecting network communities by propagating labels under constraints", 2009). After a few sweeps
-the communities become the vertices of a smaller graph, as in Blondel et al. (2008). Labels only
-travel along edges, so a community never spans two components.
+"Detecting network communities by propagating labels under constraints", 2009). Once sweeps stop
+paying, the communities become the vertices of a smaller graph, as in Blondel et al. (2008), and so
+on until a whole level doesn't pay. Labels only travel along edges, so a community never spans two
+components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import cycle, islice
+from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ from edgeloom.plans.numbering import number_rows
 from edgeloom.plans.routing import Router, others, own
 from edgeloom.plans.scratch import LoopState, materialize
 
-DEFAULT_SWEEPS = (5, 2)
+DEFAULT_MIN_GAIN = 0.01
 
 # Near-ties go to the same labels everywhere. Without that, neighbours would keep swapping labels.
 _TIE_BREAK = f"0.9 * {hashed_fraction('label')}"
@@ -32,27 +33,26 @@ _ANY_MOVE = ("true",)
 _ONE_WAY_MOVES = ("label <= current", "label >= current")
 
 
-def find_communities(graph: Graph, sweeps: Sequence[int] = DEFAULT_SWEEPS) -> DataFrame:
+def find_communities(graph: Graph, min_gain: float = DEFAULT_MIN_GAIN) -> DataFrame:
     """``id``, ``degree`` and ``community``, which is its smallest member, of every vertex.
 
-    ``sweeps`` gives the number of sweeps at each level.
+    A level ends when two sweeps together raise modularity by less than ``min_gain``, and the search
+    ends when a level does.
     """
     with Router(_weighted_links(graph)) as router:
-        members = _cluster(router, sweeps)
+        members = _cluster(router, min_gain)
     names = splittable(aggregate(members, "label", community="min(id)"))
     return members.join(names, "label").selectExpr("id", "volume AS degree", "community")
 
 
-def partition_evenly(
-    graph: Graph, shards: int, sweeps: Sequence[int] = DEFAULT_SWEEPS
-) -> DataFrame:
+def partition_evenly(graph: Graph, shards: int, min_gain: float = DEFAULT_MIN_GAIN) -> DataFrame:
     """``id``, ``degree``, ``shard`` and the ``remote`` neighbours, in other shards, of each vertex.
 
     Vertices are lined up community by community and the line is cut into equal parts, so shard
     sizes differ by at most one and each cut splits at most one community.
     """
     with Router(_weighted_links(graph)) as router:
-        line = number_rows(_cluster(router, sweeps), ["label", "first_label", "id"], "place")
+        line = number_rows(_cluster(router, min_gain), ["label", "first_label", "id"], "place")
         shard = f"int({shards} * place DIV {max(1, line.size)}) AS shard"
         per_shard = aggregate(
             router.send(line.rows.selectExpr("id", shard), line.size),
@@ -74,32 +74,49 @@ def _weighted_links(graph: Graph) -> DataFrame:
     return graph.with_loops(graph.neighbours()).selectExpr("*", "bigint(src <> dst) AS weight")
 
 
-def _cluster(router: Router, sweeps: Sequence[int], moves: Sequence[str] = _ANY_MOVE) -> DataFrame:
+def _cluster(router: Router, min_gain: float, moves: Sequence[str] = _ANY_MOVE) -> DataFrame:
     """``id``, its ``volume``, its ``first_label`` from the first level and its final ``label``."""
-    members = _sweep(router, islice(cycle(moves), sweeps[0])).toDF("id", "first_label", "volume")
-    if len(sweeps) == 1:
+    members, gain = _sweep(router, moves, min_gain)
+    members = members.toDF("id", "first_label", "volume")
+    # Free moves can cancel each other out, so only one-way moves show that no gain is left.
+    if gain < min_gain and moves == _ONE_WAY_MOVES:
         return members.selectExpr("*", "first_label AS label")
     between = relabel(router.edges, members.select("id", "first_label"))
     with Router(aggregate(between, ["src", "dst"], weight="sum(weight)")) as coarse:
-        merged = _cluster(coarse, sweeps[1:], _ONE_WAY_MOVES)
+        merged = _cluster(coarse, min_gain, _ONE_WAY_MOVES)
     return materialize(members.join(merged.selectExpr("id AS first_label", "label"), "first_label"))
 
 
-def _sweep(router: Router, allowed_moves: Iterable[str]) -> DataFrame:
-    """``id``, ``label`` and ``volume``, the total weight of its links, after the sweeps."""
+def _sweep(router: Router, moves: Sequence[str], min_gain: float) -> tuple[DataFrame, float]:
+    """``id``, ``label`` and link ``volume`` in the best division met, and its gain in modularity.
+
+    A sweep measures the division that it starts from while it chooses the next.
+    """
     alone = aggregate(router.edges, "src", volume="sum(weight)")
-    state = LoopState(alone.selectExpr("src AS id", "src AS label", "volume"))
+    state = LoopState(alone.selectExpr("src AS id", "src AS label", "volume", "src AS best"))
     whole = state.advance(state.rows, size="count(*)", volume="greatest(sum(volume), 1)")
-    best = f"max_by(label, votes - volume / {whole['volume']} * rest + {_TIE_BREAK})"
-    for allowed in allowed_moves:
-        totals = splittable(aggregate(state.rows, "label", total="sum(volume)"))
-        # A vertex's loop adds one vote for staying, which damps moves that gain almost nothing.
+    share, rows, history = f"volume / {whole['volume']}", state.rows, []
+    for allowed in cycle(moves):
+        totals = splittable(aggregate(rows, "label", total="sum(volume)"))
         options = aggregate(
-            router.send(state.rows.join(totals, "label"), whole["size"]),
+            router.send(rows.drop("best").join(totals, "label"), whole["size"]),
             ["dst", "label"],
+            # A vertex's loop adds one vote for staying, which damps moves that gain almost nothing.
             votes=f"coalesce({others('sum', 'weight')}, 0) + count_if(src = dst)",
             rest=f"max(total) - coalesce({own('volume')}, 0)",
+            surplus=f"sum(weight) - {own(f'{share} * total')}",
         ).withColumnRenamed("dst", "id")
-        choices = options.join(state.rows.withColumnRenamed("label", "current"), "id")
-        state.advance(aggregate(choices.where(allowed), "id", label=best, volume="max(volume)"))
-    return state.rows
+        chosen = aggregate(
+            options.join(rows.withColumnRenamed("label", "current"), "id").where(allowed),
+            ["id", "volume", "current", "best"],
+            label=f"max_by(label, votes - {share} * rest + {_TIE_BREAK})",
+            surplus="max(surplus)",
+        )
+        measured = state.advance(
+            chosen, modularity=f"coalesce(sum(surplus), 0) / {whole['volume']}"
+        )
+        history.append(round(measured["modularity"], 9))
+        best = "current" if history[-1] == max(history) else "best"
+        rows = state.rows.selectExpr("id", "label", "volume", f"{best} AS best")
+        if len(history) > 2 and max(history) - max(history[:-2]) < min_gain:
+            return rows.select("id", "best", "volume"), max(history) - history[0]

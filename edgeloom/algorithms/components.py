@@ -102,19 +102,16 @@ def _inner_vertices(arcs: DataFrame) -> DataFrame:
 
 def _colour(vertices: DataFrame, arcs: DataFrame, is_pivot: str, salt: int) -> DataFrame:
     """For each ``id``, the lowest pivot ``above`` it and the lowest ``below`` it, if any."""
-
-    def lowest(label: str, travels: str) -> str:
-        arrives = f"(src = dst OR {travels}) AND {label} IS NOT NULL"
-        return f"min_by({label}, IF({arrives}, xxhash64({salt}, {label}), NULL))"
-
-    pivot, ids = f"IF({is_pivot}, id, NULL)", vertices.select("id")
-    starts = vertices.selectExpr("id", f"{pivot} AS above", f"{pivot} AS below")
-    among = arcs.join(ids.toDF("src"), "src", "semi").join(ids.toDF("dst"), "dst", "semi")
-    return spread(
-        Graph(starts, with_reverse(among)),
-        above=lowest("above", "forward"),
-        below=lowest("below", "NOT forward"),
+    pivots = vertices.where(is_pivot).selectExpr(
+        "id",
+        "explode(array(true, false)) AS forward",
+        f"(xxhash64({salt}, id) AS rank, id) AS label",
     )
+    ids = vertices.select("id")
+    among = arcs.join(ids.toDF("src"), "src", "semi").join(ids.toDF("dst"), "dst", "semi")
+    reached = union_all([spread(with_reverse(among), pivots, match=["forward"]), ids])
+    above, below = (f"max(IF({side}, label.id, NULL))" for side in ("forward", "NOT forward"))
+    return materialize(aggregate(reached, "id", above=above, below=below))
 
 
 def _name_components(ids: DataFrame, labels: DataFrame) -> DataFrame:

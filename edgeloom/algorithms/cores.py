@@ -5,16 +5,22 @@ Starting from the degrees, that falls to the core number (Montresor et al., "Dis
 decomposition", 2013). Each vertex keeps its ``support``: for every k up to its estimate, how many
 neighbours have at least k. Then only the estimates that fell need to be sent again. No estimate
 exceeds ``sqrt(2m)`` for ``m`` pairs of neighbours, which bounds every list here, even a hub's.
+
+A step stores only the vertices whose support changed. A fall can only drag down estimates within
+the range that it fell through, so vertices outside all such ranges are settled. In a long run they
+are set aside, with the edges that lead to them.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from edgeloom.graph import Graph
-from edgeloom.plans.combine import aggregate
+from edgeloom.plans.combine import aggregate, union_all
 from edgeloom.plans.routing import Router
-from edgeloom.plans.scratch import LoopState, measure
+from edgeloom.plans.scratch import GrowingTable, materialize, measure
 
 # The neighbours that are now below k no longer support it, and a k without enough support goes.
 _RECOUNTED = """
@@ -24,21 +30,71 @@ _RECOUNTED = """
         (held, i) -> held > i)"""
 
 
+class _Falls(NamedTuple):
+    """Estimates that just fell from ``before`` to ``core``, all between ``top`` and ``bottom``."""
+
+    rows: DataFrame
+    size: int
+    top: int | None
+    bottom: int | None
+
+
 def core_numbers(graph: Graph) -> DataFrame:
     """For every ``id``, the largest ``core`` k of a set in which all have k neighbours inside."""
+    versions, settled = GrowingTable(graph.spark), [graph.ids().selectExpr("id", "0 AS core")]
     with Router(graph.neighbours()) as router:
-        degrees, counted = measure(
-            aggregate(router.edges, "src", degree="count(*)").toDF("id", "degree"), size="count(*)"
+        falls = _pass_on(router, versions, _first_falls(router, versions))
+        edges = _set_aside(router, versions, falls, settled)
+    while falls.size:
+        with Router(edges) as router:
+            falls = _pass_on(router, versions, falls)
+            edges = _set_aside(router, versions, falls, settled)
+    estimates = union_all([*settled, versions.rows.select("id", "core")])
+    return aggregate(estimates, "id", core="min(core)")
+
+
+def _first_falls(router: Router, versions: GrowingTable) -> _Falls:
+    degrees, counted = measure(
+        aggregate(router.edges, "src", degree="count(*)").toDF("id", "degree"), size="count(*)"
+    )
+    estimates = degrees.selectExpr("*", f"int(least(degree, {_ceiling(degrees)})) AS core")
+    sent = router.send(estimates, counted["size"])
+    votes = sent.selectExpr("dst AS id", "core AS level", "1L AS votes")
+    state = estimates.selectExpr("id", "0 AS version", "array_repeat(degree, core) AS support")
+    return _store(versions, _recount(state, votes))
+
+
+def _pass_on(router: Router, versions: GrowingTable, falls: _Falls) -> _Falls:
+    """Tell the neighbours of each fall, until none is left or the versions need condensing."""
+    while falls.size and not versions.is_fragmented:
+        votes = router.send(falls.rows, falls.size).selectExpr(
+            "dst AS id", "stack(2, before, -1L, core, 1L) AS (level, votes)"
         )
-        estimates = degrees.selectExpr("*", f"int(least(degree, {_ceiling(degrees)})) AS core")
-        sent = router.send(estimates, counted["size"])
-        votes = sent.selectExpr("dst AS id", "core AS level", "1L AS votes")
-        state = LoopState(estimates.selectExpr("*", "array_repeat(degree, core) AS support"))
-        while fell := state.advance(_recount(state.rows, votes), n="count_if(core < before)")["n"]:
-            votes = router.send(state.rows.where("core < before").drop("support"), fell).selectExpr(
-                "dst AS id", "stack(2, before, -1L, core, 1L) AS (level, votes)"
-            )
-    return graph.ids().join(state.rows, "id", "left").selectExpr("id", "coalesce(core, 0) AS core")
+        falls = _store(versions, _recount(versions.rows.where(f"core <= {falls.top}"), votes))
+    return falls._replace(rows=materialize(falls.rows)) if falls.size else falls
+
+
+def _set_aside(
+    router: Router, versions: GrowingTable, falls: _Falls, settled: list[DataFrame]
+) -> DataFrame | None:
+    """Move the vertices that no fall can reach to ``settled``, and return the edges to the rest."""
+    if not falls.size:
+        return None
+    newest = aggregate(versions.rows, "id", row="max_by(struct(*), version)").select("row.*")
+    is_open = f"core > {falls.bottom} AND core <= {falls.top}"
+    settled.append(materialize(newest.where(f"NOT ({is_open})").select("id", "core")))
+    versions.replace(newest.where(is_open))
+    return materialize(router.edges.join(versions.rows.selectExpr("id AS dst"), "dst", "semi"))
+
+
+def _store(versions: GrowingTable, changed: DataFrame) -> _Falls:
+    rows, measured = versions.append(
+        changed,
+        size="count_if(core < before)",
+        top="max(IF(core < before, before, NULL))",
+        bottom="min(IF(core < before, core, NULL))",
+    )
+    return _Falls(rows.where("core < before").select("id", "before", "core"), **measured)
 
 
 def _ceiling(degrees: DataFrame) -> int:
@@ -55,12 +111,17 @@ def _ceiling(degrees: DataFrame) -> int:
 
 
 def _recount(state: DataFrame, votes: DataFrame) -> DataFrame:
-    """Apply the neighbours that arrived at or left each ``level``, and cut off what fails."""
+    """New versions of the vertices whose support changes as neighbours reach or leave a level."""
     per_level = aggregate(votes, ["id", "level"], votes="sum(votes)")
-    news = aggregate(per_level, "id", news="collect_list(struct(level, votes))")
+    merged = aggregate(
+        union_all([per_level, state.join(per_level, "id", "semi")]),
+        "id",
+        version="max(version) + 1",
+        support="max_by(support, version)",
+        news="collect_list(IF(votes <> 0, struct(level, votes), NULL))",
+    )
     return (
-        state.join(news, "id", "left")
-        .selectExpr("id", "core", "support", "filter(news, entry -> entry.level < core) AS news")
-        .selectExpr("id", "core AS before", f"IF(news IS NULL, support, {_RECOUNTED}) AS support")
+        merged.where("version = 1 OR array_min(news.level) < array_size(support)")
+        .selectExpr("id", "version", "size(support) AS before", f"{_RECOUNTED} AS support")
         .selectExpr("*", "size(support) AS core")
     )

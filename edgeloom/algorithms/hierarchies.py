@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from edgeloom.operators.derived import coarsen
-from edgeloom.plans.combine import aggregate, splittable, union_all
+from edgeloom.plans.combine import aggregate, look_up, splittable, union_all
 from edgeloom.plans.scratch import LoopState
 
 
@@ -16,7 +16,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     ``cycle`` if no root is ever reached; then the other three are null.
     """
     known = nodes.selectExpr("id AS parent", "true AS known")
-    pointers = nodes.join(known, "parent", "left").selectExpr(
+    pointers = look_up(nodes, known, "parent").selectExpr(
         "id",
         "IF(known, parent, id) AS root",
         "IF(known, 1L, 0L) AS depth",

@@ -30,12 +30,18 @@ def pair_connections(graph: Graph, requests: DataFrame) -> DataFrame:
     widths = materialize(
         aggregate(steps, "start", leaving="count_if(forward)", entering="count_if(NOT forward)")
     )
-    walks = (
+    starts = materialize(
         pairs.join(widths.selectExpr("start AS src", "leaving"), "src")
         .join(widths.selectExpr("start AS dst", "entering"), "dst")
-        .selectExpr(*ends, "leaving <= entering AS forward")
-        .selectExpr("*", "IF(forward, src, dst) AS start")
-        .join(steps, ["start", "forward"])
+        .selectExpr(*ends, "leaving <= entering AS forward", "least(leaving, entering) AS width")
+        .selectExpr(*ends, "width", "(IF(forward, src, dst) AS start, forward) AS list")
+    )
+    sizes, found = measure(
+        aggregate(starts, "list", matches="sum(width)"), total="coalesce(sum(matches), 0)"
+    )
+    lists = steps.selectExpr("(start, forward) AS list", "forward", "via")
+    walks = (
+        join_in_tiles(starts, lists, "list", sizes, found["total"])
         .selectExpr(*ends, "IF(forward, via, src) AS tail", "IF(forward, dst, via) AS head")
         .join(arcs.toDF("tail", "head"), ["tail", "head"], "semi")
     )

@@ -1,32 +1,40 @@
-"""Labels that spread along edges until none improves. Only changed labels are passed on."""
+"""Labels that spread along edges until none improves. A step handles only those that just did."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from edgeloom.graph import Graph
-from edgeloom.plans.routing import Router, own
-from edgeloom.plans.scratch import STEPS_PER_WRITE, LoopState
+from edgeloom.plans.combine import aggregate
+from edgeloom.plans.routing import Router
+from edgeloom.plans.scratch import GrowingTable, materialize
 
 
-def spread(graph: Graph, **labels: str) -> DataFrame:
-    """Update each label of every ``id`` by its SQL aggregate until nothing changes.
+def spread(
+    edges: DataFrame, seeds: DataFrame, offer: str = "label", match: Sequence[str] = ()
+) -> DataFrame:
+    """The lowest ``label`` of each ``id`` that the labelled ``seeds`` reach, themselves included.
 
-    The vertices hold the first labels, null where there is none yet, and the edges have no loops.
-    An aggregate sees the vertex's own row and those of the sources that changed in the last step.
+    An edge gives its destination the SQL ``offer`` over its own columns and its source's label, or
+    nothing if that is null. Labels that differ in the ``match`` columns spread independently, each
+    along the edges with the same values. A step sends the frontier and stores the improvements.
     """
-    changed = " OR ".join(f"NOT ({new} <=> {own(name)})" for name, new in labels.items())
-    labelled = " OR ".join(f"{name} IS NOT NULL" for name in labels)
-    state = LoopState(graph.vertices.selectExpr("id", *labels, f"{labelled} AS fresh"))
-    with Router(graph.with_loops(graph.edges)) as router:
-        while True:
-            rows = state.rows
-            for _ in range(STEPS_PER_WRITE):
-                rows = router.gather(rows, "fresh", **labels, fresh=changed)
-            if not state.advance(rows, fresh="count_if(fresh)")["fresh"]:
-                return state.rows.drop("fresh")
+    keys, known = ["id", *match], GrowingTable(edges.sparkSession)
+    frontier, counted = known.append(seeds.select(*keys, "label"), size="count(*)")
+    with Router(edges, match) as router:
+        while counted["size"]:
+            if known.is_fragmented:
+                frontier = materialize(frontier)
+                known.replace(aggregate(known.rows, keys, label="min(label)"))
+            sent = router.send(frontier, counted["size"]).withColumnRenamed("dst", "id")
+            offers = aggregate(sent, keys, label=f"min({offer})").where("label IS NOT NULL")
+            held = known.rows
+            as_good = [*(offers[key] == held[key] for key in keys), held.label <= offers.label]
+            frontier, counted = known.append(offers.join(held, as_good, "anti"), size="count(*)")
+    return aggregate(known.rows, keys, label="min(label)")
 
 
 def nearest_source(graph: Graph, is_source: str) -> DataFrame:
@@ -34,14 +42,9 @@ def nearest_source(graph: Graph, is_source: str) -> DataFrame:
 
     Sources are the vertices that meet the SQL condition. Both are null where none reaches.
     """
-    starts = graph.vertices.selectExpr(
-        "id", f"IF({is_source}, 0, NULL) AS hops", f"IF({is_source}, id, NULL) AS source"
-    )
-    return spread(
-        Graph(starts, graph.arcs()),
-        hops=f"coalesce({own('hops')}, min(hops) + 1)",
-        source=f"coalesce({own('source')}, min(source))",
-    )
+    seeds = graph.vertices.where(is_source).selectExpr("id", "(0 AS hops, id AS source) AS label")
+    reached = spread(graph.arcs(), seeds, "struct(label.hops + 1 AS hops, label.source AS source)")
+    return graph.ids().join(reached, "id", "left").select("id", "label.*")
 
 
 def earliest_arrival(graph: Graph, is_source: str, start: datetime) -> DataFrame:
@@ -50,9 +53,7 @@ def earliest_arrival(graph: Graph, is_source: str, start: datetime) -> DataFrame
     An edge can be taken at its ``time`` by whoever has reached its source by then.
     """
     moment = f"CAST('{start.isoformat()}' AS {graph.edges.schema['time'].dataType.simpleString()})"
-    starts = graph.vertices.selectExpr("id", f"IF({is_source}, {moment}, NULL) AS reached_at")
+    seeds = graph.vertices.where(is_source).selectExpr("id", f"{moment} AS label")
     usable = graph.edges.where(f"src <> dst AND time >= {moment}").select("src", "dst", "time")
-    return spread(
-        Graph(starts, usable.distinct()),
-        reached_at=f"least({own('reached_at')}, min(IF(reached_at <= time, time, NULL)))",
-    )
+    reached = spread(usable.distinct(), seeds, "IF(label <= time, time, NULL)")
+    return graph.ids().join(reached.toDF("id", "reached_at"), "id", "left")

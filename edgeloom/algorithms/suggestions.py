@@ -2,9 +2,10 @@
 
 Paths through ordinary vertices are followed one by one. A hub is a vertex that alone lies on more
 two-edge paths than the graph has edges, so there are at most ``sqrt(m)`` of them. Paths through
-hubs are followed once per *audience*, the vertices that point at the same set of hubs, and ranked.
-A member with ``d`` edges of its own needs only the first ``k + d + 1`` of that ranking: at least
-``k`` of them are candidates, and they beat anything further down that no ordinary path reaches.
+hubs are never formed. Vertices that point at the same hubs are an *audience*, those at which the
+same hubs point are a *roster*, and hubs give one score to each pair of an audience and a roster.
+A vertex with ``d`` edges needs only the ``k + d + 1`` best by that score: at least ``k`` of them
+are candidates, and they beat anything further down that no ordinary path reaches.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import with_reverse
 from edgeloom.plans.combine import aggregate, splittable, top_per_group, union_all
 from edgeloom.plans.numbering import expand_ranges, rank_within
+from edgeloom.plans.parallel import together
 from edgeloom.plans.scratch import materialize, measure
 from edgeloom.plans.tiles import join_in_tiles
 
@@ -50,7 +52,13 @@ def two_hop_candidates(
     ]
     if found["hubs"]:
         hubs = middles.where(f"paths > {limit}").select("via", "vote")
-        scores = _score_with_hubs(ballots, contacts.join(hubs, "via"), onward, middles, k)
+        needs = middles.selectExpr("via AS id", f"leaving + {k + 1} AS needed")
+        members, targets = together(
+            arcs.sparkSession,
+            lambda: materialize(_by_hubs(contacts, hubs, "id", "audience").join(needs, "id")),
+            lambda: materialize(_by_hubs(onward, hubs, "candidate", "roster")),
+        )
+        scores = _add_hub_votes(_score([*ballots, _leaders(members, targets)]), members, targets)
     else:
         scores = _score(ballots)
     best = top_per_group(scores, "id", [F.desc("score"), "candidate"], k)
@@ -67,28 +75,45 @@ def _score(ballots: list[DataFrame]) -> DataFrame:
     return summed.where("NOT linked").drop("linked")
 
 
-def _score_with_hubs(
-    ballots: list[DataFrame], hub_contacts: DataFrame, onward: DataFrame, middles: DataFrame, k: int
-) -> DataFrame:
-    followed = aggregate(hub_contacts, "id", hubs="sort_array(collect_list(struct(via, vote)))")
-    audiences = splittable(aggregate(followed, "hubs", audience="min(id)"))
-    needs = middles.selectExpr("via AS id", f"leaving + {k + 1} AS needed")
-    members = materialize(followed.join(needs, "id").join(audiences, "hubs"))
-    through_hubs = (
-        members.where("id = audience").selectExpr("audience", "inline(hubs)").join(onward, "via")
+def _by_hubs(links: DataFrame, hubs: DataFrame, vertex: str, group: str) -> DataFrame:
+    """Each vertex with its ``hubs``, and as its group the first vertex with the same ones."""
+    listed = "sort_array(collect_list(struct(via, vote)))"
+    sets = aggregate(links.join(hubs, "via"), vertex, hubs=listed)
+    return sets.join(splittable(aggregate(sets, "hubs", **{group: f"min({vertex})"})), "hubs")
+
+
+def _leaders(members: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each member ``id``, as many of the best by hub votes as it needs, as ``candidate``."""
+    audiences = aggregate(members, ["audience", "hubs"], most="max(needed)")
+    rosters = aggregate(targets, ["roster", "hubs"], size="count(*)")
+    audiences, rosters = (
+        groups.selectExpr("*", "inline(hubs)").drop("hubs") for groups in (audiences, rosters)
     )
-    ranking = rank_within(
-        aggregate(through_hubs, ["audience", "candidate"], hub_score="sum(vote)"),
-        "audience",
-        [F.desc("hub_score"), "candidate"],
-        "rank",
+    matches = "double(count(audience)) * count(roster)"
+    sizes, found = measure(
+        aggregate(union_all([audiences, rosters]), "via", matches=matches), total="sum(matches)"
     )
-    leaders = expand_ranges(members.drop("hubs"), "needed", "rank").join(
-        ranking, ["audience", "rank"]
+    met = join_in_tiles(audiences, rosters.drop("vote"), "via", sizes, found["total"])
+    better = """PARTITION BY audience ORDER BY votes DESC
+                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    quotas = aggregate(met, ["audience", "most", "roster", "size"], votes="sum(vote)").selectExpr(
+        "*", f"least(size, most - coalesce(sum(size) OVER ({better}), 0)) AS quota"
     )
+    places = rank_within(targets.drop("hubs"), "roster", ["candidate"], "place")
+    shortlists = materialize(
+        expand_ranges(quotas, "quota", "place")
+        .join(places, ["roster", "place"])
+        .select("audience", "votes", "candidate")
+    )
+    ranking = rank_within(shortlists, "audience", [F.desc("votes"), "candidate"], "rank")
+    wanted = expand_ranges(members.drop("hubs"), "needed", "rank")
+    return wanted.join(ranking, ["audience", "rank"]).select("id", "candidate")
+
+
+def _add_hub_votes(scores: DataFrame, members: DataFrame, targets: DataFrame) -> DataFrame:
+    votes = "aggregate(followed, 0L, (sum, h) -> sum + IF(array_contains(vias, h.via), h.vote, 0))"
     return (
-        _score([*ballots, leaders.select("id", "candidate")])
-        .join(members.select("id", "audience"), "id", "left")
-        .join(ranking, ["audience", "candidate"], "left")
-        .selectExpr("id", "candidate", "score + coalesce(hub_score, 0) AS score")
+        scores.join(targets.selectExpr("candidate", "hubs.via AS vias"), "candidate", "left")
+        .join(members.selectExpr("id", "hubs AS followed"), "id", "left")
+        .selectExpr("id", "candidate", f"score + coalesce({votes}, 0) AS score")
     )

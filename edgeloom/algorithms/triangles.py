@@ -8,16 +8,20 @@ none for a hub. A triangle is then found once, in the two short lists of its low
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil, log
 
 from pyspark.sql import DataFrame
 
+from edgeloom.functions.values import hashed_fraction
 from edgeloom.graph import Graph, both_ways
 from edgeloom.plans.combine import aggregate, union_all
-from edgeloom.plans.parallel import task_count
+from edgeloom.plans.numbering import rank_within
+from edgeloom.plans.parallel import task_count, together
 from edgeloom.plans.scratch import materialize, measure
 from edgeloom.sources.frames import small_frame
 
-_SAMPLE_GROWTH = 4
+# A sample that proves too small is followed by one this many times the size that seems enough.
+_SAMPLE_MARGIN = 1.2
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,20 @@ class Triangles:
 
     def per_vertex(self) -> DataFrame:
         """``id``, ``degree``, ``triangles`` and the local ``clustering`` of every vertex."""
-        return self._per_vertex(self._closings())
+        each = "posexplode(concat(array(low, mid), tops)) AS (corner, id)"
+        corners = (
+            self._closings()
+            .selectExpr(each, "size(tops) AS found")
+            .selectExpr("id", "IF(corner < 2, found, 1) AS found")
+        )
+        counted = aggregate(
+            union_all([corners, self.degrees]),
+            "id",
+            degree="max(degree)",
+            triangles="coalesce(sum(found), 0)",
+        )
+        share = "2 * triangles / (CAST(degree AS DOUBLE) * (degree - 1))"
+        return counted.selectExpr("*", f"IF(degree > 1, {share}, 0) AS clustering")
 
     def per_pair(self) -> DataFrame:
         """The ``common`` neighbours of each pair of neighbours ``src < dst`` that has any."""
@@ -60,50 +77,73 @@ class Triangles:
         )
         return aggregate(sides, ["src", "dst"], common="count(*)")
 
-    def estimate(self, first_sample: int = 50_000, relative_error: float = 0.01) -> DataFrame:
+    def estimate(
+        self, relative_error: float = 0.1, clustering_error: float = 0.02, risk: float = 1e-4
+    ) -> DataFrame:
         """One row with the exact ``neighbour_pairs``, and ``triangles`` and ``mean_clustering``.
 
-        Only a hashed sample of the pairs is intersected, and what it finds is scaled up, which is
-        unbiased. The sample grows until its standard error is below ``relative_error`` of the
-        total, or until it is the whole graph and the answer is exact.
+        Both are estimated by testing whether random pairs of a vertex's neighbours are linked. The
+        sample sizes follow from the bounds of Chernoff and Hoeffding, so that on any graph either
+        misses its error with a chance of about ``risk`` at most.
         """
-        one_in = max(1, self.pair_count // first_sample)
+        spark, surprise = self.pairs.sparkSession, log(2 / risk)
+        estimates = together(
+            spark,
+            lambda: self._sample_total(ceil(3 * surprise / relative_error**2)),
+            lambda: self._sample_clustering(ceil(surprise / (2 * clustering_error**2))),
+        )
+        schema = "neighbour_pairs bigint, triangles bigint, mean_clustering double"
+        return small_frame(spark, [(self.pair_count, *estimates)], schema)
+
+    def _sample_total(self, wanted: int) -> int:
+        """Test one in so many pairs of each ``ahead`` list, more until ``wanted`` are linked."""
+        lists = self.ahead.selectExpr("*", "bigint(size(ahead)) AS n").where("n > 1")
+        lists = lists.selectExpr("*", "n * (n - 1) DIV 2 AS wedges")
+        (wedges,) = lists.selectExpr("coalesce(sum(wedges), 0)").first()
+        one_in = max(1, wedges // (2 * wanted))
         while True:
-            sample, found = measure(
-                self._closings(one_in), total="sum(size(tops))", squares="sum(pow(size(tops), 2))"
+            drawn = (
+                lists.selectExpr("*", f"explode(sequence(0L, wedges - 1, n * {one_in})) AS lot")
+                .selectExpr("*", f"least(lot + n * {one_in}, wedges) - 1 AS last")
+                .selectExpr("*", f"explode(sequence(lot, last, {one_in})) AS first")
+                .selectExpr("*", f"first + pmod(xxhash64(low, first), {one_in}) AS w")
+                .where("w < wedges")
+                .selectExpr("ahead[int(w % n)] AS a", "ahead[int((w + 1 + w DIV n) % n)] AS b")
             )
-            total, variance = found["total"] or 0, (found["squares"] or 0) * (1 - 1 / one_in)
-            if one_in == 1 or (total and variance <= (relative_error * total) ** 2):
-                break
-            one_in = max(1, one_in // _SAMPLE_GROWTH)
-        (mean,) = self._per_vertex(sample).where("degree > 1").selectExpr("avg(clustering)").first()
-        return small_frame(
-            sample.sparkSession,
-            [(self.pair_count, total * one_in, None if mean is None else min(1.0, mean * one_in))],
-            "neighbour_pairs bigint, triangles bigint, mean_clustering double",
+            linked = self._count_linked(drawn)
+            if linked >= wanted or one_in == 1:
+                return linked * one_in
+            one_in = max(1, int(one_in * (linked + 1) / (_SAMPLE_MARGIN * wanted)))
+
+    def _sample_clustering(self, wanted: int) -> float | None:
+        """Test about ``wanted`` pairs of neighbours, spread evenly over the vertices."""
+        centres = self.degrees.where("degree > 1").toDF("src", "degree")
+        if not (count := centres.count()):
+            return None
+        draws = f"int({wanted / count!r}D + {hashed_fraction('src')})"
+        another = "(i + 1 + pmod(xxhash64(src, draw, 2), degree - 1)) % degree"
+        drawn, counted = measure(
+            centres.selectExpr("*", f"posexplode(array_repeat(0, {draws})) AS (draw, unused)")
+            .selectExpr("*", "pmod(xxhash64(src, draw, 1), degree) AS i")
+            .selectExpr("src", "i", f"{another} AS j"),
+            size="count(*)",
         )
+        around = both_ways(self.pairs).join(drawn, "src", "semi")
+        slots = rank_within(around, "src", ["dst"], "slot").select("src", "slot", "dst")
+        for index, end in (("i", "a"), ("j", "b")):
+            drawn = drawn.join(slots.toDF("src", index, end), ["src", index])
+        return self._count_linked(drawn) / counted["size"]
 
-    def _closings(self, one_in: int = 1) -> DataFrame:
+    def _count_linked(self, ends: DataFrame) -> int:
+        ordered = ends.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
+        return ordered.join(self.pairs, ["src", "dst"], "semi").count()
+
+    def _closings(self) -> DataFrame:
         """The pairs ``(low, mid)`` that are the lowest of some triangle, with its ``tops``."""
         tasks = task_count(self.ahead.sparkSession, self.pair_count)
         pairs = self.ahead.repartition(tasks, "low").selectExpr("*", "explode(ahead) AS mid")
-        if one_in > 1:
-            pairs = pairs.where(f"pmod(xxhash64(low, mid), {one_in}) = 0")
         return (
             pairs.join(self.ahead.toDF("mid", "beyond"), "mid")
             .selectExpr("low", "mid", "array_intersect(ahead, beyond) AS tops")
             .where("size(tops) > 0")
         )
-
-    def _per_vertex(self, closings: DataFrame) -> DataFrame:
-        corners = closings.selectExpr(
-            "posexplode(concat(array(low, mid), tops)) AS (corner, id)", "size(tops) AS found"
-        ).selectExpr("id", "IF(corner < 2, found, 1) AS found")
-        counted = aggregate(
-            union_all([corners, self.degrees]),
-            "id",
-            degree="max(degree)",
-            triangles="coalesce(sum(found), 0)",
-        )
-        share = "2 * triangles / (CAST(degree AS DOUBLE) * (degree - 1))"
-        return counted.selectExpr("*", f"IF(degree > 1, {share}, 0) AS clustering")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.jobs.network import KNOWS, LIKES, NETWORK_SQL, SOCIAL_SQL, Network
@@ -10,8 +12,6 @@ from edgeloom.operators.adjacency import (
     build_csr,
     offsets_from_degrees,
     resolve_graph,
-    weight_from,
-    weight_kind,
 )
 from edgeloom.operators.derived import succession_degrees
 from edgeloom.plans.combine import union_labelled
@@ -138,12 +138,12 @@ def csr_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     Each weight column reports its kind (integer, double or none) in its metadata.
     """
     weightings = {"integer_weight": "messages", "double_weight": "strength", "unit_weight": None}
-    edges = build_adjacency(Network(spark, data_dir).social(ties=["messages", "strength"])).edges
-    weights = (f"{weight_from(edges, column)} AS {name}" for name, column in weightings.items())
-    result = edges.selectExpr("pos", "src", "dst", *weights)
+    adjacency = build_adjacency(Network(spark, data_dir).social(ties=["messages", "strength"]))
     for name, column in weightings.items():
-        result = result.withMetadata(name, {"weight_kind": weight_kind(edges, column)})
-    return result
+        weighted = adjacency.weighted_by(column)
+        shown = weighted.weights().alias(name, metadata={"weight_kind": weighted.weight_kind})
+        adjacency = replace(weighted, edges=weighted.edges.select("*", shown))
+    return adjacency.edges.select("pos", "src", "dst", *weightings)
 
 
 CSR_WEIGHTS_SQL = f"""{SOCIAL_SQL}

@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import quote
 
-from edgeloom.jobs.network import Network
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from edgeloom.functions.names import columns_except, quoted
+from edgeloom.jobs.network import VERTEX_KEYS, Network
+from edgeloom.operators.adjacency import EDGE_COLUMNS
 from edgeloom.operators.catalog import build_catalog, describe_properties
+from edgeloom.operators.features import FeaturePolicy
+from edgeloom.plans.combine import union_all
+from edgeloom.plans.parallel import for_each
 from edgeloom.sinks.adjacency_store import AdjacencyStore
+from edgeloom.sinks.exports import open_dataset
+from edgeloom.sinks.named_graphs import export_named, sound_graphs, store_named
+from edgeloom.sources.catalog import CatalogEntry
+from edgeloom.sources.frames import small_frame
+
+EDGE_WEIGHTS = {"knows": "strength", "likes": "stars"}
+
+_EXPORT_SCHEMA = (
+    "graph_name string, entry_id bigint, idx bigint, src bigint, dst bigint, weight double, "
+    "features array<double>"
+)
 
 
 def catalog_graph_build(
@@ -17,6 +36,42 @@ def catalog_graph_build(
     return build_catalog(network.catalog(), AdjacencyStore(spark, network.out_dir))
 
 
+def catalog_graph_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store each sound catalog graph with its weights, and export it by name from that."""
+    network = Network(spark, data_dir, out_dir)
+    catalog, store = network.catalog(), AdjacencyStore(spark, network.out_dir)
+    policy = FeaturePolicy(by_name_if_dropped=True)
+
+    def export(name: str) -> list[DataFrame]:
+        ids = store_named(catalog, name, store, EDGE_WEIGHTS, keyed={*VERTEX_KEYS, "knows"})
+        path = f"{network.out_dir}/dataset-{quote(name, safe='')}"
+        export_named(catalog, name, store, ids, path, policy)
+        dataset, parts = open_dataset(spark, path), []
+        for entry, nodes in zip(catalog.members(name, "vertex"), dataset.nodes.values()):
+            parts.append(_listed(entry, nodes.rows, nodes.properties, F.col("vid").alias("idx")))
+        for entry, adjacency in zip(catalog.members(name, "edge"), dataset.relations.values()):
+            weight = adjacency.weights().cast("double").alias("weight")
+            features = columns_except(adjacency.edges, *EDGE_COLUMNS)
+            place = F.col("pos").alias("idx"), F.col("src"), F.col("dst")
+            parts.append(_listed(entry, adjacency.edges, features, *place, weight))
+        return parts
+
+    exports = for_each(spark, export, sound_graphs(catalog, VERTEX_KEYS))
+    return union_all([small_frame(spark, [], _EXPORT_SCHEMA), *(p for e in exports for p in e)])
+
+
+def _listed(entry: CatalogEntry, rows: DataFrame, features: list[str], *ids: Column) -> DataFrame:
+    values = F.array(*(F.col(quoted(name)).cast("double") for name in features))
+    return rows.select(
+        F.lit(entry.graph_name).alias("graph_name"),
+        F.lit(entry.entry_id).alias("entry_id"),
+        *ids,
+        values.cast("array<double>").alias("features"),
+    )
+
+
 def property_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each named graph whether it is homogeneous and which properties become features."""
     return describe_properties(Network(spark, data_dir).catalog())

@@ -127,16 +127,15 @@ def dataset_export_resume(
 ) -> DataFrame:
     """Export the social graph in shards over two time slots, and summarise each stored shard.
 
-    The second slot knows of the first only through what is stored. Running the job again on the
-    same folder finishes whatever an earlier run left open.
+    Each slot starts from the input tables and from what is stored, as a new process would. Running
+    the job again on the same folder finishes whatever an earlier run left open.
     """
-    network = Network(spark, data_dir, out_dir)
-    _, adjacency = build_dataset(network.social(["reputation"], ["strength"])).single()
-    root = f"{network.out_dir}/dataset"
-    ShardedExport(spark, root, SHARD_COUNT).write(adjacency, stop_after=SHARDS_IN_FIRST_SLOT)
-    resumed = ShardedExport(spark, root, SHARD_COUNT)
-    resumed.write(adjacency)
-    return resumed.summary()
+    root = f"{Network(spark, data_dir, out_dir).out_dir}/dataset"
+    for stop_after in (SHARDS_IN_FIRST_SLOT, None):
+        graph = Network(spark, data_dir).social(["reputation"], ["strength"])
+        _, adjacency = build_dataset(graph).single()
+        ShardedExport(spark, root, SHARD_COUNT).write(adjacency, stop_after=stop_after)
+    return ShardedExport(spark, root, SHARD_COUNT).summary()
 
 
 DATASET_EXPORT_RESUME_SQL = f"""{SOCIAL_SQL},

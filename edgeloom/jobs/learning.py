@@ -22,7 +22,10 @@ from edgeloom.plans.combine import aggregate
 EMBEDDING_WIDTH = 16
 LINK_CANDIDATES = 10
 LINK_CUTOFF = date(2024, 7, 1)
+# The sign-up survey has this many questions.
 TASTE_ANSWERS = 8
+# A 32-bit counter at its maximum has overflowed, and says nothing about the true number.
+SATURATED_COUNTER = 2**31 - 1
 
 
 def node_classification(
@@ -76,12 +79,18 @@ def edge_strength_regression(
 ) -> DataFrame:
     """Learn the strength of ties from their use and their circles, and save it for every tie."""
     network = Network(spark, data_dir, out_dir)
-    graph = network.keyed(ties=["edge_id", "strength", "messages", "latency", "muted", "channel"])
+    graph = network.keyed(
+        ["age", "place_id", "reputation"],
+        ["edge_id", "strength", "messages", "latency", "muted", "channel"],
+    )
     features = [
-        "IF(messages BETWEEN 0 AND 1000000, log1p(messages), NULL)",
+        f"log1p(nullif(messages, {SATURATED_COUNTER}))",
         "IF(latency > 0, ln(latency), NULL)",
         "muted",
         "trim(channel) RLIKE '(?i)^broadcast$'",
+        "source.place_id = target.place_id",
+        "log1p(abs(int(source.age) - target.age))",
+        *(signed_log(f"{end}.reputation") for end in ("source", "target")),
     ]
     label = _visible("IF(strength BETWEEN 0 AND 1, strength, NULL)", "edge_id")
     predicted = predict_weights(graph, "edge_id", label, features, default=0.5)

@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.jobs.network import KNOWS, LIKES, LIVES_IN, NETWORK_SQL, SOCIAL_SQL, WROTE, Network
+from edgeloom.learning.ratings import predict_mean_ratings
 from edgeloom.operators.datasets import build_dataset
 from edgeloom.operators.ids import index_vertices
 from edgeloom.plans.combine import union_labelled
 from edgeloom.plans.parallel import for_each
 from edgeloom.sinks import graph_tables
+from edgeloom.sinks.exports import export_hetero, open_dataset
 
-_COMMON_NAMES = {"vid": "idx", "pos": "idx", "vkey": "vertex_key", "src": "src", "_dst": "_dst"}
+_COMMON_NAMES = {
+    "vid": "idx",
+    "pos": "idx",
+    "vkey": "vertex_key",
+    "src": "src",
+    "_dst": "_dst",
+    "prediction": "prediction",
+}
 
 
 def save_homogeneous(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,6 +91,51 @@ FROM people s JOIN place_ids d USING (place_id)
 """
 
 
+def export_predict_save(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the graph of likes, reopen it, add predicted stars, and save it all as tables."""
+    network = Network(spark, data_dir, out_dir)
+    features = {"persons": ["reputation"], "posts": ["view_count"], "likes": ["stars"]}
+    exported = export_hetero(network.graph([LIKES], features), f"{network.out_dir}/dataset")
+    dataset = open_dataset(spark, exported.path)
+    predicted = predict_mean_ratings(dataset.relations[LIKES], "stars")
+    graph_tables.save_heterogeneous(
+        dataset.with_node_features("persons", predicted.sources)
+        .with_node_features("posts", predicted.targets)
+        .with_edge_features(LIKES, predicted.edges),
+        network.outputs,
+    )
+    read = network.outputs.read
+    stored = {
+        "persons": read("nodes_persons"),
+        "posts": read("nodes_posts"),
+        "likes": read("edges_likes").join(read("edge_features_likes"), "pos"),
+    }
+    together = union_labelled("type_name", {n: _in_common_columns(r) for n, r in stored.items()})
+    return together.select("type_name", "idx", "vertex_key", "src", "_dst", "feature", "prediction")
+
+
+EXPORT_PREDICT_SAVE_SQL = f"""{NETWORK_SQL},
+by_person AS (
+    SELECT vid, p.person_id, reputation,
+           coalesce(avg(stars), (SELECT avg(stars) FROM liked)) AS prediction
+    FROM people p LEFT JOIN liked ON src = vid GROUP BY vid, p.person_id, reputation),
+by_post AS (
+    SELECT vid, p.post_id, view_count,
+           coalesce(avg(stars), (SELECT avg(stars) FROM liked)) AS prediction
+    FROM post_ids p LEFT JOIN liked ON dst = vid GROUP BY vid, p.post_id, view_count)
+SELECT 'persons' AS type_name, vid AS idx, person_id AS vertex_key, NULL::BIGINT AS src,
+       NULL::BIGINT AS _dst, reputation AS feature, prediction
+FROM by_person
+UNION ALL SELECT 'posts', vid, post_id, NULL, NULL, view_count, prediction FROM by_post
+UNION ALL
+SELECT 'likes', row_number() OVER (ORDER BY src, dst, stars) - 1, NULL, src, dst, stars,
+       (a.prediction + b.prediction) / 2
+FROM liked JOIN by_person a ON a.vid = src JOIN by_post b ON b.vid = dst
+"""
+
+
 def save_node_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save only the node feature table of the social graph, which needs no edge to be read."""
     network = Network(spark, data_dir, out_dir)

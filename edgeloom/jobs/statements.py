@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.algorithms.neighbourhoods import pair_connections
 from edgeloom.jobs.network import KNOWS, SOCIAL_SQL, Network
 from edgeloom.operators.adjacency import resolve_graph
-from edgeloom.operators.statements import expose, run_sql
+from edgeloom.operators.statements import expose, run_sql, run_sql_for_each
 from edgeloom.plans.scratch import materialize
 
 # Each first edge starts as many walks as its destination has edges, so no walk is formed.
@@ -32,6 +32,16 @@ GROUP BY src
 HAVING count(*) >= :minimum
 """
 
+MAIN_CHANNELS = """
+SELECT e.channel, count(*) AS edge_count, count(DISTINCT e.dst) AS target_count
+FROM circles_edges e JOIN circles_vertices v ON v.id = e.dst
+WHERE e.src = parameters.person_id AND e.channel IS NOT NULL
+  AND (parameters.verified IS NULL OR v.verified = parameters.verified)
+GROUP BY e.channel
+ORDER BY edge_count DESC, e.channel
+LIMIT 3
+"""
+
 
 def graph_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the built graph as views, and count the two-hop walks from each person in SQL."""
@@ -61,6 +71,25 @@ GROUP BY from_id HAVING count(*) >= 2
 """
 
 
+def graph_sql_for_each(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one statement for every update, to find the three main channels of the person updated."""
+    network = Network(spark, data_dir)
+    expose("circles", network.keyed(["verified"], ["channel"]))
+    sets = network.table("person_updates").select("update_id", "person_id", "verified").distinct()
+    return run_sql_for_each(spark, MAIN_CHANNELS, sets).drop("person_id", "verified")
+
+
+GRAPH_SQL_FOR_EACH_SQL = f"""{SOCIAL_SQL}
+SELECT update_id, channel, count(*) AS edge_count, count(DISTINCT to_id) AS target_count
+FROM (SELECT DISTINCT update_id, person_id, verified FROM person_updates) u
+JOIN ties ON from_id = u.person_id
+JOIN persons p ON p.person_id = to_id
+WHERE channel IS NOT NULL AND (u.verified IS NULL OR p.verified = u.verified)
+GROUP BY update_id, channel
+QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY edge_count DESC, channel) <= 3
+"""
+
+
 def graph_sql_param_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every newly added pair how it was connected before, all pairs in one pass."""
     network = Network(spark, data_dir)

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import PropertyGraph
 from edgeloom.jobs.network import PERSON_UPDATES, SOCIAL_SQL, TIE_CHANGES, Network
-from edgeloom.operators.adjacency import Adjacency, build_adjacency
+from edgeloom.operators.adjacency import build_adjacency
+from edgeloom.operators.drift import find_drift
 from edgeloom.operators.statistics import out_degrees
 from edgeloom.operators.upkeep import append_rows
 from edgeloom.plans.combine import union_all
 from edgeloom.plans.parallel import together
 from edgeloom.plans.scratch import materialize
 from edgeloom.sinks.adjacency_store import AdjacencyStore
-from edgeloom.sinks.bundles import Versions
+from edgeloom.sinks.bundles import Versions, scan_together
 from edgeloom.sources.edge_files import FIELDS, import_lines
 
 TIE_COLUMNS = ("edge_id", "from_id", "to_id", "strength")
@@ -99,16 +100,30 @@ FROM typed
 
 
 def vertex_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the feed of partial updates into the stored persons, as a new version."""
+    """Merge the feed of partial updates into the stored persons, as a new version.
+
+    Each version keeps the updates that set its values, so runs on one ``out_dir`` give the same
+    persons however the feed is split among them. The report covers all those runs.
+    """
     network = Network(spark, data_dir, out_dir)
     persons, updates = network.tables("persons", "person_updates")
     versions = Versions(spark, f"{network.out_dir}/persons")
     if versions.is_empty():
-        versions.publish({"persons": persons})
-    merged = PERSON_UPDATES.merge(versions.latest().table("persons"), updates)
-    versions.publish({"persons": merged, "quarantine": PERSON_UPDATES.without_key(updates)})
-    shown = ("person_id", "handle", "age", "reputation", "verified", "update_count", "outcome")
-    return versions.latest().table("persons").select(*shown)
+        versions.publish({"persons": persons, "winning": updates.limit(0)})
+    before = versions.latest()
+    winning = materialize(PERSON_UPDATES.winning(before.table("winning").unionByName(updates)))
+    after = versions.publish(
+        {
+            "persons": PERSON_UPDATES.merge(before.table("persons"), winning),
+            "winning": winning,
+            "received": updates.select("person_id", "update_id"),
+            "quarantine": PERSON_UPDATES.without_key(updates),
+        }
+    )
+    history = versions.history()
+    report = PERSON_UPDATES.report(history[0].table("persons"), scan_together(history, "received"))
+    shown = after.table("persons").select("person_id", "handle", "age", "reputation", "verified")
+    return shown.join(report, "person_id")
 
 
 VERTEX_UPSERT_SQL = """
@@ -130,14 +145,20 @@ FROM persons p FULL JOIN latest u ON u.person_id = p.person_id
 
 
 def edge_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the feed of inserts, updates and deletes to the stored ties, as a new version."""
+    """Apply the feed of inserts, updates and deletes to the stored ties, as a new version.
+
+    Each version keeps the deciding change of every tie, deletes included, so runs on one
+    ``out_dir`` give the same ties however the feed is split among them.
+    """
     network = Network(spark, data_dir, out_dir)
     knows, changes = network.tables("knows", "knows_changes")
     versions = Versions(spark, f"{network.out_dir}/knows")
     if versions.is_empty():
-        versions.publish({"knows": knows.select(*TIE_COLUMNS)})
-    merged = TIE_CHANGES.apply(versions.latest().table("knows"), changes)
-    return versions.publish({"knows": merged}).table("knows")
+        versions.publish({"knows": knows.select(*TIE_COLUMNS), "deciding": changes.limit(0)})
+    before = versions.latest()
+    deciding = materialize(TIE_CHANGES.deciding(before.table("deciding").unionByName(changes)))
+    merged = TIE_CHANGES.apply(before.table("knows"), deciding)
+    return versions.publish({"knows": merged, "deciding": deciding}).table("knows")
 
 
 EDGE_CHANGES_MERGE_SQL = f"WITH {CURRENT_TIES_SQL} SELECT * FROM current_ties"
@@ -146,21 +167,15 @@ EDGE_CHANGES_MERGE_SQL = f"WITH {CURRENT_TIES_SQL} SELECT * FROM current_ties"
 def csr_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored adjacency up to date with both feeds, and map its old ids to new ones."""
     network = Network(spark, data_dir, out_dir)
-    persons, knows, updates, changes = network.tables(
-        "persons", "knows", "person_updates", "knows_changes"
-    )
     social, store = network.social(), AdjacencyStore(spark, network.out_dir)
-    keys = persons.select("person_id").union(updates.select("person_id")).dropna().distinct()
 
     def store_first_version() -> None:
         if not store.holds():
             store.save(build_adjacency(social))
 
-    def rebuild() -> Adjacency:
-        ties = TIE_CHANGES.apply(knows, changes)
-        return build_adjacency(_with_tables(social, materialize(keys), ties))
-
-    _, rebuilt = together(spark, store_first_version, rebuild)
+    _, rebuilt = together(
+        spark, store_first_version, lambda: build_adjacency(_after_feeds(network, social))
+    )
     stored = store.refresh(rebuilt)
     return (
         stored.offsets()
@@ -171,10 +186,12 @@ def csr_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
-CSR_REFRESH_SQL = f"""{SOCIAL_SQL}, {CURRENT_TIES_SQL},
+_EVERYONE_SQL = f"""{SOCIAL_SQL}, {CURRENT_TIES_SQL},
 everyone AS (
     SELECT person_id FROM persons
-    UNION SELECT person_id FROM person_updates WHERE person_id IS NOT NULL),
+    UNION SELECT person_id FROM person_updates WHERE person_id IS NOT NULL)"""
+
+CSR_REFRESH_SQL = f"""{_EVERYONE_SQL},
 counted AS (
     SELECT person_id, count(edge_id) AS out_degree
     FROM everyone
@@ -188,6 +205,36 @@ FROM counted LEFT JOIN people USING (person_id)
 """
 
 
+def adjacency_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report every tie in which the stored, weighted adjacency differs from the current tables."""
+    network = Network(spark, data_dir, out_dir)
+    social, store = network.social(weight="strength"), AdjacencyStore(spark, network.out_dir)
+    if not store.holds():
+        store.save(build_adjacency(social))
+    return find_drift(store.load(), _after_feeds(network, social), "edge_id")
+
+
+ADJACENCY_DRIFT_SQL = f"""{_EVERYONE_SQL},
+valid AS (FROM current_ties WHERE from_id IN (FROM everyone) AND to_id IN (FROM everyone))
+SELECT edge_id,
+       CASE WHEN s.edge_id IS NULL THEN 'added' WHEN c.edge_id IS NULL THEN 'removed'
+            WHEN s.from_id <> c.from_id OR s.to_id <> c.to_id THEN 'moved'
+            WHEN s.strength IS DISTINCT FROM c.strength THEN 'reweighted' END AS difference,
+       pos AS stored_pos, s.strength AS stored_weight, c.strength AS current_weight
+FROM slots s FULL JOIN valid c USING (edge_id)
+WHERE difference IS NOT NULL
+"""
+
+
+def _after_feeds(network: Network, social: PropertyGraph) -> PropertyGraph:
+    """The social graph with the persons that updates add, and with the changes to its ties."""
+    persons, knows, updates, changes = network.tables(
+        "persons", "knows", "person_updates", "knows_changes"
+    )
+    keys = persons.select("person_id").union(updates.select("person_id")).dropna().distinct()
+    return _with_tables(social, materialize(keys), TIE_CHANGES.apply(knows, changes))
+
+
 def _with_tables(social: PropertyGraph, persons: DataFrame, knows: DataFrame) -> PropertyGraph:
     """The social graph over other versions of its two tables."""
     return PropertyGraph(

@@ -1,8 +1,9 @@
 """Short vectors that put linked vertices close together.
 
-Random vectors are averaged over neighbourhoods a few times and then decorrelated. Repeating that is
-subspace iteration: it approaches the leading eigenvectors of the random walk, the spectral
-embedding of the graph. Only a ``width`` by ``width`` covariance matrix is ever collected.
+Random vectors are averaged over ``hops`` neighbourhoods and then decorrelated. One such pass, the
+default, projects each vertex's short random walks and so keeps small circles apart. Further passes
+are subspace iteration, which tends to the spectral embedding and its coarse structure. Only a
+``width`` by ``width`` covariance matrix is ever collected.
 """
 
 from __future__ import annotations

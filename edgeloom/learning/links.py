@@ -2,8 +2,8 @@
 
 The model learns, for every vertex, how often two of its neighbours have become neighbours too. A
 candidate's score is the sum of those rates over the common neighbours, after Liu et al., "Link
-prediction in complex networks: a local naive Bayes model" (2011). Rates are whole percents, so the
-paths that carry any weight number at most a constant times the graph's triangles.
+prediction in complex networks: a local naive Bayes model" (2011). Rates are rounded up to parts per
+million, so that sums are exact and every common neighbour counts, even the largest hub.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from edgeloom.plans.numbering import expand_ranges, number_rows
 from edgeloom.plans.scratch import materialize
 
 # Every vertex starts as if it had seen five pairs of neighbours, of which one had linked up.
-_PERCENT_LINKED = "floor(100 * (triangles + 1) / (double(degree) * (degree - 1) / 2 + 5))"
+_LINKED_PER_MILLION = "ceil(1e6 * (triangles + 1) / (double(degree) * (degree - 1) / 2 + 5))"
 
 
 def predict_links(graph: Graph, k: int) -> DataFrame:
@@ -30,7 +30,7 @@ def predict_links(graph: Graph, k: int) -> DataFrame:
     """
     triangles = Triangles.of(graph)
     neighbours = both_ways(triangles.pairs)
-    votes = triangles.per_vertex().selectExpr("id", f"{_PERCENT_LINKED} AS vote").where("vote > 0")
+    votes = triangles.per_vertex().selectExpr("id", f"{_LINKED_PER_MILLION} AS vote")
     suggested = materialize(two_hop_candidates(neighbours, k, votes))
     served = suggested.where(f"position = {k}").select("id")
     wanting = materialize(triangles.degrees.where("degree > 0").join(served, "id", "anti"))
@@ -41,7 +41,7 @@ def predict_links(graph: Graph, k: int) -> DataFrame:
     )
     filled = top_per_group(union_all([begun, extras]), "id", [F.desc("score"), "candidate"], k)
     return union_all([suggested.join(wanting, "id", "anti"), filled]).selectExpr(
-        "id", "position", "candidate", "score / 100 AS score"
+        "id", "position", "candidate", "score / 1e6 AS score"
     )
 
 

@@ -9,11 +9,12 @@ MLlib fits the weights, and they are applied as plain SQL, which stays inside ge
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from edgeloom.plans.scratch import measure
 
 MAX_CLASSES = 256
 _PENALTY = 1e-3
-_MAX_ITERATIONS = 30
+_MAX_ITERATIONS = 500
 _TOLERANCE = 1e-4
 
 
@@ -42,7 +43,7 @@ def predict_class(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     examples = _Examples.of(rows, features)
     if examples.lowest == examples.highest:
         return examples.predict(f"int({'NULL' if examples.lowest is None else examples.lowest})")
-    model = _logistic("multinomial").fit(examples.labelled())
+    model = _fit_logistic(examples, "multinomial")
     margins = map(examples.margin, model.coefficientMatrix.toArray(), model.interceptVector)
     options = ", ".join(f"({margin} AS margin, {i} AS class)" for i, margin in enumerate(margins))
     return examples.predict(f"greatest({options}).class")
@@ -53,7 +54,7 @@ def predict_probability(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     examples = _Examples.of(rows, features)
     if examples.lowest == examples.highest:
         return examples.predict_constant(0.5)
-    model = _logistic("binomial").fit(examples.labelled())
+    model = _fit_logistic(examples, "binomial")
     margin = examples.margin(model.coefficients, model.intercept)
     return examples.predict(f"1 / (1 + exp(-{margin}))")
 
@@ -118,7 +119,11 @@ class _Examples:
         return self.predict(f"{float(default if self.lowest is None else self.lowest)!r}D")
 
 
-def _logistic(family: str) -> LogisticRegression:
-    return LogisticRegression(
+def _fit_logistic(examples: _Examples, family: str) -> LogisticRegressionModel:
+    """Iterate until the loss settles, and warn if it doesn't."""
+    model = LogisticRegression(
         family=family, regParam=_PENALTY, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    )
+    ).fit(examples.labelled())
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        warnings.warn(f"the fit hasn't converged in {_MAX_ITERATIONS} iterations", stacklevel=3)
+    return model

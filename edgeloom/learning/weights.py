@@ -18,7 +18,7 @@ _STRUCTURE = (
     "sqrt(common / least(src_degree, dst_degree))",
     "log1p(src_degree)",
     "log1p(dst_degree)",
-    "src = dst",
+    "low = high",
 )
 
 
@@ -27,24 +27,23 @@ def predict_weights(
 ) -> DataFrame:
     """The ``key`` of every edge, as ``id``, and the ``prediction`` of its weight.
 
-    ``label`` and ``features`` are SQL over the edges. The model also sees the degrees of both ends
-    and the neighbours they have in common, since ties inside a close circle tend to be stronger.
+    ``label`` and ``features`` are SQL over the edges and over their two vertices, the structs
+    ``source`` and ``target``. The model also sees the degrees of both ends and the neighbours they
+    have in common, since ties inside a close circle tend to be stronger.
     """
     triangles = Triangles.of(graph)
     names = [f"x{i}" for i in range(len(features))]
-    edges = graph.edges.selectExpr(
+    ends = graph.vertices.selectExpr("id", "struct(*) AS vertex").join(triangles.degrees, "id")
+    edges = graph.edges.join(splittable(ends.toDF("src", "source", "src_degree")), "src")
+    edges = edges.join(splittable(ends.toDF("dst", "target", "dst_degree")), "dst").selectExpr(
         f"{quoted(key)} AS id",
         f"{label} AS label",
-        "src",
-        "dst",
+        "src_degree",
+        "dst_degree",
         "least(src, dst) AS low",
         "greatest(src, dst) AS high",
         *(f"{sql} AS {name}" for sql, name in zip(features, names)),
     )
     in_common = splittable(triangles.per_pair().toDF("low", "high", "common"))
-    rows = (
-        edges.join(triangles.degrees.toDF("src", "src_degree"), "src")
-        .join(triangles.degrees.toDF("dst", "dst_degree"), "dst")
-        .join(in_common, ["low", "high"], "left")
-    )
+    rows = edges.join(in_common, ["low", "high"], "left")
     return predict_value(rows, [*names, *_STRUCTURE], default)

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeloom.llm.columns import column, lower_ascii
+from edgeloom.llm.session import for_corpus
 from edgeloom.plans.combine import aggregate, splittable, union_all
-from edgeloom.plans.parallel import shuffle_partitions
+from edgeloom.plans.parallel import shuffle_partitions, task_count
 from edgeloom.plans.scratch import materialize, materialize_alone, new_folder
-from edgeloom.session import apply_defaults, defaults_within
+from edgeloom.session import defaults_within
 from edgeloom.streaming.consumer import Additions, Consumer
 
 # The rows that hit one digest are checked in lanes of about this many, by different tasks.
@@ -55,7 +56,7 @@ class StreamingDeduplicator(Consumer):
         text_column: str = "text",
         digest: Callable[[Column], Column] = sha256_hex,
     ):
-        super().__init__(apply_defaults(spark), root)
+        super().__init__(for_corpus(spark), root)
         self._source, self._id, self._digest = source, column(id_column), digest
         self._text = F.coalesce(column(text_column).cast("string"), F.lit(""))
 
@@ -87,7 +88,7 @@ class StreamingDeduplicator(Consumer):
         rows = stream.select(self._id.alias("id"), digest, F.expr(_LOCATOR)).repartition("locator")
         # Stored state is merged ahead of new rows, so a digest's first row never changes.
         state = aggregate(rows, "digest", original="first(struct(id, locator))", seen="count(*)")
-        return union_all([rows, state])
+        return union_all([rows.coalesce(self.spark.sparkContext.defaultParallelism), state])
 
     def process(self, batch: DataFrame) -> Additions:
         """Record each row with its ``variant``: null, or its text if that isn't the original's."""
@@ -96,8 +97,11 @@ class StreamingDeduplicator(Consumer):
         stored = self.spark.read.schema(batch.schema).parquet(path)
         rows = stored.where("seen IS NULL").select("id", "digest", "locator")
         state = stored.where("seen > 1").select("digest", "original", "seen")
-        hits = materialize(rows.join(state, "digest").where("locator <> original.locator"))
-        return Additions({"rows": rows.join(self._false_hits(hits), "locator", "left")})
+        # These rows are narrow, so they need far fewer tasks and files than the texts do.
+        tasks = task_count(self.spark, stored.count())
+        hits = rows.join(state, "digest").where("locator <> original.locator").coalesce(tasks)
+        checked = rows.join(self._false_hits(materialize(hits)), "locator", "left")
+        return Additions({"rows": checked.coalesce(tasks)})
 
     def _false_hits(self, hits: DataFrame) -> DataFrame:
         lanes = f"least(ceil(seen / {_HITS_PER_LANE}), {shuffle_partitions(self.spark)})"

@@ -23,10 +23,10 @@ from edgeloom.llm.pii import PiiDetector, redact
 from edgeloom.llm.pii_candidates import KINDS
 from edgeloom.llm.pii_examples import made_up_examples
 from edgeloom.llm.quality import fit_quality
+from edgeloom.llm.session import for_corpus
 from edgeloom.llm.toxicity import fit_toxicity
 from edgeloom.llm.warc import WarcWriter, index_payloads, read_warc
 from edgeloom.plans.scratch import new_folder
-from edgeloom.session import apply_defaults
 from edgeloom.sources.tables import FolderTables
 
 TOXICITY_THRESHOLD = 0.5
@@ -191,8 +191,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, in a session that is set up for skewed joins."""
-    return FolderTables(apply_defaults(spark), data_dir).read(name)
+    """One input table, in a session that is set up for corpus work."""
+    return FolderTables(for_corpus(spark), data_dir).read(name)
 
 
 def training_set(documents: DataFrame, data_dir: str, label_column: str) -> TrainingSet:

@@ -8,10 +8,10 @@ source, so a hub's row is spread over as many tasks as its size needs.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from edgeloom.errors import GraphError, GraphKindError
 from edgeloom.functions.names import columns_except, quoted, renamed, safe_names
 from edgeloom.graph import EdgeTable, PropertyGraph, Relation, VertexTable
 from edgeloom.operators.ids import VertexIndex, full_order, index_graph
-from edgeloom.plans.combine import aggregate, splittable
+from edgeloom.plans.combine import aggregate, splittable, union_all
 from edgeloom.plans.numbering import Numbered, number_rows, running_totals
 from edgeloom.plans.parallel import for_each, together
 from edgeloom.sources.frames import TableLike, as_frame
@@ -38,6 +38,8 @@ EDGE_COLUMNS = (
     "row_end",
 )
 
+_EXPANSION_BLOCK = 4096
+
 
 @dataclass(frozen=True)
 class IndexedEdges:
@@ -90,10 +92,20 @@ class Adjacency(IndexedEdges):
             return "none"
         return weight_kind(self.edges, "weight")
 
+    def weighted_by(self, column: str | None) -> Adjacency:
+        """The same edges in the same places, with one of their columns as weight, or with none."""
+        if column is None:
+            return replace(self, edges=self.edges.drop("weight"))
+        weight = F.expr(weight_from(self.edges, column))
+        return replace(self, edges=self.edges.withColumn("weight", weight))
+
+    def weights(self) -> Column:
+        """The weight of each edge; without weights, each is 1.0."""
+        return F.lit(1.0) if self.weight_kind == "none" else F.col("weight")
+
     def coo(self) -> DataFrame:
-        """The edge index ``(pos, src, dst, weight)``; without weights, each is 1.0."""
-        weight = weight_from(self.edges, None if self.weight_kind == "none" else "weight")
-        return self.edges.selectExpr("pos", "src", "dst", f"{weight} AS weight")
+        """The edge index ``(pos, src, dst, weight)``."""
+        return self.edges.select("pos", "src", "dst", self.weights().alias("weight"))
 
     def edges_with_ranges(self) -> DataFrame:
         """Every edge with the ``row_start`` and ``row_end`` of its source."""
@@ -204,6 +216,31 @@ def row_ranges(vertices: Numbered, addends: DataFrame | None = None) -> DataFram
     )
 
 
+def with_sources(offsets: DataFrame, slots: DataFrame) -> DataFrame:
+    """Give each slot, which has ``pos`` and ``dst``, the ``src`` and ``src_vkey`` of its range.
+
+    Positions are cut into fixed blocks. Each source puts a marker where its range starts and at the
+    head of every further block that it covers, and each edge takes the nearest marker before it.
+    That needs one shuffle and no range join, and a hub fills many small blocks.
+    """
+    size = _EXPANSION_BLOCK
+    blocks = f"sequence(row_start DIV {size}, (row_end - 1) DIV {size})"
+    markers = (
+        offsets.where("row_end > row_start")
+        .selectExpr("vid", "vkey", "row_start", f"explode({blocks}) AS block")
+        .selectExpr(f"greatest(row_start, block * {size}) AS pos", "vid AS src", "vkey AS src_vkey")
+    )
+    before = f"PARTITION BY pos DIV {size} ORDER BY pos, dst ROWS UNBOUNDED PRECEDING"
+    filled = union_all([slots, markers]).selectExpr(
+        "pos",
+        f"last(src, true) OVER ({before}) AS src",
+        "dst",
+        f"last(src_vkey, true) OVER ({before}) AS src_vkey",
+        *map(quoted, columns_except(slots, "pos", "dst")),
+    )
+    return filled.where("dst IS NOT NULL")
+
+
 def offsets_from_degrees(degrees: DataFrame) -> DataFrame:
     """Ids and row ranges from ``(vkey, out_degree)`` alone, when the edges aren't needed."""
     return row_ranges(number_rows(degrees, ["vkey"], "vid"))

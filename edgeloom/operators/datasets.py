@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from edgeloom.errors import GraphError, GraphKindError
-from edgeloom.functions.names import columns_except
+from edgeloom.errors import GraphError, GraphKindError, UnfitKeyError
+from edgeloom.functions.names import columns_except, quoted, renamed, safe_names
+from edgeloom.functions.types import keys_match
 from edgeloom.graph import PropertyGraph, Relation, VertexTable
 from edgeloom.operators.adjacency import Adjacency, build_adjacencies, carried_names
 from edgeloom.operators.features import DEFAULT_POLICY, FeaturePolicy
-from edgeloom.operators.ids import VertexIndex, require_sound_key
+from edgeloom.operators.ids import VERTEX_COLUMNS, VertexIndex, index_vertices, require_sound_key
+from edgeloom.plans.combine import checksum
+from edgeloom.plans.numbering import in_index_order
+from edgeloom.plans.parallel import for_each
 from edgeloom.sources.frames import TableLike, as_frame
 
 
@@ -54,11 +59,64 @@ def build_dataset(graph: PropertyGraph, policy: FeaturePolicy = DEFAULT_POLICY)
     return GraphDataset(nodes, relations)
 
 
+def assemble_dataset(
+    graph: PropertyGraph,
+    adjacencies: Mapping[str, Adjacency],
+    policy: FeaturePolicy = DEFAULT_POLICY,
+) -> GraphDataset:
+    """Like ``build_dataset``, but from adjacencies that exist already, given by edge type.
+
+    Ids, edges, weights and edge features are theirs, and vertex features are looked up by key, null
+    for a vertex that has left its table since. All relations must number a vertex type alike.
+    """
+    graph = policy.select_all(graph)
+    numberings, columns = defaultdict(list), {}
+    for table in graph.edge_tables:
+        if table.name not in adjacencies:
+            raise GraphError(f"no adjacency is given for {table.name} of graph {graph.name}")
+        adjacency = adjacencies[table.name]
+        features = [carried_names(table)[name] for name in table.properties]
+        if missing := [name for name in features if name not in adjacency.edges.columns]:
+            raise GraphError(
+                f"the adjacency of {table.name} was built without {', '.join(missing)}"
+            )
+        weight = [] if adjacency.weight_kind == "none" else ["weight"]
+        columns[table.name] = ["pos", "src", "dst", *map(quoted, features), *weight]
+        numberings[table.relation.src_type].append(adjacency.sources)
+        numberings[table.relation.dst_type].append(adjacency.targets)
+
+    def index(table: VertexTable) -> tuple[str, VertexIndex]:
+        given = numberings.get(table.name)
+        return table.name, _with_properties(table, given) if given else index_vertices(table)
+
+    nodes, relations = dict(for_each(graph.spark, index, graph.vertex_tables)), {}
+    for table in graph.edge_tables:
+        source, name, target = table.relation
+        count = adjacencies[name].edge_count
+        edges = in_index_order(adjacencies[name].edges.select(columns[name]), "pos", count)
+        relations[table.relation] = Adjacency(nodes[source], nodes[target], edges, count)
+    return GraphDataset(nodes, relations)
+
+
 def edge_features(adjacency: Adjacency) -> list[str]:
     """The names of the columns that edges carry besides their place in the adjacency."""
     return columns_except(adjacency.edges, "pos", "src", "dst")
 
 
+def _with_properties(table: VertexTable, numberings: Sequence[VertexIndex]) -> VertexIndex:
+    first, *others = {id(index): index for index in numberings}.values()
+    maps = [index.rows.select("vid", "vkey") for index in (first, *others)]
+    if others and len(set(for_each(first.rows.sparkSession, checksum, maps))) > 1:
+        raise GraphError(f"the adjacencies were built on different versions of {table.name}")
+    if not keys_match(first.rows.schema["vkey"].dataType, table.rows.schema[table.key].dataType):
+        raise UnfitKeyError(f"an adjacency has keys of another type than {table.name}.{table.key}")
+    require_sound_key(table)
+    names = safe_names(table.properties, VERTEX_COLUMNS)
+    rows = table.rows.selectExpr(renamed(table.key, "vkey"), *(renamed(*p) for p in names.items()))
+    joined = maps[0].join(rows, "vkey", "left").select("vid", *map(quoted, rows.columns))
+    return VertexIndex(in_index_order(joined, "vid", first.size), first.size)
+
+
 def _extend(rows: DataFrame, features: TableLike, key: str) -> DataFrame:
     added = as_frame(rows.sparkSession, features)
     present = {name.lower() for name in rows.columns}

@@ -27,6 +27,7 @@ class FeaturePolicy:
     Attributes:
         strict: Raise on the first property that can't be a feature, instead of dropping it.
         by_name: Order the features by name instead of as declared.
+        by_name_if_dropped: Do so only in a table of which some property is dropped.
         decimals: Accept decimal columns too.
         list_widths: The list columns to accept, each with the number of elements to take.
         fill: The value that stands in for nulls in a vector. By default nulls stay.
@@ -37,6 +38,7 @@ class FeaturePolicy:
     decimals: bool = False
     list_widths: Mapping[str, int] = field(default_factory=dict)
     fill: float | None = None
+    by_name_if_dropped: bool = False
 
     def accepts(self, column: T.StructField) -> bool:
         """Whether a column can be a feature."""
@@ -57,7 +59,8 @@ class FeaturePolicy:
                     f"column {name} of table {table.name} is {column.dataType.simpleString()}, "
                     "which can't be a feature"
                 )
-        return replace(table, properties=sorted(kept) if self.by_name else kept)
+        by_name = self.by_name or self.by_name_if_dropped and set(kept) != set(table.properties)
+        return replace(table, properties=sorted(kept) if by_name else kept)
 
     def select_all(self, graph: PropertyGraph) -> PropertyGraph:
         """The same graph with features as the only properties of each table."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.names import free_name, quoted, renamed, safe_names
+from edgeloom.functions.names import renamed, safe_names
 from edgeloom.graph import EdgeTable, PropertyGraph
+from edgeloom.plans.combine import look_up
 
 _FINDINGS = ("src_problem", "src_text", "dst_problem", "dst_text")
 
@@ -32,16 +33,16 @@ def dangling_rows(graph: PropertyGraph, edges: EdgeTable) -> DataFrame:
     """
     sources, targets = graph.ends(edges)
     edges.require_comparable(sources.keys("vkey"), targets.keys("vkey"))
-    rows, findings = edges.rows, []
-    for side, key, vertices in (("src", edges.src_key, sources), ("dst", edges.dst_key, targets)):
-        match, key = free_name(f"{side}_match", rows.columns), quoted(key)
-        rows = rows.join(vertices.keys(match), F.expr(f"{key} = {match}"), "left")
+    keys = renamed(edges.src_key, "src"), renamed(edges.dst_key, "dst")
+    rows, findings = edges.rows.selectExpr(*keys, "struct(*) AS edge"), []
+    for side, vertices in (("src", sources), ("dst", targets)):
+        rows = look_up(rows, vertices.keys(side).selectExpr("*", f"true AS {side}_known"), side)
         findings += [
-            f"CASE WHEN {key} IS NULL THEN 'null' WHEN {match} IS NULL THEN 'unknown' END"
+            f"CASE WHEN {side} IS NULL THEN 'null' WHEN {side}_known IS NULL THEN 'unknown' END"
             f" AS {side}_problem",
-            f"coalesce(CAST({key} AS STRING), '') AS {side}_text",
+            f"coalesce(CAST({side} AS STRING), '') AS {side}_text",
         ]
-    kept = (renamed(*pair) for pair in safe_names(edges.rows.columns, _FINDINGS).items())
+    kept = (f"edge.{renamed(*pair)}" for pair in safe_names(edges.rows.columns, _FINDINGS).items())
     return rows.selectExpr(*kept, *findings).where("coalesce(src_problem, dst_problem) IS NOT NULL")
 
 

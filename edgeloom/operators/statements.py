@@ -21,7 +21,8 @@ def expose(name: str, graph: Graph | IndexedEdges) -> list[str]:
     """Register a graph's tables as temporary views ``<name>_<table>``, and return their names.
 
     Any graph has ``vertices`` and ``edges``. One on dense ids also has ``offsets``, and ``targets``
-    for the destination vertices. Views are lazy, so a statement's filters reach the scans.
+    for the destination vertices. Nothing is stored, so a statement's filters reach the scans; only
+    ``offsets`` needs a pass over the edges now, to count them per block of vertices.
     """
     if isinstance(graph, Graph):
         tables = {"vertices": graph.vertices, "edges": graph.edges}
@@ -63,7 +64,8 @@ def run_sql_for_each(
 
     Each answer row starts with its parameter set. Spark rewrites the query into joins, so its
     tables are read once however many sets there are; compare parameters by equality to keep those
-    joins cheap. To insert many rows, use ``upkeep.append_rows``.
+    joins cheap. A parameter is always a value, and one that the sets lack is an error. To insert
+    many rows, use ``upkeep.append_rows``.
     """
     escaped = query.replace("{", "{{").replace("}", "}}")
     statement = f"SELECT * FROM {{sets}} AS parameters, LATERAL ({escaped}\n)"

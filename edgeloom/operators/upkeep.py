@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from edgeloom.errors import SchemaMismatchError
 from edgeloom.functions.names import columns_except, quoted, renamed
 from edgeloom.functions.types import widens_to
-from edgeloom.plans.combine import union_all
+from edgeloom.plans.combine import aggregate, union_all
 from edgeloom.sources.frames import TableLike, as_frame
 from edgeloom.sources.tables import Tables
 
@@ -54,39 +54,60 @@ class UpdateFeed:
         """The updates that belong to no row."""
         return updates.where(f"{quoted(self.key)} IS NULL")
 
+    def winning(self, updates: DataFrame) -> DataFrame:
+        """The feed reduced to the latest setting of each key's each value, one to a row.
+
+        That is all that has to be kept for updates that arrive later to be merged correctly.
+        """
+        key, stamp = quoted(self.key), [quoted(self.time), quoted(self.number)]
+        values, order = self._values(updates), ", ".join(stamp)
+        latest = {
+            f"latest{i}": f"max(struct({order}, {value})) FILTER (WHERE {value} IS NOT NULL)"
+            for i, value in enumerate(values)
+        }
+
+        def as_update(name: str, value: str) -> str:
+            kept = (*stamp, value)
+            fields = (f"{name}.{c}" if c in kept else f"NULL AS {c}" for c in stamp + values)
+            return f"IF({name} IS NULL, NULL, struct({', '.join(fields)}))"
+
+        rows = ", ".join(map(as_update, latest, values))
+        per_key = aggregate(updates.where(f"{key} IS NOT NULL"), key, **latest)
+        return per_key.selectExpr(key, f"inline(array_compact(array({rows})))")
+
     def merge(self, table: DataFrame, updates: DataFrame) -> DataFrame:
         """One row per key of either side, each value taken from the latest update that sets it.
 
-        Two more columns tell what this merge did: ``update_count``, in which repeated deliveries
-        count once, and ``outcome``, one of ``inserted``, ``updated`` and ``kept``.
+        If the table has been updated before, ``updates`` must include the earlier ``winning`` ones.
         """
-        table = table.drop("update_count", "outcome")
         require_fit(updates.drop(self.time, self.number), table.schema)
         key, order = quoted(self.key), f"struct({quoted(self.time)}, {quoted(self.number)})"
-        values = [quoted(c) for c in columns_except(updates, self.key, self.time, self.number)]
+        values = self._values(updates)
         latest = [f"max_by({v}, {order}) FILTER (WHERE {v} IS NOT NULL) AS {v}" for v in values]
-        news = (
-            updates.where(f"{key} IS NOT NULL")
-            .distinct()
-            .groupBy(key)
-            .agg(F.expr("count(*) AS update_count"), *map(F.expr, latest))
-        )
+        news = updates.where(f"{key} IS NOT NULL").groupBy(key).agg(*map(F.expr, latest))
         merged = [
             f"coalesce(new.{name}, old.{name}) AS {name}"
             if name in (key, *values)
             else f"old.{name}"
             for name in map(quoted, table.columns)
         ]
-        return (
-            table.alias("old")
-            .join(news.alias("new"), F.expr(f"old.{key} = new.{key}"), "full")
-            .selectExpr(
-                *merged,
-                "coalesce(update_count, 0L) AS update_count",
-                f"CASE WHEN old.{key} IS NULL THEN 'inserted' WHEN new.{key} IS NULL THEN 'kept'"
-                " ELSE 'updated' END AS outcome",
-            )
-        )
+        both = table.alias("old").join(news.alias("new"), F.expr(f"old.{key} = new.{key}"), "full")
+        return both.selectExpr(*merged)
+
+    def report(self, original: DataFrame, updates: DataFrame) -> DataFrame:
+        """Each key's ``update_count``, repeats counted once, and what the updates did to it.
+
+        That ``outcome`` is ``inserted``, ``updated`` or ``kept``.
+        """
+        key, number = quoted(self.key), quoted(self.number)
+        seen = updates.where(f"{key} IS NOT NULL").select(key, number).distinct()
+        outcome = f"""CASE count({number}) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted'
+                      ELSE 'updated' END"""
+        both = union_all([original.select(key), seen])
+        return aggregate(both, key, update_count=f"count({number})", outcome=outcome)
+
+    def _values(self, updates: DataFrame) -> list[str]:
+        return [quoted(name) for name in columns_except(updates, self.key, self.time, self.number)]
 
 
 @dataclass(frozen=True)
@@ -103,7 +124,7 @@ class ChangeFeed:
     operation: str = "op"
 
     def deciding(self, changes: DataFrame) -> DataFrame:
-        """The one change per key that decides its state."""
+        """The one change per key that decides its state, which may be a delete."""
         others = ", ".join(map(quoted, columns_except(changes, self.key)))
         order = f"struct({quoted(self.time)}, {quoted(self.number)})"
         return (
@@ -114,7 +135,11 @@ class ChangeFeed:
         )
 
     def apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        """The table after the changes, with the deciding change's number in ``last_change_id``."""
+        """The table after the changes, with the deciding change's number in ``last_change_id``.
+
+        If the table has been changed before, ``changes`` must include the earlier ``deciding``
+        ones, so that a late change can neither undo a newer one nor bring back a deleted row.
+        """
         deciding = self.deciding(changes)
         values = columns_except(deciding, self.time, self.number, self.operation)
         written = deciding.where(f"{quoted(self.operation)} <> 'delete'").selectExpr(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.functions.names import quoted
+from edgeloom.functions.names import free_name, quoted
 from edgeloom.functions.types import is_fixed_width
 
 _MAX_BROADCAST_BYTES = 48 * 2**20
@@ -32,6 +32,12 @@ def aggregate(rows: DataFrame, keys: str | Sequence[str], /, **measures: str) ->
     return grouped.agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()))
 
 
+def checksum(rows: DataFrame) -> int:
+    """A number that tells apart sets of distinct rows, whatever their order. A null counts too."""
+    nulls = ", ".join(f"{quoted(name)} IS NULL" for name in rows.columns)
+    return rows.selectExpr(f"coalesce(bit_xor(xxhash64(*, {nulls})), 0)").first()[0]
+
+
 def splittable(summary: DataFrame) -> DataFrame:
     """The same rows, prepared to be joined with a side in which one key may be very frequent.
 
@@ -42,6 +48,14 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.selectExpr("inline(array(struct(*)))")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join on ``key`` in which the rows with a null key don't all go to one task."""
+    lane = free_name("lane", [*rows.columns, *table.columns])
+    spread = f"IF({quoted(key)} IS NULL, spark_partition_id(), 0) AS {lane}"
+    left, right = (side.selectExpr("*", spread) for side in (rows, table))
+    return left.join(right, [key, lane], "left").drop(lane)
+
+
 def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
     """Whether this many rows are certain to be small, in a session that allows broadcasts."""
     row_bytes = _BYTES_PER_HASHED_ROW + _BYTES_PER_VALUE * len(rows.schema)

@@ -19,7 +19,7 @@ from edgeloom.functions.names import free_name, quoted
 from edgeloom.functions.values import long_array
 from edgeloom.plans.combine import aggregate, splittable
 from edgeloom.plans.parallel import shuffle_partitions, task_count
-from edgeloom.plans.scratch import materialize
+from edgeloom.plans.scratch import materialize_in_runs
 
 # monotonically_increasing_id() keeps the row's number within its partition in the low 33 bits.
 _ROW_BITS = 33
@@ -56,12 +56,13 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Nu
 
     Plain names sort ascending with nulls last. Tied rows take consecutive numbers. The rows are
     range-sorted once and stored, so their numbers can't change when a task is run again. The input
-    partition breaks ties between ranges, so even a huge run of equal rows spans many tasks.
+    partition breaks ties between ranges, so even a huge run of equal rows spans many tasks. Each
+    partition of the result holds consecutive numbers in order.
     """
     keys = [F.asc_nulls_last(quoted(key)) if isinstance(key, str) else key for key in order]
     kept = [quoted(column) for column in rows.columns]
     origin, number = free_name("origin", rows.columns), quoted(name)
-    placed = materialize(
+    placed = materialize_in_runs(
         rows.selectExpr("*", f"spark_partition_id() AS {origin}")
         .repartitionByRange(*keys, origin)
         .sortWithinPartitions(*keys)

@@ -1,13 +1,11 @@
 """Edges laid out once for loops that send vertex values along them, so that no step moves edges.
 
-A large graph is partitioned by source, and the values are shuffled to it. A hub is a source with
-more than half a partition's share of the edges, so there are at most two per partition. Its edges
-are dealt into lanes of a fraction of that size, and its values are copied to each of its lanes.
+Edges are partitioned by source, and the values are brought to them. A hub is a source with more
+than half a partition's share of the edges, so there are at most two per partition. Its edges are
+dealt into lanes of a fraction of that size, and its values are copied to each of its lanes.
+Messages to a popular destination are combined in the tasks that create them.
 
-A small graph is partitioned by destination and its values are broadcast, so each task holds all the
-messages for its vertices and a step needs no shuffle at all.
-
-Either layout is cached on top of a stored copy, from which a lost executor's part is rebuilt.
+The layout is cached on top of a stored copy, from which a lost executor's part is rebuilt.
 """
 
 from __future__ import annotations
@@ -20,11 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans.combine import aggregate, fits_broadcast
-from edgeloom.plans.parallel import MAX_ROWS_PER_TASK, task_count
+from edgeloom.plans.parallel import task_count
 from edgeloom.plans.scratch import LoopState
 
-# Below this, even a vertex with all the edges couldn't overload its task.
-LARGE_GRAPH_EDGES = MAX_ROWS_PER_TASK
 _LANES_PER_PARTITION = 16
 
 
@@ -39,12 +35,8 @@ class Router:
         self._edge_count, self._loop_count = counted["size"], counted["loops"]
         self._keys = ["src", *match]
         self._partitions = task_count(edges.sparkSession, self._edge_count)
-        self._hub_lanes: dict[Any, int] = {}
-        if self._edge_count < LARGE_GRAPH_EDGES:
-            self._layout = self.edges.repartition(self._partitions, "dst")
-        else:
-            self._hub_lanes = self._find_hubs()
-            self._layout = self._by_source()
+        self._hub_lanes = self._find_hubs()
+        self._layout = self._by_source()
 
     def __enter__(self) -> Router:
         # Spark relies on a cache's partitioning only once the cache is filled.
@@ -70,13 +62,13 @@ class Router:
         sent = self._layout.join(senders, keys)
         return sent.drop("lane") if self._hub_lanes else sent
 
-    def gather(self, vertices: DataFrame, sending: str = "true", /, **measures: str) -> DataFrame:
+    def gather(self, vertices: DataFrame, /, **measures: str) -> DataFrame:
         """One step on a graph with a loop at every vertex: SQL aggregates over what each receives.
 
-        ``vertices`` and the result have one row per ``id``. Each receives its own row, and those of
-        the sources that meet the SQL condition ``sending``. Steps can be chained without a write.
+        ``vertices`` and the result have one row per ``id``. Each receives its own row and those of
+        its sources. Steps can be chained without a write.
         """
-        sent = self.send(vertices, self._loop_count).where(f"src = dst OR {sending}")
+        sent = self.send(vertices, self._loop_count)
         return aggregate(sent, "dst", **measures).withColumnRenamed("dst", "id")
 
     def _find_hubs(self) -> dict[Any, int]:

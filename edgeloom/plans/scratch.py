@@ -11,11 +11,13 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgeloom import files
 from edgeloom.session import defaults_within
@@ -23,6 +25,7 @@ from edgeloom.session import defaults_within
 # A loop whose steps can be chained stores its state this often, which bounds plans and lineage.
 STEPS_PER_WRITE = 5
 
+_MAX_PARTS = 24
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Scratch tables are mostly ids, for which a dictionary costs time and hides the size in memory.
@@ -71,11 +74,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _delete_own(spark, folder)
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder for files that will be moved into place; what is left in it is deleted."""
+    folder = f"{parent}/{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        _delete_own(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and return a scan of the result."""
     return measure(rows)[0]
 
 
+def materialize_in_runs(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but each task of the scan reads consecutive rows of one partition."""
+    path = new_folder(rows.sparkSession, "runs")
+    stored, _ = _write(rows, path, {})
+    by_file = _unpacking_session(rows.sparkSession).read.schema(stored.schema).parquet(path)
+    # A union belongs to the session of its left side, which is optimised away.
+    return stored.limit(0).union(by_file)
+
+
 def measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate SQL aggregates over them in the same pass."""
     return _write(rows, new_folder(rows.sparkSession, "scratch"), metrics)
@@ -110,6 +132,41 @@ class LoopState:
             _delete_own(self.rows.sparkSession, self._path)
 
 
+class GrowingTable:
+    """The table to which a loop adds only the rows that a step has changed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+        self._schema: StructType | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        """One scan of everything that has been added."""
+        return self._spark.read.schema(self._schema).parquet(*self._paths)
+
+    @property
+    def is_fragmented(self) -> bool:
+        """Whether there are so many parts that the table should be condensed with ``replace``."""
+        return len(self._paths) > _MAX_PARTS
+
+    def append(self, rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Add rows, and return a scan of just those with SQL aggregates over them."""
+        path = new_folder(self._spark, "part")
+        written = _write(rows, path, metrics)
+        self._paths.append(path)
+        self._schema = rows.schema
+        return written
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the only part, and delete the earlier ones."""
+        self.append(rows)
+        *outdated, newest = self._paths
+        self._paths = [newest]
+        for path in outdated:
+            _delete_own(self._spark, path)
+
+
 def _write(rows: DataFrame, path: str, metrics: dict[str, str]) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     if metrics:
@@ -119,6 +176,14 @@ def _write(rows: DataFrame, path: str, metrics: dict[str, str]) -> tuple[DataFra
     return stored, observation.get if metrics else {}
 
 
+@lru_cache(maxsize=4)
+def _unpacking_session(spark: SparkSession) -> SparkSession:
+    """A session whose scans never pack several files into one task."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.openCostInBytes", "1t")
+    return session
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that this module has just named with ``new_folder`` and filled."""
     system, location = files.locate(spark, path)

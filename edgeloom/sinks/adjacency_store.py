@@ -7,13 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.functions.names import columns_except, quoted
-from edgeloom.operators.adjacency import Adjacency
+from edgeloom.operators.adjacency import Adjacency, with_sources
 from edgeloom.operators.ids import VertexIndex
 from edgeloom.plans.combine import union_all
 from edgeloom.sinks.bundles import Bundle, Versions
 
 DEFAULT_ADJACENCY_ID = 1
-_EXPANSION_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -63,33 +62,13 @@ class StoredAdjacency:
         return union_all([starts, closing])
 
     def expand(self) -> DataFrame:
-        """Every edge with ``src``, ``dst`` and their keys ``src_vkey`` and ``dst_vkey``.
-
-        Positions are cut into fixed blocks. Each source puts a marker where its range starts and at
-        the head of every further block that it covers, and each edge takes the nearest marker
-        before it. That needs one shuffle and no range join, and a hub fills many small blocks.
-        """
-        size, slots = _EXPANSION_BLOCK, self.destinations()
-        blocks = f"sequence(row_start DIV {size}, (row_end - 1) DIV {size})"
-        markers = (
-            self.offsets()
-            .where("row_end > row_start")
-            .selectExpr("*", f"explode({blocks}) AS block")
-            .selectExpr(
-                f"greatest(row_start, block * {size}) AS pos", "vid AS src", "vkey AS src_vkey"
-            )
-        )
-        before = f"PARTITION BY pos DIV {size} ORDER BY pos, dst ROWS UNBOUNDED PRECEDING"
+        """Every edge with ``src``, ``dst`` and their keys ``src_vkey`` and ``dst_vkey``."""
+        slots = self.destinations()
         carried = [quoted(name) for name in columns_except(slots, "pos", "dst")]
-        filled = union_all([slots, markers]).selectExpr(
-            "pos",
-            "dst",
-            f"last(src, true) OVER ({before}) AS src",
-            f"last(src_vkey, true) OVER ({before}) AS src_vkey",
-            *carried,
-        )
-        return filled.join(self.target_keys().toDF("dst", "dst_vkey"), "dst").select(
-            "pos", "src", "dst", "src_vkey", "dst_vkey", *carried
+        return (
+            with_sources(self.offsets(), slots)
+            .join(self.target_keys().toDF("dst", "dst_vkey"), "dst")
+            .select("pos", "src", "dst", "src_vkey", "dst_vkey", *carried)
         )
 
     def restore(self) -> Adjacency:
@@ -97,7 +76,7 @@ class StoredAdjacency:
         sources = targets = VertexIndex(self.offsets().select("vid", "vkey"), self.shape[0])
         if "target_keys" in self.bundle.schemas:
             targets = VertexIndex(self.target_keys(), self.shape[1])
-        edges = self.expand().drop("src_vkey", "dst_vkey")
+        edges = with_sources(self.offsets(), self.destinations()).drop("src_vkey")
         return Adjacency(sources, targets, edges, self.edge_count)
 
 

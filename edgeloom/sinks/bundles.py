@@ -7,7 +7,7 @@ without a manifest is a stopped write, and readers pass over it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from edgeloom import files
-from edgeloom.errors import NotStoredError, TargetExistsError
+from edgeloom.errors import GraphError, NotStoredError, TargetExistsError
+from edgeloom.plans.combine import aggregate, union_labelled
 from edgeloom.plans.parallel import for_each
 
 MANIFEST = "_manifest.json"
@@ -36,17 +37,26 @@ class Bundle:
         spark: SparkSession,
         path: str,
         tables: Mapping[str, DataFrame],
-        partition_by: Sequence[str] = (),
+        partition_by: Mapping[str, str] | None = None,
+        numbered_by: Mapping[str, str] | None = None,
         **facts: Any,
     ) -> Bundle:
-        """Write the tables side by side into a new folder, then the manifest."""
+        """Write the tables side by side into a new folder, then the manifest.
+
+        ``partition_by`` names, for some tables, a column with a subfolder per value.
+        ``numbered_by`` names a column of which each partition holds consecutive values; the fact
+        ``files`` then lists those tables' files in order, each with its ``name``, ``first`` value
+        and ``rows``.
+        """
         if files.list_names(spark, path):
             raise TargetExistsError(f"{path} isn't empty")
 
         def write_table(name: str) -> None:
-            tables[name].write.parquet(f"{path}/{name}", partitionBy=list(partition_by) or None)
+            tables[name].write.parquet(f"{path}/{name}", partitionBy=(partition_by or {}).get(name))
 
         for_each(spark, write_table, tables)
+        if numbered_by:
+            facts["files"] = _files_in_order(spark, path, numbered_by)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         files.write_json(spark, f"{path}/{MANIFEST}", {"facts": facts, "schemas": schemas})
         return cls(spark, path, schemas, facts)
@@ -76,6 +86,30 @@ def scan_together(bundles: Iterable[Bundle], name: str) -> DataFrame:
     return reader.parquet(*(f"{bundle.path}/{name}" for bundle in holders))
 
 
+def _files_in_order(
+    spark: SparkSession, path: str, numbered_by: Mapping[str, str]
+) -> dict[str, list[dict]]:
+    numbers = {
+        table: spark.read.schema(f"{column} bigint")
+        .parquet(f"{path}/{table}")
+        .selectExpr("_metadata.file_name AS name", f"{column} AS number")
+        for table, column in numbered_by.items()
+    }
+    ranges = aggregate(
+        union_labelled("table", numbers),
+        ["table", "name"],
+        first="min(number)",
+        last="max(number)",
+        rows="count(*)",
+    )
+    listed = {table: [] for table in numbered_by}
+    for table, name, first, last, rows in sorted(ranges.collect(), key=lambda row: row["first"]):
+        if last - first + 1 != rows:
+            raise GraphError(f"file {name} of table {table} doesn't hold consecutive rows")
+        listed[table].append({"name": name, "first": first, "rows": rows})
+    return listed
+
+
 class Versions:
     """A folder of numbered bundles, for one writer at a time.
 
@@ -89,7 +123,10 @@ class Versions:
         self._opened: dict[int, Bundle] = {}
 
     def publish(
-        self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = (), **facts: Any
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, str] | None = None,
+        **facts: Any,
     ) -> Bundle:
         """Write the next version."""
         number = max(self._numbers(), default=0) + 1
@@ -114,9 +151,10 @@ class Versions:
             return bundle
         raise NotStoredError(f"nothing complete is stored at {self.root}")
 
-    def newest_first(self) -> Iterator[Bundle]:
-        """The complete versions, each opened only when it is reached."""
-        return map(self.version, filter(self._is_complete, reversed(self._numbers())))
+    def newest_first(self, below: int | None = None) -> Iterator[Bundle]:
+        """The complete versions, or those ``below`` a number, each opened only when reached."""
+        numbers = reversed(self._numbers() if below is None else range(1, below))
+        return map(self.version, filter(self._is_complete, numbers))
 
     def history(self) -> list[Bundle]:
         """All complete versions, oldest first."""

@@ -1,70 +1,70 @@
-"""Export graphs as sharded Parquet, in the layouts that graph learning libraries load.
+"""Export graphs as sharded Parquet in the layouts that graph learning libraries load, and back.
 
-Each table is cut into files that hold consecutive ids in order, so a trainer that concatenates the
-files by name gets arrays in which row ``i`` belongs to vertex or edge ``i``. Sizes and feature
-names are in the manifest.
+Each table is cut into files that hold consecutive ids in order, and the manifest lists those files
+in order, beside sizes and feature names. A trainer that concatenates them gets arrays in which row
+``i`` belongs to vertex or edge ``i``. The one sort that numbers the edges also arranges the files.
+
+Every export builds its graph, unless it is given ``adjacencies``: one for each edge type, such as
+those that an ``AdjacencyStore`` restores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.errors import GraphKindError
-from edgeloom.functions.names import renamed
-from edgeloom.graph import PropertyGraph
-from edgeloom.operators.datasets import build_dataset, edge_features
+from edgeloom.functions.names import columns_except, quoted, renamed, safe_names
+from edgeloom.graph import PropertyGraph, Relation
+from edgeloom.operators.adjacency import EDGE_COLUMNS, Adjacency, with_sources
+from edgeloom.operators.datasets import GraphDataset, assemble_dataset, build_dataset
 from edgeloom.operators.features import DEFAULT_POLICY, FeaturePolicy, edge_matrix, node_matrix
-from edgeloom.plans.numbering import in_index_order
+from edgeloom.operators.ids import VERTEX_COLUMNS, VertexIndex
 from edgeloom.plans.parallel import for_each
 from edgeloom.sinks.bundles import Bundle
 
+Adjacencies = Mapping[str, Adjacency] | None
+
 
-def export_coo(graph: PropertyGraph, path: str, policy: FeaturePolicy = DEFAULT_POLICY) -> Bundle:
+def export_coo(
+    graph: PropertyGraph,
+    path: str,
+    policy: FeaturePolicy = DEFAULT_POLICY,
+    adjacencies: Adjacencies = None,
+) -> Bundle:
     """Write a homogeneous graph as the tables ``x``, ``edge_index`` and ``edge_attr``."""
     _require_homogeneous(graph)
     graph = policy.select_all(graph)
-    nodes, adjacency = build_dataset(graph, policy).single()
+    dataset = _dataset(graph, policy, adjacencies)
+    nodes, adjacency = dataset.single()
     x = node_matrix(graph.vertex_tables[0], nodes, policy)
     edge_attr = edge_matrix(graph.edge_tables[0], adjacency, policy)
     tables = {
-        "x": in_index_order(x.rows, "vid", nodes.size),
-        "edge_index": in_index_order(adjacency.coo(), "pos", adjacency.edge_count),
-        "edge_attr": in_index_order(edge_attr.rows.drop("src", "dst"), "pos", adjacency.edge_count),
+        "x": x.rows,
+        "edge_index": adjacency.coo(),
+        "edge_attr": edge_attr.rows.drop("src", "dst"),
     }
-    return Bundle.write(
-        graph.spark,
-        path,
-        tables,
-        layout="coo",
-        node_count=nodes.size,
-        edge_count=adjacency.edge_count,
-        node_features=x.names,
-        edge_features=edge_attr.names,
-    )
+    return _write_single(dataset, path, "coo", tables, x.names, edge_attr.names)
 
 
-def export_csr(graph: PropertyGraph, path: str, policy: FeaturePolicy = DEFAULT_POLICY) -> Bundle:
+def export_csr(
+    graph: PropertyGraph,
+    path: str,
+    policy: FeaturePolicy = DEFAULT_POLICY,
+    adjacencies: Adjacencies = None,
+) -> Bundle:
     """Write a homogeneous graph as ``nodes`` with row ranges and ``edges`` with destinations.
 
     Each feature keeps its own name and type, so 64-bit integers lose no digit.
     """
     _require_homogeneous(graph)
-    nodes, adjacency = build_dataset(graph, policy).single()
-    tables = {
-        "nodes": adjacency.offsets.drop("out_degree"),
-        "edges": in_index_order(adjacency.edges.drop("src"), "pos", adjacency.edge_count),
-    }
-    return Bundle.write(
-        graph.spark,
-        path,
-        tables,
-        layout="csr",
-        node_count=nodes.size,
-        edge_count=adjacency.edge_count,
-        node_features=nodes.properties,
-        edge_features=edge_features(adjacency),
-    )
+    dataset = _dataset(graph, policy, adjacencies)
+    nodes, adjacency = dataset.single()
+    tables = {"nodes": adjacency.offsets.drop("out_degree"), "edges": adjacency.edges.drop("src")}
+    return _write_single(dataset, path, "csr", tables, nodes.properties, _features(adjacency))
 
 
 def export_hetero(
@@ -72,6 +72,7 @@ def export_hetero(
     path: str,
     relations: Iterable[tuple[str, str, str]] | None = None,
     policy: FeaturePolicy = DEFAULT_POLICY,
+    adjacencies: Adjacencies = None,
 ) -> Bundle:
     """Write ``nodes_<type>`` per vertex type, and ``offsets_`` and ``edges_<type>`` per relation.
 
@@ -82,31 +83,94 @@ def export_hetero(
         raise GraphKindError(f"graph {graph.name} is homogeneous; use export_csr or export_coo")
     if relations is not None:
         graph = replace(graph, edge_tables=[graph.edge_table(triple) for triple in relations])
-    dataset = build_dataset(graph, policy)
-    tables = {}
-    for name, nodes in dataset.nodes.items():
-        rows = nodes.rows.selectExpr("vid", "vkey", *_qualified(name, nodes.properties))
-        tables[f"nodes_{name}"] = in_index_order(rows, "vid", nodes.size)
+    dataset = _dataset(graph, policy, adjacencies)
+    tables = {
+        f"nodes_{name}": _qualify(nodes.rows, name, nodes.properties)
+        for name, nodes in dataset.nodes.items()
+    }
     offsets = for_each(graph.spark, lambda adjacency: adjacency.offsets, dataset.relations.values())
-    for (relation, adjacency), ranges in zip(dataset.relations.items(), offsets):
-        name = relation.edge_type
-        features = _qualified(name, edge_features(adjacency))
-        rows = adjacency.edges.selectExpr("pos", "src", "dst", *features)
+    for ((_, name, _), adjacency), ranges in zip(dataset.relations.items(), offsets):
         tables[f"offsets_{name}"] = ranges.select("vid", "row_start", "row_end")
-        tables[f"edges_{name}"] = in_index_order(rows, "pos", adjacency.edge_count)
+        tables[f"edges_{name}"] = _qualify(adjacency.edges, name, _features(adjacency))
+    features = {name: [c for c in rows.columns if "." in c] for name, rows in tables.items()}
+    return _write(dataset, path, "hetero", tables, features=features)
+
+
+def open_dataset(spark: SparkSession, path: str) -> GraphDataset:
+    """An export of any layout, from its files alone, to add features to it or save it as tables.
+
+    The vectors of the COO layout become one column of doubles per feature.
+    """
+    stored = Bundle.open(spark, path)
+    nodes = {
+        name: VertexIndex(_stored_nodes(stored, name), count)
+        for name, count in stored.facts["node_counts"].items()
+    }
+    relations = {}
+    for entry in stored.facts["relations"]:
+        source, name, target = relation = Relation(*map(entry.get, Relation._fields))
+        edges = _stored_edges(stored, name)
+        if entry["weight_kind"] == "none":
+            edges = edges.drop("weight")
+        relations[relation] = Adjacency(nodes[source], nodes[target], edges, entry["edge_count"])
+    return GraphDataset(nodes, relations)
+
+
+def _dataset(graph: PropertyGraph, policy: FeaturePolicy, adjacencies: Adjacencies) -> GraphDataset:
+    if adjacencies is None:
+        return build_dataset(graph, policy)
+    return assemble_dataset(graph, adjacencies, policy)
+
+
+def _write_single(
+    dataset: GraphDataset,
+    path: str,
+    layout: str,
+    tables: Mapping[str, DataFrame],
+    node_features: Sequence[str],
+    edge_features: Sequence[str],
+) -> Bundle:
+    nodes, adjacency = dataset.single()
+    sizes = {"node_count": nodes.size, "edge_count": adjacency.edge_count}
+    names = {"node_features": node_features, "edge_features": edge_features}
+    return _write(dataset, path, layout, tables, **sizes, **names)
+
+
+def _write(
+    dataset: GraphDataset, path: str, layout: str, tables: Mapping[str, DataFrame], **facts: Any
+) -> Bundle:
     return Bundle.write(
-        graph.spark,
+        next(iter(tables.values())).sparkSession,
         path,
         tables,
-        layout="hetero",
+        numbered_by={name: rows.columns[0] for name, rows in tables.items()},
+        layout=layout,
         node_counts={name: nodes.size for name, nodes in dataset.nodes.items()},
         relations=[
-            {**relation._asdict(), "edge_count": adjacency.edge_count}
-            for relation, adjacency in dataset.relations.items()
+            {**relation._asdict(), "edge_count": each.edge_count, "weight_kind": each.weight_kind}
+            for relation, each in dataset.relations.items()
         ],
+        **facts,
     )
 
 
+def _stored_nodes(stored: Bundle, name: str) -> DataFrame:
+    if stored.facts["layout"] == "coo":
+        return _unstack(stored.table("x"), "x", stored.facts["node_features"], VERTEX_COLUMNS)
+    if stored.facts["layout"] == "csr":
+        return stored.table("nodes").drop("row_start", "row_end")
+    return _unqualify(stored.table(f"nodes_{name}"), name)
+
+
+def _stored_edges(stored: Bundle, name: str) -> DataFrame:
+    if stored.facts["layout"] == "coo":
+        edges = stored.table("edge_index").join(stored.table("edge_attr"), "pos")
+        return _unstack(edges, "edge_attr", stored.facts["edge_features"], EDGE_COLUMNS)
+    if stored.facts["layout"] == "csr":
+        return with_sources(stored.table("nodes"), stored.table("edges")).drop("src_vkey")
+    return _unqualify(stored.table(f"edges_{name}"), name)
+
+
 def _require_homogeneous(graph: PropertyGraph) -> None:
     if not graph.is_homogeneous:
         raise GraphKindError(
@@ -115,5 +179,22 @@ def _require_homogeneous(graph: PropertyGraph) -> None:
         )
 
 
-def _qualified(table: str, features: Sequence[str]) -> list[str]:
-    return [renamed(name, f"{table}.{name}") for name in features]
+def _features(adjacency: Adjacency) -> list[str]:
+    return columns_except(adjacency.edges, *EDGE_COLUMNS)
+
+
+def _qualify(rows: DataFrame, table: str, features: Sequence[str]) -> DataFrame:
+    qualified = (renamed(name, f"{table}.{name}") for name in features)
+    return rows.selectExpr(*columns_except(rows, *features), *qualified)
+
+
+def _unqualify(rows: DataFrame, table: str) -> DataFrame:
+    return rows.toDF(*(name.removeprefix(f"{table}.") for name in rows.columns))
+
+
+def _unstack(
+    rows: DataFrame, vector: str, names: Sequence[str], reserved: Sequence[str]
+) -> DataFrame:
+    free = safe_names(names, reserved).values()
+    features = (f"{vector}[{i}] AS {quoted(name)}" for i, name in enumerate(free))
+    return rows.selectExpr(*columns_except(rows, vector), *features)

@@ -8,70 +8,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom import files
-from edgeloom.errors import GraphError, NotStoredError
+from edgeloom.errors import GraphError, TargetExistsError
 from edgeloom.functions.names import make_room
 from edgeloom.operators.adjacency import Adjacency
-from edgeloom.plans.combine import union_all
-from edgeloom.sinks.bundles import Versions
+from edgeloom.plans.combine import checksum
+from edgeloom.plans.parallel import for_each
+from edgeloom.plans.scratch import draft_folder
+from edgeloom.sinks.bundles import MANIFEST, Bundle
+
+_LAYOUT = "_layout.json"
+
+# Each table with the column that decides a row's shard and the one that orders it there.
+_TABLES = {"nodes": ("vid", "vid"), "edges": ("src", "pos")}
 
 
 class ShardedExport:
-    """Nodes in equal ranges of ``vid``, each with the edges that leave it, one folder per shard.
+    """Nodes in equal ranges of ``vid``, each with the edges that leave it.
 
-    Shards are committed in groups. A group that stopped halfway has no manifest, so it is never
-    read and its shards are written again. Ids are ranks, so a graph that is built anew from the
-    same tables continues exactly where the first run stopped.
+    Shard ``k`` lies in ``nodes/shard=k`` and ``edges/shard=k``, and is complete once it has a
+    marker in ``_shards``. Shards are written in ``<root>.drafts`` and then moved into place. If a
+    stop has left one in place without its marker, that one is exchanged for the new one and kept
+    among the drafts, so a plain listing of a finished export gives each row once.
+
+    Ids are ranks, so a graph that is built anew from the same tables continues exactly where the
+    first run stopped. A graph with any other content is refused.
     """
 
     def __init__(self, spark: SparkSession, root: str, shard_count: int):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.shard_count = shard_count
-        self._commits = Versions(spark, root)
-        self._marker = f"{root}/_complete.json"
 
     def finished_shards(self) -> list[int]:
         """The shards that are completely stored."""
-        return sorted(s for commit in self._commits.history() for s in commit.facts["shards"])
+        names = files.list_names(self.spark, f"{self.root}/_shards")
+        return sorted(int(name) for name in names if name.isdigit())
 
     def is_complete(self) -> bool:
         """Whether the whole dataset has been marked as ready to read."""
-        return files.exists(self.spark, self._marker)
+        return files.exists(self.spark, f"{self.root}/{MANIFEST}")
 
     def write(
         self, adjacency: Adjacency, shards_per_commit: int = 16, stop_after: int | None = None
     ) -> None:
         """Write the missing shards, or only the next ``stop_after`` to fit a time slot."""
+        contents = {"nodes": adjacency.sources.rows, "edges": adjacency.edges}
         layout = {
             "node_count": adjacency.sources.size,
             "edge_count": adjacency.edge_count,
             "shard_count": self.shard_count,
+            "columns": [rows.schema.simpleString() for rows in contents.values()],
+            "checksums": for_each(self.spark, checksum, contents.values()),
         }
-        if not self._commits.is_empty() and self._commits.latest().facts["layout"] != layout:
-            raise GraphError(f"{self._commits.root} holds shards of another graph or layout")
+        self._claim(layout)
+
+        def tables(shards: Sequence[int]) -> dict[str, DataFrame]:
+            return {n: self._rows_of(shards, adjacency, contents[n], *_TABLES[n]) for n in _TABLES}
+
         missing = sorted(set(range(self.shard_count)) - set(self.finished_shards()))
         planned = missing[:stop_after]
         for start in range(0, len(planned), shards_per_commit):
             shards = planned[start : start + shards_per_commit]
-            tables = {
-                "nodes": self._rows_of(shards, adjacency, adjacency.sources.rows, "vid", "vid"),
-                "edges": self._rows_of(shards, adjacency, adjacency.edges, "src", "pos"),
-            }
-            self._commits.publish(tables, partition_by=["shard"], shards=shards, layout=layout)
+            with draft_folder(self.spark, f"{self.root}.drafts") as draft:
+                Bundle.write(self.spark, draft, tables(shards), dict.fromkeys(_TABLES, "shard"))
+                for shard in shards:
+                    self._put_in_place(draft, shard)
         if planned == missing and not self.is_complete():
-            files.write_json(self.spark, self._marker, layout)
+            schemas = {name: rows.schema.jsonValue() for name, rows in tables([0]).items()}
+            manifest = {"facts": layout, "schemas": schemas}
+            files.write_json(self.spark, f"{self.root}/{MANIFEST}", manifest)
 
     def nodes(self) -> DataFrame:
         """All nodes with their ``shard``."""
-        return self._read("nodes")
+        return Bundle.open(self.spark, self.root).table("nodes")
 
     def edges(self) -> DataFrame:
         """All edges with the ``shard`` of their source."""
-        return self._read("edges")
+        return Bundle.open(self.spark, self.root).table("edges")
 
     def summary(self) -> DataFrame:
         """Per shard with nodes: sizes, first ids, a checksum and the nodes it needs from others."""
         nodes = self.nodes().groupBy("shard")
-        node_count = self._commits.latest().facts["layout"]["node_count"]
+        node_count = Bundle.open(self.spark, self.root).facts["node_count"]
         per_target = self.edges().groupBy("shard", "dst")
         per_target = per_target.agg(F.expr("count(*) AS edges"), F.expr("min(pos) AS pos"))
         edges = per_target.groupBy("shard").agg(
@@ -86,6 +104,27 @@ class ShardedExport:
             .fillna(0, ["edge_count", "dst_sum", "remote_nodes"])
         )
 
+    def _claim(self, layout: dict) -> None:
+        """Record what this export is of, or check that against the record of an earlier run."""
+        record = f"{self.root}/{_LAYOUT}"
+        if not files.exists(self.spark, record):
+            present = files.list_names(self.spark, self.root)
+            if any(not name.startswith(_LAYOUT) for name in present):
+                raise TargetExistsError(f"{self.root} isn't empty")
+            files.write_json(self.spark, record, layout)
+        elif files.read_json(self.spark, record) != layout:
+            raise GraphError(f"{self.root} holds shards of another graph or layout")
+
+    def _put_in_place(self, draft: str, shard: int) -> None:
+        for name in _TABLES:
+            files.make_folder(self.spark, f"{self.root}/{name}")
+            written, place = (f"{folder}/{name}/shard={shard}" for folder in (draft, self.root))
+            if files.exists(self.spark, place):
+                files.move(self.spark, place, f"{draft}-replaced-{name}-{shard}")
+            if files.exists(self.spark, written):
+                files.move(self.spark, written, place)
+        files.write_bytes(self.spark, f"{self.root}/_shards/{shard}", b"")
+
     def _shard_of(self, vid: str, node_count: int) -> str:
         return f"CAST({self.shard_count} * {vid} DIV {max(1, node_count)} AS INT)"
 
@@ -102,8 +141,3 @@ class ShardedExport:
             .where(F.col("shard").isin(list(shards)))
             .sortWithinPartitions("shard", order)
         )
-
-    def _read(self, name: str) -> DataFrame:
-        if not self.is_complete():
-            raise NotStoredError(f"the export at {self._commits.root} isn't complete")
-        return union_all(commit.table(name) for commit in self._commits.history())

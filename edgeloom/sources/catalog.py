@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from edgeloom.errors import GraphError
+from edgeloom.functions.names import free_name
 from edgeloom.graph import EdgeTable, PropertyGraph, Relation, VertexTable
 
 # Entries are configuration, and each one starts jobs of its own. A larger catalog is refused.
@@ -72,37 +74,53 @@ class GraphCatalog:
         """Whether the graph has exactly one vertex entry and one edge entry."""
         return self._kinds[graph_name, "vertex"] == self._kinds[graph_name, "edge"] == 1
 
+    def members(self, name: str, kind: str) -> list[CatalogEntry]:
+        """A graph's entries of one kind, in the order in which ``graph`` lists their tables."""
+        return [entry for entry in self.entries if (entry.graph_name, entry.kind) == (name, kind)]
+
     def graph(self, name: str) -> PropertyGraph:
         """Resolve a named graph to its tables.
 
         A vertex table's key is the column that the graph's edges refer to, or else its first. Edge
-        types are named after their tables, with the entry's id added if a table serves twice.
+        types are named after their tables, with the entry's id added if a table serves twice. A
+        declared property that its table lacks is a column without a type, which is no feature.
         """
-        members = [entry for entry in self.entries if entry.graph_name == name]
-        if not members:
+        vertices, edges = self.members(name, "vertex"), self.members(name, "edge")
+        if not vertices and not edges:
             raise GraphError(f"the catalog has no graph {name}")
-        unknown = sorted({entry.member_table for entry in members} - set(self.tables))
+        unknown = sorted({entry.member_table for entry in vertices + edges} - set(self.tables))
         if unknown:
             raise GraphError(f"graph {name} names the unknown table {', '.join(unknown)}")
-        edges = [entry for entry in members if entry.kind == "edge"]
-        vertices = [entry for entry in members if entry.kind == "vertex"]
         return PropertyGraph(
             name,
-            [self._vertex_table(entry, edges) for entry in vertices],
+            [self._vertex_table(entry, vertices, edges) for entry in vertices],
             [self._edge_table(entry, edges) for entry in edges],
         )
 
-    def _vertex_table(self, entry: CatalogEntry, edges: list[CatalogEntry]) -> VertexTable:
-        name, rows = entry.member_table, self.tables[entry.member_table]
+    def _rows(self, entry: CatalogEntry) -> tuple[DataFrame, list[str]]:
+        rows, properties = self.tables[entry.member_table], []
+        for name in entry.properties:
+            if not self.column(entry.member_table, name):
+                name = free_name(name, rows.columns)
+                rows = rows.withColumn(name, F.lit(None))
+            properties.append(name)
+        return rows, properties
+
+    def _vertex_table(
+        self, entry: CatalogEntry, vertices: list[CatalogEntry], edges: list[CatalogEntry]
+    ) -> VertexTable:
+        name, (rows, properties) = entry.member_table, self._rows(entry)
         ends = [end for edge in edges for end in (edge.source, edge.target) if end.table == name]
         keys = {end.column for end in ends} or {rows.columns[0]}
         if len(keys) > 1:
             raise GraphError(f"graph {entry.graph_name} refers to {name} by different columns")
-        return VertexTable(name, rows, keys.pop(), entry.properties)
+        if entry != next(other for other in vertices if other.member_table == name):
+            name = f"{name}_{entry.entry_id}"
+        return VertexTable(name, rows, keys.pop(), properties)
 
     def _edge_table(self, entry: CatalogEntry, edges: list[CatalogEntry]) -> EdgeTable:
-        name, rows = entry.member_table, self.tables[entry.member_table]
+        name, (rows, properties) = entry.member_table, self._rows(entry)
         if sum(other.member_table == name for other in edges) > 1:
             name = f"{name}_{entry.entry_id}"
         relation = Relation(entry.source.table, name, entry.target.table)
-        return EdgeTable(relation, rows, entry.source.key, entry.target.key, entry.properties)
+        return EdgeTable(relation, rows, entry.source.key, entry.target.key, properties)

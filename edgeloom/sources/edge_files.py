@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import VertexTable
+from edgeloom.plans.combine import look_up
 from edgeloom.plans.scratch import materialize
 from edgeloom.sources.tables import Tables
 
@@ -41,12 +42,11 @@ def classify_lines(lines: DataFrame, vertices: VertexTable) -> DataFrame:
     ``bad_time``, ``unknown_vertex`` and ``loaded``. Only the last two have typed fields.
     """
     status = "coalesce(fault, IF(from_known AND to_known, 'loaded', 'unknown_vertex')) AS status"
-    return (
-        _parse(lines)
-        .join(vertices.keys("from_id").selectExpr("*", "true AS from_known"), "from_id", "left")
-        .join(vertices.keys("to_id").selectExpr("*", "true AS to_known"), "to_id", "left")
-        .selectExpr("line.*", status, *FIELDS)
-    )
+    rows = _parse(lines)
+    for end in ("from", "to"):
+        known = vertices.keys(f"{end}_id").selectExpr("*", f"true AS {end}_known")
+        rows = look_up(rows, known, f"{end}_id")
+    return rows.selectExpr("line.*", status, *FIELDS)
 
 
 def _parse(lines: DataFrame) -> DataFrame:

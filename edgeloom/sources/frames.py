@@ -31,7 +31,8 @@ def as_frame(spark: SparkSession, table: TableLike, tables: Tables | None = None
 
     Containers are pandas frames, mappings from column names to arrays, and anything that exports
     an Arrow stream, such as Arrow tables and Polars frames. A pandas index is ignored, and the
-    caller's object is never changed.
+    caller's object is never changed. NaN is how pandas marks a missing value, so there it becomes
+    null; in the other containers it stays NaN.
     """
     if isinstance(table, DataFrame):
         return table

@@ -22,8 +22,8 @@ class HourlyCounts(Consumer):
     """Keeps ``hours``: exact distinct counts per ``hour_start`` of ``time`` and ``group``.
 
     ``distinct`` maps each count to the column whose non-null values it counts. Spark's state store
-    remembers in which batch a value was first seen in its hour, and only first sightings are
-    counted, so a late row corrects its own hour and a repeat changes nothing.
+    remembers the values of each hour, and only first sightings are counted, so a late row corrects
+    its own hour and a repeat changes nothing.
 
     By default a row counts however late it is. Given a ``max_delay``, a watermark lets the store
     forget older hours, and rows that are later than that may be missed.
@@ -50,9 +50,7 @@ class HourlyCounts(Consumer):
             instant = f"timestamp_micros({epoch_micros('hour_start')}) AS instant"
             delay = f"{(self.max_delay + _HOUR).total_seconds()} seconds"
             sightings = sightings.selectExpr("*", instant).withWatermark("instant", delay)
-        # Within a stream, now() is the time of the batch, and it stays the same if that is retried.
-        seen = aggregate(sightings, sightings.columns, first="min(now())", last="max(now())")
-        return seen.where("first = last")
+        return sightings.dropDuplicates()
 
     def process(self, batch: DataFrame) -> Additions:
         counts = {name: f"count_if(counter = {i})" for i, name in enumerate(self.distinct)}

@@ -2,23 +2,37 @@
 
 A batch's results are published as one bundle that records the batch's number. After a crash Spark
 offers the last batch again; if its bundle is complete it is skipped, and if not, nobody has seen
-any of it. A bundle holds only what its batch added, so a batch never rewrites a whole table.
+any of it.
+
+The cost of a batch follows the batch. Its bundle holds only what it added. Bundles are merged in
+tiers, so a row is copied a logarithmic number of times, and the initial tables never. A table in
+which batches look up keys is stored in hash buckets, of which a batch opens only those it needs.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Mapping, Sequence
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from edgeloom import files
 from edgeloom.errors import NotStoredError
-from edgeloom.plans.scratch import scratch_scope
-from edgeloom.sinks.bundles import Bundle, Versions, scan_together
+from edgeloom.functions.names import quoted
+from edgeloom.plans.combine import fits_broadcast
+from edgeloom.plans.scratch import materialize, measure, scratch_scope
+from edgeloom.sinks.bundles import Bundle, Versions
+
+ROWS_PER_BUCKET = 100_000
 
 _BEFORE_FIRST_BATCH = -1
+_BUCKET = "key_bucket"
+_MAX_BUCKETS = 2**18
 
 
 class Additions(NamedTuple):
@@ -35,8 +49,8 @@ class Additions(NamedTuple):
 class Consumer(ABC):
     """Keeps tables under ``root`` current from a stream. One query may run per ``root``."""
 
-    #: After this many batches the tables are folded into one bundle, so that reads stay short.
-    compact_every = 32
+    #: This many bundles of one tier are folded into one of the next, so that reads stay short.
+    compact_every = 16
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -55,8 +69,12 @@ class Consumer(ABC):
         """The streaming operators, if any, whose output ``process`` receives."""
         return stream
 
+    def keys(self) -> Mapping[str, str]:
+        """The tables that ``matching`` can search, each with its key column."""
+        return {}
+
     def fold(self, name: str, rows: DataFrame) -> DataFrame:
-        """Reduce all rows added to a table to its content. By default they are the content."""
+        """Reduce some or all rows added to a table to what they amount to; by default, all stay."""
         return rows
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
@@ -68,7 +86,7 @@ class Consumer(ABC):
             with scratch_scope(self.spark):
                 first = self.initial(self.spark.createDataFrame([], stream.schema).limit(0))
                 if first:
-                    self._publish(first, _BEFORE_FIRST_BATCH)
+                    self._publish(first, _BEFORE_FIRST_BATCH, tier=None)
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(self.commit)
@@ -85,8 +103,7 @@ class Consumer(ABC):
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(self.spark):
-            self._publish(self.process(batch), batch_id)
-        if len(self._live_commits()) > self.compact_every:
+            self._publish(self.process(batch), batch_id, tier=0)
             self._compact()
 
     def is_new(self) -> bool:
@@ -98,35 +115,90 @@ class Consumer(ABC):
         return self.fold(name, self.added(name))
 
     def added(self, name: str) -> DataFrame:
-        """A table's rows before folding, to be narrowed down to a batch's keys first."""
-        return scan_together(self._live_commits(), name)
+        """A table's rows before folding."""
+        return self._scan(self._live_commits(), name)
+
+    def matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """A stored copy of a table's rows, before folding, whose key is in the one column given.
+
+        The table isn't shuffled unless the keys are too many to broadcast.
+        """
+        key, rows = self.keys()[name], self.added(name)
+        wanted = wanted.toDF("key").select(F.col("key").cast(rows.schema[key].dataType).alias(key))
+        code, bucket = f"xxhash64({quoted(key)})", f"pmod(xxhash64({quoted(key)}), {_MAX_BUCKETS})"
+        wanted, found = measure(
+            wanted.dropna().distinct(), size="count(*)", buckets=f"collect_set({bucket})"
+        )
+        rows = self._scan(self._live_commits(), name, found["buckets"])
+        codes = wanted.selectExpr(f"{code} AS code")
+        if fits_broadcast(codes, found["size"]):
+            rows = rows.join(F.broadcast(codes), F.expr(code) == codes.code, "semi")
+        return materialize(rows.join(wanted, key, "semi"))
 
     def initial_table(self, name: str) -> DataFrame:
         """A table as it was before the first batch."""
-        return self._commits.history()[0].table(name)
+        return self._scan(self._commits.history()[:1], name)
 
     def total(self, name: str) -> int:
         """A running total as of the last complete batch."""
         return self._commits.latest().facts["totals"][name]
 
     def _live_commits(self) -> list[Bundle]:
-        live = []
-        for commit in self._commits.newest_first():
+        """The bundles that no later one has superseded, newest first."""
+        live, below = [], None
+        while commit := next(self._commits.newest_first(below), None):
             live.append(commit)
-            if commit.facts["whole"]:
-                break
+            below = commit.facts["supersedes_from"] or commit.facts["version"]
         return live
 
+    def _scan(
+        self, commits: Sequence[Bundle], name: str, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        holders, paths = [commit for commit in commits if name in commit.schemas], []
+        if not holders:
+            raise NotStoredError(f"no table {name} is stored")
+        for commit in holders:
+            folder, count = f"{commit.path}/{name}", commit.facts["buckets"].get(name)
+            if buckets is None or count is None:
+                paths.append(folder)
+            else:
+                needed = {f"{folder}/{_BUCKET}={bucket % count}" for bucket in buckets}
+                paths += [path for path in needed if files.exists(self.spark, path)]
+        schema = StructType([field for field in holders[0].schema(name) if field.name != _BUCKET])
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
     def _compact(self) -> None:
-        names = {name for commit in self._live_commits() for name in commit.schemas}
-        facts = self._commits.latest().facts
-        tables = {name: self.table(name) for name in names}
-        self._publish(Additions(tables, facts["totals"], whole=True), facts["batch_id"])
+        while True:
+            live = self._live_commits()
+            facts = live[0].facts
+            peers = list(takewhile(lambda commit: commit.facts["tier"] == facts["tier"], live))
+            if len(peers) < max(self.compact_every, 2):
+                return
+            names = {name for commit in peers for name in commit.schemas}
+            tables = {name: self.fold(name, self._scan(peers, name)) for name in names}
+            oldest = peers[-1].facts["supersedes_from"] or peers[-1].facts["version"]
+            merged = Additions(tables, facts["totals"])
+            self._publish(merged, facts["batch_id"], facts["tier"] + 1, oldest)
 
     def _last_batch(self) -> int:
         return _BEFORE_FIRST_BATCH if self.is_new() else self._commits.latest().facts["batch_id"]
 
-    def _publish(self, additions: Additions, batch_id: int) -> None:
+    def _publish(
+        self, additions: Additions, batch_id: int, tier: int | None, oldest: int | None = None
+    ) -> None:
+        """``tier`` is None for the initial tables. Bundles from ``oldest`` on are superseded."""
+        tables, buckets = dict(additions.tables), {}
+        for name, key in self.keys().items():
+            if tier != 0 and name in tables and (full := tables[name].count() // ROWS_PER_BUCKET):
+                buckets[name] = min(2 ** full.bit_length(), _MAX_BUCKETS)
+                bucket = f"pmod(xxhash64({quoted(key)}), {buckets[name]}) AS {_BUCKET}"
+                tables[name] = tables[name].selectExpr("*", bucket).repartition(_BUCKET)
         self._commits.publish(
-            additions.tables, batch_id=batch_id, totals=additions.totals, whole=additions.whole
+            tables,
+            dict.fromkeys(buckets, _BUCKET),
+            batch_id=batch_id,
+            totals=additions.totals,
+            tier=tier,
+            supersedes_from=1 if additions.whole else oldest,
+            buckets=buckets,
         )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from edgeloom.functions.names import quoted, renamed, safe_names
 from edgeloom.graph import VertexTable
 from edgeloom.operators.ids import index_vertices
+from edgeloom.plans.combine import look_up
 from edgeloom.plans.numbering import number_rows
 from edgeloom.plans.scratch import materialize
 from edgeloom.streaming.consumer import Additions, Consumer
@@ -24,21 +27,24 @@ class EdgeIngest(Consumer):
         self.vertices = vertices
         self.src_key, self.dst_key = src_key, dst_key
 
+    def keys(self) -> Mapping[str, str]:
+        return {"vertices": "vkey"}
+
     def initial(self, empty_batch: DataFrame) -> Additions:
         return Additions({"vertices": index_vertices(self.vertices).rows})
 
     def process(self, batch: DataFrame) -> Additions:
-        ids = self.table("vertices").select("vkey", "vid")
         status = """CASE WHEN src_vkey IS NULL OR dst_vkey IS NULL THEN 'null_end'
                          WHEN src IS NULL OR dst IS NULL THEN 'unknown_end' END AS status"""
         names = safe_names(batch.columns, ("src", "dst", "status"))
         keys = (renamed(self.src_key, "src_vkey"), renamed(self.dst_key, "dst_vkey"))
-        resolved = materialize(
-            batch.selectExpr(*keys, "struct(*) AS edge")
-            .join(ids.toDF("src_vkey", "src"), "src_vkey", "left")
-            .join(ids.toDF("dst_vkey", "dst"), "dst_vkey", "left")
-            .selectExpr(*(f"edge.{renamed(*pair)}" for pair in names.items()), "src", "dst", status)
-        )
+        rows = batch.selectExpr(*keys, "struct(*) AS edge")
+        ends = rows.selectExpr("explode(array(src_vkey, dst_vkey))")
+        ids = self.matching("vertices", ends).select("vkey", "vid")
+        for end in ("src", "dst"):
+            rows = look_up(rows, ids.toDF(f"{end}_vkey", end), f"{end}_vkey")
+        carried = (f"edge.{renamed(*pair)}" for pair in names.items())
+        resolved = materialize(rows.selectExpr(*carried, "src", "dst", status))
         return Additions(
             {
                 "edges": resolved.where("status IS NULL").drop("status"),
@@ -55,13 +61,16 @@ class VertexRegistry(Consumer):
         self.vertices = vertices
         self.key = key
 
+    def keys(self) -> Mapping[str, str]:
+        return {"ids": "vkey"}
+
     def initial(self, empty_batch: DataFrame) -> Additions:
         index = index_vertices(self.vertices)
         return Additions({"ids": index.rows.select("vid", "vkey")}, {"size": index.size})
 
     def process(self, batch: DataFrame) -> Additions:
         keys = batch.where(f"{quoted(self.key)} IS NOT NULL").selectExpr(renamed(self.key, "vkey"))
-        unseen = keys.distinct().join(self.table("ids"), "vkey", "anti")
+        unseen = keys.distinct().join(self.matching("ids", keys), "vkey", "anti")
         fresh, size = number_rows(unseen, ["vkey"], "rank"), self.total("size")
         ids = fresh.rows.selectExpr(f"rank + {size} AS vid", "vkey")
         return Additions({"ids": ids}, {"size": size + fresh.size})

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from edgeloom.algorithms.components import relabel, smallest_linked
-from edgeloom.functions.names import quoted
-from edgeloom.graph import EdgeTable, Graph, PropertyGraph, unordered_pairs
+from edgeloom.functions.names import quoted, renamed
+from edgeloom.graph import Graph, PropertyGraph, unordered_pairs
 from edgeloom.operators.statistics import degrees
 from edgeloom.operators.upkeep import ChangeFeed
-from edgeloom.plans.combine import aggregate, splittable
+from edgeloom.plans.combine import aggregate, fits_broadcast, splittable
 from edgeloom.plans.parallel import for_each
-from edgeloom.plans.scratch import materialize
+from edgeloom.plans.scratch import materialize, measure
 from edgeloom.streaming.consumer import Additions, Consumer
 
 
@@ -20,7 +22,8 @@ class LiveDegrees(Consumer):
 
     The deciding change of every touched edge is kept in ``decisions``, deletes included, so a late
     or repeated change can't undo a newer one. A batch compares its edges before and after, and adds
-    the difference to the degrees of their ends.
+    the difference to the degrees of their ends. The graph's ``edges`` and ``vertices`` are stored
+    by key at the start, so that a batch reads only the parts of them that it touches.
     """
 
     def __init__(self, root: str, graph: PropertyGraph, feed: ChangeFeed):
@@ -28,9 +31,20 @@ class LiveDegrees(Consumer):
         self.graph = graph
         self.feed = feed
 
+    def keys(self) -> Mapping[str, str]:
+        return {"edges": self.feed.key, "decisions": self.feed.key, "vertices": "id"}
+
     def initial(self, empty_batch: DataFrame) -> Additions:
-        decisions = self.feed.deciding(empty_batch)
-        return Additions({"degrees": degrees(self.graph.keyed()), "decisions": decisions})
+        graph, edges = self.graph.keyed(), self.graph.edge_tables[0]
+        columns = self.feed.key, edges.src_key, edges.dst_key
+        return Additions(
+            {
+                "vertices": graph.ids(),
+                "edges": edges.rows.select(*map(quoted, columns)),
+                "degrees": degrees(graph),
+                "decisions": self.feed.deciding(empty_batch),
+            }
+        )
 
     def fold(self, name: str, rows: DataFrame) -> DataFrame:
         if name == "decisions":
@@ -38,19 +52,18 @@ class LiveDegrees(Consumer):
         return aggregate(rows, "id", out_degree="sum(out_degree)", in_degree="sum(in_degree)")
 
     def process(self, batch: DataFrame) -> Additions:
-        edges, key = self.graph.edge_tables[0], self.feed.key
-        news = materialize(self.feed.deciding(batch))
-        end_keys = edges.src_key, edges.dst_key
-        stored = edges.rows.select(*map(quoted, (key, *end_keys)))
+        edges, news = self.graph.edge_tables[0], materialize(self.feed.deciding(batch))
+        touched = news.select(quoted(self.feed.key))
         original, earlier = for_each(
-            self.spark,
-            lambda rows: materialize(rows.join(news, key, "semi")),
-            [stored, self.added("decisions")],
+            self.spark, lambda name: self.matching(name, touched), ["edges", "decisions"]
         )
-        before = self.feed.apply(original, earlier).selectExpr("*", "-1L AS change")
-        after = self.feed.apply(original, earlier.unionByName(news)).selectExpr("*", "1L AS change")
-        both = EdgeTable(edges.relation, before.union(after), *end_keys, ["change"])
-        ends = self.graph.valid_edges(both).selectExpr(
+        keys = renamed(edges.src_key, "src"), renamed(edges.dst_key, "dst")
+        before = self.feed.apply(original, earlier).selectExpr(*keys, "-1L AS change")
+        after = self.feed.apply(original, earlier.unionByName(news)).selectExpr(*keys, "1L")
+        both = materialize(before.union(after))
+        known = self.matching("vertices", both.selectExpr("explode(array(src, dst))"))
+        valid = both.join(known.toDF("src"), "src", "semi").join(known.toDF("dst"), "dst", "semi")
+        ends = valid.selectExpr(
             "stack(2, src, change, 0L, dst, 0L, change) AS (id, out_degree, in_degree)"
         )
         changed = self.fold("degrees", ends).where("out_degree <> 0 OR in_degree <> 0")
@@ -68,6 +81,9 @@ class LiveComponents(Consumer):
         super().__init__(graph.spark, root)
         self.graph = graph
 
+    def keys(self) -> Mapping[str, str]:
+        return {"components": "id"}
+
     def initial(self, empty_batch: DataFrame) -> Additions:
         alone = self.graph.vertices.selectExpr("id", "id AS component")
         labels = alone.unionByName(smallest_linked(self.graph.edges))
@@ -77,10 +93,13 @@ class LiveComponents(Consumer):
         return aggregate(rows, "id", component="min(component)")
 
     def process(self, batch: DataFrame) -> Additions:
-        links, labels = materialize(unordered_pairs(batch)), self.added("components")
-        ends = links.selectExpr("explode(array(src, dst)) AS id").distinct()
-        touched = splittable(self.fold("components", labels.join(ends, "id", "semi")))
-        merges = smallest_linked(relabel(links, touched)).where("id <> component")
+        links = materialize(unordered_pairs(batch))
+        ends = self.matching("components", links.selectExpr("explode(array(src, dst))"))
+        merges = smallest_linked(relabel(links, splittable(self.fold("components", ends))))
+        merges, found = measure(merges.where("id <> component"), size="count(*)")
+        merges = merges.toDF("component", "merged")
+        if fits_broadcast(merges, found["size"]):
+            merges = F.broadcast(merges)
         # An outdated row names a component that no longer exists, so it matches no merge.
-        moved = labels.join(materialize(merges.toDF("component", "merged")), "component")
+        moved = self.added("components").join(merges, "component")
         return Additions({"components": moved.selectExpr("id", "merged AS component")})

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from edgeloom.plans import routing
 from edgeloom.session import get_session
 from tests.awkward import awkward_rows, write_tables
-from tests.support import data_folder, settings
+from tests.support import AS_ON_A_CLUSTER, data_folder, settings
 
 
 @pytest.fixture(scope="session")
@@ -60,12 +59,7 @@ def folder(request) -> str:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    """Plan small inputs like huge ones: no broadcast, many partitions and edges kept by source."""
-    monkeypatch.setattr(routing, "LARGE_GRAPH_EDGES", 0)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+def as_on_a_cluster(spark):
+    """Plan small inputs like huge ones."""
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from edgeloom import cli
-from edgeloom.errors import GraphError, NotStoredError
+from edgeloom.errors import GraphError, NonNumericFeatureError, NotStoredError
 from edgeloom.jobs import catalog
-from edgeloom.jobs.network import NETWORK_SQL, Network
+from edgeloom.jobs.network import NETWORK_SQL, VERTEX_KEYS, Network
+from edgeloom.operators.features import FeaturePolicy
 from edgeloom.sinks.adjacency_store import AdjacencyStore
 from edgeloom.sinks.exports import export_csr
-from tests.support import query, rows_of
+from edgeloom.sinks.named_graphs import export_named, store_named
+from tests.support import assert_same_rows, query, rows_of
 
 
 def built(folder: str, sources: str, targets: str, edges: str) -> tuple:
@@ -64,6 +66,46 @@ def test_a_named_graph_can_be_exported(spark, sample, tmp_path):
     assert not graphs.graph("network").is_homogeneous
 
 
+def exported_rows(folder: str, entry) -> list[tuple]:
+    """What an export holds for one entry, worked out by plain SQL."""
+    table = entry.member_table
+    types = {name: kind for name, kind, *_ in query(folder, f"DESCRIBE {table}")}
+    numeric = ("BOOLEAN", "TINYINT", "SMALLINT", "INTEGER", "BIGINT", "FLOAT", "DOUBLE")
+    kept = [name for name in entry.properties if types.get(name) in numeric]
+    kept = kept if len(kept) == len(entry.properties) else sorted(kept)
+    features = f"[{', '.join(f't.{name}::DOUBLE' for name in kept)}]"
+    if entry.kind == "vertex":
+        order, rest = VERTEX_KEYS[table], f"NULL, NULL, NULL, {features} FROM {table} t"
+    else:
+        order = ", ".join(["s.vid", "d.vid", *(f"t.{name}" for name in types)])
+        weight = catalog.EDGE_WEIGHTS.get(table, "1")
+        rest = f"s.vid, d.vid, {weight}::DOUBLE, {features} FROM {table} t"
+        for alias, end in (("s", entry.source), ("d", entry.target)):
+            ids = f"SELECT {end.column} AS k, row_number() OVER (ORDER BY k) - 1 AS vid"
+            rest += f" JOIN ({ids} FROM {end.table}) {alias} ON {alias}.k = t.{end.key}"
+    rows = query(folder, f"SELECT row_number() OVER (ORDER BY {order}) - 1, {rest}")
+    return [(entry.graph_name, entry.entry_id, *row) for row in rows]
+
+
+def test_sound_graphs_are_exported_from_their_stored_adjacencies(spark, folder):
+    entries = Network(spark, folder).catalog().entries
+    entries = [entry for entry in entries if entry.graph_name not in ("stale", "legacy")]
+    expected = [row for entry in entries for row in exported_rows(folder, entry)]
+    assert_same_rows(rows_of(catalog.catalog_graph_export(spark, folder)), expected)
+
+
+def test_an_export_by_name_refuses_what_it_cannot_do(spark, sample, tmp_path):
+    graphs, store = Network(spark, sample).catalog(), AdjacencyStore(spark, str(tmp_path))
+    ids = store_named(graphs, "social", store)
+    with pytest.raises(GraphError, match="no graph"):
+        export_named(graphs, "absent", store, ids, f"{tmp_path}/out")
+    with pytest.raises(NotStoredError):
+        export_named(graphs, "social", store, [-1], f"{tmp_path}/out")
+    with pytest.raises(NonNumericFeatureError, match=r"column \w+ of table persons"):
+        export_named(graphs, "social", store, ids, f"{tmp_path}/out", FeaturePolicy(strict=True))
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize(("name", "message"), [("absent", "no graph"), ("stale", "unknown table")])
 def test_a_graph_that_cannot_be_resolved_is_refused(spark, awkward, name, message):
     with pytest.raises(GraphError, match=message):

@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from types import SimpleNamespace
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from edgeloom.jobs import all_jobs, defining_sql
-from tests.support import assert_matches_sql, plan_of, running
+from tests.support import assert_matches_sql, assert_plans_scale, recorded_writes, running
 
 JOBS = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 
-# Joins of everything with everything, Python in a task, and a sort of all rows in one task.
-UNSCALABLE = r"CartesianProduct|NestedLoopJoin|Python|Arrow|Sort .*\n.*Exchange SinglePartition"
-
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def runs(request, spark):
     """All jobs over one folder, with a record of the tables that they write."""
     folder = request.getfixturevalue(request.param)
-    write = DataFrameWriter.parquet
-    spy = patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write)
-    with spy as writes, running(spark, JOBS.values(), folder) as results:
+    with recorded_writes() as writes, running(spark, JOBS.values(), folder) as results:
         yield SimpleNamespace(folder=folder, results=results, writes=writes)
 
 
@@ -35,6 +27,4 @@ def test_the_result_is_what_the_sql_gives(runs, name):
 
 def test_no_step_has_a_plan_that_cannot_scale(runs):
     frames = [future.result() for future in runs.results.values()]
-    frames += [call.args[0]._df for call in runs.writes.call_args_list]
-    for plan in map(plan_of, frames):
-        assert not re.search(UNSCALABLE, plan), plan
+    assert_plans_scale([*frames, *(frame for frame, _ in runs.writes)])

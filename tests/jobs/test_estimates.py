@@ -114,7 +114,7 @@ def test_triangle_total(results, folder):
 def test_triangle_total_from_a_sample_of_the_pairs(spark, larger_sample):
     _, triangles, clustering = exact_triangles(larger_sample)
     prepared = Triangles.of(Network(spark, larger_sample).keyed())
-    (found,) = prepared.estimate(first_sample=3000, relative_error=0.05).collect()
+    (found,) = prepared.estimate().collect()
     assert found.triangles != triangles
     assert found.triangles == pytest.approx(triangles, rel=0.1)
     assert found.mean_clustering == pytest.approx(clustering, abs=0.02)
@@ -129,6 +129,20 @@ def test_betweenness_puts_the_broadcaster_first(results, folder):
     assert all(scores[person] == 0 for person in ids if len(linked[person]) < 2)
 
 
+def test_betweenness_keeps_its_error_and_the_exact_ranking(results, folder):
+    ids, ties = brute.social_graph(folder)
+    exact, labels = brute.betweenness(ids, ties), brute.weak_components(ids, ties)
+    scores, sizes = dict(results["approx_betweenness"].result().collect()), Counter(labels.values())
+    for person, value in exact.items():
+        pairs = math.comb(sizes[labels[person]], 2)
+        standard_error = 0.1 * math.sqrt(value * (2 * pairs - value))
+        assert abs(scores[person] - value) <= 4 * standard_error + 1e-9
+    ranks = [
+        np.argsort(np.argsort([each[v] for v in ids], kind="stable")) for each in (exact, scores)
+    ]
+    assert np.corrcoef(ranks)[0, 1] > 0.93
+
+
 def test_hub_watch(results, folder):
     reported = results["stream_hub_watch"].result().collect()
     for side, column in (("src", "from_id"), ("dst", "to_id")):

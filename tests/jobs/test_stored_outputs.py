@@ -6,11 +6,12 @@ import json
 
 import pyarrow.parquet as pq
 
-from edgeloom.jobs import adjacency, derived, features, ids, saves, upkeep
+from edgeloom.jobs import adjacency, defining_sql, derived, features, ids, saves, upkeep
 from edgeloom.jobs.network import SOCIAL_SQL
 from edgeloom.sinks.adjacency_store import AdjacencyStore
 from edgeloom.sinks.bundles import Versions
-from tests.support import query, rows_of
+from edgeloom.sources.tables import FolderTables
+from tests.support import assert_matches_sql, query, rows_of
 
 
 def test_each_dropped_tie_is_quarantined_with_a_reason(spark, awkward, tmp_path):
@@ -22,15 +23,33 @@ def test_each_dropped_tie_is_quarantined_with_a_reason(spark, awkward, tmp_path)
 
 
 def test_an_upsert_keeps_other_columns_and_quarantines_keyless_updates(spark, awkward, tmp_path):
-    upkeep.vertex_upsert(spark, awkward, str(tmp_path))
+    report = upkeep.vertex_upsert(spark, awkward, str(tmp_path))
     stored = Versions(spark, f"{tmp_path}/persons").latest()
-    known = stored.table("persons").where("outcome <> 'inserted'")
+    known = stored.table("persons").join(report.where("outcome = 'inserted'"), "person_id", "anti")
+    assert known.columns == spark.read.parquet(f"{awkward}/persons.parquet").columns
     original = query(awkward, "SELECT person_id, fingerprint, balance FROM persons ORDER BY 1")
     keyless = query(awkward, "SELECT update_id FROM person_updates WHERE person_id IS NULL")
     assert rows_of(known, "person_id", "fingerprint", "balance") == original
     assert rows_of(stored.table("quarantine"), "update_id") == sorted(keyless)
 
 
+@pytest.mark.parametrize("halves", [(0, 1), (1, 0, 1)])
+@pytest.mark.parametrize(
+    ("job", "table", "feed"),
+    [
+        (upkeep.vertex_upsert, "persons", "person_updates"),
+        (upkeep.edge_changes_merge, "knows", "knows_changes"),
+    ],
+)
+def test_a_feed_may_come_in_any_runs(spark, larger_sample, tmp_path, job, table, feed, halves):
+    whole = FolderTables(spark, larger_sample)
+    for run, half in enumerate(halves):
+        part = whole.read(feed).where(f"pmod(xxhash64(*), 2) = {half}")
+        FolderTables(spark, f"{tmp_path}/{run}").create({table: whole.read(table), feed: part})
+        result = job(spark, f"{tmp_path}/{run}", f"{tmp_path}/out")
+    assert_matches_sql(result, larger_sample, defining_sql(job))
+
+
 def test_a_second_refresh_starts_from_the_stored_version(spark, awkward, tmp_path):
     upkeep.csr_refresh(spark, awkward, str(tmp_path))
     again = upkeep.csr_refresh(spark, awkward, str(tmp_path))

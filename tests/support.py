@@ -5,18 +5,26 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from edgeloom.graph import Graph
 from edgeloom.jobs import Job
 from edgeloom.sources.frames import small_frame
 
+# No broadcasts, and partitions that stay many.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SQL_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -99,6 +107,26 @@ def running(spark, jobs: Iterable[Job], folder: str) -> Iterator[dict[str, Futur
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[tuple[DataFrame, str]]]:
+    """Collect each frame that a block writes as Parquet, with its path."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, **options) -> None:
+        written.append((writer._df, path))
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
+def assert_plans_scale(frames: Iterable[DataFrame]) -> None:
+    """No plan joins everything with everything, runs Python or sorts all rows in one task."""
+    unscalable = r"CartesianProduct|NestedLoopJoin|Python|Arrow|Sort .*\n.*Exchange SinglePartition"
+    for plan in map(plan_of, frames):
+        assert not re.search(unscalable, plan), plan
+
+
 def failing(frame: DataFrame) -> DataFrame:
     """The same frame, but any job that reads a row of it fails."""
     return frame.where(f"raise_error('stopped on purpose at ' || {frame.columns[0]}) IS NULL")

@@ -5,22 +5,28 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from math import comb
+from unittest.mock import patch
 
 import pytest
 
 from edgeloom.algorithms import centrality, components, cores, paths
 from edgeloom.algorithms.betweenness import estimate_betweenness
+from edgeloom.algorithms.communities import find_communities
 from edgeloom.algorithms.hierarchies import find_roots
 from edgeloom.algorithms.neighbourhoods import similar_pairs
 from edgeloom.algorithms.propagation import Layer, run_network
+from edgeloom.algorithms.spreading import nearest_source
 from edgeloom.algorithms.suggestions import two_hop_candidates
+from edgeloom.algorithms.triangles import Triangles
 from edgeloom.graph import Graph
 from edgeloom.learning.links import predict_links
 from edgeloom.operators.derived import project_onto_targets
-from edgeloom.plans import tiles
+from edgeloom.plans import scratch, tiles
+from edgeloom.plans.routing import Router
 from edgeloom.sources.frames import small_frame
 from tests import brute
-from tests.support import assert_same_rows, graph_of, rows_of
+from tests.support import assert_same_rows, graph_of, recorded_writes, rows_of
 
 IDS = range(40)
 REQUESTS = "request int, src bigint, dst bigint"
@@ -68,10 +74,67 @@ def test_a_projection_is_exact_when_sources_are_cut_into_tiles(spark):
 
 def test_betweenness_is_exact_with_every_vertex_as_a_pivot(spark):
     arcs = skewed_arcs(4, count=90)
-    found = estimate_betweenness(graph_of(spark, IDS, arcs), pivots=len(IDS))
+    found = estimate_betweenness(graph_of(spark, IDS, arcs), error=len(IDS) ** -0.5)
     assert_same_rows(rows_of(found), list(brute.betweenness(IDS, arcs).items()))
 
 
+def test_the_broker_of_a_small_island_is_scored_exactly(spark):
+    star = [(0, leaf) for leaf in range(1, 500)]
+    graph = graph_of(spark, range(503), [*star, (500, 501), (501, 502)])
+    scores = dict(estimate_betweenness(graph, error=0.5).collect())
+    assert scores[501] == 1 and scores[0] == pytest.approx(499 * 498 / 2, rel=0.3)
+
+
+def test_a_dense_core_does_not_hide_the_clustering_of_the_rest(spark):
+    small = [(v + a, v + b) for v in range(1000, 4600, 3) for a, b in [(0, 1), (1, 2)]]
+    closing = [(v, v + 2) for v in range(1000, 1900, 3)]
+    graph = graph_of(spark, range(4600), [*combinations(range(1000), 2), *small, *closing])
+    (found,) = Triangles.of(graph).estimate().collect()
+    assert found.triangles == pytest.approx(comb(1000, 3) + 300, rel=0.1)
+    assert found.mean_clustering == pytest.approx(1300 / 2200, abs=0.02)
+
+
+def test_communities_keep_merging_while_modularity_rises(spark):
+    ring = [(v, (v + 1) % 1500) for v in range(1500)]
+    label = dict(find_communities(graph_of(spark, range(1500), ring)).drop("degree").collect())
+    inside = sum(label[a] == label[b] for a, b in ring) / 1500
+    assert inside - sum((size / 1500) ** 2 for size in Counter(label.values()).values()) > 0.9
+
+
+def test_many_hubs_in_many_combinations_store_no_full_ranking(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MATCHES_PER_TILE", 20_000)
+    dice, hubs, people = random.Random(0), range(10), range(10, 400)
+    arcs = [
+        (a, b) for h in hubs for p in people for a, b in ((h, p), (p, h)) if dice.random() < 0.5
+    ]
+    with recorded_writes() as written:
+        found = rows_of(two_hop_candidates(graph_of(spark, [], arcs).edges, 3))
+    assert found == brute.two_hop_candidates(arcs, 3)
+    assert max(spark.read.parquet(path).count() for _, path in written) < 3 * len(arcs)
+
+
+def test_a_hub_as_the_only_common_neighbour_still_votes(spark):
+    edges = [(0, leaf) for leaf in range(1, 200)] + [(500, leaf) for leaf in range(501, 900)]
+    found = predict_links(graph_of(spark, range(900), edges), k=2).where("id = 7")
+    assert rows_of(found, "position", "candidate") == [(1, 1), (2, 2)]
+
+
+def test_a_spreading_step_sends_and_stores_only_its_frontier(spark):
+    graph = graph_of(spark, range(1000), pairwise(range(30)))
+    with patch.object(Router, "send", autospec=True, side_effect=Router.send) as send:
+        found = rows_of(nearest_source(graph, "id = 0").dropna())
+    assert found == [(vertex, vertex, 0) for vertex in range(30)]
+    assert [size for (_, _, size), _ in send.call_args_list] == [1] * 30
+
+
+def test_core_numbers_stay_exact_when_settled_vertices_are_set_aside(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_MAX_PARTS", 3)
+    ladder = [(v, v + step) for v in range(40, 62) for step in (1, 2)]
+    arcs, ids = [*skewed_arcs(6), *ladder, *pairwise(range(70, 79))], range(80)
+    found = cores.core_numbers(graph_of(spark, ids, arcs))
+    assert rows_of(found) == sorted(brute.core_numbers(ids, arcs).items())
+
+
 def test_a_long_chain_is_one_component(spark):
     ids = range(3000)
     found = components.weak_components(graph_of(spark, ids, pairwise(ids)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.jobs import statements
 from edgeloom.operators.adjacency import build_csr
-from edgeloom.plans.combine import aggregate, fits_broadcast, splittable
+from edgeloom.plans.combine import aggregate, fits_broadcast, look_up, splittable
 from edgeloom.plans.numbering import expand_ranges, number_rows, rank_within, running_totals
 from edgeloom.plans.parallel import for_each
 from edgeloom.plans.routing import Router
@@ -73,6 +73,12 @@ class TestWithAHub:
             assert len(joined.collect()) == 40_000
             assert "skew=true" in plan_of(joined)
 
+    def test_null_keys_are_looked_up_by_many_tasks(self, spark, hub_edges):
+        rows = hub_edges.selectExpr("nullif(src, 7) AS id")
+        found = look_up(rows, materialize(spark.range(1000).selectExpr("id", "-id AS value")), "id")
+        assert rows_of(found) == [(key, key and -key) for (key,) in rows_of(rows)]
+        assert largest_share(found, F.spark_partition_id()) < 0.4
+
     def test_its_many_matches_are_formed_by_many_tasks(self, spark):
         left, right = (spark.range(3000).selectExpr("7 AS key", f"id AS {name}") for name in "ab")
         sizes = spark.range(1).selectExpr("7 AS key", "9e6 AS matches")

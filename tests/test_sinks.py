@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from edgeloom import files
 from edgeloom.errors import (
     GraphError,
     GraphKindError,
@@ -16,24 +20,25 @@ from edgeloom.errors import (
     TargetExistsError,
     UnfitKeyError,
 )
+from edgeloom.graph import EdgeTable, PropertyGraph, VertexTable
 from edgeloom.operators.adjacency import build_adjacency, build_csr
 from edgeloom.operators.datasets import build_dataset
 from edgeloom.operators.features import FeaturePolicy
 from edgeloom.sinks.adjacency_store import AdjacencyStore
-from edgeloom.sinks.bundles import Bundle, Versions
-from edgeloom.sinks.exports import export_coo, export_csr, export_hetero
+from edgeloom.sinks.bundles import MANIFEST, Bundle, Versions
+from edgeloom.sinks.exports import export_coo, export_csr, export_hetero, open_dataset
 from edgeloom.sinks.graph_tables import save_heterogeneous, save_homogeneous
 from edgeloom.sinks.sharded import ShardedExport
 from edgeloom.sources.tables import DatabaseTables, FolderTables
 from tests import tiny
-from tests.support import column_by, failing, rows_of
+from tests.support import column_by, failing, plan_of, recorded_writes, rows_of
 
 
 def concatenated(folder: Path, column: str) -> list:
-    """A column as a trainer gets it by reading the files in the order of their names."""
-    files = sorted(folder.glob("*.parquet"))
-    assert len(files) > 1
-    return [value for file in files for value in pq.read_table(file)[column].to_pylist()]
+    """A column as a trainer gets it by reading the files in the order of the manifest."""
+    listed = json.loads((folder.parent / MANIFEST).read_text())["facts"]["files"][folder.name]
+    paths = [folder / entry["name"] for entry in listed]
+    return [value for file in paths for value in pq.read_table(file)[column].to_pylist()]
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -96,6 +101,53 @@ def test_edge_list_export_keeps_features_aligned_with_the_topology(spark, tmp_pa
     assert concatenated(tmp_path / "edge_attr", "edge_attr") == [[2], [3], [1], [4], [0.5], [1.5]]
 
 
+def test_an_export_shuffles_its_edges_for_one_sort_only(spark, as_on_a_cluster, tmp_path):
+    ties = spark.range(50_000).selectExpr("id * id % 997 AS s", "id % 1000 AS d", "id AS w")
+    people = VertexTable("person", spark.range(1000), "id")
+    graph = PropertyGraph("large", [people], [EdgeTable(tiny.KNOWS, ties, "s", "d", ["w"])])
+    with recorded_writes() as written:
+        export_coo(graph, str(tmp_path))
+    plans = [plan_of(frame) for frame, path in written if path.startswith(str(tmp_path))]
+    assert len(plans) == 3 and not any("Exchange" in plan or "Sort" in plan for plan in plans)
+    assert len(list(tmp_path.glob("edge_attr/*.parquet"))) > 4
+    assert concatenated(tmp_path / "edge_attr", "edge_attr") == [[w] for _, _, w in rows_of(ties)]
+
+
+@pytest.mark.parametrize(
+    ("export", "make"),
+    [(export_coo, tiny.social), (export_csr, tiny.social), (export_hetero, tiny.shop)],
+)
+def test_stored_adjacencies_are_exported_reopened_and_saved(spark, tmp_path, export, make):
+    graph, store = make(spark), AdjacencyStore(spark, str(tmp_path))
+    graph = replace(
+        graph, edge_tables=[replace(t, weight=t.properties[0]) for t in graph.edge_tables]
+    )
+    built = build_dataset(graph).relations
+    stored = {r.edge_type: store.save(built[r], number).restore() for number, r in enumerate(built)}
+    unreadable = replace(
+        graph, edge_tables=[replace(t, rows=failing(t.rows)) for t in graph.edge_tables]
+    )
+    export(unreadable, f"{tmp_path}/export", adjacencies=stored)
+    reopened, saved = open_dataset(spark, f"{tmp_path}/export"), FolderTables(spark, str(tmp_path))
+    save_heterogeneous(reopened.with_node_features("person", {"vid": [1], "guess": [7]}), saved)
+    nodes = rows_of(saved.read("nodes_person"), "vkey", "age", "guess")
+    assert nodes[:2] == [(10, 23, None), (20, 35, 7)]
+    assert rows_of(saved.read("edges_knows")) == tiny.SLOTS
+    assert rows_of(saved.read("edge_features_knows"), "pos", "w", "weight")[4] == (4, 0.5, 0.5)
+
+
+def test_adjacencies_that_do_not_fit_the_graph_are_refused(spark, tmp_path):
+    shop = tiny.shop(spark)
+    built = {relation.edge_type: each for relation, each in build_dataset(shop).relations.items()}
+    other = partial(
+        build_csr, spark, tiny.knows(spark), "s", "d", {"id": [10, 20, 30, 40, 60]}, "id"
+    )
+    unfit = {"built without w": other(), "different versions": other(properties=["w"])}
+    for message, knows in unfit.items():
+        with pytest.raises(GraphError, match=message):
+            export_hetero(shop, str(tmp_path), adjacencies={**built, "knows": knows})
+
+
 def test_compressed_export_keeps_each_features_type(spark, tmp_path):
     stored = export_csr(tiny.social(spark), str(tmp_path))
     assert {("age", "int"), ("active", "boolean")} <= set(stored.table("nodes").dtypes)
@@ -161,6 +213,11 @@ def test_a_crashed_export_is_finished_without_loss_or_repeats(spark, tmp_path):
     def export() -> ShardedExport:
         return ShardedExport(spark, str(tmp_path), shard_count=4)
 
+    def stop_at_markers(session, path: str, content: bytes, write=files.write_bytes) -> None:
+        if "/_shards/" in path:
+            raise OSError("stopped on purpose")
+        write(session, path, content)
+
     adjacency = build_adjacency(tiny.social(spark))
     export().write(adjacency, stop_after=1)
     with pytest.raises(Exception, match="stopped on purpose"):
@@ -170,6 +227,13 @@ def test_a_crashed_export_is_finished_without_loss_or_repeats(spark, tmp_path):
         export().nodes()
     with pytest.raises(GraphError, match="another graph"):
         export().write(replace(adjacency, edge_count=7))
-    export().write(adjacency, shards_per_commit=2)
+    with pytest.raises(GraphError, match="another graph"):
+        export().write(replace(adjacency, edges=adjacency.edges.replace(0.5, 0.25, "w")))
+    stopping = patch.object(files, "write_bytes", stop_at_markers)
+    with stopping, pytest.raises(OSError, match="stopped on purpose"):
+        export().write(adjacency)
+    assert export().finished_shards() == [0] and (tmp_path / "nodes" / "shard=1").exists()
+    export().write(build_adjacency(tiny.social(spark)), shards_per_commit=2)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 5 + 6
     assert column_by(export().nodes(), "vid", "shard") == [0, 0, 1, 2, 3]
     assert rows_of(export().edges(), "pos", "src", "dst") == tiny.SLOTS

@@ -10,14 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgeloom.errors import NotStoredError, TargetExistsError
+from edgeloom.graph import VertexTable
 from edgeloom.operators.upkeep import ChangeFeed
 from edgeloom.sources.frames import small_frame
+from edgeloom.streaming import consumer
 from edgeloom.streaming.activity import HourlyCounts, HubWatch, MutualEdges
-from edgeloom.streaming.ingest import VertexRegistry
+from edgeloom.streaming.ingest import EdgeIngest, VertexRegistry
 from edgeloom.streaming.replay import replay
 from edgeloom.streaming.structure import LiveDegrees
 from tests import tiny
-from tests.support import column_by, rows_of
+from tests.support import column_by, plan_of, recorded_writes, rows_of
 
 EDGES = "id bigint, src bigint, dst bigint, time timestamp_ntz"
 SIGHTINGS = "time timestamp_ntz, group string, id int"
@@ -66,6 +68,30 @@ def test_keys_of_earlier_batches_get_smaller_ids_for_good(spark, tmp_path, deliv
     assert registry.initial_table("ids").count() == 5
 
 
+def test_compaction_copies_a_row_once_per_tier_and_the_vertices_never(spark, tmp_path, deliver):
+    ingest = EdgeIngest(str(tmp_path), tiny.social(spark).vertex_tables[0], "s", "d")
+    ingest.compact_every = 3
+    deliver(ingest, tiny.KNOWS_SCHEMA, [(0, 10, 20, 1.0)])
+    for batch in range(1, 13):
+        ingest.commit(small_frame(spark, [(batch, 10, 20, 1.0)], tiny.KNOWS_SCHEMA), batch)
+    copies = spark.read.parquet(f"{tmp_path}/commits/*/edges").groupBy("k").count()
+    assert column_by(copies, "k", "count") == [3] * 9 + [2] * 3 + [1]
+    assert column_by(ingest.table("edges"), "k", "k") == list(range(13))
+    assert len(list(tmp_path.glob("commits/*/vertices"))) == 1
+
+
+def test_a_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(consumer, "ROWS_PER_BUCKET", 100)
+    registry = VertexRegistry(str(tmp_path), VertexTable("many", spark.range(3000), "id"), "key")
+    with recorded_writes() as written:
+        deliver(registry, "key int", [(5,), (2999,), (3007,)])
+    (lookup,) = [f for f, _ in written if any("/commits/" in path for path in f.inputFiles())]
+    assert sum("/commits/" in path for path in lookup.inputFiles()) <= 3
+    assert len(list(tmp_path.glob("commits/*/ids/key_bucket=*"))) == 32
+    assert "hashpartitioning" not in plan_of(lookup)
+    assert rows_of(registry.table("ids")) == [*zip(range(3000), range(3000)), (3000, 3007)]
+
+
 def test_a_table_is_not_replayed_into_a_consumer_twice(spark, tmp_path):
     edges, watch = tiny.social(spark).keyed().edges, partial(HubWatch, spark, str(tmp_path), 0.1)
     assert replay(edges, watch, deliveries=1).total("src") == 6
