@@ -41,7 +41,7 @@ class _Falls(NamedTuple):
 
 def core_numbers(graph: Graph) -> DataFrame:
     """For every ``id``, the largest ``core`` k of a set in which all have k neighbours inside."""
-    versions, settled = GrowingTable(graph.spark), [graph.ids().selectExpr("id", "0 AS core")]
+    versions, settled = GrowingTable(graph.spark), [graph.ids()]
     with Router(graph.neighbours()) as router:
         falls = _pass_on(router, versions, _first_falls(router, versions))
         edges = _set_aside(router, versions, falls, settled)
@@ -50,7 +50,7 @@ def core_numbers(graph: Graph) -> DataFrame:
             falls = _pass_on(router, versions, falls)
             edges = _set_aside(router, versions, falls, settled)
     estimates = union_all([*settled, versions.rows.select("id", "core")])
-    return aggregate(estimates, "id", core="min(core)")
+    return aggregate(estimates, "id", core="coalesce(min(core), 0)")
 
 
 def _first_falls(router: Router, versions: GrowingTable) -> _Falls:

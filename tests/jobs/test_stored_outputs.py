@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
 from edgeloom.jobs import adjacency, defining_sql, derived, features, ids, saves, upkeep
 from edgeloom.jobs.network import SOCIAL_SQL

@@ -123,8 +123,8 @@ def recorded_writes() -> Iterator[list[tuple[DataFrame, str]]]:
 def assert_plans_scale(frames: Iterable[DataFrame]) -> None:
     """No plan joins everything with everything, runs Python or sorts all rows in one task."""
     unscalable = r"CartesianProduct|NestedLoopJoin|Python|Arrow|Sort .*\n.*Exchange SinglePartition"
-    for plan in map(plan_of, frames):
-        assert not re.search(unscalable, plan), plan
+    faults = [(m[0], plan) for plan in map(plan_of, frames) if (m := re.search(unscalable, plan))]
+    assert not faults, "\n".join(f"{fault} in\n{plan}" for fault, plan in faults)
 
 
 def failing(frame: DataFrame) -> DataFrame:
