@@ -6,49 +6,60 @@ task and within fixed limits, the part of it that the corpus has exercised.
 
 from __future__ import annotations
 
-from array import array
 from base64 import b64decode
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.llm.columns import text_of
-from edgeloom.llm.transducers import Memo, MergeTransducer, Utf8Assembler
+from edgeloom.llm.pieces import cut_bytes, split_standard
+from edgeloom.llm.transducers import ID_TYPE, MergeTransducer, Utf8Assembler
 from edgeloom.llm.workers import map_values
 
-# The pattern that cuts a text into the pieces that are encoded separately, as for GPT-2.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+Splitter = Callable[[pa.Array], pa.ListArray]
 
-# Ids are stored as trainers map them into memory: little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
-
-_MAX_REMEMBERED_PIECES = 300_000
-_MAX_REMEMBERED_LENGTH = 64
 _IDS_PER_CHUNK = 65_536
 
 
 class Codec:
-    """Encodes and decodes single texts with a vocabulary whose ranks are the token ids."""
+    """Encodes and decodes batches of texts with a vocabulary whose ranks are the token ids.
+
+    ``split`` cuts texts into pieces; ``pieces.split_by_pattern`` serves any other split pattern.
+    """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+    def __init__(self, ranks: Mapping[bytes, int], split: Splitter = split_standard):
+        self._ranks, self._split = ranks, split
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Codec:
+    def from_rank_file(cls, path: str | Path, split: Splitter = split_standard) -> Codec:
         """Read a ``.tiktoken`` file: a token in Base64 and its rank on each line."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        return cls({b64decode(token): int(rank) for token, rank in filter(None, lines)}, pattern)
+        return cls({b64decode(token): int(rank) for token, rank in filter(None, lines)}, split)
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """The packed ids of each text. The names of special tokens are ordinary text."""
+        pieces = self._split(texts)
+        coded = pieces.values.dictionary_encode()
+        # A piece that is a token stays whole, even if no chain of merges leads to that token.
+        whole = self._packed_ids.take(pc.index_in(coded.dictionary, self._tokens))
+        packed = pc.coalesce(whole, self._transducer.run_each(coded.dictionary))
+        per_text = pa.ListArray.from_arrays(pieces.offsets, packed.take(coded.indices))
+        return pc.binary_join(per_text, b"")
+
+    def decode(self, packed: pa.Array) -> pa.StringArray:
+        """The text of each value of packed ids."""
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. The names of special tokens are ordinary text."""
-        native = b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
-        return np.frombuffer(native, np.uintc).astype(ID_TYPE).tobytes()
+        def chunks(ids: np.ndarray) -> Iterator[np.ndarray]:
+            return (ids[at : at + _IDS_PER_CHUNK] for at in range(0, len(ids), _IDS_PER_CHUNK))
+
+        each = (np.frombuffer(value, ID_TYPE) for value in packed.to_pylist())
+        return pa.array(["".join(self.decode_stream(chunks(ids))) for ids in each], pa.string())
 
     def decode_stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
         """The text of ids that arrive in chunks; a token may end within a character."""
@@ -60,38 +71,24 @@ class Codec:
             yield assembler.feed(tokens.buffers()[2][: tokens.total_values_length].to_pybytes())
         yield assembler.finish()
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids."""
-        ids = np.frombuffer(packed, ID_TYPE)
-        chunks = (ids[at : at + _IDS_PER_CHUNK] for at in range(0, len(ids), _IDS_PER_CHUNK))
-        return "".join(self.decode_stream(chunks))
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The ``ids`` of each text, and the text that is ``decoded`` from them."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     @cached_property
-    def _pieces(self) -> _PieceIds:
-        return _PieceIds(self._ranks)
+    def _transducer(self) -> MergeTransducer:
+        return MergeTransducer(self._ranks)
 
     @cached_property
     def _tokens(self) -> pa.BinaryArray:
         by_id = {rank: token for token, rank in self._ranks.items()}
         return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-
-class _PieceIds(Memo):
-    """What the transducer gives for a piece of text. Short pieces recur, so they are remembered."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__(self._transduce, _MAX_REMEMBERED_PIECES)
-        self._ranks, self._transducer = ranks, MergeTransducer(ranks)
-
-    def __missing__(self, piece: str) -> bytes:
-        is_short = len(piece) <= _MAX_REMEMBERED_LENGTH
-        return super().__missing__(piece) if is_short else self._transduce(piece)
-
-    def _transduce(self, piece: str) -> bytes:
-        data = piece.encode()
-        # A piece that is a token stays whole, even if no chain of merges leads to that token.
-        ids = [self._ranks[data]] if data in self._ranks else self._transducer.run(data)
-        return array("I", ids).tobytes()
+    @cached_property
+    def _packed_ids(self) -> pa.BinaryArray:
+        ids = np.arange(len(self._tokens) + 1, dtype=np.int32)
+        return cut_bytes(ids * ID_TYPE.itemsize, ids.astype(ID_TYPE))
 
 
 class Tokenizer:
@@ -102,21 +99,21 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of each whole text, packed as ``ID_TYPE``; a null or empty text has none."""
-        codec = self._codec
-
-        def encode(texts: pa.Array) -> pa.Array:
-            return pa.array(map(codec.value.encode, texts.to_pylist()), pa.binary())
-
-        return map_values(self._spark, text_of(text), encode, "binary")
+        return self._apply(Codec.encode, text_of(text), "binary")
 
     def decode(self, packed: Column) -> Column:
         """The text of packed ids; null gives the empty text, and an unknown id is an error."""
-        codec = self._codec
+        return self._apply(Codec.decode, F.coalesce(packed, F.lit(b"")), "string")
 
-        def decode(ids: pa.Array) -> pa.Array:
-            return pa.array(map(codec.value.decode, ids.to_pylist()), pa.string())
+    def round_trip(self, text: Column | str) -> Column:
+        """Both, as ``ids`` and ``decoded``. That takes one Python worker per task, not two."""
+        return self._apply(Codec.round_trip, text_of(text), "ids binary, decoded string")
 
-        return map_values(self._spark, F.coalesce(packed, F.lit(b"")), decode, "string")
+    def _apply(
+        self, method: Callable[[Codec, pa.Array], pa.Array], values: Column, result_type: str
+    ) -> Column:
+        codec = self._codec
+        return map_values(self._spark, values, lambda part: method(codec.value, part), result_type)
 
 
 def token_count(packed: Column) -> Column:

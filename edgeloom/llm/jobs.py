@@ -114,13 +114,13 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every text and decode it again, with digests of the ids and of the decoded bytes."""
-    tokenizer = open_tokenizer(spark, tokenizer_dir)
-    documents, ids = read_table(spark, data_dir, "documents"), F.col("ids")
-    return documents.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    documents = read_table(spark, data_dir, "documents")
+    tokens = open_tokenizer(spark, tokenizer_dir).round_trip("text").alias("tokens")
+    return documents.select("doc_id", tokens).select(
         "doc_id",
-        token_count(ids).alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        token_count(F.col("tokens.ids")).alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

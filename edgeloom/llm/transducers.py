@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
-from itertools import pairwise
+import struct
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, pairwise
 from math import inf
-from typing import Any
 
-_SINGLE_BYTES = [bytes([value]) for value in range(256)]
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from edgeloom.llm.pieces import cut_bytes, flat_bytes
+from edgeloom.llm.workers import slices
 
-class Memo(dict):
-    """Computes a missing value on demand, and starts afresh once it holds ``limit`` of them."""
+# Ids are stored as trainers map them into memory: little-endian unsigned 32-bit integers.
+ID_TYPE = np.dtype("<u4")
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int):
-        super().__init__()
-        self._compute, self._limit = compute, limit
+_SINGLE_BYTES = [bytes([value]) for value in range(256)]
+# The machine reads the 256 bytes and this mark for the end of a piece.
+_END = 256
+_SYMBOLS = 257
 
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value
+_BYTES_IN_STEP = 2**18
+_LONGEST_PIECE_IN_STEP = 256
 
 
 class MergeTransducer:
@@ -35,30 +38,106 @@ class MergeTransducer:
 
     A later byte can revise earlier tokens only through a chain of merges of rising rank, so the
     lookahead is bounded by the vocabulary, not by the text (Berglund and van der Merwe,
-    "Formalizing BPE Tokenization", 2023).
+    "Formalizing BPE Tokenization", 2023). Beyond ``max_arcs`` the machine is built afresh.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 300_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 600_000):
         if not all(byte in ranks for byte in _SINGLE_BYTES):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = ranks
+        self._ranks, self._max_arcs = ranks, max_arcs
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._token_starts = {token[: end + 1] for token in ranks for end in range(len(token))}
-        self._arcs = Memo(self._determinise, max_arcs)
-        self._final_outputs = Memo(self._merge, max_arcs // 2)
+        self._start_afresh()
 
     def run(self, data: Iterable[int]) -> Iterator[int]:
         """The token ids of a stream of bytes, each as soon as no later byte can change it."""
-        arcs, state = self._arcs, b""
-        for byte in data:
-            emitted, state = arcs[state + _SINGLE_BYTES[byte]]
-            yield from emitted
-        yield from self._final_outputs[state]
-
-    def _determinise(self, read: bytes) -> tuple[tuple[int, ...], bytes]:
-        """The output and the next state, given a state's bytes and one more."""
+        disputed = b""
+        for symbol in chain(data, [_END]):
+            if len(self._keys) > self._max_arcs:
+                self._start_afresh()
+            arc = self._arc(self._state(disputed) * _SYMBOLS + symbol)
+            disputed = self._disputed[self._targets[arc]]
+            output = self._outputs[self._output_bounds[arc] : self._output_bounds[arc + 1]]
+            yield from chain.from_iterable(struct.iter_unpack("<I", output))
+
+    def run_each(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of many pieces. The short ones go through the machine side by side."""
+        is_long = pc.greater(pc.binary_length(pieces), _LONGEST_PIECE_IN_STEP)
+        short, long = pc.if_else(is_long, b"", pieces), pieces.filter(is_long).to_pylist()
+        packed = [self._run_in_step(short[part]) for part in slices(short, _BYTES_IN_STEP)]
+        streamed = [np.fromiter(self.run(piece), ID_TYPE).tobytes() for piece in long]
+        return pc.replace_with_mask(
+            pa.concat_arrays(packed or [short]), is_long, pa.array(streamed, pa.binary())
+        )
+
+    def _run_in_step(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """Every step reads one symbol of each unfinished piece."""
+        if len(self._keys) > self._max_arcs:
+            self._start_afresh()
+        bounds, data = flat_bytes(pieces)
+        symbols = np.insert(data.astype(np.int16), bounds[1:], _END)
+        bounds = bounds + np.arange(len(bounds))
+        taken = np.empty(len(symbols), np.int32)
+        places, states = bounds[:-1], np.zeros(len(pieces), np.int64)
+        while len(places):
+            read = symbols[places]
+            taken[places] = arcs = self._arcs(states * _SYMBOLS + read)
+            unfinished = read != _END
+            places, states = places[unfinished] + 1, np.asarray(self._targets)[arcs[unfinished]]
+        outputs = cut_bytes(np.asarray(self._output_bounds), self._outputs).take(taken)
+        ends, packed = flat_bytes(outputs)
+        return cut_bytes(ends[bounds], packed)
+
+    def _start_afresh(self) -> None:
+        """State 0 disputes nothing. Arcs are numbered from 1, so that 0 marks a free slot."""
+        self._disputed, self._states = [b""], {b"": 0}
+        self._keys, self._targets = array("q", [-1]), array("q", [0])
+        self._outputs, self._output_bounds = bytearray(), array("i", [0, 0])
+        # A hash table of arcs that NumPy can search, with room for all that one more call may add.
+        self._slots = array("i", [0]) * (2 * self._max_arcs + 4 * _BYTES_IN_STEP)
+        self._merged: dict[bytes, tuple[int, ...]] = {}
+
+    def _home(self, keys: np.ndarray | int) -> np.ndarray | int:
+        return (keys * 0x9E3779B1 & 0xFFFFFFFF) * len(self._slots) >> 32
+
+    def _arcs(self, keys: np.ndarray) -> np.ndarray:
+        arcs = np.asarray(self._slots)[self._home(keys)]
+        elsewhere = np.flatnonzero(np.asarray(self._keys)[arcs] != keys)
+        distinct, which = np.unique(keys[elsewhere], return_inverse=True)
+        arcs[elsewhere] = np.fromiter(map(self._arc, distinct.tolist()), np.int32)[which]
+        return arcs
+
+    def _arc(self, key: int) -> int:
+        slots, slot = self._slots, self._home(key)
+        while slots[slot] and self._keys[slots[slot]] != key:
+            slot = (slot + 1) % len(slots)
+        if not slots[slot]:
+            slots[slot] = self._determinise(key)
+        return slots[slot]
+
+    def _state(self, disputed: bytes) -> int:
+        state = self._states.setdefault(disputed, len(self._disputed))
+        if state == len(self._disputed):
+            self._disputed.append(disputed)
+        return state
+
+    def _determinise(self, key: int) -> int:
+        """Build the arc for a state and a symbol."""
+        state, symbol = divmod(key, _SYMBOLS)
+        if symbol == _END:
+            emitted, disputed = self._tokens(self._disputed[state]), b""
+        else:
+            emitted, disputed = self._settle(self._disputed[state] + _SINGLE_BYTES[symbol])
+        self._keys.append(key)
+        self._targets.append(self._state(disputed))
+        self._outputs += struct.pack(f"<{len(emitted)}I", *emitted)
+        self._output_bounds.append(len(self._outputs))
+        return len(self._keys) - 1
+
+    def _settle(self, read: bytes) -> tuple[tuple[int, ...], bytes]:
+        """The tokens on which all guesses about these bytes agree, and the bytes after them."""
         starts = [at for at in range(len(read)) if read[at:] in self._token_starts]
-        guesses = [self._final_outputs[read[:at]] for at in starts]
+        guesses = [self._tokens(read[:at]) for at in starts]
         # What the first and the last in sorted order begin with, all begin with.
         count = settled = 0
         for low, high in zip(min(guesses), max(guesses)):
@@ -67,6 +146,11 @@ class MergeTransducer:
             count, settled = count + 1, settled + self._lengths[low]
         return guesses[0][:count], read[settled:]
 
+    def _tokens(self, data: bytes) -> tuple[int, ...]:
+        if (tokens := self._merged.get(data)) is None:
+            tokens = self._merged[data] = self._merge(data)
+        return tokens
+
     def _merge(self, data: bytes) -> tuple[int, ...]:
         """The tokens of a few bytes that nothing follows: lowest rank first, leftmost on a tie."""
         rank_of, parts = self._ranks.get, [_SINGLE_BYTES[byte] for byte in data]

@@ -42,9 +42,10 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(files.qualified(spark, path))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut strings or bytes into runs of about ``BYTES_PER_SLICE``; no value is cut."""
-    numbers = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // BYTES_PER_SLICE
+def slices(values: pa.Array, limit: int = BYTES_PER_SLICE) -> Iterator[slice]:
+    """Cut strings or bytes into runs of about ``limit`` bytes; no value is cut."""
+    sizes = pc.binary_length(values).to_numpy()
+    numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return (slice(*bounds) for bounds in pairwise([*starts, len(values)]))
 

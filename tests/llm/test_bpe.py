@@ -9,15 +9,17 @@ from itertools import cycle, islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from edgeloom.llm import jobs
-from edgeloom.llm.bpe import ID_TYPE, SPLIT_PATTERN, Codec
-from edgeloom.llm.transducers import MergeTransducer, Utf8Assembler
-from tests.llm.corpora import ODD_TEXTS, write_texts
+from edgeloom.llm.bpe import Codec
+from edgeloom.llm.pieces import SPLIT_PATTERN, split_by_pattern, split_standard
+from edgeloom.llm.transducers import ID_TYPE, MergeTransducer, Utf8Assembler
+from tests.llm.corpora import ODD_TEXTS, prose, texts_frame, write_texts
 from tests.support import plan_of, query, rows_of
 
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
@@ -45,14 +47,27 @@ def library_encoder(ranks):
 
 
 def ids_of(codec: Codec, text: str) -> list[int]:
-    return np.frombuffer(codec.encode(text), ID_TYPE).tolist()
+    return np.frombuffer(codec.encode(pa.array([text]))[0].as_py(), ID_TYPE).tolist()
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("'strevmldé0- \n\x85😀", max_size=12) | st.text(max_size=12)))
+def test_a_batch_is_cut_as_the_pattern_cuts_each_text(texts):
+    batch = pa.array(["cut off", *texts], pa.string())[1:]
+    assert split_standard(batch).to_pylist() == split_by_pattern(batch, SPLIT_PATTERN).to_pylist()
+
+
+def test_a_machine_that_is_built_afresh_gives_the_same_ids(ranks):
+    pieces = pa.array([word.encode() for word in [*prose(1, 300), "ab" * 500]])
+    small, large = MergeTransducer(ranks, max_arcs=50), MergeTransducer(ranks)
+    assert small.run_each(pieces) == small.run_each(pieces) == large.run_each(pieces)
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.text("the aAé'st09.-= \n\t\x1c\x85 　中😀²Ⅷ", max_size=80))
 def test_any_text_gets_the_ids_of_the_library(codec, expected_ids, text):
     assert ids_of(codec, text) == expected_ids(text)
-    assert codec.decode(codec.encode(text)) == text
+    assert codec.decode(codec.encode(pa.array([text]))).to_pylist() == [text]
 
 
 @settings(deadline=None, max_examples=300)
@@ -101,4 +116,11 @@ def test_the_job_digests_the_ids_of_the_library(spark, sample, tmp_path, expecte
 
     result = jobs.token_round_trip(spark, str(tmp_path))
     assert rows_of(result) == [(key, *expected(text or "")) for key, text in rows]
-    assert plan_of(result).count("ArrowEvalPython") == 2 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
+
+
+def test_ids_can_be_decoded_in_a_step_of_their_own(spark):
+    tokenizer, rows = jobs.open_tokenizer(spark), list(enumerate(ODD_TEXTS))
+    encoded = texts_frame(spark, rows).withColumn("ids", tokenizer.encode("text"))
+    decoded = encoded.select("doc_id", tokenizer.decode(encoded.ids))
+    assert rows_of(decoded) == [(key, text or "") for key, text in rows]
