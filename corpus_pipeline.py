@@ -14,9 +14,9 @@ from edgeloom.llm import jobs
 from edgeloom.llm.bpe import token_count
 from edgeloom.llm.exact_dedup import drop_exact_copies
 from edgeloom.llm.jaccard_join import JaccardJoin
+from edgeloom.llm.session import for_corpus
 from edgeloom.llm.toxicity import drop_toxic, fit_toxicity
 from edgeloom.plans.scratch import LoopState
-from edgeloom.session import apply_defaults
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,23 +32,25 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep the smallest id. Rows without words or an id stay."""
-    apply_defaults(spark)
+    for_corpus(spark)
     return JaccardJoin().drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens to the target shares. A null source or language is one of its own."""
+    for_corpus(spark)
     return jobs.TRAINING_MIXTURE.draw(jobs.describe_for_mixing(docs)).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its packed ``token_ids``, and tell whether they decode to its text again."""
-    tokenizer, ids = jobs.open_tokenizer(spark), F.col("token_ids")
-    described = ["doc_id", "lang", "source"]
-    encoded = docs.select(*described, "text", tokenizer.encode("text").alias("token_ids"))
-    round_trips = tokenizer.decode(ids) == F.coalesce("text", F.lit(""))
-    return encoded.select(
-        *described, ids, token_count(ids).alias("n_tokens"), round_trips.alias("round_trips")
+    described, ids = ["doc_id", "lang", "source"], F.col("tokens.ids")
+    tokens = jobs.open_tokenizer(for_corpus(spark)).round_trip("text").alias("tokens")
+    return docs.select(*described, "text", tokens).select(
+        *described,
+        ids.alias("token_ids"),
+        token_count(ids).alias("n_tokens"),
+        F.expr("tokens.decoded = coalesce(text, '') AS round_trips"),
     )
 
 
