@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.columns import column, lower_ascii
 from edgeloom.llm.session import for_corpus
+from edgeloom.llm.sieve import sift
 from edgeloom.plans.combine import aggregate, splittable, union_all
 from edgeloom.plans.parallel import shuffle_partitions, task_count
 from edgeloom.plans.scratch import materialize, materialize_alone, new_folder
@@ -32,6 +33,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Each of the many stores would otherwise reserve megabytes of disk that it never fills.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # The stream stops once it has caught up, so an open store would only hold on to memory.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
@@ -124,7 +127,8 @@ class StreamingDeduplicator(Consumer):
         )
         gone = F.raise_error(F.concat(F.lit("a source file has changed: "), "locator.file"))
         text = F.coalesce(lower_ascii(F.col("text")), gone)
-        return wanted.join(texts, "locator", "left").withColumn("text", text)
+        found = wanted.join(sift(texts, wanted, "locator").suspects, "locator", "left")
+        return found.withColumn("text", text)
 
 
 def drop_exact_copies(
@@ -138,12 +142,14 @@ def drop_exact_copies(
     # The hash tells apart the rows that share an id or have none.
     key = F.struct(column(id_column).alias("id"), F.xxhash64(column(text_column)).alias("hash"))
 
-    def kept_keys() -> DataFrame:
+    def decide() -> DataFrame:
         spool = new_folder(spark, "spool")
         documents.select(key.alias("key"), column(text_column).alias("text")).write.parquet(spool)
         stream = StreamingDeduplicator(spark, spool, new_folder(spark, "state"), "key")
-        return stream.catch_up().verdicts().where("kept").selectExpr("id AS key")
+        return stream.catch_up().verdicts().selectExpr("id AS key", "kept")
 
+    verdicts = materialize_alone(spark, decide)
     rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    kept = rows.join(materialize_alone(spark, kept_keys), "key", "semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    suspects, others = sift(rows, verdicts.where("NOT kept"), "key")
+    cleared = suspects.dropDuplicates(["key"]).join(verdicts.where("kept"), "key", "semi")
+    return others.union(cleared).select("row.*")
