@@ -30,6 +30,7 @@ from edgeloom.llm.linking import (
 )
 from edgeloom.llm.ngrams import each_list, shingle_sets
 from edgeloom.llm.shingle_census import count_private_shingles
+from edgeloom.llm.sieve import sift
 from edgeloom.llm.workers import map_values
 from edgeloom.plans.combine import aggregate
 from edgeloom.plans.scratch import materialize, materialize_alone, measure
@@ -52,18 +53,22 @@ class JaccardJoin:
 
     def components(self, documents: DataFrame) -> DataFrame:
         """Per ``id``: ``n_shingles``, and as ``component_id`` the smallest id that links reach."""
-        key, text = column(self.id_column).cast("bigint"), text_of(self.text_column)
-        texts = documents.where(key.isNotNull()).select(key.alias("id"), text.alias("text"))
-        return materialize_alone(documents.sparkSession, lambda: self._components(texts))
+        return self._groups(documents).drop("rows")
 
     def drop_near_copies(self, documents: DataFrame) -> DataFrame:
         """The row with the smallest id of each group, and the rows without an id, unchanged."""
-        key = column(self.id_column)
-        firsts = self.components(documents).where("id = component_id")
-        rank = _text_rank(text_of(self.text_column))
-        rows = documents.select(key.alias("id"), F.struct("*").alias("row"), rank.alias("rank"))
-        kept = aggregate(rows.join(firsts, "id", "semi"), "id", row="max_by(row, rank)")
-        return kept.select("row.*").union(documents.where(key.isNull()))
+        groups, key = self._groups(documents), column(self.id_column).cast("bigint")
+        rows = documents.select(key.alias("id"), F.struct("*").alias("row"))
+        suspects, others = sift(rows, groups.where("id <> component_id OR rows > 1"), "id")
+        longest = F.max_by("row", _text_rank(text_of(F.col("row")[self.text_column])))
+        by_id = suspects.groupBy("id").agg(longest.alias("row"))
+        cleared = by_id.join(groups.where("id = component_id"), "id", "semi")
+        return others.union(cleared).select("row.*")
+
+    def _groups(self, documents: DataFrame) -> DataFrame:
+        key, text = column(self.id_column).cast("bigint"), text_of(self.text_column)
+        texts = documents.where(key.isNotNull()).select(key.alias("id"), text.alias("text"))
+        return materialize_alone(documents.sparkSession, lambda: self._components(texts))
 
     def _components(self, texts: DataFrame) -> DataFrame:
         threshold = Threshold.of(self.similarity)
@@ -72,12 +77,14 @@ class JaccardJoin:
         # The census adds up over all rows of an id, so it proves nothing about a repeated one.
         may_link = f"rows > 1 OR {threshold.reached('size - coalesce(private, 0)', 'size')}"
         distinct = members.where("id = component AND size > 0")
-        suspects = materialize(distinct.join(private, "id", "left").where(may_link).select("id"))
-        sets = materialize(self._shingle(texts.join(suspects, "id", "semi")))
+        linkable = materialize(distinct.join(private, "id", "left").where(may_link).select("id"))
+        sets = materialize(self._shingle(texts, linkable))
         ordered = materialize(in_global_order(sets, threshold))
         overlaps = partial(sum_partial_overlaps, materialize(cut_segments(ordered, self.fragments)))
         linked = connect(members, prefix_postings(ordered, threshold), overlaps, threshold)
-        return linked.selectExpr("id", "bigint(size) AS n_shingles", "component AS component_id")
+        return linked.selectExpr(
+            "id", "bigint(size) AS n_shingles", "component AS component_id", "rows"
+        )
 
     def _describe(self, texts: DataFrame) -> tuple[DataFrame, int]:
         """Each id's set ``size`` and first equal set, and the number of shingles in all rows."""
@@ -89,11 +96,12 @@ class JaccardJoin:
         members = group_equal_sets(by_id.select("id", "rows", "summary.*")).drop("digest")
         return materialize(members), counted["shingles"]
 
-    def _shingle(self, texts: DataFrame) -> DataFrame:
+    def _shingle(self, texts: DataFrame, ids: DataFrame) -> DataFrame:
         text, shingle = F.col("text"), partial(shingle_sets, width=self.width)
-        by_id = texts.groupBy("id").agg(F.max_by(text, _text_rank(text)).alias("text"))
+        longest = F.max_by(text, _text_rank(text)).alias("text")
+        by_id = sift(texts, ids, "id").suspects.groupBy("id").agg(longest)
         items = map_values(texts.sparkSession, text, shingle, "array<bigint>")
-        return by_id.select("id", items.alias("items"))
+        return by_id.join(ids, "id", "semi").select("id", items.alias("items"))
 
 
 def cut_segments(ordered: DataFrame, fragments: int) -> DataFrame:

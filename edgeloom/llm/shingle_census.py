@@ -22,7 +22,7 @@ from edgeloom.llm.ngrams import shingle_sets, starts_run
 from edgeloom.llm.workers import ship_package, slices
 from edgeloom.plans.parallel import shuffle_partitions
 
-# These bound the memory of a task at any corpus size.
+# A task takes one range or home at a time, so these bound its memory at any corpus size.
 _SHINGLES_PER_RANGE = 1_500_000
 _SHINGLES_PER_HOME = 3_000_000
 
@@ -33,14 +33,15 @@ def count_private_shingles(texts: DataFrame, width: int, total_shingles: int) ->
     """From an integer ``id`` and a ``text``, the ids that have ``private`` shingles."""
     spark = texts.sparkSession
     ship_package(spark)
+    tasks = shuffle_partitions(spark)
     ranges, homes = (
-        max(shuffle_partitions(spark), ceil(total_shingles / limit))
+        tasks * max(1, ceil(total_shingles / (tasks * limit)))
         for limit in (_SHINGLES_PER_RANGE, _SHINGLES_PER_HOME)
     )
     sent = texts.mapInArrow(partial(_send_shingles, width=width, ranges=ranges), _PARCELS)
-    by_range = sent.repartitionById(ranges, "address").groupBy("address")
+    by_range = sent.repartitionById(tasks, "address").groupBy("address")
     counted = by_range.applyInArrow(lambda parcels: _count_in_range(parcels, homes), _PARCELS)
-    by_home = counted.repartitionById(homes, "address").groupBy("address")
+    by_home = counted.repartitionById(tasks, "address").groupBy("address")
     return by_home.applyInArrow(_add_up, "id bigint, private bigint")
 
 
