@@ -6,13 +6,18 @@ from pyspark.sql import SparkSession
 
 from edgeloom.session import apply_defaults
 
-# With ICU's case mappings, the first ``lower`` in each executor builds a table of all code points,
-# which can hold up its tasks for more than a minute.
-_ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
+_TEXT_SETTINGS = {
+    # With ICU's case mappings, the first ``lower`` in each executor builds a table of all code
+    # points, which can hold up its tasks for more than a minute.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # A batch is held several times outside the heap, and 10,000 texts can be very large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
 
 
 def for_corpus(spark: SparkSession) -> SparkSession:
-    """Tune the session for skewed joins and for text, except where its owner has decided already."""
-    if spark.conf.get(_ICU_CASE_MAPPINGS, None) is None:
-        spark.conf.set(_ICU_CASE_MAPPINGS, "false")
+    """Tune the session for skewed joins and for text, except where its owner has decided."""
+    for name, value in _TEXT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return apply_defaults(spark)
