@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from edgeloom import files
 from edgeloom.llm.columns import column
+from edgeloom.llm.sieve import sift
 from edgeloom.llm.warc_format import format_record, pack_archive, skip_next, unpack_archive
 from edgeloom.llm.workers import BYTES_PER_SLICE, grouped_by_size, ship_package, slices
-from edgeloom.plans.combine import aggregate, splittable
+from edgeloom.plans.combine import aggregate, splittable, union_all
 from edgeloom.plans.parallel import for_each
 from edgeloom.plans.scratch import materialize, materialize_alone, scratch_scope
 
@@ -78,24 +79,27 @@ class WarcWriter:
         for_each(spark, rename, [n for n in files.list_names(spark, folder) if n.endswith(".txt")])
 
     def _with_originals(self, pages: DataFrame) -> DataFrame:
-        """Give each revisit its ``original``. Payloads travel by page id, never by a hot digest."""
+        """Give each revisit its ``original``. Only suspects travel, and never by a hot digest."""
         html = F.coalesce(column(self.html_column).cast("string"), F.lit(""))
         url = F.coalesce(F.nullif(column(self.url_column), F.lit("")), F.lit("about:blank"))
         rows = pages.select(
             column(self.id_column).cast("bigint").alias("id"),
             F.make_valid_utf8(url).alias("url"),
             html.cast("binary").alias("payload"),
-        ).selectExpr("struct(id, url, sha2(payload, 256) AS digest) AS page", "payload")
-        large = rows.where(f"page.id IS NOT NULL AND length(payload) >= {self.min_revisit_bytes}")
-        listed = materialize(large.select("page")).select("page", "page.digest")
+        )
+        page = "struct(id, url, sha2(payload, 256) AS digest) AS page"
+        large = rows.where(f"id IS NOT NULL AND length(payload) >= {self.min_revisit_bytes}")
+        listed = materialize(large.selectExpr(page)).select("page", "page.digest")
         firsts = aggregate(listed, "digest", original="min(page)", copies="count(*)")
-        revisits = (
+        revisits = materialize(
             listed.join(splittable(firsts.where("copies > 1")), "digest")
             .where("page <> original")
             .select("page", "original")
             .distinct()
         )
-        return rows.join(materialize(revisits), "page", "left")
+        sifted = sift(rows, revisits.select("page.id"), "id")
+        suspects, others = (part.selectExpr(page, "payload") for part in sifted)
+        return union_all([suspects.join(revisits, "page", "left"), others])
 
     def _archives(self, batches: Iterable[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for part in slices(b["payload"]) for r in b[part].to_pylist())
