@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from edgeloom.jobs import Job, all_jobs
 from edgeloom.plans.scratch import scratch_scope
@@ -12,9 +12,9 @@ from edgeloom.session import get_session
 from edgeloom.sinks.bundles import Versions
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run a job, store its result as a new version and print where that is."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs or all_jobs()).parse_args(arguments)
     spark = get_session(options.master)
     stores_tables = "out_dir" in inspect.signature(options.job).parameters
     with scratch_scope(spark):
@@ -24,10 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(f"{stored.path}/{options.name}")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="edgeloom", description=__doc__)
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         command.add_argument("input", help="the folder with one <table>.parquet per input table")
         command.add_argument("output", help="the folder for the result and all stored tables")
