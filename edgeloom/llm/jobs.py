@@ -190,6 +190,19 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", *best, "array_join(sort_array(found.license), ',') AS licenses")
 
 
+ALL_JOBS = (
+    toxicity_scores,
+    quality_scores,
+    exact_copies,
+    archived_pages,
+    token_round_trip,
+    source_mixture,
+    near_copies,
+    personal_data,
+    license_findings,
+)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, in a session that is set up for corpus work."""
     return FolderTables(for_corpus(spark), data_dir).read(name)

@@ -25,15 +25,6 @@ DEFINED_BY_SQL = {
     jobs.archived_pages: jobs.ARCHIVED_PAGES_SQL,
     jobs.near_copies: jobs.NEAR_COPIES_SQL,
 }
-ALL_JOBS = [
-    *DEFINED_BY_SQL,
-    jobs.toxicity_scores,
-    jobs.quality_scores,
-    jobs.token_round_trip,
-    jobs.source_mixture,
-    jobs.personal_data,
-    jobs.license_findings,
-]
 
 
 def write_corpus(spark, folder, texts) -> str:
@@ -56,8 +47,8 @@ def test_a_job_gives_the_rows_of_its_sql(spark, larger_sample, job):
 @pytest.mark.parametrize("texts", [ODD_TEXTS * 2, []], ids=["odd", "empty"])
 def test_every_job_gives_one_row_per_input_row(spark, tmp_path, texts):
     folder = write_corpus(spark, tmp_path, texts)
-    with running(spark, [*ALL_JOBS, corpus_pipeline.run], folder) as results:
-        for job in ALL_JOBS:
+    with running(spark, [*jobs.ALL_JOBS, corpus_pipeline.run], folder) as results:
+        for job in jobs.ALL_JOBS:
             result = results[job.__name__].result()
             assert [row[0] for row in rows_of(result)] == list(range(len(texts))), job.__name__
         tokens = results["run"].result().collect()
