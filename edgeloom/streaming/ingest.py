@@ -69,7 +69,8 @@ class VertexRegistry(Consumer):
         return Additions({"ids": index.rows.select("vid", "vkey")}, {"size": index.size})
 
     def process(self, batch: DataFrame) -> Additions:
-        keys = batch.where(f"{quoted(self.key)} IS NOT NULL").selectExpr(renamed(self.key, "vkey"))
+        key_type = self.initial_table("ids").schema["vkey"].dataType
+        keys = batch.select(batch[quoted(self.key)].cast(key_type).alias("vkey")).dropna()
         unseen = keys.distinct().join(self.matching("ids", keys), "vkey", "anti")
         fresh, size = number_rows(unseen, ["vkey"], "rank"), self.total("size")
         ids = fresh.rows.selectExpr(f"rank + {size} AS vid", "vkey")
