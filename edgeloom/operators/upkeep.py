@@ -57,7 +57,8 @@ class UpdateFeed:
     def winning(self, updates: DataFrame) -> DataFrame:
         """The feed reduced to the latest setting of each key's each value, one to a row.
 
-        That is all that has to be kept for updates that arrive later to be merged correctly.
+        That is all that has to be kept for updates that arrive later to be merged correctly. A key
+        whose updates set nothing still gets a row, since it may be a new one.
         """
         key, stamp = quoted(self.key), [quoted(self.time), quoted(self.number)]
         values, order = self._values(updates), ", ".join(stamp)
@@ -66,14 +67,16 @@ class UpdateFeed:
             for i, value in enumerate(values)
         }
 
-        def as_update(name: str, value: str) -> str:
-            kept = (*stamp, value)
+        def as_update(name: str, *set_values: str) -> str:
+            kept = (*stamp, *set_values)
             fields = (f"{name}.{c}" if c in kept else f"NULL AS {c}" for c in stamp + values)
             return f"IF({name} IS NULL, NULL, struct({', '.join(fields)}))"
 
-        rows = ", ".join(map(as_update, latest, values))
-        per_key = aggregate(updates.where(f"{key} IS NOT NULL"), key, **latest)
-        return per_key.selectExpr(key, f"inline(array_compact(array({rows})))")
+        settings = ", ".join(map(as_update, latest, values))
+        mention = f"IF(coalesce({settings}) IS NULL, {as_update('mention')}, NULL)"
+        keyed = updates.where(f"{key} IS NOT NULL")
+        per_key = aggregate(keyed, key, **latest, mention=f"max(struct({order}))")
+        return per_key.selectExpr(key, f"inline(array_compact(array({settings}, {mention})))")
 
     def merge(self, table: DataFrame, updates: DataFrame) -> DataFrame:
         """One row per key of either side, each value taken from the latest update that sets it.
