@@ -32,13 +32,14 @@ GROUP BY src
 HAVING count(*) >= :minimum
 """
 
+# Each edge is listed under the parameter values that select it, so both conditions are equalities.
 MAIN_CHANNELS = """
-SELECT e.channel, count(*) AS edge_count, count(DISTINCT e.dst) AS target_count
-FROM circles_edges e JOIN circles_vertices v ON v.id = e.dst
-WHERE e.src = parameters.person_id AND e.channel IS NOT NULL
-  AND (parameters.verified IS NULL OR v.verified = parameters.verified)
-GROUP BY e.channel
-ORDER BY edge_count DESC, e.channel
+SELECT channel, count(*) AS edge_count, count(DISTINCT dst) AS target_count
+FROM (SELECT e.*, explode(array_distinct(array(v.verified, NULL))) AS selected_by
+      FROM circles_edges e JOIN circles_vertices v ON v.id = e.dst)
+WHERE src = parameters.person_id AND selected_by <=> parameters.verified AND channel IS NOT NULL
+GROUP BY channel
+ORDER BY edge_count DESC, channel
 LIMIT 3
 """
 
