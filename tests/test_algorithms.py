@@ -91,7 +91,7 @@ def test_a_dense_core_does_not_hide_the_clustering_of_the_rest(spark):
     graph = graph_of(spark, range(4600), [*combinations(range(1000), 2), *small, *closing])
     (found,) = Triangles.of(graph).estimate().collect()
     assert found.triangles == pytest.approx(comb(1000, 3) + 300, rel=0.1)
-    assert found.mean_clustering == pytest.approx(1300 / 2200, abs=0.02)
+    assert found.mean_clustering == pytest.approx((1000 + 900) / (1000 + 900 + 900), abs=0.02)
 
 
 def test_communities_keep_merging_while_modularity_rises(spark):
