@@ -25,6 +25,8 @@ from edgeloom.plans.parallel import shuffle_partitions
 # A task takes one range or home at a time, so these bound its memory at any corpus size.
 _SHINGLES_PER_RANGE = 1_500_000
 _SHINGLES_PER_HOME = 3_000_000
+# The shingles of this much text are packed together, so that parcels aren't tiny.
+_BYTES_PER_SENDING = 2 * 2**20
 
 _PARCELS = "address int, ids binary, numbers binary"
 
@@ -50,7 +52,7 @@ def _send_shingles(
 ) -> Iterator[pa.RecordBatch]:
     """A hash's high half picks its range. The low half is sent, its last bit set if it repeats."""
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _BYTES_PER_SENDING):
             sets = shingle_sets(batch["text"][part], width)
             hashes = sets.values.to_numpy().view(np.uint64)
             order = np.argsort(hashes)
@@ -61,6 +63,7 @@ def _send_shingles(
             hashes = hashes[sent]
             numbers = hashes.astype(np.uint32) >> 1 << 1 | repeats[sent]
             yield _pack((hashes >> 32) * ranges >> 32, ids, numbers)
+        pa.default_memory_pool().release_unused()
 
 
 def _count_in_range(parcels: pa.Table, homes: int) -> pa.Table:

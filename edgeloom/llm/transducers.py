@@ -90,12 +90,11 @@ class MergeTransducer:
 
     def _start_afresh(self) -> None:
         """State 0 disputes nothing. Arcs are numbered from 1, so that 0 marks a free slot."""
-        self._disputed, self._states = [b""], {b"": 0}
+        self._states, self._disputed, self._final_outputs = {b"": 0}, [b""], [()]
         self._keys, self._targets = array("q", [-1]), array("q", [0])
         self._outputs, self._output_bounds = bytearray(), array("i", [0, 0])
         # A hash table of arcs that NumPy can search, with room for all that one more call may add.
         self._slots = array("i", [0]) * (2 * self._max_arcs + 4 * _BYTES_IN_STEP)
-        self._merged: dict[bytes, tuple[int, ...]] = {}
 
     def _home(self, keys: np.ndarray | int) -> np.ndarray | int:
         return (keys * 0x9E3779B1 & 0xFFFFFFFF) * len(self._slots) >> 32
@@ -119,13 +118,14 @@ class MergeTransducer:
         state = self._states.setdefault(disputed, len(self._disputed))
         if state == len(self._disputed):
             self._disputed.append(disputed)
+            self._final_outputs.append(self._merge(disputed))
         return state
 
     def _determinise(self, key: int) -> int:
         """Build the arc for a state and a symbol."""
         state, symbol = divmod(key, _SYMBOLS)
         if symbol == _END:
-            emitted, disputed = self._tokens(self._disputed[state]), b""
+            emitted, disputed = self._final_outputs[state], b""
         else:
             emitted, disputed = self._settle(self._disputed[state] + _SINGLE_BYTES[symbol])
         self._keys.append(key)
@@ -137,7 +137,7 @@ class MergeTransducer:
     def _settle(self, read: bytes) -> tuple[tuple[int, ...], bytes]:
         """The tokens on which all guesses about these bytes agree, and the bytes after them."""
         starts = [at for at in range(len(read)) if read[at:] in self._token_starts]
-        guesses = [self._tokens(read[:at]) for at in starts]
+        guesses = [self._final_outputs[self._state(read[:at])] for at in starts]
         # What the first and the last in sorted order begin with, all begin with.
         count = settled = 0
         for low, high in zip(min(guesses), max(guesses)):
@@ -146,11 +146,6 @@ class MergeTransducer:
             count, settled = count + 1, settled + self._lengths[low]
         return guesses[0][:count], read[settled:]
 
-    def _tokens(self, data: bytes) -> tuple[int, ...]:
-        if (tokens := self._merged.get(data)) is None:
-            tokens = self._merged[data] = self._merge(data)
-        return tokens
-
     def _merge(self, data: bytes) -> tuple[int, ...]:
         """The tokens of a few bytes that nothing follows: lowest rank first, leftmost on a tie."""
         rank_of, parts = self._ranks.get, [_SINGLE_BYTES[byte] for byte in data]

@@ -22,7 +22,7 @@ from edgeloom.plans.scratch import new_folder
 Item = TypeVar("Item")
 
 # A task works on about this much text at a time, whatever the size of the batches it is sent.
-BYTES_PER_SLICE = 2 * 2**20
+BYTES_PER_SLICE = 2**19
 
 _ARCHIVE_NAME = "edgeloom-code.zip"
 _shipping = Lock()
@@ -42,6 +42,17 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(files.qualified(spark, path))
 
 
+def make_room_for_workers(spark: SparkSession) -> None:
+    """Ask the executors to collect their garbage, which returns idle heap to their machines.
+
+    A JVM otherwise keeps all the heap that earlier shuffles needed, while Python workers have to
+    fit beside it. No result depends on every executor being reached.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    calls = spark.range(slots, numPartitions=slots).selectExpr("reflect('java.lang.System', 'gc')")
+    calls.write.format("noop").mode("append").save()
+
+
 def slices(values: pa.Array, limit: int = BYTES_PER_SLICE) -> Iterator[slice]:
     """Cut strings or bytes into runs of about ``limit`` bytes; no value is cut."""
     sizes = pc.binary_length(values).to_numpy()
@@ -72,7 +83,9 @@ def map_values(
     ship_package(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(batch[part]) for batch in batches for part in slices(batch))
+        for batch in batches:
+            yield from (function(batch[part]) for part in slices(batch))
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from copying the call into every expression that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
