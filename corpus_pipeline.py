@@ -16,11 +16,13 @@ from edgeloom.llm.exact_dedup import drop_exact_copies
 from edgeloom.llm.jaccard_join import JaccardJoin
 from edgeloom.llm.session import for_corpus
 from edgeloom.llm.toxicity import drop_toxic, fit_toxicity
+from edgeloom.llm.workers import make_room_for_workers
 from edgeloom.plans.scratch import LoopState
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that the model rejects."""
+    make_room_for_workers(for_corpus(spark))
     model = fit_toxicity(jobs.training_set(docs, sf_dir, "toxic"))
     return drop_toxic(docs, model, jobs.TOXICITY_THRESHOLD)
 
@@ -32,7 +34,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep the smallest id. Rows without words or an id stay."""
-    for_corpus(spark)
+    make_room_for_workers(for_corpus(spark))
     return JaccardJoin().drop_near_copies(docs)
 
 
@@ -44,8 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its packed ``token_ids``, and tell whether they decode to its text again."""
+    make_room_for_workers(for_corpus(spark))
     described, ids = ["doc_id", "lang", "source"], F.col("tokens.ids")
-    tokens = jobs.open_tokenizer(for_corpus(spark)).round_trip("text").alias("tokens")
+    tokens = jobs.open_tokenizer(spark).round_trip("text").alias("tokens")
     return docs.select(*described, "text", tokens).select(
         *described,
         ids.alias("token_ids"),
