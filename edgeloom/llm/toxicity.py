@@ -4,6 +4,9 @@ A few words make a text toxic, however long it is, so features are indicators an
 length. Every slot has its own learning rate, which lets a rare insult gain weight within a few
 sightings, and the L1 term leaves all but some hundred of the eight million weights at zero
 (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013).
+
+A long text has thousands of harmless features, which together could explain its label as well as
+its one insult does. So a slot must first show some evidence to be admitted to the fit.
 """
 
 from __future__ import annotations
@@ -40,6 +43,33 @@ def _slots(texts: pa.Array) -> pa.ListArray:
 WORDS_AND_SKIP_GRAMS = FeatureSpace(_slots, 2 * 2**_SLOT_BITS + 1)
 
 
+@dataclass(frozen=True)
+class Admission:
+    """Admits the slots that toxic texts have ``least_z`` standard deviations more often than chance.
+
+    Slots that ``common_share`` of all texts have are admitted too. They are seen often enough to be
+    estimated well, and they carry the base rates of languages and genres.
+    """
+
+    least_z: float = 4.0
+    common_share: float = 0.1
+
+    def narrow(self, examples: Sequence[Example], size: int) -> list[Example]:
+        """The same examples with only the intercept and the admitted slots, seen at least twice."""
+        holders, toxic_holders = np.zeros((2, size), np.min_scalar_type(len(examples)))
+        for slots, label in examples:
+            holders[slots] += 1
+            if label:
+                toxic_holders[slots] += 1
+        rate = sum(label for _, label in examples) / max(len(examples), 1)
+        admitted = holders > 1
+        seen, toxic = holders[admitted], toxic_holders[admitted]
+        is_telling = toxic - rate * seen >= self.least_z * np.sqrt(seen * rate * (1 - rate))
+        admitted[admitted.nonzero()] = is_telling | (seen >= self.common_share * len(examples))
+        admitted[0] = True
+        return [Example(slots[admitted[slots]], label) for slots, label in examples]
+
+
 @dataclass(frozen=True)
 class FtrlProximal:
     """A slot's rate is ``alpha / (beta + norm of its past gradients)``; ``l1`` sets sparsity."""
@@ -72,10 +102,13 @@ class FtrlProximal:
         return (pull.clip(-self.l1, self.l1) - pull) / ((self.beta + norm) / self.alpha + self.l2)
 
 
-def fit_toxicity(training: TrainingSet, solver: FtrlProximal = FtrlProximal()) -> LinearModel:
+def fit_toxicity(
+    training: TrainingSet, solver: FtrlProximal = FtrlProximal(), admission: Admission = Admission()
+) -> LinearModel:
     """Learn what label 1 marks. Without any labelled text, every score is 0.5."""
     space = WORDS_AND_SKIP_GRAMS
-    return LinearModel.from_dense(space, solver.fit(training.examples(space), space.size))
+    examples = admission.narrow(training.examples(space), space.size)
+    return LinearModel.from_dense(space, solver.fit(examples, space.size))
 
 
 def drop_toxic(

@@ -12,7 +12,13 @@ import pytest
 
 from edgeloom.llm.classifier import Example, TrainingSet
 from edgeloom.llm.quality import NaiveBayesSvm, fit_quality
-from edgeloom.llm.toxicity import WORDS_AND_SKIP_GRAMS, FtrlProximal, drop_toxic, fit_toxicity
+from edgeloom.llm.toxicity import (
+    WORDS_AND_SKIP_GRAMS,
+    Admission,
+    FtrlProximal,
+    drop_toxic,
+    fit_toxicity,
+)
 from edgeloom.sources.frames import small_frame
 from tests.llm.corpora import ODD_TEXTS, prose, texts_frame, with_clashing_columns
 from tests.support import rows_of
@@ -51,6 +57,24 @@ def test_ftrl_follows_the_per_coordinate_recurrence():
     assert 0 < np.count_nonzero(fitted) < 40
 
 
+def test_only_telling_and_common_slots_are_admitted():
+    intercept, telling, common, by_chance, seen_once = range(5)
+    holders = {
+        intercept: range(400),
+        telling: range(4),
+        common: range(0, 400, 2),
+        by_chance: range(0, 400, 20),
+        seen_once: [5],
+    }
+    sets = [[slot for slot, rows in holders.items() if n in rows] for n in range(400)]
+    examples = [Example(np.array(slots), int(n < 10)) for n, slots in enumerate(sets)]
+    narrowed = Admission().narrow(examples, len(holders))
+    assert {slot for slots, _ in narrowed for slot in slots} == {intercept, telling, common}
+    assert [label for _, label in narrowed] == [label for _, label in examples]
+    assert Admission().narrow([], len(holders)) == []
+    assert list(Admission().narrow(examples[:1], len(holders))[0].slots) == [intercept]
+
+
 def test_dual_descent_reaches_the_minimum_of_the_hinge_loss():
     solver, examples = NaiveBayesSvm(0.1, tolerance=1e-6, max_epochs=5000), random_examples(80, 12)
     scales = solver.log_count_ratios(examples, 12)
