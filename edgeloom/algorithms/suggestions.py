@@ -6,6 +6,9 @@ hubs are never formed. Vertices that point at the same hubs are an *audience*, t
 same hubs point are a *roster*, and hubs give one score to each pair of an audience and a roster.
 A vertex with ``d`` edges needs only the ``k + d + 1`` best by that score: at least ``k`` of them
 are candidates, and they beat anything further down that no ordinary path reaches.
+
+Every path carries its audience and its roster, so paths are shuffled once and no table with a row
+per vertex has to be broadcast to them.
 """
 
 from __future__ import annotations
@@ -14,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import with_reverse
-from edgeloom.plans.combine import aggregate, splittable, top_per_group, union_all
+from edgeloom.plans.combine import aggregate, fits_broadcast, splittable, top_per_group, union_all
 from edgeloom.plans.numbering import expand_ranges, rank_within
-from edgeloom.plans.parallel import together
+from edgeloom.plans.parallel import task_count, together
 from edgeloom.plans.scratch import materialize, measure
 from edgeloom.plans.tiles import join_in_tiles
 
+# The candidates of a vertex with more edges than this are ranked by several tasks.
+_CONTACTS_PER_LANE = 1024
+# A task holds its paths twice, to sum and to sort them.
+_COPIES_HELD = 2
+
 
 def two_hop_candidates(
     arcs: DataFrame, k: int, votes: DataFrame | None = None, hub_paths: int | None = None
@@ -44,35 +52,53 @@ def two_hop_candidates(
         hubs=f"count_if(paths > {limit})",
         paths=f"coalesce(sum(IF(paths <= {limit}, paths, 0)), 0)",
     )
+    needs = middles.selectExpr(
+        "via AS id",
+        f"leaving + {k + 1} AS needed",
+        f"ceil(leaving / {_CONTACTS_PER_LANE}) AS lanes",
+    )
+    busy = materialize(needs.where("lanes > 1").drop("needed"))
     contacts, onward = arcs.toDF("id", "via"), arcs.toDF("via", "candidate")
-    ordinary = middles.where(f"paths <= {limit}").selectExpr("via", "vote", "paths AS matches")
-    ballots = [
-        join_in_tiles(contacts, onward, "via", ordinary, found["paths"]).drop("via"),
-        arcs.selectExpr("src AS id", "dst AS candidate", "true AS linked"),
-    ]
+    starts, ends = contacts.join(busy, "id", "left"), onward
+    ballots = [starts.selectExpr("id", "lanes", "via AS candidate", "true AS linked")]
     if found["hubs"]:
-        hubs = middles.where(f"paths > {limit}").select("via", "vote")
-        needs = middles.selectExpr("via AS id", f"leaving + {k + 1} AS needed")
+        hubs = materialize(middles.where(f"paths > {limit}").select("via", "vote"))
         members, targets = together(
             arcs.sparkSession,
             lambda: materialize(_by_hubs(contacts, hubs, "id", "audience").join(needs, "id")),
             lambda: materialize(_by_hubs(onward, hubs, "candidate", "roster")),
         )
-        scores = _add_hub_votes(_score([*ballots, _leaders(members, targets)]), members, targets)
-    else:
-        scores = _score(ballots)
-    best = top_per_group(scores, "id", [F.desc("score"), "candidate"], k)
+        starts = starts.join(members.select("id", "audience").hint("merge"), "id", "left")
+        ends = ends.join(targets.select("candidate", "roster").hint("merge"), "candidate", "left")
+        ballots.append(_leaders(members, targets))
+    ordinary = middles.where(f"paths <= {limit}").selectExpr("via", "vote", "paths AS matches")
+    ballots.append(join_in_tiles(starts, ends, "via", ordinary, found["paths"]).drop("via"))
+    scores = _score(union_all(ballots), int(found["paths"]) + measured["size"])
+    if found["hubs"]:
+        scores = _add_hub_votes(scores, members, targets)
+    best = top_per_group(
+        scores.select("id", "candidate", "score"), "id", [F.desc("score"), "candidate"], k
+    )
     return best.select("id", "position", "candidate", "score")
 
 
-def _score(ballots: list[DataFrame]) -> DataFrame:
+def _score(ballots: DataFrame, size: int) -> DataFrame:
+    """Sum the votes of each unlinked pair. One task gets all candidates in a lane of a vertex."""
+    groups = {name: f"max({name})" for name in ("audience", "roster") if name in ballots.columns}
+    dealt = (
+        ballots.where("id <> candidate")
+        .selectExpr("*", "pmod(xxhash64(candidate), coalesce(lanes, 1)) AS lane")
+        .drop("lanes")
+        .repartition(task_count(ballots.sparkSession, _COPIES_HELD * size), "id", "lane")
+    )
     summed = aggregate(
-        union_all(ballots).where("id <> candidate"),
-        ["id", "candidate"],
+        dealt,
+        ["id", "lane", "candidate"],
         score="coalesce(sum(vote), 0)",
         linked="count(linked) > 0",
+        **groups,
     )
-    return summed.where("NOT linked").drop("linked")
+    return summed.where("NOT linked").drop("lane", "linked")
 
 
 def _by_hubs(links: DataFrame, hubs: DataFrame, vertex: str, group: str) -> DataFrame:
@@ -103,17 +129,32 @@ def _leaders(members: DataFrame, targets: DataFrame) -> DataFrame:
     shortlists = materialize(
         expand_ranges(quotas, "quota", "place")
         .join(places, ["roster", "place"])
-        .select("audience", "votes", "candidate")
+        .select("audience", "votes", "candidate", "roster")
     )
     ranking = rank_within(shortlists, "audience", [F.desc("votes"), "candidate"], "rank")
     wanted = expand_ranges(members.drop("hubs"), "needed", "rank")
-    return wanted.join(ranking, ["audience", "rank"]).select("id", "candidate")
+    return wanted.join(ranking, ["audience", "rank"]).select(
+        "id", "lanes", "audience", "candidate", "roster"
+    )
 
 
 def _add_hub_votes(scores: DataFrame, members: DataFrame, targets: DataFrame) -> DataFrame:
-    votes = "aggregate(followed, 0L, (sum, h) -> sum + IF(array_contains(vias, h.via), h.vote, 0))"
+    shared = "array_contains(listed.via, h.via)"
+    votes = f"aggregate(followed, 0L, (sum, h) -> sum + IF({shared}, h.vote, 0))"
     return (
-        scores.join(targets.selectExpr("candidate", "hubs.via AS vias"), "candidate", "left")
-        .join(members.selectExpr("id", "hubs AS followed"), "id", "left")
-        .selectExpr("id", "candidate", f"score + coalesce({votes}, 0) AS score")
+        scores.join(_hubs_of(targets, "roster", "listed"), "roster", "left")
+        .join(_hubs_of(members, "audience", "followed"), "audience", "left")
+        .selectExpr(
+            "id", "candidate", f"score + IF(roster IS NULL, 0, coalesce({votes}, 0)) AS score"
+        )
+    )
+
+
+def _hubs_of(vertices: DataFrame, group: str, name: str) -> DataFrame:
+    """Each group's hubs, as ``name``. They are broadcast only if all lists together are short."""
+    lists, counted = measure(
+        vertices.selectExpr(group, f"hubs AS {name}").distinct(),
+        entries=f"coalesce(sum(size({name}) + 1), 0)",
     )
+    is_small = fits_broadcast(lists.selectExpr(f"inline({name})").drop("via"), counted["entries"])
+    return lists.hint("broadcast" if is_small else "merge")

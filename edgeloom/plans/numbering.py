@@ -116,7 +116,10 @@ def in_index_order(rows: DataFrame, index: str, size: int) -> DataFrame:
 
 
 def expand_ranges(rows: DataFrame, length: str, name: str) -> DataFrame:
-    """Repeat each row with ``name`` running from 0 to ``length - 1``; long runs span tasks."""
+    """Repeat each row with ``name`` running from 0 to ``length - 1``; long runs span tasks.
+
+    Spark takes the result to be as small as ``rows``, so it is marked not to be broadcast.
+    """
     piece = free_name("piece", rows.columns)
     pieces = rows.where(f"{length} > 0").selectExpr(
         "*", f"explode(sequence(0L, {length} - 1, {_RANGE_PIECE})) AS {piece}"
@@ -126,6 +129,7 @@ def expand_ranges(rows: DataFrame, length: str, name: str) -> DataFrame:
         pieces.repartition(shuffle_partitions(rows.sparkSession), *pieces.columns)
         .selectExpr("*", f"explode(sequence({piece}, {last})) AS {name}")
         .drop(piece)
+        .hint("merge")
     )
 
 
