@@ -10,17 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgeloom.errors import GraphError, GraphKindError
-from edgeloom.functions.names import columns_except, quoted, renamed, safe_names
+from edgeloom.functions.names import columns_except, free_name, quoted, renamed, safe_names
 from edgeloom.graph import EdgeTable, PropertyGraph, Relation, VertexTable
 from edgeloom.operators.ids import VertexIndex, full_order, index_graph
 from edgeloom.plans.combine import aggregate, splittable, union_all
-from edgeloom.plans.numbering import Numbered, number_rows, running_totals
+from edgeloom.plans.numbering import Blocks, Numbered, in_index_order, number_rows, running_totals
 from edgeloom.plans.parallel import for_each, together
 from edgeloom.sources.frames import TableLike, as_frame
 from edgeloom.sources.tables import Tables
@@ -107,6 +108,10 @@ class Adjacency(IndexedEdges):
         """The edge index ``(pos, src, dst, weight)``."""
         return self.edges.select("pos", "src", "dst", self.weights().alias("weight"))
 
+    def edges_in_order(self) -> DataFrame:
+        """The edges as sorted partitions of consecutive ``pos``."""
+        return in_index_order(self.edges, "pos", self.edge_count)
+
     def edges_with_ranges(self) -> DataFrame:
         """Every edge with the ``row_start`` and ``row_end`` of its source."""
         ranges = self.edges.groupBy("src").agg(
@@ -216,22 +221,33 @@ def row_ranges(vertices: Numbered, addends: DataFrame | None = None) -> DataFram
     )
 
 
-def with_sources(offsets: DataFrame, slots: DataFrame) -> DataFrame:
+def with_sources(offsets: DataFrame, slots: DataFrame, edge_count: int | None = None) -> DataFrame:
     """Give each slot, which has ``pos`` and ``dst``, the ``src`` and ``src_vkey`` of its range.
 
     Positions are cut into fixed blocks. Each source puts a marker where its range starts and at the
     head of every further block that it covers, and each edge takes the nearest marker before it.
-    That needs one shuffle and no range join, and a hub fills many small blocks.
+    That needs one shuffle and no range join, and a hub fills many small blocks. Given the
+    ``edge_count``, the same shuffle leaves sorted partitions of consecutive ``pos``.
     """
     size = _EXPANSION_BLOCK
+    if edge_count is not None:
+        tasks = Blocks.of(slots, edge_count)
+        blocks_per_task = ceil(tasks.length / size)
+        size = ceil(tasks.length / blocks_per_task)
+        tasks = replace(tasks, length=size * blocks_per_task)
     blocks = f"sequence(row_start DIV {size}, (row_end - 1) DIV {size})"
     markers = (
         offsets.where("row_end > row_start")
         .selectExpr("vid", "vkey", "row_start", f"explode({blocks}) AS block")
         .selectExpr(f"greatest(row_start, block * {size}) AS pos", "vid AS src", "vkey AS src_vkey")
     )
-    before = f"PARTITION BY pos DIV {size} ORDER BY pos, dst ROWS UNBOUNDED PRECEDING"
-    filled = union_all([slots, markers]).selectExpr(
+    rows, block = union_all([slots, markers]), f"pos DIV {size}"
+    if edge_count is not None:
+        task = free_name("task", rows.columns)
+        rows = rows.selectExpr("*", f"{tasks.containing('pos')} AS {task}")
+        rows, block = rows.repartitionById(tasks.count, task), f"{block}, {task}"
+    before = f"PARTITION BY {block} ORDER BY pos, dst ROWS UNBOUNDED PRECEDING"
+    filled = rows.selectExpr(
         "pos",
         f"last(src, true) OVER ({before}) AS src",
         "dst",

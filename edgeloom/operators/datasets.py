@@ -92,9 +92,10 @@ def assemble_dataset(
     nodes, relations = dict(for_each(graph.spark, index, graph.vertex_tables)), {}
     for table in graph.edge_tables:
         source, name, target = table.relation
-        count = adjacencies[name].edge_count
-        edges = in_index_order(adjacencies[name].edges.select(columns[name]), "pos", count)
-        relations[table.relation] = Adjacency(nodes[source], nodes[target], edges, count)
+        edges = adjacencies[name].edges_in_order().select(columns[name])
+        relations[table.relation] = replace(
+            adjacencies[name], sources=nodes[source], targets=nodes[target], edges=edges
+        )
     return GraphDataset(nodes, relations)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from edgeloom.functions.names import columns_except, quoted
 from edgeloom.operators.adjacency import Adjacency, with_sources
 from edgeloom.operators.ids import VertexIndex
 from edgeloom.plans.combine import union_all
+from edgeloom.plans.numbering import in_index_order
 from edgeloom.sinks.bundles import Bundle, Versions
 
 DEFAULT_ADJACENCY_ID = 1
@@ -76,8 +78,26 @@ class StoredAdjacency:
         sources = targets = VertexIndex(self.offsets().select("vid", "vkey"), self.shape[0])
         if "target_keys" in self.bundle.schemas:
             targets = VertexIndex(self.target_keys(), self.shape[1])
-        edges = with_sources(self.offsets(), self.destinations()).drop("src_vkey")
-        return Adjacency(sources, targets, edges, self.edge_count)
+        edges = with_sources(self.offsets(), self.destinations(), self.edge_count).drop("src_vkey")
+        return _Restored(sources, targets, edges, self.edge_count, self.offsets(), edges)
+
+
+@dataclass(frozen=True)
+class _Restored(Adjacency):
+    """An adjacency that reuses the row ranges and the order in which it was read from a store."""
+
+    stored_offsets: DataFrame
+    stored_edges: DataFrame
+
+    @cached_property
+    def offsets(self) -> DataFrame:
+        ranges = self.stored_offsets.selectExpr(
+            "vid", "row_end - row_start AS out_degree", "row_start", "row_end"
+        )
+        return in_index_order(self.sources.rows.join(ranges, "vid"), "vid", self.sources.size)
+
+    def edges_in_order(self) -> DataFrame:
+        return self.edges if self.edges is self.stored_edges else super().edges_in_order()
 
 
 @dataclass(frozen=True)
