@@ -19,7 +19,7 @@ from edgeloom.functions.values import hashed_fraction
 from edgeloom.graph import Graph
 from edgeloom.plans.combine import aggregate, splittable
 from edgeloom.plans.numbering import number_rows
-from edgeloom.plans.routing import Router, others, own
+from edgeloom.plans.routing import Router
 from edgeloom.plans.scratch import LoopState, materialize
 
 DEFAULT_MIN_GAIN = 0.01
@@ -54,18 +54,14 @@ def partition_evenly(graph: Graph, shards: int, min_gain: float = DEFAULT_MIN_GA
     with Router(_weighted_links(graph)) as router:
         line = number_rows(_cluster(router, min_gain), ["label", "first_label", "id"], "place")
         shard = f"int({shards} * place DIV {max(1, line.size)}) AS shard"
-        per_shard = aggregate(
-            router.send(line.rows.selectExpr("id", shard), line.size),
-            ["dst", "shard"],
-            links="sum(weight)",
-            home="bool_or(src = dst)",
-        )
+        homes = line.rows.selectExpr("id", shard)
+        sent = router.send(homes.toDF("id", "origin"), line.size)
         placed = aggregate(
-            per_shard.withColumnRenamed("dst", "id"),
+            router.tally(sent, "origin", homes, links="sum(weight)"),
             "id",
             degree="sum(links)",
-            shard="max(IF(home, shard, NULL))",
-            remote="sum(IF(home, 0, links))",
+            shard="max(shard)",
+            remote="sum(IF(origin = shard, 0, links))",
         )
         return materialize(placed)
 
@@ -98,16 +94,21 @@ def _sweep(router: Router, moves: Sequence[str], min_gain: float) -> tuple[DataF
     share, rows, history = f"volume / {whole['volume']}", state.rows, []
     for allowed in cycle(moves):
         totals = splittable(aggregate(rows, "label", total="sum(volume)"))
-        options = aggregate(
-            router.send(rows.drop("best").join(totals, "label"), whole["size"]),
-            ["dst", "label"],
+        options = router.tally(
+            router.send(rows.select("id", "label").join(totals, "label"), whole["size"]),
+            "label",
+            rows.withColumnRenamed("label", "current"),
             # A vertex's loop adds one vote for staying, which damps moves that gain almost nothing.
-            votes=f"coalesce({others('sum', 'weight')}, 0) + count_if(src = dst)",
-            rest=f"max(total) - coalesce({own('volume')}, 0)",
-            surplus=f"sum(weight) - {own(f'{share} * total')}",
-        ).withColumnRenamed("dst", "id")
+            votes="sum(IF(is_own, 1, weight))",
+            links="sum(weight)",
+            total="max(total)",
+        ).selectExpr(
+            "*",
+            "total - IF(label = current, volume, 0) AS rest",
+            f"IF(label = current, links - {share} * total, NULL) AS surplus",
+        )
         chosen = aggregate(
-            options.join(rows.withColumnRenamed("label", "current"), "id").where(allowed),
+            options.where(allowed),
             ["id", "volume", "current", "best"],
             label=f"max_by(label, votes - {share} * rest + {_TIE_BREAK})",
             surplus="max(surplus)",

@@ -57,8 +57,7 @@ class Router:
         if size is not None and fits_broadcast(values, size):
             senders = F.broadcast(senders)
         elif self._hub_lanes:
-            lanes = F.explode(F.sequence(F.lit(0), self._lane_count() - 1))
-            senders, keys = senders.withColumn("lane", lanes), [*keys, "lane"]
+            senders, keys = self._in_every_lane(senders, "src"), [*keys, "lane"]
         sent = self._layout.join(senders, keys)
         return sent.drop("lane") if self._hub_lanes else sent
 
@@ -71,6 +70,23 @@ class Router:
         sent = self.send(vertices, self._loop_count)
         return aggregate(sent, "dst", **measures).withColumnRenamed("dst", "id")
 
+    def tally(self, sent: DataFrame, by: str, vertices: DataFrame, /, **measures: str) -> DataFrame:
+        """SQL aggregates over what each ``id`` was ``sent``, per value of ``by``, in one shuffle.
+
+        The aggregates see ``is_own`` in place of an edge's ends, and the result also has the
+        receiver's columns in ``vertices``. Every edge must have its mirror image, so that the hubs
+        are the busy receivers too; their values are dealt into lanes.
+        """
+        sent, keys = sent.withColumn("id", F.col("dst")), ["id"]
+        if self._hub_lanes:
+            lane = F.pmod(F.xxhash64(by), self._lane_count("id"))
+            sent = sent.withColumn("lane", lane.cast("int"))
+            vertices, keys = self._in_every_lane(vertices, "id"), ["id", "lane"]
+        sent = sent.withColumn("is_own", F.expr("src = dst")).drop("src", "dst")
+        sent, vertices = (rows.repartition(self._partitions, *keys) for rows in (sent, vertices))
+        totals = aggregate(sent, [*keys, by], **measures)
+        return totals.join(vertices.hint("shuffle_hash"), keys).drop("lane")
+
     def _find_hubs(self) -> dict[Any, int]:
         """The number of lanes of each hub, largest first."""
         share = self._edge_count / self._partitions
@@ -78,9 +94,13 @@ class Router:
         hubs.sort(key=lambda hub: hub["count"], reverse=True)
         return {hub: ceil(_LANES_PER_PARTITION * degree / share) for hub, degree in hubs}
 
-    def _lane_count(self) -> Column:
+    def _lane_count(self, vertex: str = "src") -> Column:
         counts = F.map_from_arrays(F.lit([*self._hub_lanes]), F.lit([*self._hub_lanes.values()]))
-        return F.when(F.col("src").isin(*self._hub_lanes), counts[F.col("src")]).otherwise(1)
+        return F.when(F.col(vertex).isin(*self._hub_lanes), counts[F.col(vertex)]).otherwise(1)
+
+    def _in_every_lane(self, rows: DataFrame, vertex: str) -> DataFrame:
+        lanes = F.sequence(F.lit(0), self._lane_count(vertex) - 1)
+        return rows.withColumn("lane", F.explode(lanes))
 
     def _by_source(self) -> DataFrame:
         edges, keys = self.edges, self._keys
