@@ -14,7 +14,6 @@ from itertools import cycle
 
 from pyspark.sql import DataFrame
 
-from edgeloom.algorithms.components import relabel
 from edgeloom.functions.values import hashed_fraction
 from edgeloom.graph import Graph
 from edgeloom.plans.combine import aggregate, splittable
@@ -77,12 +76,19 @@ def _cluster(router: Router, min_gain: float, moves: Sequence[str] = _ANY_MOVE)
     # Free moves can cancel each other out, so only one-way moves show that no gain is left.
     if gain < min_gain and moves == _ONE_WAY_MOVES:
         return members.selectExpr("*", "first_label AS label")
-    between = relabel(router.edges, members.select("id", "first_label"))
-    with Router(aggregate(between, ["src", "dst"], weight="sum(weight)")) as coarse:
+    with Router(_between_communities(router, members)) as coarse:
         merged = _cluster(coarse, min_gain, _ONE_WAY_MOVES)
     return materialize(members.join(merged.selectExpr("id AS first_label", "label"), "first_label"))
 
 
+def _between_communities(router: Router, members: DataFrame) -> DataFrame:
+    """The total ``weight`` of the links from each community to each, itself included."""
+    sent = router.send(members.selectExpr("id", "first_label AS origin"))
+    links = router.tally(sent, "origin", members.select("id", "first_label"), weight="sum(weight)")
+    ends = links.selectExpr("origin AS src", "first_label AS dst", "weight")
+    return aggregate(ends, ["src", "dst"], weight="sum(weight)")
+
+
 def _sweep(router: Router, moves: Sequence[str], min_gain: float) -> tuple[DataFrame, float]:
     """``id``, ``label`` and link ``volume`` in the best division met, and its gain in modularity.
 
