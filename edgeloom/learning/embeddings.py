@@ -4,6 +4,8 @@ Random vectors are averaged over ``hops`` neighbourhoods and then decorrelated.
 default, projects each vertex's short random walks and so keeps small circles apart. Further passes
 are subspace iteration, which tends to the spectral embedding and its coarse structure. Only a
 ``width`` by ``width`` covariance matrix is ever collected.
+
+A random vector follows from its vertex's id, so the first hop computes it where it is needed.
 """
 
 from __future__ import annotations
@@ -28,12 +30,12 @@ def embed_vertices(
 ) -> DataFrame:
     """``id``, ``degree`` and an ``embedding`` of length 1, or of zeros without any neighbour."""
     names = [f"x{i}" for i in range(width)]
-    noise = (f"{hashed_fraction(seed, i, 'id')} - 0.5 AS {x}" for i, x in enumerate(names))
-    vectors = graph.vertices.selectExpr("id", *noise)
+    noise = (f"{hashed_fraction(seed, i, 'src')} - 0.5 AS {x}" for i, x in enumerate(names))
     means = {"degree": "count(*) - 1", **{x: f"sum({x}) / count(*)" for x in names}}
     with Router(graph.with_loops(graph.neighbours())) as router:
-        for _ in range(passes):
-            for _ in range(hops):
+        vectors = aggregate(router.mirrored().selectExpr("dst AS id", *noise), "id", **means)
+        for done in range(passes):
+            for _ in range(hops if done else hops - 1):
                 vectors = router.gather(vectors, **means)
             vectors = _decorrelate(materialize(vectors), names)
     return _to_unit_length(vectors, names)

@@ -56,8 +56,11 @@ class Router:
         senders, keys = values.withColumnRenamed("id", "src"), self._keys
         if size is not None and fits_broadcast(values, size):
             senders = F.broadcast(senders)
-        elif self._hub_lanes:
-            senders, keys = self._in_every_lane(senders, "src"), [*keys, "lane"]
+        else:
+            if self._hub_lanes:
+                senders, keys = self._in_every_lane(senders, "src"), [*keys, "lane"]
+            # Left alone, Spark moves the edges to values that come in more partitions.
+            senders = senders.repartition(self._partitions, *keys)
         sent = self._layout.join(senders, keys)
         return sent.drop("lane") if self._hub_lanes else sent
 
@@ -70,6 +73,10 @@ class Router:
         sent = self.send(vertices, self._loop_count)
         return aggregate(sent, "dst", **measures).withColumnRenamed("dst", "id")
 
+    def mirrored(self) -> DataFrame:
+        """Every edge turned around, and so laid out by ``dst``, to be combined where it lies."""
+        return self._layout.selectExpr("dst AS src", "src AS dst")
+
     def tally(self, sent: DataFrame, by: str, vertices: DataFrame, /, **measures: str) -> DataFrame:
         """SQL aggregates over what each ``id`` was ``sent``, per value of ``by``, in one shuffle.
 
