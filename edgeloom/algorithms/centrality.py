@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 
 from edgeloom.functions.names import quoted
-from edgeloom.functions.values import weighted_sum
 from edgeloom.graph import Graph
-from edgeloom.plans.combine import aggregate, splittable, union_all
-from edgeloom.plans.routing import Router, own
-from edgeloom.plans.scratch import STEPS_PER_WRITE, materialize, measure
+from edgeloom.plans.combine import aggregate, union_all
+from edgeloom.plans.routing import Router
+from edgeloom.plans.scratch import LoopState
 
 
 def pagerank(
@@ -28,57 +25,32 @@ def pagerank(
     ``restart``, and they also receive the score of vertices without edges. If there are none, all
     scores are 0.
 
-    The score is a weighted sum of the walks of each length from those vertices. The weights depend
-    only on each walk's total, so iterations follow each other without a global sum in between.
+    The edges never move. An iteration stores what each vertex received, and sums that in the same
+    pass; whatever is missing from 1 restarts.
     """
-    homes, totals = measure(
-        graph.vertices.selectExpr("id", f"double(({restart}) IS TRUE) AS walk0"),
-        walk0="sum(walk0)",
-    )
-    if not totals["walk0"]:
-        return homes.selectExpr("id", "0D AS score")
-    tables = [homes]
-    with Router(_transitions(graph, weight, damping)) as router:
-        for done in range(0, iterations, STEPS_PER_WRITE):
-            lengths = range(done + 1, min(done + STEPS_PER_WRITE, iterations) + 1)
-            table, sums = _extend_walks(router, tables[-1], lengths)
-            tables.append(table)
-            totals |= sums
-    walks = [f"walk{length}" for length in range(iterations + 1)]
-    weights = dict(zip(walks, _walk_weights([totals[walk] for walk in walks])))
-    parts = (_weigh(table, weights) for table in tables)
-    return aggregate(union_all(parts), "id", score="sum(part)")
-
-
-def _extend_walks(router: Router, shorter: DataFrame, lengths: range) -> tuple[DataFrame, dict]:
-    """A table with one column ``walk<length>`` per length, and the total of each."""
-    rows, walks = shorter.select("id", shorter.columns[-1]), []
-    for length in lengths:
-        measures = {walk: own(walk) for walk in walks}
-        measures[f"walk{length}"] = f"sum(walk{length - 1} * share)"
-        rows, walks = router.gather(rows, **measures), list(measures)
-    return measure(rows, **{walk: f"sum({walk})" for walk in walks})
-
-
-def _weigh(table: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    walks = table.columns[1:]
-    return table.selectExpr("id", f"{weighted_sum(map(weights.get, walks), walks)} AS part")
-
-
-def _transitions(graph: Graph, weight: str | None, damping: float) -> DataFrame:
-    """The ``share`` of its source's score that each edge passes on. Every vertex has a loop."""
     value = "1" if weight is None else quoted(weight)
-    weighted = graph.with_loops(graph.edges.selectExpr("src", "dst", f"double({value}) AS weight"))
-    links = materialize(aggregate(weighted, ["src", "dst"], weight="sum(weight)"))
-    return links.join(splittable(aggregate(links, "src", total="sum(weight)")), "src").selectExpr(
-        "src", "dst", f"coalesce({damping!r}D * try_divide(weight, total), 0) AS share"
-    )
-
-
-def _walk_weights(totals: Sequence[float]) -> list[float]:
-    """Each iteration restarts whatever the walks of earlier iterations no longer hold."""
-    restarts: list[float] = []
-    for _ in totals:
-        held = sum(amount * total for amount, total in zip(reversed(restarts), totals[1:]))
-        restarts.append((1 - held) / totals[0])
-    return restarts[::-1]
+    links = aggregate(graph.edges, ["src", "dst"], weight=f"sum(double({value}))")
+    homes = graph.vertices.selectExpr("id", f"int(({restart}) IS TRUE) AS home")
+    with Router(links) as router:
+        leaving = router.edges.selectExpr("src AS id", "weight")
+        totals = aggregate(union_all([homes, leaving]), "id", home="sum(home)", total="sum(weight)")
+        state = LoopState(totals.selectExpr("*", "0D AS received"))
+        counted = state.advance(state.rows, size="count(*)", homes="sum(home)")
+        if not counted["homes"]:
+            return state.rows.selectExpr("id", "0D AS score")
+        score = _score(0.0, counted["homes"])
+        for _ in range(iterations):
+            senders = state.rows.where("total <> 0").selectExpr("id", "total", f"{score} AS score")
+            sent = router.send(senders, counted["size"]).withColumnRenamed("dst", "id")
+            arrivals = aggregate(sent, "id", received=f"{damping!r}D * sum(weight / total * score)")
+            held = state.advance(
+                state.rows.drop("received").join(arrivals, "id", "left").fillna(0, "received"),
+                total="sum(received)",
+            )
+            score = _score(held["total"], counted["homes"])
+    return state.rows.selectExpr("id", f"{score} AS score")
+
+
+def _score(held: float, homes: int) -> str:
+    """SQL for a vertex's score, when all vertices together have received ``held``."""
+    return f"received + home * {(1 - held) / homes!r}D"
