@@ -121,16 +121,19 @@ class PropertyGraph:
         relation = edges.relation
         return self.vertex_table(relation.src_type), self.vertex_table(relation.dst_type)
 
-    def valid_edges(self, edges: EdgeTable) -> DataFrame:
-        """``src``, ``dst`` and properties of the rows whose two keys both name a vertex."""
-        sources, targets = self.ends(edges)
-        edges.require_comparable(sources.keys("vkey"), targets.keys("vkey"))
+    def edge_rows(self, edges: EdgeTable) -> DataFrame:
+        """``src``, ``dst`` and properties of all rows, whether or not their keys name a vertex."""
+        edges.require_comparable(*(vertices.keys("vkey") for vertices in self.ends(edges)))
         names = safe_names(edges.properties, ("src", "dst"))
-        rows = edges.rows.selectExpr(
+        return edges.rows.selectExpr(
             renamed(edges.src_key, "src"),
             renamed(edges.dst_key, "dst"),
             *(renamed(*pair) for pair in names.items()),
         )
+
+    def valid_edges(self, edges: EdgeTable) -> DataFrame:
+        """``src``, ``dst`` and properties of the rows whose two keys both name a vertex."""
+        (sources, targets), rows = self.ends(edges), self.edge_rows(edges)
         return (
             rows.join(sources.keys("src"), "src", "semi")
             .join(targets.keys("dst"), "dst", "semi")

@@ -79,7 +79,7 @@ def edge_strength_regression(
 ) -> DataFrame:
     """Learn the strength of ties from their use and their circles, and save it for every tie."""
     network = Network(spark, data_dir, out_dir)
-    graph = network.keyed(
+    social = network.social(
         ["age", "place_id", "reputation"],
         ["edge_id", "strength", "messages", "latency", "muted", "channel"],
     )
@@ -93,7 +93,10 @@ def edge_strength_regression(
         *(signed_log(f"{end}.reputation") for end in ("source", "target")),
     ]
     label = _visible("IF(strength BETWEEN 0 AND 1, strength, NULL)", "edge_id")
-    predicted = predict_weights(graph, "edge_id", label, features, default=0.5)
+    ties = social.edge_rows(social.edge_tables[0])
+    predicted = predict_weights(
+        social.keyed(), "edge_id", label, features, default=0.5, edge_rows=ties
+    )
     return network.save("edge_features", _report(predicted, "edge_id", "predicted_strength"))
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgeloom.algorithms.triangles import Triangles
-from edgeloom.functions.names import quoted
+from edgeloom.functions.names import free_name, quoted
 from edgeloom.graph import Graph
 from edgeloom.learning.models import predict_value
 from edgeloom.plans.combine import splittable
@@ -18,32 +19,46 @@ _STRUCTURE = (
     "sqrt(common / least(src_degree, dst_degree))",
     "log1p(src_degree)",
     "log1p(dst_degree)",
-    "low = high",
+    "src = dst",
 )
 
 
 def predict_weights(
-    graph: Graph, key: str, label: str, features: Sequence[str], default: float = 0.0
+    graph: Graph,
+    key: str,
+    label: str,
+    features: Sequence[str],
+    default: float = 0.0,
+    edge_rows: DataFrame | None = None,
 ) -> DataFrame:
     """The ``key`` of every edge, as ``id``, and the ``prediction`` of its weight.
 
     ``label`` and ``features`` are SQL over the edges and over their two vertices, the structs
     ``source`` and ``target``. The model also sees the degrees of both ends and the neighbours they
     have in common, since ties inside a close circle tend to be stronger.
+
+    ``edge_rows`` may give the edges together with rows that have an unknown end. Looking up the two
+    vertices drops those anyway, which saves moving all properties to check the ends beforehand.
     """
-    triangles = Triangles.of(graph)
+    triangles, edges = Triangles.of(graph), graph.edges if edge_rows is None else edge_rows
     names = [f"x{i}" for i in range(len(features))]
+    low, high, common = (free_name(name, edges.columns) for name in ("low", "high", "common"))
     ends = graph.vertices.selectExpr("id", "struct(*) AS vertex").join(triangles.degrees, "id")
-    edges = graph.edges.join(splittable(ends.toDF("src", "source", "src_degree")), "src")
-    edges = edges.join(splittable(ends.toDF("dst", "target", "dst_degree")), "dst").selectExpr(
-        f"{quoted(key)} AS id",
-        f"{label} AS label",
-        "src_degree",
-        "dst_degree",
-        "least(src, dst) AS low",
-        "greatest(src, dst) AS high",
-        *(f"{sql} AS {name}" for sql, name in zip(features, names)),
+    # Rows grow with each join, and are widest as features, so those are computed after the last.
+    rows = (
+        edges.join(
+            splittable(triangles.per_pair().toDF(low, high, common)),
+            F.expr(f"least(src, dst) = {low} AND greatest(src, dst) = {high}"),
+            "left",
+        )
+        .join(splittable(ends.toDF("src", "source", "src_degree")), "src")
+        .join(splittable(ends.toDF("dst", "target", "dst_degree")), "dst")
+        .selectExpr(
+            f"{quoted(key)} AS id",
+            f"{label} AS label",
+            f"{common} AS common",
+            *("src", "dst", "src_degree", "dst_degree"),
+            *(f"{sql} AS {name}" for sql, name in zip(features, names)),
+        )
     )
-    in_common = splittable(triangles.per_pair().toDF("low", "high", "common"))
-    rows = edges.join(in_common, ["low", "high"], "left")
     return predict_value(rows, [*names, *_STRUCTURE], default)
