@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -51,19 +52,17 @@ class TrainingSet:
 
     def examples(self, space: FeatureSpace) -> list[Example]:
         """Draw the sample and find its features, both on the executors."""
-        spark = self.documents.sparkSession
-        with scratch_scope(spark):
+        with self.sample() as texts:
+            return collect_examples(texts, space)
+
+    @contextmanager
+    def sample(self) -> Iterator[DataFrame]:
+        """The ``text``, ``label`` and random ``draw`` of the sampled rows, stored for one block."""
+        with scratch_scope(self.documents.sparkSession):
             texts = materialize(self._labelled_texts())
             sizes = texts.select("draw", "size").orderBy("draw").limit(self.max_rows).toArrow()
             fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= self.max_bytes]
-            if not len(fitting):
-                return []
-            slots = map_values(spark, F.col("text"), space.slots_of, "array<int>").alias("slots")
-            chosen = texts.where(F.col("draw") <= int(fitting[-1]))
-            sample = chosen.select("draw", "label", slots).toArrow()
-        features = [each for chunk in sample["slots"].chunks for each in each_list(chunk)]
-        labels = sample["label"].to_pylist()
-        return [Example(features[i], labels[i]) for i in np.argsort(sample["draw"].to_numpy())]
+            yield texts.where(F.col("draw") <= int(fitting[-1])) if len(fitting) else texts.limit(0)
 
     def _labelled_texts(self) -> DataFrame:
         key = column(self.id_column).alias("id")
@@ -85,6 +84,15 @@ class TrainingSet:
         )
 
 
+def collect_examples(texts: DataFrame, space: FeatureSpace) -> list[Example]:
+    """The features of a ``TrainingSet.sample``, in the order of its draws."""
+    slots = map_values(texts.sparkSession, F.col("text"), space.slots_of, "array<int>")
+    sample = texts.select("draw", "label", slots.alias("slots")).toArrow()
+    features = [each for chunk in sample["slots"].chunks for each in each_list(chunk)]
+    labels = sample["label"].to_pylist()
+    return [Example(features[i], labels[i]) for i in np.argsort(sample["draw"].to_numpy())]
+
+
 @dataclass(frozen=True, eq=False)
 class LinearModel:
     """Log-odds for feature slots. Its size is bounded by the feature space, not by any corpus."""

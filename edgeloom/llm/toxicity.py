@@ -6,12 +6,13 @@ sightings, and the L1 term leaves all but some hundred of the eight million weig
 (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013).
 
 A long text has thousands of harmless features, which together could explain its label as well as
-its one insult does. So a slot must first show some evidence to be admitted to the fit.
+its one insult does. So a slot must first show some evidence to be admitted to the fit. The evidence
+is counted on the executors, and only the admitted slots of each text are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from edgeloom.llm.classifier import Example, FeatureSpace, LinearModel, TrainingSet, logistic
-from edgeloom.llm.ngrams import SYMBOLS, Words, slot_sets
-
+from edgeloom.llm.classifier import (
+    Example,
+    FeatureSpace,
+    LinearModel,
+    TrainingSet,
+    collect_examples,
+    logistic,
+)
+from edgeloom.llm.ngrams import SYMBOLS, Words, as_lists, slot_sets
+from edgeloom.llm.workers import ship_package, slices
+
+# Slots are counted in blocks, inside which a slot's number takes two bytes.
+_BLOCK_SIZE = 2**15
 _SLOT_BITS = 22
 # Words also count by their first letters, so that inflected forms share a weight in any language.
 _STEM_LENGTHS = (4, 5)
@@ -61,14 +72,64 @@ class Admission:
             holders[slots] += 1
             if label:
                 toxic_holders[slots] += 1
-        rate = sum(label for _, label in examples) / max(len(examples), 1)
-        admitted = holders > 1
-        seen, toxic = holders[admitted], toxic_holders[admitted]
-        is_telling = toxic - rate * seen >= self.least_z * np.sqrt(seen * rate * (1 - rate))
-        admitted[admitted.nonzero()] = is_telling | (seen >= self.common_share * len(examples))
+        toxic_texts = sum(label for _, label in examples)
+        admitted = self._admits(holders, toxic_holders, len(examples), toxic_texts)
         admitted[0] = True
         return [Example(slots[admitted[slots]], label) for slots, label in examples]
 
+    def select(self, texts: DataFrame, space: FeatureSpace) -> np.ndarray:
+        """The slots that ``narrow`` would keep, in order, for a table of ``text`` and ``label``."""
+        totals = tuple(texts.selectExpr("count(*)", "count_if(label = 1)").first())
+
+        def judge(sightings: pa.Table) -> pa.Table:
+            lists = sightings["places"].combine_chunks()
+            places = lists.flatten().to_numpy()
+            is_toxic = np.repeat(sightings["toxic"].to_numpy(), lists.value_lengths().to_numpy())
+            seen, toxic = (np.bincount(p, minlength=_BLOCK_SIZE) for p in (places, places[is_toxic]))
+            first = sightings["block"][0].as_py() * _BLOCK_SIZE
+            return pa.table({"slot": first + np.flatnonzero(self._admits(seen, toxic, *totals))})
+
+        admitted = _sightings(texts, space).groupBy("block").applyInArrow(judge, "slot bigint")
+        return np.union1d([0], admitted.toArrow()["slot"].to_numpy()).astype(np.int32)
+
+    def _admits(
+        self, seen: np.ndarray, toxic: np.ndarray, texts: int, toxic_texts: int
+    ) -> np.ndarray:
+        rate = toxic_texts / max(texts, 1)
+        is_telling = toxic - rate * seen >= self.least_z * np.sqrt(seen * rate * (1 - rate))
+        return (seen > 1) & (is_telling | (seen >= self.common_share * texts))
+
+
+def _sightings(texts: DataFrame, space: FeatureSpace) -> DataFrame:
+    """The slots of all texts, as ``places`` in their ``block``, apart for the ``toxic`` ones."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[run] for batch in batches for run in slices(batch["text"])):
+            lists = space.slots_of(part["text"])
+            labels = np.repeat(part["label"].to_numpy(), lists.value_lengths().to_numpy())
+            for label in np.unique(labels):
+                slots = np.sort(lists.flatten().to_numpy()[labels == label])
+                blocks, owners = np.unique(slots // _BLOCK_SIZE, return_inverse=True)
+                places = as_lists((slots % _BLOCK_SIZE).astype(np.int16), owners, len(blocks))
+                columns = [blocks.astype(np.int32), np.full(len(blocks), label == 1), places]
+                yield pa.record_batch(columns, ["block", "toxic", "places"])
+
+    ship_package(texts.sparkSession)
+    schema = "block int, toxic boolean, places array<smallint>"
+    return texts.select("text", "label").mapInArrow(deal, schema)
+
+
+def _restricted(space: FeatureSpace, kept: np.ndarray) -> FeatureSpace:
+    """The space of just the ascending slots ``kept``, each numbered by its place among them."""
+
+    def slots_of(texts: pa.Array) -> pa.ListArray:
+        lists = space.slots_of(texts)
+        places = pc.index_in(lists.flatten(), pa.array(kept))
+        owners = lists.value_parent_indices().filter(places.is_valid())
+        return as_lists(places.drop_null().to_numpy(), owners.to_numpy(), len(texts))
+
+    return FeatureSpace(slots_of, len(kept))
+
 
 @dataclass(frozen=True)
 class FtrlProximal:
@@ -107,8 +168,11 @@ def fit_toxicity(
 ) -> LinearModel:
     """Learn what label 1 marks. Without any labelled text, every score is 0.5."""
     space = WORDS_AND_SKIP_GRAMS
-    examples = admission.narrow(training.examples(space), space.size)
-    return LinearModel.from_dense(space, solver.fit(examples, space.size))
+    with training.sample() as texts:
+        admitted = admission.select(texts, space)
+        examples = collect_examples(texts, _restricted(space, admitted))
+    weights = solver.fit(examples, len(admitted))
+    return LinearModel(space, admitted[weights != 0], weights[weights != 0])
 
 
 def drop_toxic(
