@@ -8,7 +8,8 @@ exceeds ``sqrt(2m)`` for ``m`` pairs of neighbours, which bounds every list here
 
 A step stores only the vertices whose support changed. A fall can only drag down estimates within
 the range that it fell through, so vertices outside all such ranges are settled. In a long run they
-are set aside, with the edges that lead to them.
+are set aside, with the edges that lead to them. The other edges then note their receiver's estimate
+as a ``bound``, and carry no news of the levels above it.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from edgeloom.graph import Graph
-from edgeloom.plans.combine import aggregate, union_all
+from edgeloom.plans.combine import aggregate, fits_broadcast, union_all
 from edgeloom.plans.routing import Router
-from edgeloom.plans.scratch import GrowingTable, materialize, measure
+from edgeloom.plans.scratch import GrowingTable, LoopState, materialize, measure
 
 # The neighbours that are now below k no longer support it, and a k without enough support goes.
 _RECOUNTED = """
@@ -29,20 +30,28 @@ _RECOUNTED = """
             aggregate(news, held, (rest, entry) -> rest - IF(entry.level <= i, entry.votes, 0))),
         (held, i) -> held > i)"""
 
+# The versions are condensed once their rows have grown by this share, unless they are few.
+_MAX_GROWTH = 1.5
+_MIN_ADDED_ROWS = 10_000
+
 
 class _Falls(NamedTuple):
-    """Estimates that just fell from ``before`` to ``core``, all between ``top`` and ``bottom``."""
+    """Estimates that just fell from ``before`` to ``core``, all between ``top`` and ``bottom``.
+
+    ``stored`` is the number of versions that the step added.
+    """
 
     rows: DataFrame
     size: int
     top: int | None
     bottom: int | None
+    stored: int
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """For every ``id``, the largest ``core`` k of a set in which all have k neighbours inside."""
     versions, settled = GrowingTable(graph.spark), [graph.ids()]
-    with Router(graph.neighbours()) as router:
+    with Router(graph.neighbours().selectExpr("*", "int(NULL) AS bound")) as router:
         falls = _pass_on(router, versions, _first_falls(router, versions))
         edges = _set_aside(router, versions, falls, settled)
     while falls.size:
@@ -61,16 +70,23 @@ def _first_falls(router: Router, versions: GrowingTable) -> _Falls:
     sent = router.send(estimates, counted["size"])
     votes = sent.selectExpr("dst AS id", "core AS level", "1L AS votes")
     state = estimates.selectExpr("id", "0 AS version", "array_repeat(degree, core) AS support")
-    return _store(versions, _recount(state, votes))
+    return _store(versions, _recount(state, _per_level(votes)))
 
 
 def _pass_on(router: Router, versions: GrowingTable, falls: _Falls) -> _Falls:
     """Tell the neighbours of each fall, until none is left or the versions need condensing."""
-    while falls.size and not versions.is_fragmented:
+    room = max(_MAX_GROWTH * versions.rows.count(), _MIN_ADDED_ROWS)
+    while falls.size and room > 0 and not versions.is_fragmented:
         votes = router.send(falls.rows, falls.size).selectExpr(
-            "dst AS id", "stack(2, before, -1L, core, 1L) AS (level, votes)"
+            "dst AS id", "bound", "stack(2, before, -1L, core, 1L) AS (level, votes)"
         )
-        falls = _store(versions, _recount(versions.rows.where(f"core <= {falls.top}"), votes))
+        news = LoopState(_per_level(votes.where("bound IS NULL OR level < bound")))
+        size = news.advance(news.rows, size="count(*)")["size"]
+        state, told = versions.rows.where(f"core <= {falls.top}"), news.rows.select("id")
+        told = told.hint("broadcast") if fits_broadcast(told, size) else told.distinct()
+        falls = _store(versions, _recount(state.join(told, "id", "semi"), news.rows))
+        room -= falls.stored
+        news.discard()
     return falls._replace(rows=materialize(falls.rows)) if falls.size else falls
 
 
@@ -84,7 +100,8 @@ def _set_aside(
     is_open = f"core > {falls.bottom} AND core <= {falls.top}"
     settled.append(materialize(newest.where(f"NOT ({is_open})").select("id", "core")))
     versions.replace(newest.where(is_open))
-    return materialize(router.edges.join(versions.rows.selectExpr("id AS dst"), "dst", "semi"))
+    bounds = versions.rows.selectExpr("id AS dst", "core AS bound").hint("shuffle_hash")
+    return materialize(router.edges.drop("bound").join(bounds, "dst"))
 
 
 def _store(versions: GrowingTable, changed: DataFrame) -> _Falls:
@@ -93,6 +110,7 @@ def _store(versions: GrowingTable, changed: DataFrame) -> _Falls:
         size="count_if(core < before)",
         top="max(IF(core < before, before, NULL))",
         bottom="min(IF(core < before, core, NULL))",
+        stored="count(*)",
     )
     return _Falls(rows.where("core < before").select("id", "before", "core"), **measured)
 
@@ -110,11 +128,14 @@ def _ceiling(degrees: DataFrame) -> int:
     return ceiling
 
 
-def _recount(state: DataFrame, votes: DataFrame) -> DataFrame:
+def _per_level(votes: DataFrame) -> DataFrame:
+    return aggregate(votes, ["id", "level"], votes="sum(votes)").where("votes <> 0")
+
+
+def _recount(state: DataFrame, per_level: DataFrame) -> DataFrame:
     """New versions of the vertices whose support changes as neighbours reach or leave a level."""
-    per_level = aggregate(votes, ["id", "level"], votes="sum(votes)")
     merged = aggregate(
-        union_all([per_level, state.join(per_level, "id", "semi")]),
+        union_all([per_level, state]).repartition("id"),
         "id",
         version="max(version) + 1",
         support="max_by(support, version)",
