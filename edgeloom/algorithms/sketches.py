@@ -12,11 +12,19 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from edgeloom.graph import Graph
-from edgeloom.plans.combine import aggregate, union_all
+from edgeloom.plans.combine import aggregate
+from edgeloom.plans.regions import Regions, cut_into_regions
 from edgeloom.plans.routing import Router
-from edgeloom.plans.scratch import LoopState, materialize
+from edgeloom.plans.scratch import materialize
+from edgeloom.session import defaults_within
 from edgeloom.sources.frames import small_frame
 
+# What all the edges of a region carry in one hop. Its task holds only a part of that at a time.
+_SKETCH_BYTES_PER_REGION = 448 * 2**20
+
+# By default, a task with more than 128 receivers sorts every sketch that it is sent.
+_MERGE_WITHOUT_SORTING = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "131072"}
+
 
 def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
     """``id``, its exact ``degree`` and its estimated ``reach`` within two undirected hops."""
@@ -32,23 +40,43 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
 def estimate_hop_plot(graph: Graph, max_hops: int, precision: int = 9) -> DataFrame:
     """Per ``hops``, the estimated ``pair_count`` of ``(a, b)`` with a path at most that long.
 
-    Only the sketches that grew are sent again.
+    A sketch moves once per region that reads it, and only the sketches that grew are sent again.
     """
-    with Router(graph.arcs().selectExpr("dst AS src", "src AS dst")) as router:
-        near = _sketch_senders(graph.with_loops(router.edges), precision)
-        grown = near.selectExpr("*", "1L AS before")
-        state, totals = LoopState(grown), []
-        for _ in range(max_hops):
-            sized = grown.selectExpr("*", "hll_sketch_estimate(sketch) AS reach")
-            totals.append(state.advance(sized, pairs="coalesce(sum(reach), 0)")["pairs"])
-            sent = router.send(state.rows.where("reach <> before"))
-            both = union_all([state.rows, sent.selectExpr("dst AS id", "sketch")])
-            grown = aggregate(both, "id", sketch="hll_union_agg(sketch)", before="max(reach)")
+    backwards = graph.with_loops(graph.arcs().selectExpr("dst AS src", "src AS dst")).dropna()
+    merged = {"sketch": "hll_union_agg(sketch)", "before": "max(before)"}
+    with (
+        cut_into_regions(backwards, _SKETCH_BYTES_PER_REGION >> precision) as regions,
+        defaults_within(graph.spark, _MERGE_WITHOUT_SORTING),
+    ):
+        near = regions.receive(regions.edges, sketch=_sketch_of_senders(precision))
+        received, stored = near.selectExpr("*", "1L AS before"), None
+        total, totals = graph.ids().distinct().count(), []
+        for hops in range(1, max_hops + 1):
+            sized = regions.complete(received, **merged).selectExpr(
+                "* EXCEPT (before)", "hll_sketch_estimate(sketch) - before AS gain"
+            )
+            if hops < max_hops:
+                outdated, stored = stored, regions.publish(sized, "gain <> 0")
+                if outdated:
+                    outdated.discard()
+                received = regions.receive(_send_grown(regions, stored.rows), **merged)
+                sized = stored.rows.where("region = home")
+            total += sized.selectExpr("coalesce(sum(gain), 0)").first()[0]
+            totals.append(total)
     rising = enumerate(accumulate(totals, max), start=1)
     return small_frame(graph.spark, rising, "hops int, pair_count bigint")
 
 
+def _send_grown(regions: Regions, sketches: DataFrame) -> DataFrame:
+    """The sketches that grew and, along its loop, each vertex's own with its size ``before``."""
+    sent = regions.send(sketches).where("src = dst OR gain <> 0")
+    return sent.selectExpr("*", "IF(src = dst, hll_sketch_estimate(sketch), NULL) AS before")
+
+
 def _sketch_senders(edges: DataFrame, precision: int) -> DataFrame:
     """For each ``id``, the ``sketch`` of the vertices with an edge to it."""
-    sketch = f"hll_sketch_agg(xxhash64(src), {precision})"
-    return aggregate(edges, "dst", sketch=sketch).toDF("id", "sketch")
+    return aggregate(edges, "dst", sketch=_sketch_of_senders(precision)).toDF("id", "sketch")
+
+
+def _sketch_of_senders(precision: int) -> str:
+    return f"hll_sketch_agg(xxhash64(src), {precision})"

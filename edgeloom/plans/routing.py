@@ -32,9 +32,9 @@ class Router:
         self._stored = LoopState(edges)
         counted = self._stored.advance(edges, size="count(*)", loops="count_if(src = dst)")
         self.edges = self._stored.rows
-        self._edge_count, self._loop_count = counted["size"], counted["loops"]
+        self.edge_count, self._loop_count = counted["size"], counted["loops"]
         self._keys = ["src", *match]
-        self._partitions = task_count(edges.sparkSession, self._edge_count)
+        self.partitions = task_count(edges.sparkSession, self.edge_count)
         self._hub_lanes = self._find_hubs()
         self._layout = self._by_source()
 
@@ -60,7 +60,7 @@ class Router:
             if self._hub_lanes:
                 senders, keys = self._in_every_lane(senders, "src"), [*keys, "lane"]
             # Left alone, Spark moves the edges to values that come in more partitions.
-            senders = senders.repartition(self._partitions, *keys)
+            senders = senders.repartition(self.partitions, *keys)
         sent = self._layout.join(senders, keys)
         return sent.drop("lane") if self._hub_lanes else sent
 
@@ -90,13 +90,13 @@ class Router:
             sent = sent.withColumn("lane", lane.cast("int"))
             vertices, keys = self._in_every_lane(vertices, "id"), ["id", "lane"]
         sent = sent.withColumn("is_own", F.expr("src = dst")).drop("src", "dst")
-        sent, vertices = (rows.repartition(self._partitions, *keys) for rows in (sent, vertices))
+        sent, vertices = (rows.repartition(self.partitions, *keys) for rows in (sent, vertices))
         totals = aggregate(sent, [*keys, by], **measures)
         return totals.join(vertices.hint("shuffle_hash"), keys).drop("lane")
 
     def _find_hubs(self) -> dict[Any, int]:
         """The number of lanes of each hub, largest first."""
-        share = self._edge_count / self._partitions
+        share = self.edge_count / self.partitions
         hubs = self.edges.groupBy("src").count().where(F.col("count") > share / 2).collect()
         hubs.sort(key=lambda hub: hub["count"], reverse=True)
         return {hub: ceil(_LANES_PER_PARTITION * degree / share) for hub, degree in hubs}
@@ -114,7 +114,7 @@ class Router:
         if self._hub_lanes:
             lane = F.pmod(F.expr("hash(*)"), self._lane_count())
             edges, keys = edges.withColumn("lane", lane), [*keys, "lane"]
-        return edges.repartition(self._partitions, *keys).sortWithinPartitions(*keys)
+        return edges.repartition(self.partitions, *keys).sortWithinPartitions(*keys)
 
 
 def own(value: str) -> str:

@@ -34,6 +34,13 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# Bucketed tables take the place of a shuffle of wide rows, so their size matters most.
+_BUCKET_OPTIONS = {
+    **_WRITE_OPTIONS,
+    "parquet.enable.dictionary": "true",
+    "parquet.writer.version": "v2",
+}
+
 # Otherwise a finished step's shuffle files stay on disk until some later garbage collection.
 _PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -167,6 +174,30 @@ class GrowingTable:
             _delete_own(self._spark, path)
 
 
+class BucketedTable:
+    """Stored ``rows`` that Spark can group and join by ``key`` without shuffling them."""
+
+    def __init__(self, rows: DataFrame, key: str, bucket_count: int, order: str):
+        spark, name = rows.sparkSession, f"edgeloom_{uuid4().hex}"
+        self._path = new_folder(spark, "buckets")
+        system, location = files.locate(spark, self._path)
+        # Zstandard is slow to start for each column, and Parquet packs numbers well by itself.
+        codec = "zstd" if "binary" in dict(rows.dtypes).values() else "snappy"
+        writer = rows.write.format("parquet").options(compression=codec, **_BUCKET_OPTIONS)
+        # Only a catalog table can have buckets, but a scan of it outlives its entry.
+        try:
+            writer.bucketBy(bucket_count, key).sortBy(order).saveAsTable(
+                name, path=system.makeQualified(location).toString()
+            )
+            self.rows = spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def discard(self) -> None:
+        """Delete the rows, once nothing will read them again."""
+        _delete_own(self.rows.sparkSession, self._path)
+
+
 def _write(rows: DataFrame, path: str, metrics: dict[str, str]) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     if metrics:
