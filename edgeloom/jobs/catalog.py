@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.errors import UnfitKeyError
 from edgeloom.functions.names import columns_except, quoted
 from edgeloom.jobs.network import VERTEX_KEYS, Network
 from edgeloom.operators.adjacency import EDGE_COLUMNS
@@ -43,11 +44,20 @@ def catalog_graph_export(
     network = Network(spark, data_dir, out_dir)
     catalog, store = network.catalog(), AdjacencyStore(spark, network.out_dir)
     policy = FeaturePolicy(by_name_if_dropped=True)
+    names, keyed = sound_graphs(catalog, VERTEX_KEYS), {*VERTEX_KEYS, "knows"}
+    try:
+        store_named(catalog, names, store, EDGE_WEIGHTS, keyed)
+        is_stored = True
+    except UnfitKeyError:
+        # Stored one by one, the graphs with such a key fail without stopping the others.
+        is_stored = False
 
     def export(name: str) -> list[DataFrame]:
-        ids = store_named(catalog, name, store, EDGE_WEIGHTS, keyed={*VERTEX_KEYS, "knows"})
+        if not is_stored:
+            store_named(catalog, name, store, EDGE_WEIGHTS, keyed)
+        ids = [entry.entry_id for entry in catalog.members(name, "edge")]
         path = f"{network.out_dir}/dataset-{quote(name, safe='')}"
-        export_named(catalog, name, store, ids, path, policy)
+        export_named(catalog, name, store, ids, path, policy, keys_are_checked=True)
         dataset, parts = open_dataset(spark, path), []
         for entry, nodes in zip(catalog.members(name, "vertex"), dataset.nodes.values()):
             parts.append(_listed(entry, nodes.rows, nodes.properties, F.col("vid").alias("idx")))
@@ -58,7 +68,7 @@ def catalog_graph_export(
             parts.append(_listed(entry, adjacency.edges, features, *place, weight))
         return parts
 
-    exports = for_each(spark, export, sound_graphs(catalog, VERTEX_KEYS))
+    exports = for_each(spark, export, names)
     return union_all([small_frame(spark, [], _EXPORT_SCHEMA), *(p for e in exports for p in e)])
 
 

@@ -108,6 +108,10 @@ class Adjacency(IndexedEdges):
         """The edge index ``(pos, src, dst, weight)``."""
         return self.edges.select("pos", "src", "dst", self.weights().alias("weight"))
 
+    def ranges(self) -> DataFrame:
+        """``vid``, ``row_start`` and ``row_end`` of every source, in order."""
+        return self.offsets.select("vid", "row_start", "row_end")
+
     def edges_in_order(self) -> DataFrame:
         """The edges as sorted partitions of consecutive ``pos``."""
         return in_index_order(self.edges, "pos", self.edge_count)

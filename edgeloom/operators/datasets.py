@@ -96,6 +96,10 @@ def assemble_dataset(
         relations[table.relation] = replace(
             adjacencies[name], sources=nodes[source], targets=nodes[target], edges=edges
         )
+    # Relations join their vertices again and order the result, so only the node sets are ordered.
+    for name in numberings:
+        rows, size = nodes[name].rows, nodes[name].size
+        nodes[name] = VertexIndex(in_index_order(rows, "vid", size), size)
     return GraphDataset(nodes, relations)
 
 
@@ -111,11 +115,12 @@ def _with_properties(table: VertexTable, numberings: Sequence[VertexIndex]) -> V
         raise GraphError(f"the adjacencies were built on different versions of {table.name}")
     if not keys_match(first.rows.schema["vkey"].dataType, table.rows.schema[table.key].dataType):
         raise UnfitKeyError(f"an adjacency has keys of another type than {table.name}.{table.key}")
-    require_sound_key(table)
+    if not table.key_is_checked:
+        require_sound_key(table)
     names = safe_names(table.properties, VERTEX_COLUMNS)
     rows = table.rows.selectExpr(renamed(table.key, "vkey"), *(renamed(*p) for p in names.items()))
     joined = maps[0].join(rows, "vkey", "left").select("vid", *map(quoted, rows.columns))
-    return VertexIndex(in_index_order(joined, "vid", first.size), first.size)
+    return VertexIndex(joined, first.size)
 
 
 def _extend(rows: DataFrame, features: TableLike, key: str) -> DataFrame:

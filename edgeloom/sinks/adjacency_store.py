@@ -92,9 +92,15 @@ class _Restored(Adjacency):
     @cached_property
     def offsets(self) -> DataFrame:
         ranges = self.stored_offsets.selectExpr(
-            "vid", "row_end - row_start AS out_degree", "row_start", "row_end"
+            "vkey", "row_end - row_start AS out_degree", "row_start", "row_end"
         )
-        return in_index_order(self.sources.rows.join(ranges, "vid"), "vid", self.sources.size)
+        # Features are looked up by key too, so both joins share one shuffle of them.
+        rows = self.sources.rows.join(ranges, "vkey")
+        rows = rows.select("vid", *map(quoted, columns_except(rows, "vid")))
+        return in_index_order(rows, "vid", self.sources.size)
+
+    def ranges(self) -> DataFrame:
+        return in_index_order(self.stored_offsets.drop("vkey"), "vid", self.sources.size)
 
     def edges_in_order(self) -> DataFrame:
         return self.edges if self.edges is self.stored_edges else super().edges_in_order()
@@ -108,10 +114,17 @@ class AdjacencyStore:
     root: str
 
     def save(
-        self, adjacency: Adjacency, adjacency_id: int = DEFAULT_ADJACENCY_ID
+        self,
+        adjacency: Adjacency,
+        adjacency_id: int = DEFAULT_ADJACENCY_ID,
+        offsets: DataFrame | None = None,
     ) -> StoredAdjacency:
-        """Store offsets, destinations, key maps and both dimensions."""
-        return self._publish(adjacency, adjacency_id, {})
+        """Store offsets, destinations, key maps and both dimensions.
+
+        If the same edges are stored already, their ``offsets`` save counting them again.
+        """
+        offsets = adjacency.offsets if offsets is None else offsets
+        return self._publish(adjacency, adjacency_id, offsets, {})
 
     def refresh(
         self, adjacency: Adjacency, adjacency_id: int = DEFAULT_ADJACENCY_ID
@@ -123,7 +136,7 @@ class AdjacencyStore:
         """
         old = self.load(adjacency_id).offsets().selectExpr("vkey", "vid AS old_vid")
         id_map = old.join(adjacency.sources.lookup("vkey", "vid"), "vkey", "full")
-        return self._publish(adjacency, adjacency_id, {"id_map": id_map})
+        return self._publish(adjacency, adjacency_id, adjacency.offsets, {"id_map": id_map})
 
     def holds(self, adjacency_id: int = DEFAULT_ADJACENCY_ID) -> bool:
         """Whether a complete version is stored under the id."""
@@ -137,10 +150,14 @@ class AdjacencyStore:
         return StoredAdjacency(versions.latest() if version is None else versions.version(version))
 
     def _publish(
-        self, adjacency: Adjacency, adjacency_id: int, extra: dict[str, DataFrame]
+        self,
+        adjacency: Adjacency,
+        adjacency_id: int,
+        offsets: DataFrame,
+        extra: dict[str, DataFrame],
     ) -> StoredAdjacency:
         tables = {
-            "offsets": adjacency.offsets.select("vid", "vkey", "row_start", "row_end"),
+            "offsets": offsets.select("vid", "vkey", "row_start", "row_end"),
             "destinations": adjacency.edges.drop("src"),
             **extra,
         }

@@ -88,9 +88,9 @@ def export_hetero(
         f"nodes_{name}": _qualify(nodes.rows, name, nodes.properties)
         for name, nodes in dataset.nodes.items()
     }
-    offsets = for_each(graph.spark, lambda adjacency: adjacency.offsets, dataset.relations.values())
+    offsets = for_each(graph.spark, lambda each: each.ranges(), dataset.relations.values())
     for ((_, name, _), adjacency), ranges in zip(dataset.relations.items(), offsets):
-        tables[f"offsets_{name}"] = ranges.select("vid", "row_start", "row_end")
+        tables[f"offsets_{name}"] = ranges
         tables[f"edges_{name}"] = _qualify(adjacency.edges, name, _features(adjacency))
     features = {name: [c for c in rows.columns if "." in c] for name, rows in tables.items()}
     return _write(dataset, path, "hetero", tables, features=features)

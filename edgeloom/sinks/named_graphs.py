@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from edgeloom.errors import GraphError
+from edgeloom.functions.names import free_name, renamed
 from edgeloom.functions.types import is_orderable
-from edgeloom.graph import EdgeTable
+from edgeloom.graph import EdgeTable, PropertyGraph, VertexTable
+from edgeloom.operators.adjacency import Adjacency, carried_names
 from edgeloom.operators.datasets import build_dataset
-from edgeloom.operators.features import DEFAULT_POLICY, FeaturePolicy
+from edgeloom.operators.features import DEFAULT_POLICY, FeaturePolicy, Table
 from edgeloom.plans.parallel import for_each
 from edgeloom.sinks.adjacency_store import AdjacencyStore
 from edgeloom.sinks.bundles import Bundle
@@ -44,7 +48,7 @@ def sound_graphs(catalog: GraphCatalog, vertex_keys: Mapping[str, str]) -> list[
 
 def store_named(
     catalog: GraphCatalog,
-    name: str,
+    name: str | Sequence[str],
     store: AdjacencyStore,
     weights: Mapping[str, str] | None = None,
     keyed: Collection[str] = (),
@@ -52,22 +56,46 @@ def store_named(
 ) -> list[int]:
     """Store each relation with its features under its ``entry_id``, and return those ids.
 
+    ``name`` is one graph or several. A vertex table or a relation that they share is built once.
+
     ``weights`` names the weight column of some tables. Parallel edges are ordered by all columns of
     their table from left to right; in the ``keyed`` tables the first is unique, and so is enough.
     """
-    graph, entries = catalog.graph(name), catalog.members(name, "edge")
+    vertices: dict[tuple[str, str], VertexTable] = {}
+    edges: dict[CatalogEntry, EdgeTable] = {}
 
     def complete(table: EdgeTable, entry: CatalogEntry) -> EdgeTable:
         fields = catalog.tables[entry.member_table].schema
         order = [field.name for field in fields if is_orderable(field.dataType)]
-        order = order[:1] if entry.member_table in keyed else order
-        return replace(table, order=order, weight=(weights or {}).get(entry.member_table))
+        source, target = (vertices[end.table, end.column] for end in (entry.source, entry.target))
+        return replace(
+            table,
+            relation=(source.name, _type_name(table, edges.values()), target.name),
+            order=order[:1] if entry.member_table in keyed else order,
+            weight=(weights or {}).get(entry.member_table),
+        )
 
-    graph = replace(graph, edge_tables=list(map(complete, graph.edge_tables, entries)))
-    ids = [entry.entry_id for entry in entries]
-    adjacencies = dict(zip(ids, build_dataset(graph, policy).relations.values()))
-    for_each(catalog.spark, lambda each: store.save(adjacencies[each], each), ids)
-    return ids
+    names = [name] if isinstance(name, str) else name
+    for graph in (policy.select_all(catalog.graph(each)) for each in names):
+        for table in graph.vertex_tables:
+            keys = replace(table, name=_type_name(table, vertices.values()), properties=())
+            vertices.setdefault((table.name, table.key), keys)
+        for table, entry in zip(graph.edge_tables, catalog.members(graph.name, "edge")):
+            edges[entry] = complete(table, entry)
+    if not vertices:
+        return []
+    builds = _shared_builds(edges)
+    merged = PropertyGraph(", ".join(names), list(vertices.values()), [b.table for b in builds])
+    adjacencies = build_dataset(merged, replace(policy, by_name=False)).relations
+
+    def save(build: _Build) -> None:
+        built, offsets = adjacencies[build.table.relation], None
+        for entry in build.entries:
+            own = _with_features_of(edges[entry], built, build.table)
+            offsets = store.save(own, entry.entry_id, offsets).offsets()
+
+    for_each(catalog.spark, save, builds)
+    return [entry.entry_id for entry in edges]
 
 
 def export_named(
@@ -77,12 +105,16 @@ def export_named(
     adjacency_ids: Sequence[int],
     path: str,
     policy: FeaturePolicy = DEFAULT_POLICY,
+    keys_are_checked: bool = False,
 ) -> Bundle:
     """Export a graph from one stored adjacency per edge entry, given in the order of the entries.
 
-    A homogeneous graph gets the CSR layout, and any other the heterogeneous one.
+    A homogeneous graph gets the CSR layout, and any other the heterogeneous one. Set
+    ``keys_are_checked`` if ``store_named`` has just built the graph from this same ``catalog``.
     """
     graph = catalog.graph(name)
+    vertex_tables = [replace(t, key_is_checked=keys_are_checked) for t in graph.vertex_tables]
+    graph = replace(graph, vertex_tables=vertex_tables)
     if len(adjacency_ids) != len(graph.edge_tables):
         raise GraphError(f"graph {name} needs {len(graph.edge_tables)} adjacency id(s)")
     stored = {
@@ -90,3 +122,42 @@ def export_named(
     }
     export = export_csr if graph.is_homogeneous else export_hetero
     return export(graph, path, policy=policy, adjacencies=stored)
+
+
+class _Build(NamedTuple):
+    """An edge table with the features of all the entries that are stored from it."""
+
+    table: EdgeTable
+    entries: list[CatalogEntry]
+
+
+def _shared_builds(edges: Mapping[CatalogEntry, EdgeTable]) -> list[_Build]:
+    """Group the entries whose edges are the same and take the same places.
+
+    Features and weight break the last ties, so an entry joins the one whose sort columns begin
+    with its own.
+    """
+    sorts = {}
+    for entry, table in edges.items():
+        columns = dict.fromkeys(filter(None, [*table.order, *table.properties, table.weight]))
+        sorts[entry] = (entry.member_table, entry.source, entry.target, *columns)
+    groups, builds = defaultdict(list), []
+    for entry, own in sorts.items():
+        alike = (other for other, sort in sorts.items() if sort[: len(own)] == own)
+        groups[max(alike, key=lambda other: len(sorts[other]))].append(entry)
+    for leader, entries in groups.items():
+        features = dict.fromkeys(name for e in (leader, *entries) for name in edges[e].properties)
+        builds.append(_Build(replace(edges[leader], properties=list(features)), entries))
+    return builds
+
+
+def _with_features_of(table: EdgeTable, built: Adjacency, built_from: EdgeTable) -> Adjacency:
+    theirs, ours = carried_names(built_from), carried_names(table)
+    features = (renamed(theirs[name], ours[name]) for name in table.properties)
+    weight = ["weight"] if table.weight else []
+    return replace(built, edges=built.edges.selectExpr("pos", "src", "dst", *features, *weight))
+
+
+def _type_name(table: Table, others: Iterable[Table]) -> str:
+    """The table's name, with a number added if another graph has taken it."""
+    return free_name(table.name, (other.name for other in others))
