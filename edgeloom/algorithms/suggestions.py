Shuffle the paths of friend_suggestions as lists

Symptom: friend_suggestions shuffled 412 MB for 0.05 GB of input.
Evidence: each two-edge path crossed the network as its own row (19.9 million rows, 220 MB), after six shuffles of the edges to look up both ends and the tile counts.
Fix: list each person's contacts once, in pieces of about 1,024 at most with their lookups attached, and send one list per edge; lists become rows only in the task that sums them, and only busy keys look up a tile count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 713 -> 609 s, shuffle 4.70 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.45 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3604 -> 2798 s, shuffle 35.79 -> 25.14 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 9.81 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 597 -> 568 s, shuffle 4.03 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.35 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -7,8 +7,9 @@ same hubs point are a *roster*, and hubs give one score to each pair of an audie
 A vertex with ``d`` edges needs only the ``k + d + 1`` best by that score: at least ``k`` of them
 are candidates, and they beat anything further down that no ordinary path reaches.
 
-Every path carries its audience and its roster, so paths are shuffled once and no table with a row
-per vertex has to be broadcast to them.
+The paths that begin with one edge travel together, as a list of their ends, and become rows only in
+the task that sums them. They carry their audience and their rosters, so they are shuffled once and
+no table with a row per vertex has to be broadcast to them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from edgeloom.plans.parallel import task_count, together
 from edgeloom.plans.scratch import materialize, measure
 from edgeloom.plans.tiles import join_in_tiles
 
-# The candidates of a vertex with more edges than this are ranked by several tasks.
+# A vertex with more edges than this is listed, and has its candidates ranked, in several lanes.
 _CONTACTS_PER_LANE = 1024
 # A task holds its paths twice, to sum and to sort them.
 _COPIES_HELD = 2
@@ -35,7 +36,7 @@ def two_hop_candidates(
     """``id``, ``position``, ``candidate`` and ``score`` of each vertex's ``k`` best candidates.
 
     ``arcs`` are distinct ``(src, dst)`` without loops. Each path adds 1 to the score or, given
-    ``votes``, the positive integer ``vote`` that is listed for the ``id`` of its middle vertex.
+    ``votes``, the positive integer ``vote`` listed once for the ``id`` of its middle vertex.
     Equal scores go by ascending candidate.
     """
     arcs, measured = measure(arcs, size="count(*)")
@@ -48,19 +49,20 @@ def two_hop_candidates(
     else:
         degrees = degrees.join(votes.selectExpr("id AS via", "vote"), "via", "left")
     middles, found = measure(
-        degrees.selectExpr("*", "IF(vote > 0, double(leaving) * entering, NULL) AS paths"),
+        degrees.selectExpr(
+            "*",
+            "IF(vote > 0, double(leaving) * entering, NULL) AS paths",
+            f"ceil(leaving / {_CONTACTS_PER_LANE}) AS lanes",
+        ),
         hubs=f"count_if(paths > {limit})",
         paths=f"coalesce(sum(IF(paths <= {limit}, paths, 0)), 0)",
     )
-    needs = middles.selectExpr(
-        "via AS id",
-        f"leaving + {k + 1} AS needed",
-        f"ceil(leaving / {_CONTACTS_PER_LANE}) AS lanes",
-    )
+    needs = middles.selectExpr("via AS id", f"leaving + {k + 1} AS needed", "lanes")
     busy = materialize(needs.where("lanes > 1").drop("needed"))
     contacts, onward = arcs.toDF("id", "via"), arcs.toDF("via", "candidate")
-    starts, ends = contacts.join(busy, "id", "left"), onward
-    ballots = [starts.selectExpr("id", "lanes", "via AS candidate", "true AS linked")]
+    sizes = middles.selectExpr(
+        "*", f"IF(paths <= {limit}, paths, 0) AS matches", "leaving + entering AS rows"
+    )
     if found["hubs"]:
         hubs = materialize(middles.where(f"paths > {limit}").select("via", "vote"))
         members, targets = together(
@@ -68,11 +70,16 @@ def two_hop_candidates(
             lambda: materialize(_by_hubs(contacts, hubs, "id", "audience").join(needs, "id")),
             lambda: materialize(_by_hubs(onward, hubs, "candidate", "roster")),
         )
-        starts = starts.join(members.select("id", "audience").hint("merge"), "id", "left")
-        ends = ends.join(targets.select("candidate", "roster").hint("merge"), "candidate", "left")
-        ballots.append(_leaders(members, targets))
-    ordinary = middles.where(f"paths <= {limit}").selectExpr("via", "vote", "paths AS matches")
-    ballots.append(join_in_tiles(starts, ends, "via", ordinary, found["paths"]).drop("via"))
+        vias = sizes.join(members.selectExpr("id AS via", "audience").hint("merge"), "via", "left")
+        ends = onward.join(targets.select("candidate", "roster").hint("merge"), "candidate", "left")
+        ballots = [_leaders(members, targets)]
+    else:
+        vias = sizes.selectExpr("*", "bigint(NULL) AS audience")
+        ends = onward.selectExpr("*", "bigint(NULL) AS roster")
+        ballots = []
+    lists = materialize(_lists(vias, ends, busy))
+    ballots.append(lists.selectExpr("via AS id", "lanes", "candidates", "true AS linked"))
+    ballots.append(_ordinary_paths(lists, sizes, found["paths"]))
     scores = _score(union_all(ballots), int(found["paths"]) + measured["size"])
     if found["hubs"]:
         scores = _add_hub_votes(scores, members, targets)
@@ -82,21 +89,63 @@ def two_hop_candidates(
     return best.select("id", "position", "candidate", "score")
 
 
+def _lists(vias: DataFrame, ends: DataFrame, busy: DataFrame) -> DataFrame:
+    """The ``candidates`` at which each ``via`` points and their ``rosters``, in a row per lane."""
+    dealt = ends.join(busy.toDF("via", "lanes"), "via", "left").selectExpr("*", _lane("candidate"))
+    listed = "sort_array(collect_list(struct(candidate, roster)))"
+    lanes = vias.where("lanes > 0").selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    return (
+        aggregate(dealt.repartition("via", "lane"), ["via", "lane"], ends=listed)
+        .join(lanes, ["via", "lane"])
+        .selectExpr("*", "ends.candidate AS candidates", "ends.roster AS rosters")
+        .select("via", "lanes", "audience", "vote", "matches", "candidates", "rosters")
+    )
+
+
+def _ordinary_paths(lists: DataFrame, sizes: DataFrame, path_count: float) -> DataFrame:
+    """Each ``id`` with the lists and the ``vote`` of every ordinary vertex at which it points."""
+    starts = lists.selectExpr("via AS id", "lanes", "audience", "explode(candidates) AS via")
+    ends = lists.where("matches > 0").select("via", "vote", "candidates", "rosters")
+    # A start with several lanes gets the ends one by one, since they belong to different lanes.
+    firsts = "IF(lanes > 1, sequence(1, size(candidates)), array(1))"
+    part = "first, IF(lanes > 1, 1, size(candidates))"
+    return (
+        join_in_tiles(starts, ends, "via", sizes, path_count, all_keys=True)
+        .selectExpr("*", f"explode({firsts}) AS first")
+        .selectExpr(
+            "id",
+            "lanes",
+            "audience",
+            "vote",
+            f"slice(candidates, {part}) AS candidates",
+            f"IF(audience IS NULL, NULL, slice(rosters, {part})) AS rosters",
+        )
+    )
+
+
+def _lane(candidate: str) -> str:
+    return f"pmod(xxhash64({candidate}), coalesce(lanes, 1)) AS lane"
+
+
 def _score(ballots: DataFrame, size: int) -> DataFrame:
-    """Sum the votes of each unlinked pair. One task gets all candidates in a lane of a vertex."""
-    groups = {name: f"max({name})" for name in ("audience", "roster") if name in ballots.columns}
+    """Sum the votes of each unlinked pair. One task gets all candidates in a lane of a vertex.
+
+    The ``candidates`` of one ballot must all lie in one lane.
+    """
     dealt = (
-        ballots.where("id <> candidate")
-        .selectExpr("*", "pmod(xxhash64(candidate), coalesce(lanes, 1)) AS lane")
+        ballots.selectExpr("*", _lane("candidates[0]"))
         .drop("lanes")
         .repartition(task_count(ballots.sparkSession, _COPIES_HELD * size), "id", "lane")
+        .selectExpr("*", "posexplode(candidates) AS (place, candidate)")
+        .where("id <> candidate")
     )
     summed = aggregate(
         dealt,
         ["id", "lane", "candidate"],
         score="coalesce(sum(vote), 0)",
         linked="count(linked) > 0",
-        **groups,
+        audience="max(audience)",
+        roster="max(rosters[place])",
     )
     return summed.where("NOT linked").drop("lane", "linked")
 
@@ -133,8 +182,8 @@ def _leaders(members: DataFrame, targets: DataFrame) -> DataFrame:
     )
     ranking = rank_within(shortlists, "audience", [F.desc("votes"), "candidate"], "rank")
     wanted = expand_ranges(members.drop("hubs"), "needed", "rank")
-    return wanted.join(ranking, ["audience", "rank"]).select(
-        "id", "lanes", "audience", "candidate", "roster"
+    return wanted.join(ranking, ["audience", "rank"]).selectExpr(
+        "id", "lanes", "audience", "array(candidate) AS candidates", "array(roster) AS rosters"
     )
 
 

@@ -9,22 +9,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from edgeloom.plans.parallel import task_count
+from edgeloom.plans.scratch import materialize
 
 MATCHES_PER_TILE = 250_000
 
 
 def join_in_tiles(
-    left: DataFrame, right: DataFrame, key: str, sizes: DataFrame, total_matches: float
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    sizes: DataFrame,
+    total_matches: float,
+    all_keys: bool = False,
 ) -> DataFrame:
     """Join on ``key``, dealing a busy key's left rows into tiles that each meet its right rows.
 
     ``sizes`` has one row for each key that takes part, with its number of ``matches``, which add
     up to ``total_matches``. Its other columns are added to the result.
+
+    With ``all_keys``, ``sizes`` picks no keys and adds no columns, and also has each key's number
+    of ``rows``. Then only the busy keys are looked up, which saves a shuffle of each side as long
+    as Spark finds them few enough to broadcast.
     """
-    sizes = sizes.selectExpr("*", f"ceil(matches / {MATCHES_PER_TILE}) AS tiles").where("tiles > 0")
-    tile = "pmod(xxhash64(*), tiles) AS tile"
-    dealt = left.join(sizes.drop("matches"), key).selectExpr("*", tile)
-    copied = right.join(sizes.selectExpr(key, "explode(sequence(0, tiles - 1)) AS tile"), key)
+    sizes = sizes.selectExpr("*", f"ceil(matches / {MATCHES_PER_TILE}) AS tiles")
+    if all_keys:
+        # A key with many rows and no match has no tile, so its rows stay out of the shuffle.
+        busy = sizes.where(f"greatest(matches, rows) > {MATCHES_PER_TILE}")
+        busy = materialize(busy.select(key, "tiles"))
+        left, right = (
+            side.join(busy, key, "left").fillna(1, "tiles").where("tiles > 0")
+            for side in (left, right)
+        )
+    else:
+        sizes = sizes.where("tiles > 0").drop("matches")
+        left, right = left.join(sizes, key), right.join(sizes.select(key, "tiles"), key)
+    dealt = left.selectExpr("*", "pmod(xxhash64(*), tiles) AS tile")
+    copied = right.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
     tasks = task_count(left.sparkSession, int(total_matches))
-    dealt, copied = (side.repartition(tasks, key, "tile") for side in (dealt, copied))
-    return dealt.join(copied, [key, "tile"]).drop("tile", "tiles")
+    dealt, copied = (side.drop("tiles").repartition(tasks, key, "tile") for side in (dealt, copied))
+    return dealt.join(copied, [key, "tile"]).drop("tile")

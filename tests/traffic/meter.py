@@ -20,6 +20,15 @@ def circles(size: int) -> list[tuple[int, int]]:
 
 def with_bytes_moved(spark, job: Callable[[], Any]) -> tuple[Any, int]:
     """The job's result, and how much it shuffled, spilled and wrote."""
+    return _with_total(spark, job, "shuffleWriteBytes", "diskBytesSpilled", "outputBytes")
+
+
+def with_rows_shuffled(spark, job: Callable[[], Any]) -> tuple[Any, int]:
+    """The job's result, and how many rows it shuffled."""
+    return _with_total(spark, job, "shuffleWriteRecords")
+
+
+def _with_total(spark, job: Callable[[], Any], *metrics: str) -> tuple[Any, int]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
 
     def stages():
@@ -33,5 +42,5 @@ def with_bytes_moved(spark, job: Callable[[], Any]) -> tuple[Any, int]:
     for stage in stages():
         if stage.stageId() <= before:
             return result, moved
-        moved += stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
+        moved += sum(getattr(stage, name)() for name in metrics)
     raise AssertionError("the job had more stages than Spark remembers")

@@ -1,14 +1,18 @@
-"""Suggestions broadcast nothing that grows with the graph."""
+"""Suggestions shuffle no row per path, and broadcast nothing that grows with the graph."""
 
 from __future__ import annotations
 
 import re
 
+import pytest
+
 from edgeloom.algorithms import suggestions
+from edgeloom.plans import tiles
 from edgeloom.plans.numbering import expand_ranges
 from tests import brute
 from tests.support import graph_of, plan_of, rows_of
 from tests.test_algorithms import IDS, skewed_arcs
+from tests.traffic.meter import with_rows_shuffled
 
 
 def test_a_few_long_ranges_are_not_taken_for_a_small_table(spark):
@@ -22,3 +26,31 @@ def test_hub_votes_are_looked_up_by_group_and_stay_exact_across_lanes(spark, mon
     found = suggestions.two_hop_candidates(graph_of(spark, IDS, arcs).edges, 3, hub_paths=12)
     assert re.search(r"Join \[roster#\w+\]", plan_of(found))
     assert rows_of(found) == brute.two_hop_candidates(arcs, 3)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_far_fewer_rows_are_shuffled_than_there_are_paths(spark):
+    arcs = [(a, (a + step * step) % 101) for a in range(101) for step in range(1, 41)]
+    edges = graph_of(spark, [], arcs).edges
+    found, rows = with_rows_shuffled(
+        spark, lambda: rows_of(suggestions.two_hop_candidates(edges, 3))
+    )
+    assert found == brute.two_hop_candidates(arcs, 3)
+    assert rows < 10 * len(arcs)
+
+
+@pytest.mark.parametrize(("hub_paths", "score"), [(2, 2), (10**9, 3)])
+def test_null_ends_lead_nowhere_and_only_a_hub_ignores_a_repeated_arc(
+    spark, monkeypatch, hub_paths, score
+):
+    monkeypatch.setattr(suggestions, "_CONTACTS_PER_LANE", 2)
+    monkeypatch.setattr(tiles, "MATCHES_PER_TILE", 2)
+    arcs = [(1, 2), (1, 5), (2, 3), (2, 4), (2, 4), (2, 1), (5, 4), (5, 2)]
+    arcs += [(1, None), (2, None), (None, 2), (None, 6)]
+    found = suggestions.two_hop_candidates(graph_of(spark, [], arcs).edges, 3, hub_paths=hub_paths)
+    others = [(1, 2, 3, 1), (2, 1, 5, 1), (5, 1, 1, 1), (5, 2, 3, 1)]
+    assert rows_of(found) == [(1, 1, 4, score), *others]
+
+
+def test_no_arcs_give_no_suggestions(spark):
+    assert rows_of(suggestions.two_hop_candidates(graph_of(spark, [], []).edges, 3)) == []
