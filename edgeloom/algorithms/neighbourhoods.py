Keep neighbour sets out of most shuffles in similar_neighbourhoods

Symptom: similar_neighbourhoods shuffled 576 MB for 0.05 GB of input.
Evidence: the members of every set were shuffled again for each lookup and sort, and a whole set travelled with each of 1.15 million candidate pairs (118 MB), of which 3,537 were similar.
Fix: group the sets once for both ranking and comparing, range-sort only the big ones, look up tiles only for busy keys, and drop pairs by an exact overlap bound before any set travels with them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 660 s, shuffle 6.08 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.81 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4640 -> 2180 s, shuffle 39.14 -> 18.94 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 11.25 GB, longest task 59 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1432 -> 548 s, shuffle 4.91 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.68 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 168 -> 105 MB.

@@ -14,6 +14,8 @@ from edgeloom.plans.scratch import materialize, measure
 from edgeloom.plans.tiles import join_in_tiles
 
 _CHUNK = 512
+# A set with more pieces than this is ranked by several tasks.
+_PIECES_PER_TASK = 8
 
 
 def pair_connections(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -60,20 +62,24 @@ def similar_pairs(
 
     This is the exact filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection" (2008). Neighbours are ordered rarest first, and two sets that overlap enough must
-    meet early in that order, so hubs, which come last, yield no candidates. Candidates are then
-    checked against the whole sets, hubs included.
+    meet early in that order, so hubs, which come last, yield no candidates. The pairs that
+    pass the equally exact bitmap filter of Sandes et al. (2020) are then checked against the whole
+    sets, hubs included.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
     threshold = _Threshold(Fraction(min_jaccard).limit_denominator(1_000_000), min_shared)
     neighbours = materialize(graph.neighbours())
-    sizes = materialize(aggregate(neighbours, "src", size="count(*)"))
-    members = neighbours.join(sizes.where(f"size >= {min_shared}"), "src")
-    ranked = rank_within(
-        members.join(sizes.toDF("dst", "frequency"), "dst"), "src", ["frequency", "dst"], "rank"
-    )
+    bitmap = "bit_xor(shiftleft(1L, pmod(hash(dst), 64)))"
+    sizes = materialize(aggregate(neighbours, "src", size="count(*)", bitmap=bitmap))
+    pieces = materialize(_pieces(neighbours.join(sizes, "src"), chunk))
+    # Neighbours are mutual: a set's owner is in the set of each member, and so in ``size`` sets.
+    members = pieces.selectExpr("explode(members) AS src", "src AS dst", "size AS frequency")
+    eligible = sizes.where(f"size >= {min_shared}")
+    big = materialize(eligible.where(f"size > {_PIECES_PER_TASK * chunk}").select("src"))
+    ranked = rank_within(members.join(eligible, "src"), "src", ["frequency", "dst"], "rank", big)
     return (
-        _count_shared(_candidates(ranked, threshold), members, chunk)
+        _count_shared(_candidates(ranked, threshold), pieces.where(f"size >= {min_shared}"), chunk)
         .where(f"shared >= {threshold.overlap('size_a', 'size_b')}")
         .selectExpr(
             "least(a, b) AS a",
@@ -105,40 +111,52 @@ class _Threshold:
 
 
 def _candidates(ranked: DataFrame, threshold: _Threshold) -> DataFrame:
-    """Pairs, smaller set first, that meet in a member with enough members left after it."""
-    early = ranked.selectExpr("dst", "src", "size", "size - rank AS rest")
+    """Pairs, smaller set first, that meet in a member with enough members left after it.
+
+    Each member flips one bit of its set's ``bitmap``. Shared members cancel out, so every bit in
+    which two bitmaps differ takes a member that only one of the sets has.
+    """
+    early = ranked.selectExpr("dst", "src", "size", "bitmap", "size - rank AS rest")
     early = materialize(early.where(f"rest >= {threshold.least_overlap('size')}"))
     as_smaller = f"rest >= {threshold.overlap('size', 'size')}"
+    matches = f"double(count_if({as_smaller})) * (count(*) - 1)"
     meetings, found = measure(
-        aggregate(early, "dst", matches=f"double(count_if({as_smaller})) * (count(*) - 1)"),
+        aggregate(early, "dst", matches=matches, rows="count(*)"),
         matches="coalesce(sum(matches), 0)",
     )
-    smaller = early.where(as_smaller).toDF("dst", "a", "size_a", "rest_a")
-    larger = early.toDF("dst", "b", "size_b", "rest_b")
+    smaller = early.where(as_smaller).toDF("dst", "a", "size_a", "bitmap_a", "rest_a")
+    larger = early.toDF("dst", "b", "size_b", "bitmap_b", "rest_b")
+    needed = threshold.overlap("size_a", "size_b")
     return (
-        join_in_tiles(smaller, larger, "dst", meetings, found["matches"])
+        join_in_tiles(smaller, larger, "dst", meetings, found["matches"], all_keys=True)
         .where("size_a < size_b OR size_a = size_b AND a < b")
-        .where(f"least(rest_a, rest_b) >= {threshold.overlap('size_a', 'size_b')}")
+        .where(f"least(rest_a, rest_b) >= {needed}")
+        .where(f"size_a + size_b - bit_count(bitmap_a ^ bitmap_b) >= 2 * {needed}")
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
 
 
-def _count_shared(candidates: DataFrame, members: DataFrame, chunk: int) -> DataFrame:
-    """Intersect whole sets piece by piece.
+def _pieces(members: DataFrame, chunk: int) -> DataFrame:
+    """Each set, hashed into a power of two of pieces with about ``chunk`` members at most.
 
-    Each set is hashed into a power of two of pieces with about ``chunk`` members at most, so a
-    piece of the larger set lies within exactly one piece of the smaller.
+    So a piece of a larger set lies within exactly one piece of a smaller.
     """
+    hashed = members.selectExpr("*", f"pmod(xxhash64(dst), {_piece_count('size', chunk)}) AS piece")
+    return aggregate(hashed, ["src", "size", "piece"], members="collect_list(dst)")
+
+
+def _piece_count(size: str, chunk: int) -> str:
+    return f"shiftleft(1L, CAST(ceil(log2(greatest({size} / {chunk}, 1))) AS INT))"
 
-    def piece_count(size: str) -> str:
-        return f"shiftleft(1L, CAST(ceil(log2(greatest({size} / {chunk}, 1))) AS INT))"
 
-    hashed = members.selectExpr("*", f"pmod(xxhash64(dst), {piece_count('size')}) AS piece")
-    pieces = splittable(aggregate(hashed, ["src", "piece"], members="collect_list(dst)"))
+def _count_shared(candidates: DataFrame, pieces: DataFrame, chunk: int) -> DataFrame:
+    """Intersect whole sets piece by piece."""
+    count_a, count_b = (_piece_count(size, chunk) for size in ("size_a", "size_b"))
+    pieces = pieces.select("src", "piece", "members")
     matched = (
-        candidates.selectExpr("*", f"explode(sequence(0, {piece_count('size_b')} - 1)) AS piece_b")
-        .selectExpr("*", f"piece_b % {piece_count('size_a')} AS piece_a")
+        candidates.selectExpr("*", f"explode(sequence(0, {count_b} - 1)) AS piece_b")
+        .selectExpr("*", f"piece_b % {count_a} AS piece_a")
         .join(pieces.toDF("a", "piece_a", "of_a"), ["a", "piece_a"])
         .join(pieces.toDF("b", "piece_b", "of_b"), ["b", "piece_b"])
     )

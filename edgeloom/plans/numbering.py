@@ -12,7 +12,7 @@ from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.names import free_name, quoted
@@ -59,7 +59,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Nu
     partition breaks ties between ranges, so even a huge run of equal rows spans many tasks. Each
     partition of the result holds consecutive numbers in order.
     """
-    keys = [F.asc_nulls_last(quoted(key)) if isinstance(key, str) else key for key in order]
+    keys = _sort_keys(order)
     kept = [quoted(column) for column in rows.columns]
     origin, number = free_name("origin", rows.columns), quoted(name)
     placed = materialize_in_runs(
@@ -74,8 +74,22 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Nu
     return Numbered(placed.selectExpr(f"{dense} AS {number}", *kept), sum(sizes.values()))
 
 
-def rank_within(rows: DataFrame, group: str, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number each group's rows from 0 in ``order``; unlike a window, a big group spans tasks."""
+def rank_within(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str | Column],
+    name: str,
+    big: DataFrame | None = None,
+) -> DataFrame:
+    """Number each group's rows from 0 in ``order``; unlike a window, a big group spans tasks.
+
+    If ``big`` lists the groups that need this, each of the others is ranked within one task.
+    """
+    if big is not None:
+        place = F.row_number().over(Window.partitionBy(group).orderBy(*_sort_keys(order)))
+        small = rows.where(F.col(group).isNotNull()).join(big, group, "anti")
+        spread = rank_within(rows.join(big, group, "semi"), group, order, name)
+        return spread.unionByName(small.withColumn(name, place - 1))
     numbered = number_rows(rows, [group, *order], name).rows
     first = free_name("first", numbered.columns)
     firsts = splittable(numbered.groupBy(group).agg(F.min(name).alias(first)))
@@ -133,6 +147,10 @@ def expand_ranges(rows: DataFrame, length: str, name: str) -> DataFrame:
     )
 
 
+def _sort_keys(order: Sequence[str | Column]) -> list[Column]:
+    return [F.asc_nulls_last(quoted(key)) if isinstance(key, str) else key for key in order]
+
+
 def _starts(sizes: Mapping[int, int], slice_count: int | None = None) -> str:
     """SQL for the array that holds, for each slice, the sum of the sizes before it."""
     last = slice_count - 1 if slice_count else max(sizes, default=0)
